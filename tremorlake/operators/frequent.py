@@ -1,0 +1,41 @@
+"""The most frequent values of a column, in one pass that never shuffles the rare ones.
+
+Each task keeps a fixed number of counters (Misra and Gries, 1982). Such summaries can be added
+up without losing their guarantee (Agarwal et al., "Mergeable summaries", 2012).
+"""
+
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tremorlake.schema import WHOLE, struct_of
+
+
+def estimate_counts(rows: DataFrame, column: str, error: float) -> DataFrame:
+    """An `estimate` of how often each value of a non-null column occurs.
+
+    It is never too high, and too low by less than the fraction `error` of all rows. A value that
+    gets no row has the estimate 0.
+    """
+    schema = struct_of(**{column: rows.schema[column].dataType, "estimate": WHOLE})
+    summarise = partial(_summarise, column=column, counters=math.ceil(1 / error))
+    summaries = rows.select(column).mapInPandas(summarise, schema)
+    return summaries.groupBy(column).agg(F.sum("estimate").alias("estimate"))
+
+
+def _summarise(
+    batches: Iterator[pd.DataFrame], column: str, counters: int
+) -> Iterator[pd.DataFrame]:
+    kept = None
+    for batch in batches:
+        counts = pd.concat([kept, batch[column].value_counts(sort=False)])
+        kept = counts.groupby(level=0, sort=False).sum()
+        if len(kept) > counters:
+            kept -= kept.nlargest(counters + 1).iloc[-1]
+            kept = kept[kept > 0]
+    if kept is not None:
+        yield pd.DataFrame({column: kept.index, "estimate": kept.to_numpy()})
