@@ -10,22 +10,26 @@ from tremorlake.registry import job
 from tremorlake.sources.inputs import read_input
 
 
-def alias_groups(raw: DataFrame) -> DataFrame:
-    """Every name that occurs as an id or in a list, with the group that its links lead to.
+def linked_names(raw: DataFrame) -> DataFrame:
+    """Each name (`alias`) that is linked to another, with its `event_key` and `group_size`.
 
-    `event_key` is the group's smallest name, and `has_row` says whether a row has this name as id.
+    The key is the smallest name of the whole group that the links lead to.
     """
     links = raw.select("id", F.explode(list_entries(F.col("ids"))).alias("entry"))
     components = connected_components(links.where(F.col("id") != F.col("entry")).distinct())
-    linked = with_group_totals(
+    return with_group_totals(
         components.withColumnRenamed("node", "alias"),
         "component",
         spread_by="alias",
         totals={"event_key": (F.min, F.col("alias")), "group_size": (F.sum, F.lit(1))},
-    )
+    ).drop("component")
+
+
+def alias_groups(raw: DataFrame) -> DataFrame:
+    """`linked_names` and the unlinked ids. `has_row` says whether a name is some row's id."""
     # Most ids are linked to nothing. They bypass the graph and become groups of one here.
     ids = raw.select(F.col("id").alias("alias")).distinct().withColumn("has_row", F.lit(True))
-    return ids.join(linked, "alias", "full").select(
+    return ids.join(linked_names(raw), "alias", "full").select(
         "alias",
         F.coalesce("event_key", "alias").alias("event_key"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

@@ -1,11 +1,12 @@
 """Figures with a stated error, from small summaries that merge instead of shuffled rows."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.cleaning.clean import CONSTANT_FILLS, clean, read_cleaned
-from tremorlake.operators.frequent import estimate_counts
-from tremorlake.operators.grouping import grouped_by, row_count
+from tremorlake.operators.grouping import grouped_by, merge_group, row_count
 from tremorlake.registry import job
 from tremorlake.sources.inputs import read_raw_quakes
 from tremorlake.sources.store import Store
@@ -60,14 +61,21 @@ def distinct_events(sketches: DataFrame) -> DataFrame:
 def frequent_places(quakes: DataFrame, min_share: float = 0.002) -> DataFrame:
     """Every place with over `min_share` of the rows, and none with under half that share.
 
-    An estimate falls short by less than half of `min_share` of the rows.
+    Each task keeps a fixed number of counters, so rare places are never shuffled. An estimate is
+    off by less than a quarter of `min_share` of the rows.
     """
-    error = min_share / 2
+    # A sketch is off by at most 3.5 rows in as many as it has counters.
+    counters, most = math.ceil(16 / min_share), math.ceil(2 / min_share)
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most})"
     return (
-        estimate_counts(quakes, "place", error)
-        .withColumnRenamed("estimate", "quakes_estimate")
+        quakes.groupBy(merge_group())
+        .agg(F.expr(f"approx_top_k_accumulate(place, {counters})").alias("sketch"))
+        # Combining no sketches is an error. With a key, no rows make no group.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(merged).alias("places"))
+        .select(F.inline("places").alias("place", "quakes_estimate"))
         .withColumn("total_rows", row_count(quakes))
-        .where(F.col("quakes_estimate") >= error * F.col("total_rows"))
+        .where(F.col("quakes_estimate") > 0.75 * min_share * F.col("total_rows"))
     )
 
 

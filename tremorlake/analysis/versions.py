@@ -79,5 +79,5 @@ def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def feed_catalogue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile a fresh download with the stored catalogue, event by event."""
-    feed = feed_events(read_input(spark, data_dir, "feed_responses"))
+    feed = feed_events(read_input(spark, data_dir, "feed_responses"), ["id", "updated"])
     return compare_downloads(feed, read_input(spark, data_dir, "raw_quakes"))

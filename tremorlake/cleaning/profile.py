@@ -1,11 +1,11 @@
 """How many values are missing before cleaning, and how many after."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.cleaning.clean import fill_gaps, fill_values, read_cleaned
+from tremorlake.cleaning.clean import Fills, fill_gaps, fill_values, read_cleaned
 from tremorlake.registry import job
 from tremorlake.sources.inputs import read_raw_quakes
 
@@ -18,6 +18,13 @@ def null_counts(columns: Iterable[str]) -> list[Column]:
     return [F.expr(f"count(*) - count({name}) AS {name}") for name in columns]
 
 
+def require_filled(missing: Mapping[str, int], fills: Fills) -> None:
+    """Raise if `missing` counts a null in any column for which `fills` has a value."""
+    filled = (name for name, value in fills.items() if value is not None)
+    if gaps := {name: missing[name] for name in filled if missing[name]}:
+        raise ValueError(f"Cleaning left gaps: {gaps}")
+
+
 def missing_counts(rows: DataFrame) -> DataFrame:
     """The number of nulls (`missing`) in every column (`column_name`), in one pass."""
     return rows.agg(*null_counts(rows.columns)).unpivot([], None, "column_name", "missing")

@@ -1,22 +1,30 @@
-"""The command line: list the jobs, run one, or ask a question of the dashboard's menu."""
+"""Get earthquake data, run jobs on it, and ask questions of the loaded catalogue."""
 
 import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tremorlake.dashboard.menu import MENU, QuestionError, ask, find_question
-from tremorlake.plans.catalogue_table import stored_catalogue
+from tremorlake.plans.catalogue_table import run_sql, stored_catalogue
+from tremorlake.plans.download import download_feed, import_csv, import_geojson
+from tremorlake.plans.load_reports import month_load_report
 from tremorlake.registry import all_jobs
 from tremorlake.session import build_session
 from tremorlake.sources.store import MissingTableError, Store
 
+_IMPORTERS = {"csv": import_csv, "geojson": import_geojson}
+_USER_ERRORS = (argparse.ArgumentTypeError, AnalysisException, MissingTableError, QuestionError)
+_DATA_DIR = "the folder with the input tables"
+_OUTPUT_DIR = "the folder that the catalogue was loaded into"
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command given by `arguments`, or by those of the process."""
@@ -26,14 +34,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tremorlake").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (argparse.ArgumentTypeError, MissingTableError, QuestionError) as error:
+    except _USER_ERRORS as error:
         parser.error(str(error))
 
 
 def _build_parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
-    shared.add_argument(
+    session, parameters, result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    session.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    parameters.add_argument(
         "--set",
         type=_parameter,
         action="append",
@@ -41,25 +49,42 @@ def _build_parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="a parameter; the value is read as JSON, else as a date, else as text",
     )
-    shared.add_argument("--save", metavar="PATH", help="write the result to a new parquet folder")
-    shared.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    result.add_argument("--save", metavar="PATH", help="write the result to a new parquet folder")
+    result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
 
     parser = argparse.ArgumentParser(prog="tremorlake", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
-    commands.add_parser("menu", help="list the topics and questions").set_defaults(command=_menu)
 
-    run = commands.add_parser("run", parents=[shared], help="run a job")
+    def add(name: str, command: Callable, *parents: argparse.ArgumentParser):
+        subparser = commands.add_parser(name, parents=parents, help=command.__doc__)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    add("jobs", _list_jobs)
+    add("menu", _list_menu)
+
+    download = add("download", _download, session, parameters, result)
+    download.add_argument("url", help="with {start_date}, {end_date} and {min_magnitude} in it")
+    download.add_argument("data_dir", help=_DATA_DIR)
+
+    files = add("import", _import_files, session)
+    files.add_argument("format", choices=_IMPORTERS)
+    files.add_argument("path", help="a file, folder or pattern")
+    files.add_argument("data_dir", help=_DATA_DIR)
+
+    run = add("run", _run_job, session, parameters, result)
     run.add_argument("job")
-    run.add_argument("data_dir", help="the folder with the input tables")
+    run.add_argument("data_dir", help=_DATA_DIR)
     run.add_argument("--output-dir", help="where the job keeps its tables, if it has any")
-    run.set_defaults(command=_run_job)
 
-    question = commands.add_parser("ask", parents=[shared], help="answer a question of the menu")
-    question.add_argument("output_dir", help="the folder that the catalogue was loaded into")
+    question = add("ask", _ask, session, parameters, result)
+    question.add_argument("output_dir", help=_OUTPUT_DIR)
     question.add_argument("topic")
     question.add_argument("title")
-    question.set_defaults(command=_ask)
+
+    statement = add("sql", _run_sql, session, result)
+    statement.add_argument("output_dir", help=_OUTPUT_DIR)
+    statement.add_argument("statement")
     return parser
 
 
@@ -73,33 +98,61 @@ def _parameter(text: str) -> tuple[str, Any]:
     return name, value
 
 
+def _checked(function: Callable, parameters: dict[str, Any]) -> dict[str, Any]:
+    if unknown := parameters.keys() - inspect.signature(function).parameters.keys():
+        names = ", ".join(sorted(unknown))
+        raise argparse.ArgumentTypeError(f"{function.__name__} takes no {names}.")
+    return parameters
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
+    """List the jobs and their parameters."""
     for name, function in all_jobs().items():
         parameters = list(inspect.signature(function).parameters)[2:]
         print(f"{name}({', '.join(parameters)})\n    {inspect.getdoc(function).splitlines()[0]}")
 
 
-def _menu(_: argparse.Namespace) -> None:
+def _list_menu(_: argparse.Namespace) -> None:
+    """List the topics and their questions."""
     for topic, questions in MENU.items():
         print(topic, *questions, sep="\n    ")
 
 
+def _download(options: argparse.Namespace) -> None:
+    """Fetch the missing months from an event service."""
+    parameters = _checked(download_feed, dict(options.set))
+    spark = build_session(options.local)
+    download_feed(spark, options.url, options.data_dir, **parameters)
+    years = {name: parameters[name] for name in ("first_year", "last_year") if name in parameters}
+    _deliver(month_load_report(spark, options.data_dir, **years), options)
+
+
+def _import_files(options: argparse.Namespace) -> None:
+    """Add CSV or GeoJSON files to the raw catalogue."""
+    _IMPORTERS[options.format](build_session(options.local), options.path, options.data_dir)
+
+
 def _run_job(options: argparse.Namespace) -> None:
+    """Run a job."""
     function = all_jobs().get(options.job)
     if function is None:
         raise argparse.ArgumentTypeError(f"Unknown job {options.job!r}; see 'tremorlake jobs'.")
-    parameters = dict(options.set)
-    if options.output_dir:
-        parameters["output_dir"] = options.output_dir
-    if unknown := parameters.keys() - inspect.signature(function).parameters.keys():
-        raise argparse.ArgumentTypeError(f"{options.job} takes no {', '.join(sorted(unknown))}.")
+    output = {"output_dir": options.output_dir} if options.output_dir else {}
+    parameters = _checked(function, dict(options.set) | output)
     _deliver(function(build_session(options.local), options.data_dir, **parameters), options)
 
 
 def _ask(options: argparse.Namespace) -> None:
-    find_question(options.topic, options.title)
+    """Answer a question of the menu."""
+    parameters = _checked(find_question(options.topic, options.title), dict(options.set))
     catalogue = stored_catalogue(Store.open(build_session(options.local), options.output_dir))
-    _deliver(ask(catalogue, options.topic, options.title, **dict(options.set)), options)
+    _deliver(ask(catalogue, options.topic, options.title, **parameters), options)
+
+
+def _run_sql(options: argparse.Namespace) -> None:
+    """Run Spark SQL on the table 'earthquake'."""
+    store = Store.open(build_session(options.local), options.output_dir)
+    _deliver(run_sql(store, options.statement), options)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

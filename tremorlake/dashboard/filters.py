@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.cleaning.clean import read_cleaned
 from tremorlake.dashboard.totals import figures, merged_sums, partial_sums
+from tremorlake.defaults import OPENING_VIEW
 from tremorlake.functions.times import within_years
 from tremorlake.operators.joins import broadcast_if_small
 from tremorlake.registry import job
@@ -124,15 +125,18 @@ def _key(value: Column) -> Column:
 def filter_catalogue(
     spark: SparkSession,
     data_dir: str,
-    countries: Sequence[str] | None = ("Thirmoplo", "Kríntrefra", "Unknown"),
-    years: Sequence[int] | None = (2022, 2024),
-    mag: Range | None = (4.5, 7.0),
-    depth_km: Range | None = (0.0, 70.0),
+    countries: Sequence[str] | None = None,
+    years: Sequence[int] | None = None,
+    mag: Range | None = None,
+    depth_km: Range | None = None,
 ) -> DataFrame:
-    """List the events that pass the dashboard's filters.
+    """List the events that pass the dashboard's filters. An omitted filter sets no limit.
 
-    The defaults are the view that the dashboard opens with. Pass None to lift a filter.
+    With all four omitted, this is the view that the dashboard opens with. To list every event,
+    give an empty list of countries.
     """
+    if all(chosen is None for chosen in (countries, years, mag, depth_km)):
+        return filter_catalogue(spark, data_dir, **OPENING_VIEW)
     quakes = read_cleaned(spark, data_dir, _in_ranges(years, mag, depth_km))
     return filter_quakes(quakes, countries, years, mag, depth_km).select(
         "id", "time", "place", "country", "latitude", "longitude", "depth_km", "mag"

@@ -17,7 +17,7 @@ from tremorlake.questions import (
     tsunamis_alerts,
 )
 from tremorlake.registry import job
-from tremorlake.scratch import checkpointed
+from tremorlake.scratch import counted
 from tremorlake.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -86,10 +86,9 @@ def ask(catalogue: DataFrame, topic: str, title: str, **parameters: Any) -> Data
     """Answer a question now and log the size of the answer, which can then be read cheaply."""
     question = find_question(topic, title)
     try:
-        answer = checkpointed(question(catalogue, **parameters))
+        answer, rows = counted(question(catalogue, **parameters))
     except Exception as error:
         raise QuestionError(f"{title!r} could not be answered: {error}") from error
-    rows = answer.count()
     log.info("%s, %s: %s", topic, title, f"{rows} rows" if rows else "no rows")
     return answer
 

@@ -19,6 +19,8 @@ from tremorlake.sources.inputs import read_raw_quakes
 _SHOWN = ["id", "time", "mag", "depth_km", "latitude", "longitude", "nst", "gap", "rms"]
 # Bins are numbered from minus this to plus this, which bounds a network's histograms.
 _OUTER_BIN = 25
+# About half of all reports are a little rarer than usual. A bin counts from twice as rare.
+_LEAST_EXCESS_BITS = 1
 
 
 def _views() -> dict[str, Column]:
@@ -55,7 +57,7 @@ def score_reports(raw: DataFrame) -> DataFrame:
         .count()
         .withColumn("share", F.col("count") / F.sum("count").over(histogram))
         .withColumn("excess", F.round(bits - F.sum(share * bits).over(histogram), 6))
-        .where(F.col("excess") > 0)
+        .where(F.col("excess") >= _LEAST_EXCESS_BITS)
         .select("net", "view", "bin", "excess")
     )
     for view in views:

@@ -6,12 +6,19 @@ centre. In between, k-means runs on the cells, weighted by their counts, in Eart
 
 from functools import partial
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.functions.geo import SPACE_AXES, arc_km, cartesian, has_position
+from tremorlake.functions.geo import (
+    EARTH_RADIUS_KM,
+    SPACE_AXES,
+    cartesian,
+    distance_km,
+    has_position,
+)
 from tremorlake.operators.grouping import least_per_key
 from tremorlake.registry import job
 from tremorlake.scratch import checkpointed
@@ -106,21 +113,25 @@ def _vectors(centres: list[Row]) -> list[list[float]]:
 
 
 def _with_nearest(points: DataFrame, centres: list[list[float]]) -> DataFrame:
-    """Add the index (`zone`) of the nearest centre, the first on a tie, and the distance to it."""
-    least = F.array_min("chords")
+    """Add the index (`zone`) of the nearest centre, the first on a tie, and the distance to it.
+
+    On a sphere, the nearest centre is the one with the greatest dot product.
+    """
+    on_surface = EARTH_RADIUS_KM * np.divide(centres, np.linalg.norm(centres, axis=1)[:, None])
+    products = ", ".join(f"x * {x!r}D + y * {y!r}D + z * {z!r}D" for x, y, z in on_surface.tolist())
+    centre = F.struct(
+        *(F.get(F.lit(values), "zone").alias(axis) for axis, values in zip(SPACE_AXES, on_surface.T))
+    )
     return (
-        points.withColumn("chords", F.array(*map(_squared_chord_to, centres)))
-        .withColumn("zone", (F.array_position("chords", least) - 1).cast("int"))
-        .withColumn("distance_km", arc_km(F.sqrt(least)))
-        .drop("chords")
+        # Without null checks, the generated code stays short enough for the JVM to compile it.
+        points.fillna(0, SPACE_AXES)
+        .withColumn("products", F.expr(f"array({products})"))
+        .withColumn("zone", (F.array_position("products", F.array_max("products")) - 1).cast("int"))
+        .withColumn("distance_km", distance_km(F.struct(*SPACE_AXES), centre))
+        .drop("products")
     )
 
 
-def _squared_chord_to(centre: list[float]) -> Column:
-    steps = [f"({axis} - {value!r}D)" for axis, value in zip(SPACE_AXES, centre)]
-    return F.expr(" + ".join(f"{step} * {step}" for step in steps))
-
-
 @job
 def cluster_seismic_zones(spark: SparkSession, data_dir: str, zones: int = 40) -> DataFrame:
     """Divide the epicentres into compact zones."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.geo import SPACE_AXES, sum_of_squares
 from tremorlake.operators.grid import Grid
 from tremorlake.operators.joins import broadcast_if_small
-from tremorlake.scratch import checkpointed
+from tremorlake.scratch import staged
 
 
 def first_boxes(points: DataFrame, grid: Grid) -> DataFrame:
@@ -33,20 +33,32 @@ def outline_boxes(points: DataFrame, axes: Sequence[str], *extras: Column) -> Da
     return points.groupBy("parent", "box").agg(outline.alias("outline")).drop("box")
 
 
-def split_boxes(points: DataFrame, outlines: DataFrame, parts: Mapping[str, int]) -> DataFrame:
+def split_boxes(
+    points: DataFrame,
+    outlines: DataFrame,
+    parts: Mapping[str, int],
+    in_doubt: Mapping[str, str] | None = None,
+) -> DataFrame:
     """The points of the boxes in `outlines`, each box cut evenly into `parts` along each axis.
 
-    A box's least and greatest value always part ways, so splitting ends at identical points.
+    `in_doubt` names per axis the column of `outlines` that says whether a cut there could help. A
+    box is then cut only along the axes that a quarter of its rows ask for. Its least and greatest
+    value always part ways, so splitting ends at identical points.
     """
-    boxes = outlines.select("outline.box", "outline.low", "outline.high").distinct()
+    wishes = (
+        (F.avg(F.col(in_doubt[axis]).cast("int")) >= 0.25 if in_doubt else F.lit(True)).alias(axis)
+        for axis in parts
+    )
+    boxes = outlines.groupBy("outline.box", "outline.low", "outline.high")
+    boxes = boxes.agg(F.struct(*wishes).alias("cut"))
     numbered = broadcast_if_small(boxes.withColumn("number", F.monotonically_increasing_id()))
     child = F.col("number")
     for axis, count in parts.items():
-        value, low, high = (F.col(f"{name}.{axis}") for name in ("point", "low", "high"))
+        value, low, high, cut = (F.col(f"{n}.{axis}") for n in ("point", "low", "high", "cut"))
         between = F.least(F.floor((value - low) / (high - low) * count), F.lit(count - 1))
-        part = F.when(value == low, 0).when(value == high, count - 1).otherwise(between)
+        part = F.when(~cut | (value == low), 0).when(value == high, count - 1).otherwise(between)
         child = child * count + part
-    return checkpointed(
+    return staged(
         points.join(numbered, "box").select(
             "point", F.col("box").alias("parent"), child.alias("box")
         )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.schema import struct_of
-from tremorlake.scratch import checkpointed
+from tremorlake.scratch import checkpointed, measured, staged
 
 EDGES_PER_CHUNK = 1_000_000
 
@@ -38,17 +38,17 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
             .sortWithinPartitions("a")
             .mapInPandas(contract, struct_of(node=node_type, root=node_type))
         )
-        step = checkpointed(
+        step, shared_nodes = measured(
             local.groupBy("node").agg(
                 F.min("root").alias("component"), (F.min("root") != F.max("root")).alias("shared")
-            )
+            ),
+            F.count_if("shared"),
         )
         steps.append(step.drop("shared"))
-        shared = step.where("shared")
-        if shared.isEmpty():
+        if not shared_nodes:
             break
-        ties = local.join(shared, "node").where(F.col("root") != F.col("component"))
-        edges = ties.select(F.col("component").alias("a"), F.col("root").alias("b")).distinct()
+        ties = local.join(step.where("shared"), "node").where(F.col("root") != F.col("component"))
+        edges = staged(ties.select("component", "root").toDF("a", "b").distinct())
 
     labels = steps.pop()
     for step in reversed(steps):

@@ -40,20 +40,24 @@ def top_rows(rows: DataFrame, greatest: Sequence[str], limit: int) -> DataFrame:
     return rows.orderBy(*map(F.desc_nulls_last, greatest), *others).limit(limit)
 
 
+def merge_group() -> Column:
+    """A key for merging per-task summaries in two steps, so that no task receives them all."""
+    return F.spark_partition_id() % _MERGE_GROUPS
+
+
 def top_per_group(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:
     """The first `limit` rows of each group, numbered from 1 as `position`.
 
-    Spark cuts each task's rows to the limit before the shuffle. Those short lists are merged in
-    two steps, so that no task receives one from every task of a large job.
+    Spark cuts each task's rows to the limit before the shuffle, so only short lists are merged.
     """
 
     def first_rows(candidates: DataFrame, *group: str) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return candidates.withColumn("position", position).where(F.col("position") <= limit)
 
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % _MERGE_GROUPS)
+    salted = rows.withColumn(_SALT, merge_group())
     return first_rows(first_rows(salted, *key, _SALT).drop(_SALT), *key)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
-from tremorlake.scratch import checkpointed
+from tremorlake.scratch import measured
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 ROWS_PER_SHARD = 5_000
@@ -22,9 +22,8 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     which is what lets adaptive execution split the hot keys of the other side. The columns may
     be numbers, text and structs of those.
     """
-    rows = checkpointed(rows)
     row_bytes = " + ".join(_bytes_sql(field.name, field.dataType) for field in rows.schema)
-    size = rows.selectExpr(f"sum(32 + {row_bytes})").first()[0] or 0
+    rows, size = measured(rows, F.expr(f"nvl(sum(32 + {row_bytes}), 0)"))
     return F.broadcast(rows) if size <= limit_bytes else rows.hint("merge")
 
 

@@ -20,7 +20,8 @@ def ordered_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     Spark samples the rows to place the cuts, so they are checkpointed to keep them in place.
     """
-    return checkpointed(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return checkpointed(in_order.withColumn(SLICE, F.spark_partition_id()))
 
 
 def with_neighbours(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

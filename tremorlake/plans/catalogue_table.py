@@ -2,11 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.cleaning.clean import CONSTANT_FILLS, clean
-from tremorlake.cleaning.profile import null_counts
+from tremorlake.cleaning.clean import clean, fill_values
+from tremorlake.cleaning.profile import null_counts, require_filled
 from tremorlake.registry import job
 from tremorlake.schema import CLEAN_COLUMNS
 from tremorlake.sources.inputs import read_raw_quakes
@@ -18,30 +18,24 @@ CATALOGUE_TABLE = "earthquake"
 PREVIEW_ROWS = 10
 
 
+def load_catalogue(store: Store, raw: DataFrame) -> DataFrame:
+    """Clean raw rows, check that the fills leave no gap, and replace the table with them."""
+    fills = fill_values(raw)
+    cleaned = clean(raw, fills)
+    require_filled(cleaned.agg(*null_counts(fills)).first().asDict(), fills)
+    return replace_catalogue(store, cleaned)
+
+
 def replace_catalogue(store: Store, cleaned: DataFrame) -> DataFrame:
-    """Replace the table with `cleaned`, one partition per year, and return it as stored.
-
-    The rows are counted and checked while they are written. A gap in a column that cleaning
-    fills is an error, except in an `rms` that has no value from which to take a median.
-    """
-    written = Observation()
-    watched = cleaned.observe(
-        written, F.count("*").alias("rows"), *null_counts(["rms", *CONSTANT_FILLS])
-    )
+    """Replace the table with `cleaned`, one partition per year, and return it as stored."""
     try:
-        store.replace_table(CATALOGUE_TABLE, watched, partition_by=["year"])
+        store.replace_table(CATALOGUE_TABLE, cleaned, partition_by=["year"])
     except Exception as error:
         log.error("Loading table '%s' failed: %s", CATALOGUE_TABLE, error)
         raise
-
-    missing = dict(written.get)
-    rows = missing.pop("rows")
-    if missing["rms"] == rows:
-        del missing["rms"]
-    if gaps := {name: count for name, count in missing.items() if count}:
-        raise ValueError(f"Table '{CATALOGUE_TABLE}' was loaded with unfilled gaps: {gaps}")
-    log.info("Loaded %d rows into table '%s'", rows, CATALOGUE_TABLE)
-    return stored_catalogue(store)
+    catalogue = stored_catalogue(store)
+    log.info("Loaded %d rows into table '%s'", catalogue.count(), CATALOGUE_TABLE)
+    return catalogue
 
 
 def stored_catalogue(store: Store) -> DataFrame:
@@ -53,7 +47,16 @@ def ensure_catalogue(store: Store, data_dir: str) -> DataFrame:
     """The table, loaded from the raw catalogue first if the store does not have it yet."""
     if store.has(CATALOGUE_TABLE):
         return stored_catalogue(store)
-    return replace_catalogue(store, clean(read_raw_quakes(store.spark, data_dir)))
+    return load_catalogue(store, read_raw_quakes(store.spark, data_dir))
+
+
+def run_sql(store: Store, statement: str) -> DataFrame:
+    """Run a Spark SQL statement in which `earthquake` means the store's cleaned table."""
+    stored_catalogue(store).createOrReplaceTempView(CATALOGUE_TABLE)
+    try:
+        return store.spark.sql(statement)
+    finally:
+        store.spark.catalog.dropTempView(CATALOGUE_TABLE)
 
 
 def list_tables(store: Store) -> list[str]:
@@ -72,8 +75,7 @@ def load_catalogue_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Clean the raw catalogue and replace the table 'earthquake' with it."""
-    cleaned = clean(read_raw_quakes(spark, data_dir))
-    return replace_catalogue(Store.open(spark, output_dir), cleaned)
+    return load_catalogue(Store.open(spark, output_dir), read_raw_quakes(spark, data_dir))
 
 
 @job

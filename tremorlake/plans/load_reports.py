@@ -8,20 +8,20 @@ from tremorlake.functions.times import month_start, month_starts, within_years
 from tremorlake.registry import job
 from tremorlake.scratch import checkpointed
 from tremorlake.sources import csv_lines
-from tremorlake.sources.feed import open_responses
+from tremorlake.sources.feed import check_responses
 from tremorlake.sources.inputs import read_input
 from tremorlake.sources.store import Store
 
 REJECTED_LINES = "rejected_lines"
 
 
-def summarise_months(opened: DataFrame, first_year: int, last_year: int) -> DataFrame:
+def summarise_months(checked: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """One row for every month of these years, from responses with `problem` and `records`.
 
     A month is 'missing' if it was never asked for, 'failed' if no answer was good, 'partial' if
     some of its requests are still without a good answer, and else 'complete'.
     """
-    requests = opened.groupBy(
+    requests = checked.groupBy(
         month_start(F.col("start_date")).alias("window_start"), "request_id"
     ).agg(
         F.count_if(F.isnull("problem")).alias("good"),
@@ -34,7 +34,7 @@ def summarise_months(opened: DataFrame, first_year: int, last_year: int) -> Data
         F.sum("records").alias("records"),
         F.count_if(F.col("good") == 0).alias("open_requests"),
     )
-    calendar = opened.sparkSession.range(1, numPartitions=1).select(
+    calendar = checked.sparkSession.range(1, numPartitions=1).select(
         F.explode(month_starts(first_year, last_year)).alias("window_start")
     )
     outcome = (
@@ -52,11 +52,11 @@ def summarise_months(opened: DataFrame, first_year: int, last_year: int) -> Data
     )
 
 
-def unanswered_requests(opened: DataFrame) -> DataFrame:
+def unanswered_requests(checked: DataFrame) -> DataFrame:
     """The requests that never got a good answer, with what went wrong at the last try."""
     last_try = F.max(F.struct("fetched_at", "response_id", "end_date", "status_code", "problem"))
     return (
-        opened.groupBy("request_id", "start_date")
+        checked.groupBy("request_id", "start_date")
         .agg(
             F.count("*").alias("attempts"),
             F.count("problem").alias("failures"),
@@ -103,13 +103,13 @@ def month_load_report(
     """Report for each month of the download how much arrived and whether to fetch it again."""
     responses = read_input(spark, data_dir, "feed_responses")
     in_range = responses.where(within_years(F.col("start_date"), first_year, last_year))
-    return summarise_months(open_responses(in_range), first_year, last_year)
+    return summarise_months(check_responses(in_range), first_year, last_year)
 
 
 @job
 def requests_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the single requests to repeat, so that a partial month is not downloaded whole."""
-    return unanswered_requests(open_responses(read_input(spark, data_dir, "feed_responses")))
+    return unanswered_requests(check_responses(read_input(spark, data_dir, "feed_responses")))
 
 
 @job

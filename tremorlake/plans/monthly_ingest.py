@@ -6,6 +6,7 @@ written. A restart skips the months in the ledger and overwrites any others, hal
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from tremorlake.operators.joins import broadcast_if_small
 from tremorlake.registry import job
 from tremorlake.schema import RAW_TYPES, WHOLE, struct_of
 from tremorlake.scratch import checkpointed
-from tremorlake.sources.feed import HTTP_OK, feed_events, open_responses
+from tremorlake.session import as_they_finish
+from tremorlake.sources.feed import HTTP_OK, check_responses, feed_events
 from tremorlake.sources.inputs import read_input
 from tremorlake.sources.store import Store
 
@@ -46,7 +48,8 @@ def load_months(
     """Load the unfinished months up to `stop_after`, oldest first, and return them.
 
     Of a request that was answered well more than once, only the first answer is loaded.
-    `months_per_step` months share one Spark job; a stop loses the work of one step at most.
+    `months_per_step` months share one write. Neighbouring steps overlap, so that the executors
+    stay busy, but they enter the ledger in calendar order.
     """
     load_month = month_start(F.col("start_date"))
     offered = {row[0] for row in responses.select(load_month).distinct().collect()}
@@ -57,12 +60,16 @@ def load_months(
     repeats = broadcast_if_small(_repeated_answers(responses, _starts_in(pending)))
     first_answers = responses.join(repeats, "response_id", "anti")
     events = feed_events(first_answers).withColumn("load_month", load_month)
-    for start in range(0, len(pending), months_per_step):
-        step = pending[start : start + months_per_step]
-        rows = events.where(_starts_in(step)).selectExpr(*_TABLE_SCHEMA.names)
+
+    def write(months: list[date]) -> list[date]:
+        rows = events.where(_starts_in(months)).selectExpr(*_TABLE_SCHEMA.names)
         store.save_partitions(MONTHLY_TABLE, rows, ["load_month"])
-        record_finished(store, step)
-        log.info("Loaded the months %s to %s", step[0], step[-1])
+        return months
+
+    steps = (pending[i : i + months_per_step] for i in range(0, len(pending), months_per_step))
+    for written in as_they_finish(store.spark, *(partial(write, step) for step in steps)):
+        record_finished(store, written)
+        log.info("Loaded the months %s to %s", written[0], written[-1])
     return pending
 
 
@@ -91,7 +98,7 @@ def _repeated_answers(responses: DataFrame, is_pending: Column) -> DataFrame:
         .select("request_id")
     )
     good = checkpointed(
-        open_responses(answered.join(broadcast_if_small(retried), "request_id", "semi"))
+        check_responses(answered.join(broadcast_if_small(retried), "request_id", "semi"))
         .where(F.isnull("problem"))
         .select("request_id", "fetched_at", "response_id")
     )

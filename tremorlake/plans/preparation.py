@@ -1,7 +1,6 @@
 """The way from a download to the cleaned table: feed, raw CSV, cleaned CSV, table.
 
-Text is parsed once, into parquet in the shared folder, and the reports and the median read only
-the columns they need from there. Every stage replaces its own output, so running a job again
+Each stage reads what the one before it wrote, and replaces its own output. So running a job again
 after a stop at any point gives the same result.
 """
 
@@ -11,17 +10,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.cleaning.clean import clean, fill_values, with_calendar
-from tremorlake.cleaning.profile import CHECKED_COLUMNS, null_counts
+from tremorlake.cleaning.profile import CHECKED_COLUMNS, null_counts, require_filled
 from tremorlake.defaults import FIRST_YEAR, LAST_YEAR
 from tremorlake.plans.catalogue_table import replace_catalogue
 from tremorlake.plans.load_reports import REJECTED_LINES, summarise_months
 from tremorlake.registry import job
 from tremorlake.schema import CLEAN_SCHEMA, DATED_SCHEMA, RAW_COLUMNS
-from tremorlake.scratch import staged
+from tremorlake.scratch import cached
 from tremorlake.session import side_by_side
 from tremorlake.sources.csv_files import read_csv, write_csv
 from tremorlake.sources.csv_lines import parse_lines, records_in, rejects_in
-from tremorlake.sources.feed import events_in, flatten_responses, responses_in
+from tremorlake.sources.feed import check_responses, feed_events
 from tremorlake.sources.inputs import read_input
 from tremorlake.sources.store import Store
 
@@ -45,35 +44,35 @@ def export_cleaned(store: Store, raw: DataFrame) -> DataFrame:
 
     The gaps before and after filling are counted during the write, and logged.
     """
-    before, after = Observation(), Observation()
-    cleaned = clean(raw.observe(before, *null_counts(RAW_COLUMNS)), fill_values(raw)).observe(
-        after, F.count("*").alias("rows"), *null_counts(CHECKED_COLUMNS)
-    )
+    fills, before, after = fill_values(raw), Observation(), Observation()
+    cleaned = clean(raw.observe(before, *null_counts(RAW_COLUMNS)), fills)
     path = store.path(CLEANED_CSV)
-    write_csv(cleaned, path)
-    remaining = dict(after.get)
-    rows = remaining.pop("rows")
+    write_csv(cleaned.observe(after, F.count("*").alias("rows"), *null_counts(fills)), path)
+    written = after.get
     log.info("Missing before filling: %s", {name: n for name, n in before.get.items() if n})
-    log.info("Missing after filling: %s", remaining)
-    log.info("Saved %d rows of %d columns to %s", rows, len(cleaned.columns), path)
+    log.info("Missing after filling: %s", {name: written[name] for name in CHECKED_COLUMNS})
+    log.info("Saved %d rows of %d columns to %s", written["rows"], len(cleaned.columns), path)
+    require_filled(written, fills)
     return read_csv(store.spark, path, CLEAN_SCHEMA)
 
 
-def set_aside_failures(store: Store, flattened: DataFrame) -> None:
-    """Save and count the responses that failed or could not be read."""
-    failed = responses_in(flattened).where(F.col("problem").isNotNull()).drop("records")
+def set_aside_failures(store: Store, checked: DataFrame) -> None:
+    """Save and count the checked responses that failed or could not be read."""
+    failed = checked.where(F.isnotnull("problem")).drop("records")
     count = store.save_counted(FAILED_RESPONSES, failed)
     log.info("Set aside %d failed responses in %s", count, store.path(FAILED_RESPONSES))
 
 
-def log_months(flattened: DataFrame, first_year: int, last_year: int) -> None:
-    """Log one line per month of the download: its records and failed responses."""
-    for month in summarise_months(responses_in(flattened), first_year, last_year).collect():
-        log.info(
-            "%(window_start)s to %(window_end)s: %(outcome)s, "
-            "%(records)d records, %(failed_responses)d failed responses",
-            month.asDict(),
-        )
+def report_download(store: Store, responses: DataFrame, first_year: int, last_year: int) -> None:
+    """Set the failed responses aside, and log each month's records and failures."""
+    with cached(check_responses(responses)) as checked:
+        set_aside_failures(store, checked)
+        for month in summarise_months(checked, first_year, last_year).collect():
+            log.info(
+                "%(window_start)s to %(window_end)s: %(outcome)s, "
+                "%(records)d records, %(failed_responses)d failed responses",
+                month.asDict(),
+            )
 
 
 @job
@@ -82,11 +81,11 @@ def ingest_feed_to_raw_csv(
 ) -> DataFrame:
     """Flatten the downloaded GeoJSON responses into the raw catalogue and save it as CSV."""
     store = Store.open(spark, output_dir)
-    flattened = staged(flatten_responses(read_input(spark, data_dir, "feed_responses")))
+    responses = read_input(spark, data_dir, "feed_responses")
     raw, _ = side_by_side(
         spark,
-        lambda: export_raw(store, events_in(flattened)),
-        lambda: set_aside_failures(store, flattened),
+        lambda: export_raw(store, feed_events(responses)),
+        lambda: set_aside_failures(store, check_responses(responses)),
     )
     return raw
 
@@ -95,14 +94,11 @@ def ingest_feed_to_raw_csv(
 def clean_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read raw CSV lines, set aside the broken ones, clean the rest and save them as CSV."""
     store = Store.open(spark, output_dir)
-    parsed = staged(parse_lines(read_input(spark, data_dir, "raw_csv_lines")).drop("has_bad_value"))
-    cleaned, rejected = side_by_side(
-        spark,
-        lambda: export_cleaned(store, records_in(parsed)),
-        lambda: store.save_counted(REJECTED_LINES, rejects_in(parsed)),
-    )
-    log.info("Set aside %d lines in %s", rejected, store.path(REJECTED_LINES))
-    return cleaned
+    lines = read_input(spark, data_dir, "raw_csv_lines")
+    with cached(parse_lines(lines).drop("has_bad_value")) as parsed:
+        rejected = store.save_counted(REJECTED_LINES, rejects_in(parsed))
+        log.info("Set aside %d lines in %s", rejected, store.path(REJECTED_LINES))
+        return export_cleaned(store, records_in(parsed))
 
 
 @job
@@ -118,11 +114,10 @@ def feed_to_catalogue_table(
     The years only set which months are reported on; every good response is loaded.
     """
     store = Store.open(spark, output_dir)
-    flattened = staged(flatten_responses(read_input(spark, data_dir, "feed_responses")))
-    side_by_side(
+    responses = read_input(spark, data_dir, "feed_responses")
+    raw, _ = side_by_side(
         spark,
-        lambda: log_months(flattened, first_year, last_year),
-        lambda: set_aside_failures(store, flattened),
-        lambda: export_raw(store, events_in(flattened)),
+        lambda: export_raw(store, feed_events(responses)),
+        lambda: report_download(store, responses, first_year, last_year),
     )
-    return replace_catalogue(store, export_cleaned(store, events_in(flattened)))
+    return replace_catalogue(store, export_cleaned(store, raw))

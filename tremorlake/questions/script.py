@@ -8,9 +8,8 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorlake.cleaning.clean import clean
 from tremorlake.defaults import REPORT_DATE
-from tremorlake.plans.catalogue_table import replace_catalogue
+from tremorlake.plans.catalogue_table import load_catalogue
 from tremorlake.questions import (
     impact,
     location,
@@ -87,5 +86,4 @@ def run_question_script(
 ) -> DataFrame:
     """Load the cleaned table, answer all 26 questions from it and save the answers."""
     store = Store.open(spark, output_dir)
-    catalogue = replace_catalogue(store, clean(read_raw_quakes(spark, data_dir)))
-    return answer_all(store, catalogue, today)
+    return answer_all(store, load_catalogue(store, read_raw_quakes(spark, data_dir)), today)

@@ -1,14 +1,19 @@
 """Intermediate results that survive the loss of an executor.
 
-They all go to the shared folder that the cluster names in `spark.checkpoint.dir`.
+What is cut off from its lineage goes to the shared folder that the cluster names in
+`spark.checkpoint.dir`. What is only cached keeps its lineage, and Spark computes it again.
 """
 
 import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -36,13 +41,40 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and cut their lineage. Suits narrow rows that are read again whole."""
+    """Compute `rows` now and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """`rows` checkpointed, then the value of each aggregate over them, taken in the same pass."""
+    names, observation = [f"value_{index}" for index in range(len(aggregates))], Observation()
+    named = (aggregate.alias(name) for aggregate, name in zip(aggregates, names))
+    saved = checkpointed(rows.observe(observation, *named))
+    values = observation.get
+    return saved, *(values[name] for name in names)
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`rows` checkpointed, and their number."""
+    return measured(rows, F.count("*"))
+
+
 def staged(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now as parquet. Suits wide rows of which later steps read a few columns."""
+    """`rows` written as a table and read back, for carrying them from one pass of a loop on.
+
+    A checkpoint would keep Spark's estimate of their size. Every join multiplies that, until the
+    number alone takes minutes to compute. A table has its true size.
+    """
     folder = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` while a block reads them several times, or a few of their columns at a time."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

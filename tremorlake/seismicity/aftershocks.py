@@ -12,7 +12,7 @@ from tremorlake.operators import boxes
 from tremorlake.operators.grid import Grid, around
 from tremorlake.operators.joins import sharded_join
 from tremorlake.registry import job
-from tremorlake.scratch import checkpointed
+from tremorlake.scratch import checkpointed, measured
 from tremorlake.seismicity.events import read_events
 
 # Omori's law puts the aftershock rate t days later at (t + c) ** -p: c, and the limits of p.
@@ -22,7 +22,7 @@ DECAY_EXPONENT_RANGE = (0.2, 3.0)
 # A box with at most this many events is compared event by event instead of being split.
 LEAF_SIZE = 2_000
 
-_BOX_PARTS = {"x": 2, "y": 2, "z": 2, "t": 8, "strength": 2}
+_BOX_PARTS = {"mag": 4, "t": 32, "x": 4, "y": 4, "z": 4}
 _BISECTIONS = 52
 
 
@@ -37,38 +37,37 @@ def count_neighbours(
     grid = Grid(2 * reach, span)
     shock, outline = F.col("shock"), F.col("outline")
     events = checkpointed(events)
-    is_strong = F.col("mag") >= min_mag
-    shocks = events.where(is_strong)
+    shocks = events.where(F.col("mag") >= min_mag)
 
-    # Below `min_mag` every event is smaller than every shock, so boxes need not tell those apart.
-    strength = F.when(is_strong, F.col("mag")).otherwise(-math.inf).alias("strength")
-    point = F.struct("mag", "t", *SPACE_AXES, strength).alias("point")
-    points = boxes.first_boxes(events.select(point), grid)
+    # Events below `min_mag` are smaller than every shock, so they get boxes of their own.
+    points = boxes.first_boxes(events.select(F.struct(*_BOX_PARTS).alias("point")), grid)
+    points = points.withColumn("box", 2 * F.col("box") + (F.col("point.mag") < min_mag).cast("int"))
     window = around(shock, reach, shock["t"] - span, shock["t"] + span)
     visits = grid.cover(shocks.select(F.struct("*").alias("shock")), window, "parent")
 
+    is_on_edge = F.col("by_mag") | F.col("by_time") | F.col("by_distance")
+    is_crowded = is_on_edge & (outline["size"] > leaf_size)
+    in_doubt = {"mag": "by_mag", "t": "by_time"} | dict.fromkeys(SPACE_AXES, "by_distance")
     tallies = []
     while True:
-        met = checkpointed(
-            visits.join(boxes.outline_boxes(points, ["mag", *_BOX_PARTS]), "parent")
-            .where(_may_hold_neighbours(outline, reach, span))
-            .select(shock, outline, _holds_only_neighbours(outline, reach, span).alias("whole"))
+        met, crowded_visits = measured(
+            visits.join(boxes.outline_boxes(points, list(_BOX_PARTS)), "parent")
+            .where(_may_hold_neighbours(reach, span))
+            .select(shock, outline, *_sticks_out(reach, span)),
+            F.count_if(is_crowded),
         )
-        on_edge = met.where(~F.col("whole"))
-        single = boxes.point_outline(F.col("point"))
         opened = (
-            on_edge.where(outline["size"] <= leaf_size)
+            met.where(is_on_edge & ~is_crowded)
             .select(shock, "outline.box")
             .join(points, "box")
-            .where(_holds_only_neighbours(single, reach, span))
+            .where(_is_neighbour(reach, span))
         )
-        tallies += [_tally(met.where("whole"), outline), _tally(opened, single)]
-
-        crowded = on_edge.where(outline["size"] > leaf_size)
-        if crowded.count() == 0:
+        tallies.append(_tally(met.where(~is_on_edge), outline))
+        tallies.append(_tally(opened, boxes.point_outline(F.col("point"))))
+        if not crowded_visits:
             break
-        points = boxes.split_boxes(points, crowded, _BOX_PARTS)
-        visits = crowded.select(shock, outline["box"].alias("parent"))
+        points = boxes.split_boxes(points, met.where(is_crowded), _BOX_PARTS, in_doubt)
+        visits = met.where(is_crowded).select(shock, outline["box"].alias("parent"))
 
     totals = (
         reduce(DataFrame.union, tallies)
@@ -87,8 +86,18 @@ def count_neighbours(
     )
 
 
-def _may_hold_neighbours(outline: Column, reach: float, span: int) -> Column:
-    shock = F.col("shock")
+def _is_neighbour(reach: float, span: int) -> Column:
+    """Whether `point` is smaller than `shock`, and within `reach` and `span` of it."""
+    shock, point = F.col("shock"), F.col("point")
+    return (
+        (point["mag"] < shock["mag"])
+        & (F.abs(point["t"] - shock["t"]) <= span)
+        & (squared_chord(shock, point) <= reach**2)
+    )
+
+
+def _may_hold_neighbours(reach: float, span: int) -> Column:
+    shock, outline = F.col("shock"), F.col("outline")
     earliest, latest = (outline[corner]["t"] - shock["t"] for corner in ("low", "high"))
     return (
         (outline["low"]["mag"] < shock["mag"])
@@ -99,15 +108,17 @@ def _may_hold_neighbours(outline: Column, reach: float, span: int) -> Column:
     )
 
 
-def _holds_only_neighbours(outline: Column, reach: float, span: int) -> Column:
-    """Whether all events in `outline` are foreshocks of `shock`, or all are aftershocks."""
-    shock = F.col("shock")
+def _sticks_out(reach: float, span: int) -> list[Column]:
+    """The limits that `outline` crosses. Without any, it holds only foreshocks or aftershocks."""
+    shock, outline = F.col("shock"), F.col("outline")
     earliest, latest = (outline[corner]["t"] - shock["t"] for corner in ("low", "high"))
-    return (
-        (outline["high"]["mag"] < shock["mag"])
-        & (((earliest > 0) & (latest <= span)) | ((latest < 0) & (earliest >= -span)))
-        & (boxes.greatest_squared_chord(boxes.point_outline(shock), outline) <= reach**2)
-    )
+    on_one_side = ((earliest > 0) & (latest <= span)) | ((latest < 0) & (earliest >= -span))
+    furthest = boxes.greatest_squared_chord(boxes.point_outline(shock), outline)
+    return [
+        (outline["high"]["mag"] >= shock["mag"]).alias("by_mag"),
+        (~on_one_side).alias("by_time"),
+        (furthest > reach**2).alias("by_distance"),
+    ]
 
 
 def _tally(matches: DataFrame, outline: Column) -> DataFrame:
@@ -138,15 +149,9 @@ def fit_decay(
     points = events.select(F.struct("*").alias("point")).withColumn("cell", grid.cell(point))
 
     delay = point["t"] - shock["t"]
-    is_aftershock = (
-        (delay > 0)
-        & (delay <= span)
-        & (point["mag"] < shock["mag"])
-        & (squared_chord(shock, point) <= reach**2)
-    )
     return (
         sharded_join(searches, points, ["cell"], spread_by="point.id")
-        .where(is_aftershock)
+        .where((delay > 0) & _is_neighbour(reach, span))
         .groupBy("shock.id", "shock.mag")
         .agg(
             F.count("*").alias("aftershocks"),

@@ -25,7 +25,7 @@ from tremorlake.operators.grid import Grid, around
 from tremorlake.operators.grouping import top_per_group
 from tremorlake.operators.joins import broadcast_if_small
 from tremorlake.registry import job
-from tremorlake.scratch import checkpointed
+from tremorlake.scratch import measured, staged
 from tremorlake.seismicity.events import read_events
 
 # Tiles are sized for this many events on average, and play about this many turns at most.
@@ -52,8 +52,7 @@ def decluster(
     events: DataFrame, events_per_tile: int = EVENTS_PER_TILE, turns_per_tile: int = TURNS_PER_TILE
 ) -> DataFrame:
     """Each event's `mainshock_id`: that of its claimer, or its own if it `is_mainshock`."""
-    events = checkpointed(events)
-    remaining, last_time = events.agg(F.count("*"), F.max("t")).first()
+    events, remaining, last_time = measured(events, F.count("*"), F.max("t"))
     lasts = F.least(window_days(F.col("mag")) * DAY, F.lit(last_time) - F.col("t") + DAY)
     events = events.withColumns(
         {"reach": chord_of(window_km(F.col("mag"))), "until": F.col("t") + F.floor(lasts)}
@@ -68,13 +67,14 @@ def decluster(
         # The small growth moves the tiles' borders even when nothing else changes their size.
         tiles = Grid(max(side, _MIN_TILE_KM) * (1 + step / 20))
         limit = turns_per_tile if remaining > turns_per_tile else None
-        verdicts = checkpointed(_play_tiles(undecided, tiles, limit))
+        verdicts = _play_tiles(undecided, tiles, limit)
+        verdicts, remaining = measured(verdicts, F.count_if(~F.col("is_main")))
         mainshocks.append(verdicts.where("is_main").drop("is_main"))
         undecided = verdicts.where(~F.col("is_main")).drop("is_main")
-        if remaining := undecided.count():
+        if remaining:
             is_claimed = _in_window() & (_turn(main) < _turn(event))
             unclaimed = _placed(undecided).join(_windows(mainshocks[-1]), is_claimed, "anti")
-            undecided = checkpointed(unclaimed.select("event.*"))
+            undecided = staged(unclaimed.select("event.*"))
             remaining = undecided.count()
 
     # A main shock lies in its own window and in no earlier one, so one rule serves all events.

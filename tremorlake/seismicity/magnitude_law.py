@@ -5,12 +5,15 @@ most frequent one (maximum curvature). b is then Aki's maximum-likelihood estima
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorlake.cleaning.clean import read_cleaned
+from tremorlake.defaults import FIRST_YEAR, LAST_YEAR
 from tremorlake.functions.numbers import floor_div, whole_hundredths
+from tremorlake.functions.times import within_years
 from tremorlake.registry import job
 
 # Magnitudes are binned to tenths, so the lowest bin really starts this far below its label.
@@ -41,7 +44,30 @@ def magnitude_frequency_fit(quakes: DataFrame, min_quakes: int = 50) -> DataFram
     )
 
 
+def return_periods(fits: DataFrame, years: int, mags: Sequence[float] = (6, 7)) -> DataFrame:
+    """How often the fits to a catalogue of `years` years expect an event from each of `mags`.
+
+    `chance_in_50_years` is that of at least one such event, if they come independently.
+    """
+    rate = F.col("events_per_year")
+    expected = F.pow(F.lit(10), F.col("a_value") - F.col("b_value") * F.col("from_mag"))
+    return (
+        fits.withColumn("from_mag", F.explode(F.lit([float(mag) for mag in mags])))
+        .select("country", "from_mag", (expected / years).alias("events_per_year"))
+        .withColumns({"return_period_years": 1 / rate, "chance_in_50_years": -F.expm1(-50 * rate)})
+    )
+
+
 @job
 def b_value_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each country's completeness magnitude and how fast larger events get rarer."""
     return magnitude_frequency_fit(read_cleaned(spark, data_dir))
+
+
+@job
+def return_periods_by_country(
+    spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+) -> DataFrame:
+    """Estimate how often each country must expect a strong and a destructive earthquake."""
+    quakes = read_cleaned(spark, data_dir, within_years(F.col("time"), first_year, last_year))
+    return return_periods(magnitude_frequency_fit(quakes), last_year - first_year + 1)

@@ -17,11 +17,11 @@ from tremorlake.seismicity.events import read_events
 def double_reports(events: DataFrame, km: float = 100, seconds: int = 16) -> DataFrame:
     """Each pair of events from different networks (`net`) within `km` and `seconds`.
 
-    An event first looks up which other networks reported in the cells around it, and then meets
+    An event first looks up which other networks reported around it just after, and then meets
     only their events. However many reports one network sends from a spot, they are never paired.
     """
     reach, span = chord_km(km), seconds * SECOND
-    grid = Grid(4 * reach, 4 * span)
+    grid = Grid(8 * reach, 4 * span)
     a, b = F.col("a"), F.col("b")
     reports = checkpointed(
         events.where(F.isnotnull("net"))
@@ -30,14 +30,15 @@ def double_reports(events: DataFrame, km: float = 100, seconds: int = 16) -> Dat
     )
     searchers = reports.select(F.col("net").alias("own_net"), b.alias("a"))
     searches = (
-        grid.cover(searchers, around(a, reach, a["t"] - span, a["t"] + span))
+        grid.cover(searchers, around(a, reach, a["t"], a["t"] + span))
         .join(reports.select("cell", "net").distinct(), "cell")
-        .where(F.col("own_net") < F.col("net"))
+        .where(F.col("own_net") != F.col("net"))
     )
-    apart = F.abs(a["t"] - b["t"])
+    apart = b["t"] - a["t"]
+    b_is_later = (apart > 0) | ((apart == 0) & (a["id"] < b["id"]))
     return (
         sharded_join(searches, reports, ["cell", "net"], spread_by="b.id")
-        .where((apart <= span) & (squared_chord(a, b) <= reach**2))
+        .where(b_is_later & (apart <= span) & (squared_chord(a, b) <= reach**2))
         .select(
             F.least(a["id"], b["id"]).alias("id_a"),
             F.greatest(a["id"], b["id"]).alias("id_b"),

@@ -17,7 +17,7 @@ from tremorlake.operators.components import connected_components, with_component
 from tremorlake.operators.grid import Grid
 from tremorlake.operators.grouping import with_group_totals
 from tremorlake.registry import job
-from tremorlake.scratch import checkpointed
+from tremorlake.scratch import checkpointed, counted, measured
 from tremorlake.seismicity.events import read_events
 
 # Two boxes with at most this many pairs of events are compared directly instead of being split.
@@ -47,18 +47,18 @@ class _Linker:
         """The connected components of the cells that `points` lie in."""
         links, unsure = self._settle(self._nearby_cells(points), points)
         components = connected_components(links)
-        if unsure.count() == 0:
+        if unsure is None:
             return components
 
         # Crowded cells are nearly always joined through the cells between them already.
         for cell in _CELLS:
             unsure = with_components(unsure, cell, components, f"{cell}_component")
         is_open = F.col("cell_a_component") != F.col("cell_b_component")
-        unsure = checkpointed(unsure.where(is_open).select(*_CELLS, "a", "b"))
-        if unsure.count() == 0:
+        unsure, still_open = counted(unsure.where(is_open).select(*_CELLS, "a", "b"))
+        if not still_open:
             return components
 
-        while unsure.count() > 0:
+        while unsure is not None:
             outlines = unsure.select(F.explode(F.array("a", "b")).alias("outline"))
             points = boxes.split_boxes(points, outlines, _BOX_PARTS)
             more_links, unsure = self._settle(self._parts_of(unsure, points), points)
@@ -76,7 +76,7 @@ class _Linker:
         """Each pair of cells that might be linked, once. Geometry bounds their number per cell."""
         outlines = self._outlines(points)
         a, b = F.col("a"), F.col("b")
-        blocks = Grid(8 * self.reach, 2 * self.span)
+        blocks = Grid(12 * self.reach, 4 * self.span)
         # A cell is filed under its first event, which may lie a cell's width behind its nearest.
         margin = self.reach + self.grid.km
         bounds = {axis: (a["low"][axis] - margin, a["high"][axis] + margin) for axis in SPACE_AXES}
@@ -100,8 +100,8 @@ class _Linker:
             pairs = pairs.join(parts.toDF(f"{side}_box", side), f"{side}_box")
         return pairs.select(*_CELLS, "a", "b")
 
-    def _settle(self, pairs: DataFrame, points: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The cells that `pairs` prove to be linked, and the pairs that are too crowded to tell."""
+    def _settle(self, pairs: DataFrame, points: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The cells that `pairs` prove to be linked, and any pairs that are too crowded to tell."""
         a, b = F.col("a"), F.col("b")
         in_reach = (boxes.gap(a, b, "t") <= self.span) & (
             boxes.least_squared_chord(a, b) <= self.reach**2
@@ -111,11 +111,12 @@ class _Linker:
         is_sure = all_near | self._are_linked(a["first"], b["first"])
         # Only the unsure pairs need their outlines again.
         doubts = (F.when(~is_sure, F.col(side)).alias(side) for side in "ab")
-        pairs = checkpointed(pairs.where(in_reach).select(*_CELLS, *doubts))
+        is_small = a["size"].cast("double") * b["size"] <= self.direct_pairs
+        pairs = pairs.where(in_reach).select(*_CELLS, *doubts)
+        pairs, crowded = measured(pairs, F.count_if(~is_small))
 
         sure = pairs.where(a.isNull()).select(*_CELLS)
         unsure = pairs.where(a.isNotNull()).join(sure, _CELLS, "anti")
-        is_small = a["size"].cast("double") * b["size"] <= self.direct_pairs
         members = points.select("box", "point")
         compared = (
             unsure.where(is_small)
@@ -125,7 +126,7 @@ class _Linker:
             .where(self._are_linked(F.col("p"), F.col("q")))
             .select(*_CELLS)
         )
-        return sure.union(compared).distinct(), unsure.where(~is_small)
+        return sure.union(compared).distinct(), unsure.where(~is_small) if crowded else None
 
 
 def find_sequences(

@@ -1,0 +1,9 @@
+WITH raw_quakes AS (FROM raw_quakes WHERE year(time) BETWEEN 2020 AND 2025),
+levels AS (SELECT *, unnest([6, 7])::DOUBLE AS from_mag FROM {{b_value_by_country}})
+SELECT
+    country,
+    from_mag,
+    quakes_used / 6 * 10 ** (b_value * (completeness_mag - from_mag)) AS events_per_year,
+    1 / events_per_year AS return_period_years,
+    1 - exp(-50 * events_per_year) AS chance_in_50_years
+FROM levels

@@ -1,49 +1,31 @@
 """A model in which earthquakes trigger others: an epidemic-type model (Ogata, 1998) on a lattice.
 
-The globe is cut into cells of about 28 km and time into minutes. The expected number of events at
-a site (one cell in one minute) is its region's steady background rate, plus a share of the
-offspring of every event of the past 30 days in that cell and the eight around it. How many
-offspring an event has depends on its magnitude class, and when they come follows Omori's law.
-
-Because the model is constant on cells and on bins of delay, a site needs only counts of earlier
-events, which running totals give without pairing events. The model is fitted to those counts by
-expectation maximisation (Veen and Schoenberg, 2008), with one pass over the sites per iteration.
+The expected number of events at a site is its region's steady background rate, plus a share of the
+offspring of every event in the site's history. How many offspring an event has depends on its
+magnitude class, and when they come follows Omori's law. The model is fitted by expectation
+maximisation (Veen and Schoenberg, 2008), with one aggregation over the sites per iteration.
 """
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.numbers import floor_div
-from tremorlake.functions.times import DAY, MINUTE, from_epoch_micros
+from tremorlake.functions.times import from_epoch_micros
 from tremorlake.registry import job
-from tremorlake.scratch import checkpointed, staged
+from tremorlake.scratch import checkpointed, measured
+from tremorlake.seismicity import lattice
 from tremorlake.seismicity.aftershocks import DECAY_EXPONENT_RANGE, OMORI_OFFSET_DAYS
 from tremorlake.seismicity.events import read_events
+from tremorlake.seismicity.lattice import DELAY_EDGES, KIND_SHAPE, KINDS, REGIONS, SITE
 
 log = logging.getLogger(__name__)
 
-_MINUTES_PER_DAY = DAY // MINUTE
-
-# Magnitudes at which a new class begins, and the edges of the delay bins in minutes.
-CLASS_STARTS = (4, 5, 6, 7)
-DELAY_EDGES = (0, 60, 6 * 60, _MINUTES_PER_DAY, 6 * _MINUTES_PER_DAY, 30 * _MINUTES_PER_DAY)
-
-# A region is one degree high and as wide, with this many cells along each side.
-_CELLS_PER_SIDE = 4
-_REGIONS = 180 * 360
-# Counts per site: by magnitude class, own or surrounding cell, and delay bin.
-_SHAPE = (len(CLASS_STARTS) + 1, 2, len(DELAY_EDGES) - 1)
-_COUNTS = int(np.prod(_SHAPE))
-# Running totals restart in each block, which bounds a window by the calendar.
-_BLOCK_MINUTES = 4 * DELAY_EDGES[-1]
+_CANDIDATE_EXPONENTS = np.linspace(*DECAY_EXPONENT_RANGE, 281)
 
 
 @dataclass(frozen=True)
@@ -54,13 +36,13 @@ class TriggeringModel:
     """Per region, the events per cell and minute that nothing triggered."""
     productivity: np.ndarray
     """Per magnitude class, the mean number of direct offspring."""
-    own_cell_share: float
+    own_cell_share: float = 0.5
     """The share of offspring that fall into their parent's cell."""
-    decay_exponent: float
+    decay_exponent: float = 1.1
 
     @property
     def rates(self) -> np.ndarray:
-        """What one earlier event adds to a site's rate, for each of the site's counts."""
+        """Per kind, what one earlier event adds to the rate of a site."""
         by_cell = [self.own_cell_share, (1 - self.own_cell_share) / 8]
         by_minute = _delay_shares(self.decay_exponent) / np.diff(DELAY_EDGES)
         return np.einsum("i,j,k->ijk", self.productivity, by_cell, by_minute).ravel()
@@ -75,201 +57,102 @@ def fit_triggering(
     which are null if no event could have triggered it. The fit ends when an iteration gains less
     than `tolerance` in log-likelihood per event.
     """
-    placed = checkpointed(on_lattice(events))
-    sites = staged(site_histories(placed))
-    model = _fit(placed, sites, max_iterations, tolerance)
-    explained = placed.join(_explain(sites, model), ["row", "column", "minute"]).select(
-        "id",
-        from_epoch_micros(F.col("t")).alias("time"),
-        "mag",
-        "background_probability",
-        "parent_id",
-        "parent_probability",
-    )
-    return model, explained
-
-
-def on_lattice(events: DataFrame) -> DataFrame:
-    """Each event's site (`row`, `column` and `minute`) and its `mag_class`."""
-    top_row = F.lit(180 * _CELLS_PER_SIDE - 1)
-    row = F.least(F.floor((F.col("latitude") + 90) * _CELLS_PER_SIDE), top_row)
-    column = F.floor((F.col("longitude") + 180) / 360 * _columns_in(row)) % _columns_in(row)
-    return events.select(
-        "id",
-        "t",
-        "mag",
-        row.alias("row"),
-        column.alias("column"),
-        floor_div(F.col("t"), MINUTE).alias("minute"),
-        sum((F.col("mag") >= start).cast("int") for start in CLASS_STARTS).alias("mag_class"),
-    )
-
-
-def _columns_in(row: Column) -> Column:
-    """Rows nearer the poles have fewer cells, so that all cells have about the same area."""
-    latitude = F.floor(row / _CELLS_PER_SIDE) - 89.5
-    return _CELLS_PER_SIDE * F.ceil(360 * F.cos(F.radians(latitude)))
-
-
-def site_histories(placed: DataFrame) -> DataFrame:
-    """For each site with `events`, the `counts` of earlier ones and the `latest` id of each kind.
-
-    A kind is a magnitude class in the site's own cell, or in the cells around it.
-    """
-    sources = placed.groupBy("row", "column", "minute", "mag_class").agg(
-        F.count("*").alias("size"), F.max(F.struct("minute", "mag", "id")).alias("source")
-    )
-    copies = _copy_to_cells_reached(sources)
-    history = Window.partitionBy("row", "column", "block").orderBy("minute")
-    older = [history.rangeBetween(Window.unboundedPreceding, -edge - 1) for edge in DELAY_EDGES]
-
-    counts, latest = [], []
-    for kind in range(_SHAPE[0] * _SHAPE[1]):
-        is_kind = F.col("kind") == kind
-        size = F.sum(F.when(is_kind, F.col("size")))
-        totals = [F.coalesce(size.over(frame), F.lit(0)) for frame in older]
-        counts += [nearer - further for nearer, further in pairwise(totals)]
-        latest.append(F.max(F.when(is_kind, F.col("source"))).over(older[0])["id"])
-    events = F.sum(F.when(F.col("is_original"), F.col("size"))).over(history.rangeBetween(0, 0))
-    region_row, region_column = (F.floor(F.col(n) / _CELLS_PER_SIDE) for n in ("row", "column"))
-    return (
-        copies.select(
-            "row",
-            "column",
-            "minute",
-            "is_original",
-            (region_row * 360 + region_column).alias("region"),
-            events.alias("events"),
-            F.array(*counts).alias("counts"),
-            F.array(*latest).alias("latest"),
-        )
-        .where("is_original")
-        .drop("is_original")
-        .distinct()
-    )
-
-
-def _copy_to_cells_reached(sources: DataFrame) -> DataFrame:
-    """Copy each source to its nine cells, in every block of time that its offspring can fall in."""
-    north, east, minute = F.col("north"), F.col("east"), F.col("minute")
-    steps = F.explode(F.lit([-1, 0, 1]))
-    row = F.col("row") + north
-    around_globe = (F.col("column") + 0.5) / _columns_in(F.col("row"))
-    own_block, last_block = (floor_div(minute + n, _BLOCK_MINUTES) for n in (0, DELAY_EDGES[-1]))
-    is_own_cell = (north == 0) & (east == 0)
-    return (
-        sources.withColumn("north", steps)
-        .where(row.between(0, 180 * _CELLS_PER_SIDE - 1))
-        .withColumns({"columns": _columns_in(row), "around_globe": around_globe})
-        .withColumn("east", steps)
-        .withColumn("block", F.explode(F.sequence(own_block, last_block)))
-        .select(
-            row.alias("row"),
-            F.expr("pmod(floor(around_globe * columns) + east, columns) AS column"),
-            "block",
-            minute,
-            (2 * F.col("mag_class") + (~is_own_cell).cast("int")).alias("kind"),
-            (is_own_cell & (F.col("block") == own_block)).alias("is_original"),
-            "size",
-            "source",
-        )
-    )
-
-
-def _fit(
-    placed: DataFrame, sites: DataFrame, max_iterations: int, tolerance: float
-) -> TriggeringModel:
     # Time is counted in months that have events, so that a stray date does not stretch it.
-    months, *class_sizes = placed.agg(
-        F.count_distinct(floor_div(F.col("minute"), DELAY_EDGES[-1])),
-        *(F.count_if(F.col("mag_class") == index) for index in range(_SHAPE[0])),
-    ).first()
-    sites_per_region = max(months, 1) * DELAY_EDGES[-1] * _CELLS_PER_SIDE**2
-    exponents = np.linspace(*DECAY_EXPONENT_RANGE, 281)
-    log_shares = np.log([_delay_shares(exponent) for exponent in exponents])
+    placed, months, *class_sizes = measured(
+        lattice.on_lattice(events),
+        F.size(F.collect_set(floor_div(F.col("minute"), DELAY_EDGES[-1]))),
+        *(F.count_if(F.col("mag_class") == index) for index in range(KIND_SHAPE[0])),
+    )
+    sites = checkpointed(lattice.site_histories(placed))
+    sites_per_region = max(months, 1) * DELAY_EDGES[-1] * lattice.CELLS_PER_REGION
 
-    model = TriggeringModel(np.full(_REGIONS, 1 / sites_per_region), np.zeros(_SHAPE[0]), 0.5, 1.1)
+    # The fit starts with half of the events as background, and an equal share for each class.
+    parents = np.maximum(class_sizes, 1)
+    (region_sizes,) = _totals_by(sites, "region", REGIONS, F.col("events"))
+    model = TriggeringModel(region_sizes / sites_per_region / 2, parents.mean() / parents / 2)
     best = -np.inf
     for iteration in range(max_iterations):
         likelihood, offspring, background = _expectations(sites, model)
-        if iteration == 0:
-            # Nothing was triggered in the first pass. Start from an even split.
-            productivity = np.full(_SHAPE[0], 0.5)
-            model = TriggeringModel(background / sites_per_region / 2, productivity, 0.5, 1.1)
-            continue
+        likelihood -= model.background.sum() * sites_per_region + model.productivity @ class_sizes
+        log.info("Iteration %d: log-likelihood %.1f", iteration, likelihood)
         model = TriggeringModel(
             background=background / sites_per_region,
-            productivity=offspring.sum(axis=(1, 2)) / np.maximum(class_sizes, 1),
+            productivity=offspring.sum(axis=(1, 2)) / parents,
             own_cell_share=float((offspring[:, 0].sum() + 0.5) / (offspring.sum() + 1)),
-            decay_exponent=float(exponents[np.argmax(log_shares @ offspring.sum(axis=(0, 1)))]),
+            decay_exponent=_likeliest_exponent(offspring.sum(axis=(0, 1))),
         )
-        log.info("Iteration %d: log-likelihood %.1f", iteration, likelihood)
         if likelihood - best <= tolerance * sum(class_sizes):
             break
         best = likelihood
-    return model
+    return model, _explain(placed, sites, model)
 
 
 def _delay_shares(exponent: float) -> np.ndarray:
     """The share of offspring in each delay bin under Omori's law."""
-    logs = np.log(np.array(DELAY_EDGES) / _MINUTES_PER_DAY + OMORI_OFFSET_DAYS)
+    logs = np.log(np.array(DELAY_EDGES) / lattice.MINUTES_PER_DAY + OMORI_OFFSET_DAYS)
     integral = logs if np.isclose(exponent, 1) else np.exp((1 - exponent) * logs)
     return np.diff(integral) / (integral[-1] - integral[0])
 
 
+def _likeliest_exponent(offspring_by_delay: np.ndarray) -> float:
+    log_shares = np.log([_delay_shares(exponent) for exponent in _CANDIDATE_EXPONENTS])
+    return float(_CANDIDATE_EXPONENTS[np.argmax(log_shares @ offspring_by_delay)])
+
+
+def _with_rates(sites: DataFrame, model: TriggeringModel) -> DataFrame:
+    """Add each site's `background` rate and its whole `rate`."""
+    regions = np.flatnonzero(model.background)
+    steady = pa.table({"region": regions, "background": model.background[regions]})
+    rates = F.lit(model.rates)
+    rate = F.aggregate(
+        "history", "background", lambda total, entry: total + entry["count"] * rates[entry["kind"]]
+    )
+    # There are at most `REGIONS` rows to broadcast.
+    backgrounds = F.broadcast(sites.sparkSession.createDataFrame(steady))
+    return sites.join(backgrounds, "region", "left").fillna(0, "background").withColumn("rate", rate)
+
+
 def _expectations(sites: DataFrame, model: TriggeringModel) -> tuple[float, np.ndarray, np.ndarray]:
-    """The log-likelihood, and how many events `model` puts down to each count and each region."""
-    share_out = partial(_share_out, rates=model.rates, background=model.background)
-    sums = (
-        sites.select("region", "events", "counts")
-        .mapInArrow(share_out, "slot long, value double")
-        .groupBy("slot")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
+    """The sum of the events' log rates, and how many are put down to each kind and each region."""
+    # A region's background is one more cause of events, numbered after the kinds.
+    steady = F.struct((KINDS + F.col("region")).alias("kind"), F.lit(1).cast("long").alias("count"))
+    events, rate = F.col("events"), F.col("rate")
+    causes = _with_rates(sites, model).select(
+        events, rate, F.inline(F.array_append("history", steady))
     )
-    totals = np.zeros(1 + _COUNTS + _REGIONS)
-    totals[sums["slot"].to_numpy()] = sums["value"].to_numpy()
-    return totals[0], totals[1 : 1 + _COUNTS].reshape(_SHAPE), totals[1 + _COUNTS :]
+    weights, logs = _totals_by(
+        causes, "kind", KINDS + REGIONS, events * F.col("count") / rate, events * F.log(rate)
+    )
+    offspring = (weights[:KINDS] * model.rates).reshape(KIND_SHAPE)
+    return logs[KINDS:].sum(), offspring, weights[KINDS:] * model.background
 
 
-def _share_out(
-    batches: Iterator[pa.RecordBatch], rates: np.ndarray, background: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(1 + _COUNTS + _REGIONS)
-    for batch in batches:
-        region, events = batch["region"].to_numpy(), batch["events"].to_numpy()
-        triggered = batch["counts"].flatten().to_numpy().reshape(-1, _COUNTS) * rates
-        rate = background[region] + triggered.sum(axis=1)
-        totals[0] += (events * np.log(rate)).sum()
-        totals[1 : 1 + _COUNTS] += (triggered * (events / rate)[:, None]).sum(axis=0)
-        totals[1 + _COUNTS :] += np.bincount(region, events * background[region] / rate, _REGIONS)
-    slots = np.flatnonzero(totals)
-    yield pa.record_batch({"slot": slots, "value": totals[slots]})
+def _totals_by(rows: DataFrame, key: str, keys: int, *values: Column) -> list[np.ndarray]:
+    """For each of `values`, its sums over a `key` that runs from 0 to below `keys`."""
+    index, *sums = rows.groupBy(key).agg(*map(F.sum, values)).toArrow().columns
+    return [np.bincount(index, total, keys) for total in sums]
 
 
-def _explain(sites: DataFrame, model: TriggeringModel) -> DataFrame:
-    rates, background = model.rates, model.background
+def _explain(placed: DataFrame, sites: DataFrame, model: TriggeringModel) -> DataFrame:
+    rates = F.lit(model.rates)
 
-    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = batch["counts"].flatten().to_numpy().reshape(-1, _COUNTS)
-            steady = background[batch["region"].to_numpy()]
-            rate = steady + (counts * rates).sum(axis=1)
-            single = np.where(counts > 0, rates, -1)
-            # Rates fall with the delay, so the likeliest parent is the latest event of its kind.
-            kinds = (np.arange(len(counts)) * _COUNTS + single.argmax(axis=1)) // _SHAPE[2]
-            strongest = single.max(axis=1)
-            yield (
-                batch.select(["row", "column", "minute"])
-                .append_column("background_probability", pa.array(steady / rate))
-                .append_column("parent_id", batch["latest"].flatten().take(kinds))
-                .append_column("parent_probability", pa.array(strongest / rate, mask=strongest < 0))
-            )
+    # All events of one kind are equally likely as the parent. The latest one stands for them.
+    def candidate(entry: Column, latest: Column) -> Column:
+        return F.struct(rates[entry["kind"]].alias("rate"), latest.alias("id"))
 
-    return sites.mapInArrow(
-        explain,
-        "row long, column long, minute long, "
-        "background_probability double, parent_id string, parent_probability double",
+    explained = _with_rates(sites, model).select(
+        *SITE,
+        "background",
+        "rate",
+        F.array_max(F.zip_with("history", "latest", candidate)).alias("parent"),
+    )
+    return placed.join(explained, SITE).select(
+        "id",
+        from_epoch_micros(F.col("t")).alias("time"),
+        "mag",
+        (F.col("background") / F.col("rate")).alias("background_probability"),
+        F.col("parent.id").alias("parent_id"),
+        (F.col("parent.rate") / F.col("rate")).alias("parent_probability"),
     )
 
 

@@ -1,8 +1,12 @@
 """CSV folders that give back exactly the values that were written to them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tremorlake.functions.parsing import parse_as
+from tremorlake.schema import RAW_TYPES
+
 # A header, and quotes doubled inside quoted fields, as spreadsheets and pandas expect.
 _DIALECT = {"header": True, "escape": '"'}
 
@@ -22,6 +26,18 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV file or folder. A header that does not match `schema` is an error."""
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False)
-    return reader.csv(path)
+    """Read back what `write_csv` wrote. A header that does not match `schema` is an error."""
+    # Left to detect the line ending, the reader would also change the ones inside values.
+    options = _DIALECT | {"multiLine": True, "lineSep": "\n", "enforceSchema": False}
+    return spark.read.schema(schema).options(**options).csv(path)
+
+
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The raw columns of a catalogue that another tool exported, found by their names.
+
+    The header may have them in any order and case, among others. All files must share it.
+    """
+    texts = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    return texts.toDF(*map(str.lower, texts.columns)).select(
+        *(parse_as(F.col(name), data_type).alias(name) for name, data_type in RAW_TYPES.items())
+    )

@@ -1,7 +1,8 @@
 """Raw catalogue CSV from elsewhere, checked line by line.
 
 Spark's CSV reader pads short lines, cuts long ones and does not tell either from a bad value.
-Splitting the lines here keeps those cases apart, so that each can be counted or set aside.
+So a line's shape is checked first, then its fields are read as text, and only then typed. That
+keeps the cases apart, so that each can be counted or set aside.
 """
 
 from functools import reduce
@@ -11,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.parsing import evaluated_once, parse_as
-from tremorlake.functions.text import empty_to_null
 from tremorlake.schema import RAW_COLUMNS, RAW_TYPES, TEXT
 
 # The kinds of line.
@@ -21,8 +21,13 @@ HEADER = "header"
 WITHOUT_ID = "without_id"
 RECORD = "record"
 
+_TEXT_SCHEMA = ", ".join(f"{name} string" for name in RAW_COLUMNS)
+
+# A field that is either quoted as a whole or free of quotes, and a line of just such fields.
+_REGULAR_FIELD = r'(?>(?:"[^"]*+")++|[^",]*+)'
+_REGULAR_LINE = rf"\A{_REGULAR_FIELD}(?:,{_REGULAR_FIELD}){{{len(RAW_COLUMNS) - 1}}}+\z"
 # A comma and the field after it. Commas inside quotes are text; an open quote ends with the line.
-_FIELD_PATTERN = r',((?:[^",]++|"[^"]*+"?)*+)'
+_ANY_FIELD = r',((?:[^",]++|"[^"]*+"?)*+)'
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -31,32 +36,32 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The fields mean something only where `kind` is 'record'. `rejected_line` keeps the text of
     the lines that should have been records but cannot be loaded.
     """
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_FIELD_PATTERN))
-    texts = lines.withColumn("fields", evaluated_once(F.transform(fields, _unquoted))).select(
-        *lines.columns,
-        F.size("fields").alias("field_count"),
-        *(F.get("fields", index).alias(name) for index, name in enumerate(RAW_COLUMNS)),
-    )
+    line, texts = F.col("line"), F.col("texts")
+    fields = F.from_csv(_with_regular_quotes(line), _TEXT_SCHEMA, {"escape": '"'})
     kind = (
-        F.when(F.col("line") == "", BLANK)
-        .when(F.col("field_count") != len(RAW_COLUMNS), MALFORMED)
-        .when(F.col("id") == "id", HEADER)
-        .when(F.col("id").isNull(), WITHOUT_ID)
+        F.when(line == "", BLANK)
+        .when(texts.isNull(), MALFORMED)
+        .when(texts["id"] == "id", HEADER)
+        .when(texts["id"].isNull(), WITHOUT_ID)
         .otherwise(RECORD)
     )
-    values = {name: parse_as(F.col(name), data_type) for name, data_type in RAW_TYPES.items()}
+    values = {name: parse_as(texts[name], data_type) for name, data_type in RAW_TYPES.items()}
     failures = (
-        F.col(name).isNotNull() & values[name].isNull()
+        texts[name].isNotNull() & F.isnull(name)
         for name, data_type in RAW_TYPES.items()
         if data_type != TEXT
     )
-    return texts.select(
-        "file_id",
-        "line_no",
-        kind.alias("kind"),
-        F.when(kind.isin(MALFORMED, WITHOUT_ID), F.col("line")).alias("rejected_line"),
-        reduce(or_, failures).alias("has_bad_value"),
-        *(value.alias(name) for name, value in values.items()),
+    return (
+        lines.withColumn("texts", evaluated_once(fields))
+        .withColumns(values)
+        .select(
+            "file_id",
+            "line_no",
+            kind.alias("kind"),
+            F.when(kind.isin(MALFORMED, WITHOUT_ID), line).alias("rejected_line"),
+            reduce(or_, failures).alias("has_bad_value"),
+            *RAW_COLUMNS,
+        )
     )
 
 
@@ -72,6 +77,15 @@ def rejects_in(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
-    return empty_to_null(F.when(field.startswith('"'), inner).otherwise(field))
+def _with_regular_quotes(line: Column) -> Column:
+    """`line` without stray quotes, which readers disagree on; null if its field count is wrong."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_ANY_FIELD))
+    return F.when(line.rlike(_REGULAR_LINE), line).when(
+        F.array_size(fields) == len(RAW_COLUMNS), F.array_join(F.transform(fields, _requoted), ",")
+    )
+
+
+def _requoted(field: Column) -> Column:
+    unquoted = F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
+    text = F.when(field.startswith('"'), unquoted).otherwise(field)
+    return F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))

@@ -1,12 +1,14 @@
 """Downloaded GeoJSON responses of the event service, as catalogue rows.
 
-A body is read in two steps: into the texts of its features, then each feature by itself. That
-way a feature or value of the wrong shape costs only itself, never the rest of its response.
+A body is parsed once against the declared schema. The few that do not fit it are parsed again,
+feature by feature, so that a value of the wrong shape costs only itself and never its response.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, VariantType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType, VariantType
 
 from tremorlake.functions.numbers import whole_number
 from tremorlake.functions.parsing import evaluated_once
@@ -27,31 +29,14 @@ HTTP_OK = 200
 
 # The properties that the service spells in camel case.
 CAMEL_CASE_NAMES = ["locationSource", "magType", "magError", "magNst", "magSource", "depthError"]
-_JSON_NAMES = {name: name for name in PROPERTY_TYPES} | {
-    name.lower(): name for name in CAMEL_CASE_NAMES
-}
+_JSON_NAMES = {name.lower(): name for name in (*PROPERTY_TYPES, *CAMEL_CASE_NAMES)}
 
-_ENVELOPE_SCHEMA = struct_of(
-    bodies=ArrayType(struct_of(features=ArrayType(TEXT))),
-    complete=BooleanType(),
-    misfit=TEXT,
-)
-FEATURE_SCHEMA = struct_of(
-    id=TEXT,
-    properties=struct_of(
-        **{
-            _JSON_NAMES[name]: TEXT if data_type == TEXT else NUMBER
-            for name, data_type in PROPERTY_TYPES.items()
-        }
-    ),
-    # An array of doubles would be lost whole over one entry that is not a number.
-    geometry=struct_of(coordinates=ArrayType(VariantType())),
-)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+_CONVERTERS = {TEXT: empty_to_null, TIME: from_epoch_millis, WHOLE: whole_number}
 
 
 def read_geojson_files(spark: SparkSession, path: str) -> DataFrame:
@@ -63,84 +48,95 @@ def read_geojson_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def open_responses(responses: DataFrame) -> DataFrame:
-    """Replace `body` by `problem` (null for a good response), `features` and their number.
+def check_responses(responses: DataFrame) -> DataFrame:
+    """Replace `body` by its `problem`, null for a good response, and its number of `records`.
 
     A response is good if its status is 200 and its body is one complete JSON object.
     """
-    status, body, parsed = F.col("status_code"), F.col("body"), F.col("parsed")
-    # Spark stops reading at the end of the first JSON value. Inside an envelope, a body with
-    # anything missing or left over keeps the reader from reaching the closing marker.
-    envelope = F.concat(F.lit('{"bodies":['), body, F.lit('],"complete":true}'))
-    reading = F.from_json(F.when(status == HTTP_OK, envelope), _ENVELOPE_SCHEMA, _STRICT_JSON)
-    document = F.get(parsed["bodies"], 0)
-    is_good = (
-        parsed["complete"]
-        & (F.size(parsed["bodies"]) == 1)
-        & document.isNotNull()
-        # `misfit` marks broken JSON, but also sound JSON whose features are not a list.
-        & (parsed["misfit"].isNull() | F.try_parse_json(body).isNotNull())
-    )
-    problem = (
-        F.when(is_good, None)
-        .when(status.isNull(), "no_answer")
-        .when(status != HTTP_OK, "http_error")
-        .otherwise("unreadable_body")
-    )
-    return (
-        responses.withColumn("parsed", evaluated_once(reading))
-        .withColumns({"problem": problem, "features": F.when(is_good, document["features"])})
-        .withColumn("records", F.coalesce(F.array_size("features"), F.lit(0)))
-        .drop("body", "parsed")
-    )
+    records = F.coalesce(F.array_size("features"), F.lit(0))
+    return _with_features(responses, ["id"]).withColumn("records", records).drop("features")
 
 
-def flatten_responses(responses: DataFrame) -> DataFrame:
-    """One row per feature: the response's columns, `feature_no` from 1, and the raw fields.
+def flatten_responses(responses: DataFrame, fields: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    """One row per feature: its response's columns and `problem`, `feature_no` from 1, `fields`.
 
-    A response without features, failed or not, keeps one row in which those are null. So one
-    pass over the bodies serves both `events_in` and `responses_in`.
+    A response without features, failed or not, keeps one row in which the last two are null.
     """
-    opened = open_responses(responses)
+    opened = _with_features(responses, fields)
     kept = [name for name in opened.columns if name != "features"]
-    feature = F.from_json("text", FEATURE_SCHEMA, _STRICT_JSON)
-    fields = _raw_fields(F.col("feature"))
-    return (
-        opened.select(*kept, F.posexplode_outer("features").alias("index", "text"))
-        .select(*kept, "index", evaluated_once(feature).alias("feature"))
-        .select(
-            *kept,
-            (F.col("index") + 1).alias("feature_no"),
-            *(fields[name].alias(name) for name in RAW_COLUMNS),
-        )
+    return opened.select(*kept, F.posexplode_outer("features").alias("index", "feature")).select(
+        *kept,
+        (F.col("index") + 1).alias("feature_no"),
+        *(_raw_field(name).alias(name) for name in fields),
     )
 
 
-def events_in(flattened: DataFrame) -> DataFrame:
-    """The flattened features that name an event."""
-    return flattened.where(F.col("id").isNotNull())
+def feed_events(responses: DataFrame, fields: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    """The flattened features that name an event, repeats included. `fields` must include `id`."""
+    answered = responses.where(F.col("status_code") == HTTP_OK)
+    return flatten_responses(answered, fields).where(F.isnotnull("id"))
+
+
+def _with_features(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Replace `body` by the list of its `features` or, if there can be none, by the `problem`."""
+    status, typed, texts = F.col("status_code"), F.col("typed"), F.col("texts")
+    schema = _feature_schema(fields)
+    # Spark stops reading at the end of the first JSON value. Inside an envelope, a body with
+    # anything missing or left over keeps the reader from reaching the closing marker.
+    envelope = F.concat(F.lit('{"bodies":['), "body", F.lit('],"complete":true}'))
+    # `misfit` holds broken JSON, but also sound JSON of another shape.
+    is_sound = texts["misfit"].isNull() | F.try_parse_json(texts["misfit"]).isNotNull()
+    one_by_one = F.transform(_listed(texts), lambda text: F.from_json(text, schema, _STRICT_JSON))
+    features = F.when(typed["misfit"].isNull(), _listed(typed)).when(is_sound, one_by_one)
+    problem = (
+        F.when(status.isNull(), "no_answer")
+        .when(status != HTTP_OK, "http_error")
+        .when(F.isnull("features"), "unreadable_body")
+    )
+    return (
+        responses.withColumn("typed", _parse(F.when(status == HTTP_OK, envelope), schema))
+        .withColumn("texts", _parse(typed["misfit"], TEXT))
+        .withColumn("features", evaluated_once(features))
+        .withColumn("problem", problem)
+        .drop("body", "typed", "texts")
+    )
 
 
-def responses_in(flattened: DataFrame) -> DataFrame:
-    """One row per flattened response, with its `problem` and number of `records`."""
-    is_first_row = F.col("feature_no").isNull() | (F.col("feature_no") == 1)
-    return flattened.where(is_first_row).drop("feature_no", *RAW_COLUMNS)
+def _feature_schema(fields: Sequence[str]) -> StructType:
+    """The part of a feature that holds `fields`. The parser skips all the rest."""
+    parts = {"id": TEXT}
+    properties = {
+        _JSON_NAMES[name]: TEXT if data_type == TEXT else NUMBER
+        for name, data_type in PROPERTY_TYPES.items()
+        if name in fields
+    }
+    if properties:
+        parts["properties"] = struct_of(**properties)
+    if set(COORDINATES) & set(fields):
+        # An array of doubles would be lost whole over one entry that is not a number.
+        parts["geometry"] = struct_of(coordinates=ArrayType(VariantType()))
+    return struct_of(**parts)
 
 
-def feed_events(responses: DataFrame) -> DataFrame:
-    """Every event of every good response, repeats included, beside its response's columns."""
-    return events_in(flatten_responses(responses.where(F.col("status_code") == HTTP_OK)))
+def _parse(envelope: Column, feature_type: DataType) -> Column:
+    bodies = ArrayType(struct_of(features=ArrayType(feature_type)))
+    schema = struct_of(bodies=bodies, complete=BooleanType(), misfit=TEXT)
+    return evaluated_once(F.from_json(envelope, schema, _STRICT_JSON))
 
 
-def _raw_fields(feature: Column) -> dict[str, Column]:
-    converters = {TEXT: empty_to_null, TIME: from_epoch_millis, WHOLE: whole_number}
-    properties, coordinates = feature["properties"], feature["geometry"]["coordinates"]
-    fields = {"id": empty_to_null(feature["id"])}
-    for name, data_type in PROPERTY_TYPES.items():
-        value = properties[_JSON_NAMES[name]]
-        fields[name] = converters[data_type](value) if data_type in converters else value
-    for index, name in enumerate(COORDINATES):
-        entry = F.get(coordinates, index)
-        is_number = ~F.schema_of_variant(entry).isin("STRING", "BOOLEAN")
-        fields[name] = F.when(is_number, entry.try_cast(NUMBER))
-    return fields
+def _listed(parsed: Column) -> Column:
+    """The features in a parsed envelope, or null unless it held exactly one object."""
+    document = F.get(parsed["bodies"], 0)
+    is_whole = parsed["complete"] & (F.array_size(parsed["bodies"]) == 1) & document.isNotNull()
+    return F.when(is_whole, F.coalesce(document["features"], F.array()))
+
+
+def _raw_field(name: str) -> Column:
+    if name == "id":
+        return empty_to_null(F.col("feature.id"))
+    if name in COORDINATES:
+        entry = F.get("feature.geometry.coordinates", COORDINATES.index(name))
+        return F.when(~F.schema_of_variant(entry).isin("STRING", "BOOLEAN"), entry.try_cast(NUMBER))
+    value = F.col(f"feature.properties.{_JSON_NAMES[name]}")
+    convert = _CONVERTERS.get(PROPERTY_TYPES[name])
+    return convert(value) if convert else value

@@ -8,9 +8,14 @@ from tremorlake.schema import INPUT_SCHEMAS
 BYTES_PER_BATCH = 16 * 2**30
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where the input table `name` lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as it is stored."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,17 +1,16 @@
 """Where a job keeps what it writes: one folder, and one database for the named tables in it."""
 
-import uuid
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremorlake.scratch import new_folder
 
-DEFAULT_DATABASE = "seismic"
-
 
 class MissingTableError(LookupError):
     """A table was asked for before it was loaded."""
@@ -19,8 +18,13 @@ class MissingTableError(LookupError):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists, on whichever file system it names."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -34,17 +38,18 @@ class Store:
 
     spark: SparkSession
     folder: str
-    database: str = DEFAULT_DATABASE
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str | None = None) -> "Store":
         """The store in `folder`, or without one a fresh store that can replace nobody's tables."""
-        if folder is None:
-            return cls(spark, new_folder(spark, "store"), f"trial_{uuid.uuid4().hex}")
-        location = spark._jvm.org.apache.hadoop.fs.Path(str(folder))
-        file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        file_system, location = _locate(spark, str(folder or new_folder(spark, "store")))
         return cls(spark, file_system.makeQualified(location).toString())
 
+    @property
+    def database(self) -> str:
+        """The name of the store's database. It follows the folder, so two stores never mix."""
+        return f"seismic_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
+
     def path(self, name: str) -> str:
         """The folder of the output called `name`."""
         return f"{self.folder}/{name}"

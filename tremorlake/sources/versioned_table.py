@@ -77,13 +77,20 @@ class VersionedTable:
         parts = self._parts_before(self.versions() if before is None else before)
         if not parts:
             return no_rows(self.store.spark, self.schema)
-        rows = self._scan(parts)
-        if where is not None:
-            rows = rows.where(where)
-        if matching is not None:
-            rows = rows.join(broadcast_if_small(matching.distinct()), matching.columns, "semi")
-        if len(parts) > 1:
-            rows = self._newest(rows)
+        wanted = None if matching is None else broadcast_if_small(matching.distinct())
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            rows = rows if where is None else rows.where(where)
+            return rows if wanted is None else rows.join(wanted, wanted.columns, "semi")
+
+        *later, oldest = parts
+        rows = narrowed(self._scan([oldest]))
+        if later:
+            changes = narrowed(self._scan(later))
+            # The oldest part is the bulk of the table. It is not shuffled while changes are few.
+            if self.key:
+                rows = rows.join(broadcast_if_small(changes.select(*self.key)), [*self.key], "anti")
+            rows = rows.unionByName(self._newest(changes) if len(later) > 1 else changes)
         return rows.where(~F.col(REMOVED)).select(*self.schema.names)
 
     def combined_with(self, rows: DataFrame, version: int, *aggregates: Column) -> DataFrame:

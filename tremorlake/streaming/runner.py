@@ -1,8 +1,10 @@
 """Starting streams against a store, and the messages that the live reports agree to count."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,14 +13,16 @@ from tremorlake.sources.updates import is_withdrawal
 
 BatchHandler = Callable[[DataFrame, int], object]
 
-# Unless the session says otherwise, state lives on disk instead of in the executors' heap, and a
-# batch uploads only its changes to it.
+# Unless the session says otherwise, state lives on disk instead of in the executors' heap, a
+# batch uploads only its changes to it, and no lookups are spent on counting its rows.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 def is_late() -> Column:
@@ -52,19 +56,28 @@ def catch_up(store: Store, **sinks: DataStreamWriter) -> None:
 
     Each keeps its progress in the store under its name, and goes on from there the next time.
     """
-    settings = store.spark.conf
-    unset = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]
     running = []
     try:
-        for name in unset:
-            settings.set(name, _STATE_SETTINGS[name])
-        for name, sink in sinks.items():
-            sink = sink.option("checkpointLocation", store.path(f"checkpoints/{name}"))
-            running.append(sink.trigger(availableNow=True).start())
+        with _state_settings(store.spark):
+            for name, sink in sinks.items():
+                sink = sink.option("checkpointLocation", store.path(f"checkpoints/{name}"))
+                running.append(sink.trigger(availableNow=True).start())
         for query in running:
             query.awaitTermination()
     finally:
         for query in running:
             query.stop()
-        for name in unset:
-            settings.unset(name)
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they are changed only for that."""
+    with _SETTINGS_LOCK:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, _STATE_SETTINGS[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
