@@ -1,12 +1,15 @@
 """One local Spark session for all tests, and the folders of sample data."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support.odd_rows import write_odd_tables
+from tests.support.rows import add_files
+from tremorlake.schema import INPUT_SCHEMAS
 from tremorlake.session import build_session
 from tremorlake.sources.store import Store
 
@@ -19,6 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving shows up any result that leans on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        # Small inputs would end up in one task, and hide what goes wrong between several.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     session = build_session(local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -47,6 +52,30 @@ def large_data(data_root: Path) -> str:
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return add_files(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_SCHEMAS, ()))
+
+
+@pytest.fixture
+def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """A function that changes settings of the session until the end of the test."""
+    originals = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            originals.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(originals)
+
+
 @pytest.fixture
 def store(spark: SparkSession) -> Store:
     """An empty store with a database of its own."""

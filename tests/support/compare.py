@@ -1,10 +1,13 @@
 """Comparing results with each other, and with what DuckDB makes of the plain SQL."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from tremorlake.plain_sql import plain_sql
@@ -48,6 +51,19 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def area_under_curve(is_positive: pd.Series, scores: pd.Series) -> float:
+    """The chance that a positive row scores higher than a negative one."""
+    positives = is_positive.sum()
+    return (scores.rank()[is_positive].mean() - (positives + 1) / 2) / (len(scores) - positives)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """What `explain` prints for `result`."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> list[tuple]:
     values = (float(f"{value:.7g}") if isinstance(value, float) else value for value in row)
     return [(value is not None, value) for value in values]
