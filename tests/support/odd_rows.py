@@ -48,8 +48,9 @@ PLACES = [
 def quakes() -> list[Record]:
     """Raw catalogue rows."""
     mags = [None, NAN, -0.5, 2.49, 2.5, 2.55, 4.0, 4.5, 5.0, 5.5, 6.0, 7.0, 7.5, 7.51]
-    depths = [None, NAN, -10.0, -10.1, 0.0, 49.9, 50.0, 70.0, 70.1, 300.0, 300.1, 800.0, 800.1]
-    corners = product([None, -90.0, -5.0, -0.5, 5.0, 90.0, 90.1], [NAN, -180.0, 179.9, 180.0, 181.0])
+    depths = [None, NAN, -10.0, -10.1, -0.0, 49.9, 50.0, 70.0, 70.1, 300.0, 300.1, 800.0, 800.1]
+    latitudes = [None, -90.0, -5.0, -0.5, 5.0, 90.0, 90.1]
+    corners = product(latitudes, [NAN, -180.0, 179.9, 180.0, 181.0])
     times = [
         None,
         datetime(1969, 12, 31, 23, 59, 59, 999_000),
@@ -84,6 +85,8 @@ def quakes() -> list[Record]:
         quake("twin", ids=",twin,twin, padded,", net="bb", time=later(seconds=16), nst=9.0),
         quake("withdrawn", status="deleted"),
         quake("undated", updated=None),
+        quake(""),
+        quake("twin\0", ids="unrelated"),
         *swarm("s", 80, centre=(-20, 180), degrees=0.3, days=3),
     ]
 

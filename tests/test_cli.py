@@ -27,15 +27,17 @@ def test_a_loaded_catalogue_answers_questions_and_sql(run, tmp_path):
     data_dir = add_files(tmp_path, raw_quakes=[quake("weak"), quake("strong", mag=8.0)])
     lake = tmp_path / "lake"
     run("run", "load_catalogue_table", data_dir, "--output-dir", lake)
-    answer = run("ask", lake, "Magnitude & Depth", "Top 10 Strongest Earthquakes", "--set", "limit=1")
+    question = ("Magnitude & Depth", "Top 10 Strongest Earthquakes")
+    answer = run("ask", lake, *question, "--set", "limit=1")
     assert "strong" in answer and "weak" not in answer
     assert "6.0" in run("sql", lake, "SELECT magType, AVG(mag) FROM earthquake GROUP BY magType;")
 
 
 def test_a_result_is_saved_with_its_parameters_applied(spark, run, tmp_path):
     data_dir = add_files(tmp_path, raw_quakes=[quake("few", nst=3.0), quake("some", nst=9.0)])
-    run("run", "high_station_coverage", data_dir, "--set", "threshold=5", "--save", tmp_path / "out")
-    assert [row.id for row in spark.read.parquet(str(tmp_path / "out")).collect()] == ["some"]
+    saved = str(tmp_path / "saved")
+    run("run", "high_station_coverage", data_dir, "--set", "threshold=5", "--save", saved)
+    assert [row.id for row in spark.read.parquet(saved).collect()] == ["some"]
 
 
 @pytest.mark.parametrize(

@@ -10,6 +10,7 @@ from tremorlake.dashboard.sampling import sample_markers
 from tremorlake.plain_sql import plain_sql
 from tremorlake.sources.inputs import read_raw_quakes
 
+RAW = f"({plain_sql('raw_catalogue')})"
 CLEANED = f"({plain_sql('cleaned_catalogue')})"
 
 
@@ -20,7 +21,7 @@ def data_dir(request):
 
 def test_quantiles_are_measured_values_within_one_percent_in_rank(spark, data_dir):
     country = f"coalesce({plain_sql('country_of_place')}, 'Unknown') AS country"
-    raw = query(data_dir, f"SELECT {country}, depth_km, mag, rms FROM ({plain_sql('raw_catalogue')})")
+    raw = query(data_dir, f"SELECT {country}, depth_km, mag, rms FROM {RAW}")
     groups = dict(list(raw.df().melt("country").dropna().groupby(["country", "variable"]).value))
     found = estimates.approx_country_quantiles(spark, data_dir).collect()
     assert sorted(row[:3] for row in found) == sorted((*key, len(g)) for key, g in groups.items())

@@ -59,7 +59,11 @@ def test_only_ascii_letters_are_lowered(check):
 @pytest.mark.parametrize(
     ("scale", "starts", "names"),
     [
-        (labels.MAGNITUDE_CATEGORIES, (4.5, 6.0, 7.0), ("Minor", "Moderate", "Strong", "Destructive")),
+        (
+            labels.MAGNITUDE_CATEGORIES,
+            (4.5, 6.0, 7.0),
+            ("Minor", "Moderate", "Strong", "Destructive"),
+        ),
         (labels.ALERT_LEVELS, (4.0, 5.0, 6.0), ("green", "yellow", "orange", "red")),
         (
             labels.IMPACT_LEVELS,
@@ -94,7 +98,9 @@ def test_epoch_conversions_ignore_the_session_time_zone(check):
         times.from_epoch_millis,
         {1_710_037_800_123: skipped_by_daylight_saving, -1: before_1970, 2**62: None, None: None},
     )
-    check(times.epoch_micros, {skipped_by_daylight_saving: 1_710_037_800_123_000, before_1970: -1000})
+    check(
+        times.epoch_micros, {skipped_by_daylight_saving: 1_710_037_800_123_000, before_1970: -1000}
+    )
 
 
 def test_calendar_parts(check):

@@ -42,8 +42,8 @@ def test_a_gap_that_should_be_filled_is_an_error():
 
 
 def test_loading_replaces_every_year_of_the_table(spark, store, caplog):
-    catalogue_table.load_catalogue(store, raw_frame(spark, [quake("old", time=datetime(2001, 1, 1))]))
-    loaded = catalogue_table.load_catalogue(store, raw_frame(spark, [quake("new", rms=None)]))
+    for row in (quake("old", time=datetime(2001, 1, 1)), quake("new", rms=None)):
+        loaded = catalogue_table.load_catalogue(store, raw_frame(spark, [row]))
     assert loaded.select("id", "year", "rms").collect() == [("new", 2024, None)]
     assert catalogue_table.list_tables(store) == ["earthquake"]
     assert "Loaded 1 rows" in caplog.text
@@ -80,9 +80,10 @@ def test_lines_that_cannot_be_loaded_are_kept_with_their_reason(spark, store, od
 
 
 def test_passed_and_quarantined_rows_are_the_input(spark, store):
-    raw = raw_frame(spark, odd_rows.quakes())
+    raw = frame(spark, "raw_quakes", odd_rows.quakes())
     passed, quarantined = validate(store, raw, catalogue_rules())
-    assert_same_rows(passed.union(quarantined.drop("reasons")).collect(), raw.collect())
+    stored = passed.union(quarantined.drop("reasons"))
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, raw.collect()))
 
 
 def test_months_written_but_not_recorded_are_not_doubled(spark, store, odd_data, monkeypatch):

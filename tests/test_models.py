@@ -18,7 +18,11 @@ NEW = {"time": datetime(2025, 1, 1)}
 
 # Each model, the rows that it scores, and a change to the answer that it is to predict.
 SCORERS = [
-    (tsunami.score_tsunamis, "year(time) >= 2025 AND tsunami IN (0, 1)", ("tsunami", "1 - tsunami")),
+    (
+        tsunami.score_tsunamis,
+        "year(time) >= 2025 AND tsunami IN (0, 1)",
+        ("tsunami", "1 - tsunami"),
+    ),
     (blasts.score_blasts, "year(time) >= 2025 OR type IS NULL", ("type", "'quarry blast'")),
     (station_gap.estimate_gaps, "year(time) >= 2025 OR gap IS NULL", ("gap", "1")),
     (
@@ -31,12 +35,13 @@ SCORERS = [
 
 @pytest.mark.parametrize("data", ["medium_data", "odd_data"])
 @pytest.mark.parametrize(("score", "is_scored", "change"), SCORERS)
-def test_every_new_row_is_scored_blind_to_its_answer(request, spark, data, score, is_scored, change):
+def test_new_rows_are_scored_blind_to_the_answer(request, spark, data, score, is_scored, change):
     data_dir = request.getfixturevalue(data)
     raw = read_raw_quakes(spark, data_dir)
     found = [(row.id, row.time, row[-1]) for row in score(raw).collect()]
-    wanted = query(data_dir, plain_sql("raw_catalogue")).filter("time IS NOT NULL").filter(is_scored)
-    assert_same_rows((row[:2] for row in found), wanted.select("id, time").fetchall())
+    dated = query(data_dir, plain_sql("raw_catalogue")).filter("time IS NOT NULL")
+    wanted = dated.filter(is_scored).select("id, time")
+    assert_same_rows((row[:2] for row in found), wanted.fetchall())
     assert None not in {prediction for _, _, prediction in found}
 
     name, other = change
@@ -49,7 +54,8 @@ def test_tsunami_scores_beat_the_training_rate(spark, large_data):
     raw = brute_force.raw_catalogue(large_data)
     rate = raw.tsunami[raw.time < "2025"].mean()
     assert area_under_curve(scored.tsunami == 1, scored.probability) >= 0.85
-    assert ((scored.probability - scored.tsunami) ** 2).mean() < ((rate - scored.tsunami) ** 2).mean()
+    error = ((scored.probability - scored.tsunami) ** 2).mean()
+    assert error < ((rate - scored.tsunami) ** 2).mean()
 
 
 def test_blasts_are_told_from_natural_events(spark, large_data):
@@ -75,7 +81,8 @@ def test_models_with_little_or_nothing_to_learn_from(spark):
     unseen = quake("new", latitude=-80.0, longitude=-170.0, **NEW)
     untrained, barely = raw_frame(spark, [unseen]), raw_frame(spark, [unseen, quake("a", gap=90.0)])
     assert [score(untrained).first()[-1] for score, _, _ in SCORERS] == [0, 0, 180, None]
-    assert [score(barely).first()[-1] for score, _, _ in SCORERS] == [0, 0, pytest.approx(90), "Norland"]
+    predictions = [score(barely).first()[-1] for score, _, _ in SCORERS]
+    assert predictions == [0, 0, pytest.approx(90), "Norland"]
 
 
 def test_zones_are_compact_and_hold_the_rows_nearest_to_them(spark, large_data):
@@ -92,7 +99,8 @@ def test_zones_are_compact_and_hold_the_rows_nearest_to_them(spark, large_data):
 
 def test_with_few_positions_each_is_a_zone(spark):
     positions = [(90.0, 1.0), (90.0, 2.0), (0.0, 180.0), (0.0, -180.0), (5.0, 5.0), (5.0, 5.0001)]
-    raw = raw_frame(spark, [quake("a", latitude=north, longitude=east) for north, east in positions])
+    quakes = [quake("a", latitude=north, longitude=east) for north, east in positions]
+    raw = raw_frame(spark, quakes)
     found = zones.find_zones(raw).select("latitude", "quakes", "mean_distance_km")
     assert_same_rows(found.collect(), [(0.0, 2, 0), (5.0, 1, 0), (5.0, 1, 0), (90.0, 2, 0)])
 

@@ -39,7 +39,8 @@ def test_slices_share_out_a_hot_group(rows):
 
 
 def test_neighbours_reach_across_slices(rows):
-    found = with_neighbours(rows, ["key"], ["n"]).select("n", "position", "previous.n", "following.n")
+    ordered = with_neighbours(rows, ["key"], ["n"])
+    found = ordered.select("n", "position", "previous.n", "following.n")
     expected = []
     for group in GROUPS.values():
         order = [None, *(n for _, n, _ in group), None]
@@ -94,9 +95,9 @@ def test_a_sharded_join_equals_the_plain_one(rows):
     assert_same_rows(found.collect(), probes.join(rows, "key").collect())
 
 
-@pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10**4, "SortMergeJoin")])
+@pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHash"), (10**4, "SortMerge")])
 def test_only_a_side_below_the_limit_is_broadcast(rows, limit, join):
-    assert join in physical_plan(rows.join(broadcast_if_small(rows, limit), "n", "semi"))
+    assert f"{join}Join" in physical_plan(rows.join(broadcast_if_small(rows, limit), "n", "semi"))
 
 
 @pytest.mark.parametrize("edges_per_chunk", [40, 10_000])

@@ -24,7 +24,9 @@ def test_a_question_is_one_scan_without_joins_or_python(plan_of, name):
     assert not re.search("Join|Cartesian|Python|Pandas|Arrow", plan)
 
 
-@pytest.mark.parametrize("name", ["top_10_strongest", "top_10_deepest", "top_5_impact", "least_reliable"])
+@pytest.mark.parametrize(
+    "name", ["top_10_strongest", "top_10_deepest", "top_5_impact", "least_reliable"]
+)
 def test_top_rows_need_no_shuffle(plan_of, name):
     plan = plan_of(name)
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan

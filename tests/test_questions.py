@@ -112,7 +112,8 @@ def test_five_years_before_a_leap_day_begin_on_february_28(spark):
 def test_columns_without_any_value(spark, tmp_path):
     data_dir = add_files(tmp_path, raw_quakes=[quake(n, rms=None, depth_km=None) for n in "ba"])
     assert location.least_reliable(spark, data_dir).collect() == []
-    assert [row.id for row in magnitude_depth.top_10_deepest(spark, data_dir).collect()] == ["a", "b"]
+    deepest = magnitude_depth.top_10_deepest(spark, data_dir)
+    assert [row.id for row in deepest.collect()] == ["a", "b"]
 
 
 @pytest.mark.parametrize(

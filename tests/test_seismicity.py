@@ -1,5 +1,7 @@
 """The searches in space and time, against comparing every event with every other."""
 
+from datetime import datetime
+
 import pytest
 
 from tests.support import brute_force, odd_rows
@@ -20,6 +22,7 @@ def crowded_data(tmp_path_factory):
         *swarm("instant", 100, centre=(-40, 5), degrees=1, days=0),
         *swarm("spot", 200, centre=(-60, -70), degrees=0, days=40),
         *swarm("copies", 50, centre=(30, 30), degrees=0, days=0),
+        quake("before the copies", latitude=30.0, longitude=30.0, time=later(days=-1), mag=7.2),
         # Each of these lies in the window of the one before, and in no other.
         *(
             quake(f"domino{n}", latitude=-30 + n / 4, longitude=100.0, mag=4.5 - n / 1000)
@@ -57,8 +60,20 @@ def test_declustering_when_tiles_are_small_and_overfull(spark, crowded_data):
     assert_same_rows(found.collect(), brute_force.mainshocks(crowded_data))
 
 
+def test_declustering_with_placeholder_magnitudes_and_stray_dates(spark, tmp_path):
+    quakes = [
+        *swarm("world", 200, centre=(0, 0), degrees=80, days=900, mags=[-9.99, 3, 5, 7, 12]),
+        quake("placeholder", mag=99.9, time=later(days=600)),
+        quake("stray", time=datetime(2200, 1, 1)),
+    ]
+    data_dir = add_files(tmp_path, raw_quakes=quakes)
+    found = decluster.decluster(read_events(spark, data_dir), events_per_tile=10)
+    assert_same_rows(found.collect(), brute_force.mainshocks(data_dir))
+
+
 def test_hotspots(spark, data_dir):
-    assert_same_rows(maps.hotspot_regions(spark, data_dir).collect(), brute_force.hotspots(data_dir))
+    found = maps.hotspot_regions(spark, data_dir)
+    assert_same_rows(found.collect(), brute_force.hotspots(data_dir))
 
 
 def test_decay_exponents_maximise_the_likelihood(spark, data_dir):

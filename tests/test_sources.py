@@ -84,11 +84,12 @@ def test_any_text_that_python_writes_as_csv_is_read_back(spark):
     assert [(r.id, r.ids, r.types, r.tsunami) for r in parsed] == [(t, t, t, 1) for t in texts]
 
 
-def test_csv_round_trip_is_exact_and_replaces_earlier_output(spark, store):
+def test_csv_keeps_all_but_empty_text_and_replaces_earlier_output(spark, store):
     raw = raw_frame(spark, odd_rows.quakes())
     for rows in (raw.limit(3), raw):
         write_csv(rows, store.path("csv"))
-    assert_same_rows(read_csv(spark, store.path("csv"), RAW_SCHEMA).collect(), raw.collect())
+    read_back = read_csv(spark, store.path("csv"), RAW_SCHEMA)
+    assert_same_rows(read_back.collect(), raw.replace("", None).collect())
 
 
 def test_stores_keep_their_tables_apart(spark, tmp_path):

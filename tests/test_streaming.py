@@ -72,7 +72,8 @@ def test_a_country_disappears_with_its_last_event(spark, store, tmp_path):
     ]
     for arrived, totals in steps:
         data_dir = add_files(tmp_path, quake_updates=[arrived])
-        assert event_state.stream_live_country_totals(spark, data_dir, store.folder).collect() == totals
+        stored = event_state.stream_live_country_totals(spark, data_dir, store.folder)
+        assert stored.collect() == totals
 
 
 def test_late_messages_go_to_a_side_output(spark, store, odd_data):

@@ -21,7 +21,8 @@ def events_of(spark, quakes):
 def kind_of(source, site):
     """The kind under which `source` counts in the history of `site`, or None."""
     own_columns, columns = (
-        4 * math.ceil(360 * math.cos(math.radians(event.row // 4 - 89.5))) for event in (source, site)
+        4 * math.ceil(360 * math.cos(math.radians(event.row // 4 - 89.5)))
+        for event in (source, site)
     )
     east = (site.column - math.floor((source.column + 0.5) / own_columns * columns)) % columns
     north, delay = site.row - source.row, site.minute - source.minute

@@ -19,7 +19,7 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p95": 0.95}
 _SKETCH_BITS = 15
 
 
-def country_quantiles(quakes: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def country_quantiles(quakes: DataFrame, rank_error: float = 0.0025) -> DataFrame:
     """Quantiles of each measure per country: values that occur, within `rank_error` in rank."""
     levels, accuracy = list(_QUANTILES.values()), round(1 / rank_error)
     summaries = (

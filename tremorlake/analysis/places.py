@@ -10,6 +10,7 @@ from tremorlake.cleaning.clean import read_cleaned
 from tremorlake.functions.parsing import evaluated_once
 from tremorlake.functions.text import km_from_town, town_of
 from tremorlake.operators.grouping import top_per_group, with_group_totals
+from tremorlake.operators.joins import broadcast_if_small
 from tremorlake.registry import job
 from tremorlake.schema import TEXT
 from tremorlake.scratch import checkpointed
@@ -31,9 +32,8 @@ def spelling_variants(quakes: DataFrame) -> DataFrame:
     # Spark has no Unicode decomposition. Python sees each distinct name once, not each row.
     fold = F.pandas_udf(_without_case_and_accents, TEXT)
     trimmed = F.regexp_replace("country", r"(?U)\A\s+|\s+\z", "")
-    spellings = checkpointed(
-        quakes.groupBy("country").agg(F.count("*").alias("quakes")).withColumn("name", fold(trimmed))
-    )
+    counts = quakes.groupBy("country").agg(F.count("*").alias("quakes"))
+    spellings = checkpointed(counts.withColumn("name", fold(trimmed)))
     totals = {
         "commonest": (F.min, F.struct(-F.col("quakes"), "country")),
         "total_quakes": (F.sum, F.col("quakes")),
@@ -62,14 +62,27 @@ def town_summary(quakes: DataFrame) -> DataFrame:
 
 
 def yearly_records(quakes: DataFrame, limit: int = 3) -> DataFrame:
-    """The strongest ids of each country and year. An id counts once, at its greatest magnitude."""
-    events = (
-        quakes.dropna(subset=["time", "mag"])
-        .groupBy("country", "year", "id")
-        .agg(F.max("mag").alias("mag"))
+    """The strongest ids of each country and year. An id counts once, at its greatest magnitude.
+
+    A first pass deals the ids into a few lots and takes the best magnitude of each. At least
+    `limit` ids reach the `limit`th best of those, so no weaker row needs to be shuffled.
+    """
+    key, strongest = ["country", "year"], F.max("mag").alias("mag")
+    rated = quakes.dropna(subset=["time", "mag"])
+    lots = rated.groupBy(*key, F.pmod(F.xxhash64("id"), F.lit(4 * limit))).agg(strongest)
+    bars = (
+        lots.groupBy(*key)
+        .agg(F.get(F.sort_array(F.collect_list("mag"), asc=False), limit - 1).alias("bar"))
+        .where(F.isnotnull("bar"))
+    )
+    contenders = (
+        rated.join(broadcast_if_small(bars), key, "left")
+        .where(F.isnull("bar") | (F.col("mag") >= F.col("bar")))
+        .groupBy(*key, "id")
+        .agg(strongest)
     )
-    records = top_per_group(events, ["country", "year"], [F.desc("mag"), "id"], limit)
-    return records.select("country", "year", "position", "id", "mag")
+    records = top_per_group(contenders, key, [F.desc("mag"), "id"], limit)
+    return records.select(*key, "position", "id", "mag")
 
 
 @job

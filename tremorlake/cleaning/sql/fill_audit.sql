@@ -5,7 +5,8 @@ fills (column_name, fill_number, fill_text) AS (
     UNION ALL
     SELECT unnest(['magerror', 'magnst', 'nst', 'dmin', 'gap', 'deptherror']), 0, NULL
     UNION ALL
-    SELECT unnest(['place', 'locationsource', 'magtype', 'magsource', 'net', 'type']), NULL, 'Unknown'
+    SELECT
+        unnest(['place', 'locationsource', 'magtype', 'magsource', 'net', 'type']), NULL, 'Unknown'
 )
 SELECT column_name, missing_before, missing_after, fill_number, fill_text
 FROM fills

@@ -104,7 +104,8 @@ def _with_band(quakes: DataFrame, name: str, bounds: DataFrame, max_edges: int)
     just_above = (math.nextafter(edge, math.inf) for edge in edges)
     splits = sorted({-math.inf, 0.0, math.inf, *edges, *just_above})
     bands = Bucketizer(splits=splits, inputCol=name, outputCol=f"{name}_band", handleInvalid="keep")
-    return bands.transform(quakes)
+    # Adding zero turns -0.0, which would be filed below 0.0, into 0.0.
+    return bands.transform(quakes.withColumn(name, F.col(name) + 0.0))
 
 
 def _own_and_wildcard_key(value: Column) -> Column:

@@ -21,6 +21,11 @@ class Scale:
             label = label.when(mag >= start, name)
         return label.otherwise(self.otherwise)
 
+    def capitalised(self) -> "Scale":
+        """The same scale with labels that begin with a capital."""
+        steps = {name.capitalize(): start for name, start in self.steps.items()}
+        return Scale(steps, self.otherwise.capitalize())
+
     @property
     def names(self) -> list[str]:
         """All labels, lowest first."""

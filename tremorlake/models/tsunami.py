@@ -23,7 +23,9 @@ def score_tsunamis(raw: DataFrame, score_from: int = LAST_YEAR) -> DataFrame:
     labelled = raw.where(F.col("tsunami").isin(0, 1))
     is_past = F.col("time") < year_start(score_from)
     probability = fit_probability(labelled.where(is_past), features, has_tsunami_flag())
-    return labelled.where(~is_past).select("id", "time", "tsunami", probability.alias("probability"))
+    return labelled.where(~is_past).select(
+        "id", "time", "tsunami", probability.alias("probability")
+    )
 
 
 @job

@@ -66,7 +66,7 @@ def score_reports(raw: DataFrame) -> DataFrame:
 
     excesses = {view: F.coalesce(f"{view}_bits", F.lit(0.0)) for view in views}
     leading = F.greatest(
-        *(F.struct(value.alias("bits"), F.lit(view).alias("view")) for view, value in excesses.items())
+        *(F.struct(excesses[view].alias("bits"), F.lit(view).alias("view")) for view in views)
     )
     return reports.select(
         "net",

@@ -9,7 +9,7 @@ from functools import partial
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import (
@@ -119,9 +119,8 @@ def _with_nearest(points: DataFrame, centres: list[list[float]]) -> DataFrame:
     """
     on_surface = EARTH_RADIUS_KM * np.divide(centres, np.linalg.norm(centres, axis=1)[:, None])
     products = ", ".join(f"x * {x!r}D + y * {y!r}D + z * {z!r}D" for x, y, z in on_surface.tolist())
-    centre = F.struct(
-        *(F.get(F.lit(values), "zone").alias(axis) for axis, values in zip(SPACE_AXES, on_surface.T))
-    )
+    by_axis = zip(SPACE_AXES, on_surface.T)
+    centre = F.struct(*(F.get(F.lit(values), "zone").alias(axis) for axis, values in by_axis))
     return (
         # Without null checks, the generated code stays short enough for the JVM to compile it.
         points.fillna(0, SPACE_AXES)

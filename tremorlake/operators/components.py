@@ -12,7 +12,8 @@ from functools import partial
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         local = checkpointed(
             edges.repartitionByRange("a", "b")
             .sortWithinPartitions("a")
-            .mapInPandas(contract, struct_of(node=node_type, root=node_type))
+            .mapInArrow(contract, struct_of(node=node_type, root=node_type))
         )
         step, shared_nodes = measured(
             local.groupBy("node").agg(
@@ -66,26 +67,27 @@ def with_components(
 
 
 def _contract_chunks(
-    batches: Iterator[pd.DataFrame], chunk_size: int, seed: int
-) -> Iterator[pd.DataFrame]:
+    batches: Iterator[pa.RecordBatch], chunk_size: int, seed: int
+) -> Iterator[pa.RecordBatch]:
     pending, size = [], 0
     for batch in batches:
         for start in range(0, len(batch), chunk_size):
-            pending.append(batch.iloc[start : start + chunk_size])
+            pending.append(batch.slice(start, chunk_size))
             size += len(pending[-1])
             if size >= chunk_size:
-                yield _contract(pd.concat(pending), seed)
+                yield _contract(pa.concat_batches(pending), seed)
                 pending, size = [], 0
     if pending:
-        yield _contract(pd.concat(pending), seed)
+        yield _contract(pa.concat_batches(pending), seed)
 
 
-def _contract(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
+def _contract(edges: pa.RecordBatch, seed: int) -> pa.RecordBatch:
     """Each node of `edges` with its root: the node of its component that has the lowest hash."""
-    codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
-    nodes = nodes.to_numpy()
-    by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))
-    ends = np.argsort(by_hash)[codes].reshape(2, -1)
+    encoded = pa.concat_arrays(edges.columns).dictionary_encode()
+    hashes = hash_array(encoded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+    by_hash = np.argsort(hash_array(hashes + np.uint64(seed)))
+    nodes = encoded.dictionary.take(by_hash)
+    ends = np.argsort(by_hash)[encoded.indices.to_numpy()].reshape(2, -1)
 
     roots = np.arange(len(nodes))
     while ends.size:
@@ -94,4 +96,4 @@ def _contract(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
             roots = roots[roots]
         ends = roots[ends]
         ends = ends[:, ends[0] != ends[1]]
-    return pd.DataFrame({"node": nodes[by_hash], "root": nodes[by_hash][roots]})
+    return pa.record_batch({"node": nodes, "root": nodes.take(roots)})

@@ -15,6 +15,11 @@ from tremorlake.session import shuffle_partitions
 SLICE = "_slice"
 
 
+def sorted_evenly(rows: DataFrame, *order: Column) -> DataFrame:
+    """All `rows` in `order`. Unlike a plain sort, this shares a long run of ties out over tasks."""
+    return rows.orderBy(*order, F.spark_partition_id())
+
+
 def ordered_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add a slice number that never decreases along `order`.
 

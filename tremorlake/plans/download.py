@@ -41,8 +41,8 @@ def download_feed(
     are stored like any answer, so the load reports show them and the next download repeats them.
     The executors fetch, over `connections` at a time, with a pause after each request.
     """
-    months = spark.range(1).select(F.explode(month_starts(first_year, last_year)).alias("start_date"))
-    requests = months.select(
+    months = spark.range(1).select(F.explode(month_starts(first_year, last_year)))
+    requests = months.toDF("start_date").select(
         F.xxhash64("start_date", F.lit(float(min_magnitude))).alias("request_id"),
         "start_date",
         F.last_day("start_date").alias("end_date"),

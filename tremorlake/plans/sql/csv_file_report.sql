@@ -2,9 +2,11 @@ WITH lines AS (
     SELECT
         file_id,
         kind,
-        list_count(list_select(fields, [4, 5, 6, 7, 8, 11, 13, 14, 16, 17, 18, 19, 20, 21, 26])) AS given,
-        list_count(list_select(times, [4, 5]))
-        + list_count(list_select(numbers, [6, 7, 8, 11, 13, 14, 16, 17, 18, 19, 20, 21, 26])) AS parsed
+        [4, 5] AS time_places,
+        [6, 7, 8, 11, 13, 14, 16, 17, 18, 19, 20, 21, 26] AS number_places,
+        list_count(list_select(fields, time_places || number_places)) AS given,
+        list_count(list_select(times, time_places))
+        + list_count(list_select(numbers, number_places)) AS parsed
     FROM {{split_csv_lines}}
 )
 SELECT

@@ -62,7 +62,7 @@ def upsert_catalogue_updates(
     """Merge new, revised and withdrawn events from the update log into the stored catalogue."""
     store = Store.open(spark, output_dir)
     messages = read_messages(spark, data_dir)
-    unusable = messages.where(~F.col("has_properties")).select("message_id", "received_at", "id")
+    unusable = messages.where(~F.col("has_properties"))
     log.info("Set aside %d messages", store.save_counted(UNUSABLE_MESSAGES, unusable))
     table = open_current_catalogue(store, read_raw_quakes(spark, data_dir))
     apply_messages(table, messages)

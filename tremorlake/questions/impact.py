@@ -29,8 +29,8 @@ def impact_per_level(quakes: DataFrame) -> DataFrame:
 
 def events_per_level(quakes: DataFrame) -> DataFrame:
     """The number of rows at each alert level, which the dashboard shows for economic loss."""
-    counts = count_by(quakes, ALERT_LEVELS.label(F.col("mag")).alias("alert_level"), "total_events")
-    return counts.withColumn("alert_level", F.initcap("alert_level"))
+    level = ALERT_LEVELS.capitalised().label(F.col("mag"))
+    return count_by(quakes, level.alias("alert_level"), "total_events")
 
 
 @job

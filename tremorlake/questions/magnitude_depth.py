@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tremorlake.cleaning.clean import read_cleaned
 from tremorlake.functions.numbers import round_half_away
 from tremorlake.operators.grouping import top_rows
+from tremorlake.operators.ordering import sorted_evenly
 from tremorlake.registry import job
 from tremorlake.sources.inputs import read_raw_quakes
 
@@ -32,7 +33,7 @@ def _is_shallow_and_strong() -> Column:
 def shallow_and_strong(quakes: DataFrame) -> DataFrame:
     """The rows less than 50 km deep and above magnitude 7.5, strongest first."""
     matches = quakes.where(_is_shallow_and_strong())
-    return matches.select("id", "place", "mag", "depth_km").orderBy(F.desc("mag"))
+    return sorted_evenly(matches.select("id", "place", "mag", "depth_km"), F.desc("mag"))
 
 
 def magnitude_by_type(quakes: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.cleaning.clean import read_cleaned
 from tremorlake.operators.grouping import count_by
+from tremorlake.operators.ordering import sorted_evenly
 from tremorlake.registry import job
 
 MANY_STATIONS = 50
@@ -28,7 +29,7 @@ def product_list_counts(quakes: DataFrame) -> DataFrame:
 def well_recorded(quakes: DataFrame, threshold: float = MANY_STATIONS) -> DataFrame:
     """All rows located with more than `threshold` stations, most stations first."""
     matches = quakes.where(F.col("nst") > threshold)
-    return matches.select("id", "place", "mag", "nst", "time").orderBy(F.desc("nst"), "id")
+    return sorted_evenly(matches.select("id", "place", "mag", "nst", "time"), F.desc("nst"))
 
 
 @job

@@ -1,5 +1,5 @@
 WITH regions AS (
-    FROM {{cleaned_catalogue}} SELECT country, count(*) AS frequency, favg(mag) AS mean GROUP BY ALL
+    SELECT country, count(*) AS frequency, favg(mag) AS mean FROM {{cleaned_catalogue}} GROUP BY ALL
 )
 SELECT
     country,

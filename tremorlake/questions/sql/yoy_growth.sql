@@ -1,4 +1,4 @@
-WITH years AS (FROM {{cleaned_catalogue}} SELECT year, count(*) AS total_quakes GROUP BY ALL),
+WITH years AS (SELECT year, count(*) AS total_quakes FROM {{cleaned_catalogue}} GROUP BY ALL),
 pairs AS (
     SELECT
         *,

@@ -10,7 +10,7 @@ from tremorlake.functions.geo import SPACE_AXES, chord_km, squared_chord
 from tremorlake.functions.times import DAY, SECOND, from_epoch_micros
 from tremorlake.operators import boxes
 from tremorlake.operators.grid import Grid, around
-from tremorlake.operators.joins import sharded_join
+from tremorlake.operators.joins import broadcast_if_small, sharded_join
 from tremorlake.registry import job
 from tremorlake.scratch import checkpointed, measured
 from tremorlake.seismicity.events import read_events
@@ -146,17 +146,22 @@ def fit_decay(
     events = checkpointed(events)
     shocks = events.where(F.col("mag") >= min_mag).select(F.struct("*").alias("shock"))
     searches = grid.cover(shocks, around(shock, reach, shock["t"], shock["t"] + span))
-    points = events.select(F.struct("*").alias("point")).withColumn("cell", grid.cell(point))
-
-    delay = point["t"] - shock["t"]
+    # Events that differ in nothing but their id become one point with a count.
+    points = checkpointed(
+        events.select(F.struct("mag", "t", *SPACE_AXES).alias("point"))
+        .withColumn("cell", grid.cell(point))
+        .join(broadcast_if_small(searches.select("cell").distinct()), "cell", "semi")
+        .groupBy("point")
+        .count()
+    ).withColumn("cell", grid.cell(point))
+
+    delay, count = point["t"] - shock["t"], F.col("count")
+    logs = count * F.log(delay / DAY + OMORI_OFFSET_DAYS)
     return (
-        sharded_join(searches, points, ["cell"], spread_by="point.id")
+        sharded_join(searches, points, ["cell"], spread_by="point")
         .where((delay > 0) & _is_neighbour(reach, span))
         .groupBy("shock.id", "shock.mag")
-        .agg(
-            F.count("*").alias("aftershocks"),
-            F.avg(F.log(delay / DAY + OMORI_OFFSET_DAYS)).alias("mean_log"),
-        )
+        .agg(F.sum(count).alias("aftershocks"), (F.sum(logs) / F.sum(count)).alias("mean_log"))
         .where(F.col("aftershocks") >= min_count)
         .withColumn("decay_exponent", _likeliest_exponent(F.col("mean_log"), days))
         .drop("mean_log")

@@ -34,7 +34,10 @@ TURNS_PER_TILE = 200_000
 
 _MIN_TILE_KM = 500
 _CUTOFF_SAMPLES = 16
-_WINDOW_GRID = Grid(km=100, micros=45 * DAY)
+# Windows are filed on the fine grid. No real event exceeds magnitude 10, but a placeholder such as
+# 99 claims the whole globe for ever. Such windows go on the coarse grid.
+_FINE_GRID, _COARSE_GRID = Grid(km=100, micros=45 * DAY), Grid(km=2000)
+_GREATEST_REAL_MAG = 10
 _UNCLAIMED, _UNDECIDED, _CLAIMED = range(3)
 
 
@@ -52,7 +55,10 @@ def decluster(
     events: DataFrame, events_per_tile: int = EVENTS_PER_TILE, turns_per_tile: int = TURNS_PER_TILE
 ) -> DataFrame:
     """Each event's `mainshock_id`: that of its claimer, or its own if it `is_mainshock`."""
-    events, remaining, last_time = measured(events, F.count("*"), F.max("t"))
+    events, remaining, last_time, has_unreal_mags = measured(
+        events, F.count("*"), F.max("t"), F.max("mag") > _GREATEST_REAL_MAG
+    )
+    grids = [_COARSE_GRID, _FINE_GRID] if has_unreal_mags else [_FINE_GRID]
     lasts = F.least(window_days(F.col("mag")) * DAY, F.lit(last_time) - F.col("t") + DAY)
     events = events.withColumns(
         {"reach": chord_of(window_km(F.col("mag"))), "until": F.col("t") + F.floor(lasts)}
@@ -73,14 +79,16 @@ def decluster(
         undecided = verdicts.where(~F.col("is_main")).drop("is_main")
         if remaining:
             is_claimed = _in_window() & (_turn(main) < _turn(event))
-            unclaimed = _placed(undecided).join(_windows(mainshocks[-1]), is_claimed, "anti")
-            undecided = staged(unclaimed.select("event.*"))
+            for grid in grids:
+                undecided = _join_windows(undecided, mainshocks[-1], grid, is_claimed, "anti")
+                undecided = undecided.select("event.*")
+            undecided = staged(undecided)
             remaining = undecided.count()
 
     # A main shock lies in its own window and in no earlier one, so one rule serves all events.
+    claimers = reduce(DataFrame.union, mainshocks)
     return (
-        _placed(events)
-        .join(_windows(reduce(DataFrame.union, mainshocks)), _in_window())
+        reduce(DataFrame.union, (_join_windows(events, claimers, g, _in_window()) for g in grids))
         .groupBy("event.id")
         .agg(F.min(_turn(main))["id"].alias("mainshock_id"))
         .withColumn("is_mainshock", F.col("id") == F.col("mainshock_id"))
@@ -88,27 +96,27 @@ def decluster(
 
 
 def _turn(event: Column) -> Column:
-    return F.struct((-event["mag"]).alias("weakness"), event["t"].alias("t"), event["id"].alias("id"))
-
+    weakness = (-event["mag"]).alias("weakness")
+    return F.struct(weakness, event["t"].alias("t"), event["id"].alias("id"))
 
-def _placed(events: DataFrame) -> DataFrame:
-    placed = events.select(F.struct("*").alias("event"))
-    return placed.withColumn("cell", _WINDOW_GRID.cell(F.col("event")))
 
-
-def _windows(mainshocks: DataFrame) -> DataFrame:
-    main = F.col("main")
+def _join_windows(
+    events: DataFrame, mainshocks: DataFrame, grid: Grid, condition: Column, how: str = "inner"
+) -> DataFrame:
+    """Join each `event` to each `main` whose window is filed on `grid` and touches its cell."""
+    main, event = F.col("main"), F.col("event")
+    filed = mainshocks.where((F.col("mag") > _GREATEST_REAL_MAG) == (grid == _COARSE_GRID))
     window = around(main, main["reach"], main["t"], main["until"])
-    return _WINDOW_GRID.cover(mainshocks.select(F.struct("*").alias("main")), window, "covered")
+    windows = grid.cover(filed.select(F.struct("*").alias("main")), window, "covered")
+    placed = events.select(F.struct("*").alias("event")).withColumn("cell", grid.cell(event))
+    # Spark would judge the windows by their size before copying, and might broadcast them.
+    return placed.join(windows.hint("merge"), (F.col("cell") == F.col("covered")) & condition, how)
 
 
 def _in_window() -> Column:
     main, event = F.col("main"), F.col("event")
-    return (
-        (F.col("cell") == F.col("covered"))
-        & event["t"].between(main["t"], main["until"])
-        & (squared_chord(event, main) <= main["reach"] * main["reach"])
-    )
+    is_near = squared_chord(event, main) <= main["reach"] * main["reach"]
+    return event["t"].between(main["t"], main["until"]) & is_near
 
 
 def _play_tiles(events: DataFrame, tiles: Grid, turn_limit: int | None) -> DataFrame:

@@ -8,6 +8,7 @@ without pairing events, so the work per site does not grow with the size of a sw
 
 import math
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -68,8 +69,8 @@ def site_histories(placed: DataFrame) -> DataFrame:
     return (
         _copy_to_parts_reached(sources)
         .repartition("part")
-        .sortWithinPartitions("part")
-        .mapInArrow(lambda batches: map(_histories, _whole_parts(batches)), _HISTORY_SCHEMA)
+        .sortWithinPartitions("part", "minute", "row", "column")
+        .mapInArrow(_histories, _HISTORY_SCHEMA)
     )
 
 
@@ -120,41 +121,41 @@ def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _histories(sources: pa.RecordBatch) -> pa.RecordBatch:
-    """The sites of some parts, from all the sources that reach into those parts."""
-    sources = sources.sort_by([(name, "ascending") for name in ("part", *SITE)])
-    part, north, east, minute, mag_class, size = (
-        sources[name].to_numpy() for name in ("part", "north", "east", "minute", "mag_class", "size")
+def _histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the sorted sources of whole parts, and work out one cell of each region at a time."""
+    for sources in _whole_parts(batches):
+        north, east = sources["north"].to_numpy(), sources["east"].to_numpy()
+        for cell_north, cell_east in product(range(_SIDE), repeat=2):
+            steps = np.maximum(abs(north - cell_north), abs(east - cell_east))
+            near = np.flatnonzero(steps <= 1)
+            yield _cell_histories(sources.take(near), is_around=steps[near] == 1)
+
+
+def _cell_histories(sources: pa.RecordBatch, is_around: np.ndarray) -> pa.RecordBatch:
+    part, minute, mag_class, size = (
+        sources[name].to_numpy() for name in ("part", "minute", "mag_class", "size")
     )
     block, region = np.divmod(part, REGIONS)
     in_block = minute - block * _BLOCK_MINUTES
+    # The parts are laid end to end on one time line, too far apart to reach each other.
+    moment = part * 2 * _BLOCK_MINUTES + in_block
+    residents = np.flatnonzero(~is_around & (in_block >= 0))
+    sites, firsts = np.unique(moment[residents], return_index=True)
+    edges = sites - np.array(DELAY_EDGES)[:, None]
 
-    # A source arrives at each cell of the region that it reaches. All arrivals lie on one time
-    # line, on which each cell of each part has a stretch of its own.
-    cell_north, cell_east = np.divmod(np.arange(CELLS_PER_REGION), _SIDE)
-    steps = np.maximum(abs(north[:, None] - cell_north), abs(east[:, None] - cell_east))
-    source, cell = np.nonzero(steps <= 1)
-    moment = (part[source] * CELLS_PER_REGION + cell) * 2 * _BLOCK_MINUTES + in_block[source]
-    order = np.argsort(moment, kind="stable")
-    source, moment, is_around = source[order], moment[order], steps[source, cell][order] > 0
-
-    at_home = ~is_around & (in_block[source] >= 0)
-    sites, firsts = np.unique(moment[at_home], return_index=True)
     counts, latest = [], []
-    families = 2 * mag_class[source] + is_around
-    for family in range(math.prod(KIND_SHAPE[:2])):
-        chosen = np.flatnonzero(families == family)
-        older = moment[chosen].searchsorted(sites - np.array(DELAY_EDGES)[:, None])
-        totals = np.append(0, size[source[chosen]].cumsum())[older]
+    for wanted_class, wanted_around in product(*map(range, KIND_SHAPE[:2])):
+        chosen = np.flatnonzero((mag_class == wanted_class) & (is_around == wanted_around))
+        older = moment[chosen].searchsorted(edges)
+        totals = np.append(0, size[chosen].cumsum())[older]
         counts.append(totals[:-1] - totals[1:])
-        latest.append(np.append(0, source[chosen])[older[:-1]])
+        latest.append(np.append(0, chosen)[older[:-1]])
 
     counts, latest = np.vstack(counts).T, np.vstack(latest).T
     site, kind = counts.nonzero()
     offsets = site.searchsorted(np.arange(len(sites) + 1))
     entries = pa.StructArray.from_arrays([kind, counts[site, kind]], ["kind", "count"])
     latest_ids = sources["id"].take(latest[site, kind])
-    residents = source[at_home]
     return (
         sources.select(SITE)
         .take(residents[firsts])

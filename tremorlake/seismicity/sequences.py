@@ -15,7 +15,7 @@ from tremorlake.functions.times import HOUR
 from tremorlake.operators import boxes
 from tremorlake.operators.components import connected_components, with_components
 from tremorlake.operators.grid import Grid
-from tremorlake.operators.grouping import with_group_totals
+from tremorlake.operators.joins import broadcast_if_small
 from tremorlake.registry import job
 from tremorlake.scratch import checkpointed, counted, measured
 from tremorlake.seismicity.events import read_events
@@ -115,18 +115,17 @@ class _Linker:
         pairs = pairs.where(in_reach).select(*_CELLS, *doubts)
         pairs, crowded = measured(pairs, F.count_if(~is_small))
 
-        sure = pairs.where(a.isNull()).select(*_CELLS)
-        unsure = pairs.where(a.isNotNull()).join(sure, _CELLS, "anti")
         members = points.select("box", "point")
         compared = (
-            unsure.where(is_small)
+            pairs.where(is_small)
             .selectExpr(*_CELLS, "a.box AS a_box", "b.box AS b_box")
             .join(members.toDF("a_box", "p"), "a_box")
             .join(members.toDF("b_box", "q"), "b_box")
             .where(self._are_linked(F.col("p"), F.col("q")))
             .select(*_CELLS)
         )
-        return sure.union(compared).distinct(), unsure.where(~is_small) if crowded else None
+        links = pairs.where(a.isNull()).select(*_CELLS).union(compared.distinct())
+        return links, pairs.where(~is_small).join(links, _CELLS, "anti") if crowded else None
 
 
 def find_sequences(
@@ -139,19 +138,23 @@ def find_sequences(
     linker = _Linker(chord_km(km), hours * HOUR, direct_pairs)
     placed = events.select("id", "mag", F.struct(*_BOX_PARTS).alias("point"))
     points = checkpointed(boxes.first_boxes(placed, linker.grid))
-    members = with_components(
-        points.select("id", "mag", "point.t", "box"), "box", linker.components(points)
+    components = broadcast_if_small(linker.components(points))
+    members = with_components(points.select("id", "mag", "point.t", "box"), "box", components)
+    # Most events are alone. Only the sequences of several are looked up.
+    several = (
+        members.groupBy("component")
+        .agg(
+            F.min(F.struct("t", "id"))["id"].alias("earliest"),
+            F.count("*").alias("size"),
+            F.min(F.struct(-F.col("mag"), "t", "id"))["id"].alias("strongest"),
+        )
+        .where(F.col("size") > 1)
     )
-    totals = {
-        "earliest": (F.min, F.struct("t", "id")),
-        "sequence_size": (F.sum, F.lit(1)),
-        "strongest": (F.min, F.struct(-F.col("mag"), "t", "id")),
-    }
-    return with_group_totals(members, "component", spread_by="id", totals=totals).select(
+    return members.join(broadcast_if_small(several), "component", "left").select(
         "id",
-        F.col("earliest.id").alias("sequence_id"),
-        "sequence_size",
-        F.col("strongest.id").alias("mainshock_id"),
+        F.coalesce("earliest", "id").alias("sequence_id"),
+        F.coalesce("size", F.lit(1)).alias("sequence_size"),
+        F.coalesce("strongest", "id").alias("mainshock_id"),
     )
 
 

@@ -108,8 +108,8 @@ def _with_rates(sites: DataFrame, model: TriggeringModel) -> DataFrame:
         "history", "background", lambda total, entry: total + entry["count"] * rates[entry["kind"]]
     )
     # There are at most `REGIONS` rows to broadcast.
-    backgrounds = F.broadcast(sites.sparkSession.createDataFrame(steady))
-    return sites.join(backgrounds, "region", "left").fillna(0, "background").withColumn("rate", rate)
+    joined = sites.join(F.broadcast(sites.sparkSession.createDataFrame(steady)), "region", "left")
+    return joined.fillna(0, "background").withColumn("rate", rate)
 
 
 def _expectations(sites: DataFrame, model: TriggeringModel) -> tuple[float, np.ndarray, np.ndarray]:

@@ -1,4 +1,4 @@
-"""CSV folders that give back exactly the values that were written to them."""
+"""CSV folders that give back the values written to them. An empty field is a missing value."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

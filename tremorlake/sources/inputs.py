@@ -27,8 +27,12 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def gaps_to_null(rows: DataFrame) -> DataFrame:
-    """Make null the only kind of missing value. Spark would sort NaN above every number."""
-    return rows.replace("", None).replace(float("nan"), None)
+    """Make null the only kind of missing value. Spark would sort NaN above every number.
+
+    An `id` stays as it is, so that jobs can rely on it never being null.
+    """
+    values = [name for name in rows.columns if name != "id"]
+    return rows.replace("", None, values).replace(float("nan"), None)
 
 
 def read_raw_quakes(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:

@@ -3,7 +3,8 @@ SELECT
     * EXCLUDE (body, document),
     coalesce(json_type(document) = 'OBJECT', false) AS is_good,
     CASE
-        WHEN json_type(document, '$.features') = 'ARRAY' THEN json_extract(document, '$.features[*]')
+        WHEN json_type(document, '$.features') = 'ARRAY'
+            THEN json_extract(document, '$.features[*]')
         ELSE []
     END AS features
 FROM (

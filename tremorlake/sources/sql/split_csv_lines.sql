@@ -7,7 +7,7 @@ WITH marked AS (
         array_to_string(
             list_transform(
                 string_split(line, '"'),
-                lambda piece, n: CASE WHEN n % 2 = 1 THEN replace(piece, ',', chr(31)) ELSE piece END
+                lambda piece, n: if(n % 2 = 1, replace(piece, ',', chr(31)), piece)
             ),
             '"'
         ) AS parted

@@ -24,7 +24,7 @@ def ingest_responses(store: Store, responses: DataFrame) -> tuple[DataFrame, Dat
     stored = store.load(INGESTED, rows.schema)
     return (
         stored.where(F.col("kind") == "event").select("response_id", "feature_no", *RAW_COLUMNS),
-        stored.where(F.col("kind") == "failure").drop("kind", "records", "feature_no", *RAW_COLUMNS),
+        stored.where(F.col("kind") == "failure").drop("kind", "feature_no", *RAW_COLUMNS),
     )
 
 

@@ -68,7 +68,8 @@ def _matches(leaders: DataFrame, followers: DataFrame) -> DataFrame:
     return (
         sharded_join(searches, followers, ["country", "hour"], spread_by="id")
         .where((delay > 0) & (delay <= HOUR) & (F.col("id") != F.col("strong_id")))
-        .select("strong_id", F.col("id").alias("follower_id"), (delay / SECOND).alias("delay_seconds"))
+        .select("strong_id", "id", delay / SECOND)
+        .toDF(*_PAIR_SCHEMA.names)
     )
 
 

@@ -1,5 +1,5 @@
 WITH placed AS (
-    SELECT floor(latitude)::INTEGER AS lat_cell, floor(longitude)::INTEGER AS lon_cell, id, time, mag
+    SELECT *, floor(latitude)::INTEGER AS lat_cell, floor(longitude)::INTEGER AS lon_cell
     FROM {{timely_reports}}
     WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
 ),
@@ -13,7 +13,8 @@ paused AS (
 numbered AS (
     SELECT
         *,
-        count(*) FILTER (follows_pause) OVER (PARTITION BY lat_cell, lon_cell ORDER BY time) AS pauses
+        count(*) FILTER (follows_pause) OVER (PARTITION BY lat_cell, lon_cell ORDER BY time)
+            AS pauses
     FROM paused
 )
 SELECT

@@ -134,7 +134,8 @@ def _count_newcomers(sightings: VersionedTable, parts: DataFrame, number: int) -
         .select(*_SESSION, "core", "id")
         .distinct()
     )
-    earlier = sightings.read(before=number, where=in_range, matching=candidates.select(*_CELL, "id"))
+    wanted = candidates.select(*_CELL, "id")
+    earlier = sightings.read(before=number, where=in_range, matching=wanted)
     seen = F.col("seen")
     in_core = [seen[name] == F.col(name) for name in (*_CELL, "id")]
     in_core.append(seen["first"].between(F.col("core.first"), F.col("core.last")))

@@ -86,7 +86,8 @@ def _aggregate_distinct(
     values = values.withColumn("instant", F.timestamp_micros(epoch_micros(F.col("window_start"))))
     if close_after:
         values = values.withWatermark("instant", close_after)
-    return values.dropDuplicates().groupBy(*key, "instant").agg(*aggregates.values()).drop("instant")
+    windows = values.dropDuplicates().groupBy(*key, "instant")
+    return windows.agg(*aggregates.values()).drop("instant")
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
