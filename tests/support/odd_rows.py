@@ -86,6 +86,7 @@ def quakes() -> list[Record]:
         quake("withdrawn", status="deleted"),
         quake("undated", updated=None),
         quake(""),
+        quake("swapped", latitude=20.0, longitude=10.0, place="X, Thirmoplo"),
         quake("twin\0", ids="unrelated"),
         *swarm("s", 80, centre=(-20, 180), degrees=0.3, days=3),
     ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import brute_force
 from tests.support.compare import area_under_curve, assert_same_rows, query
 from tests.support.rows import quake, raw_frame
-from tremorlake.cleaning.clean import read_cleaned
+from tremorlake.cleaning.clean import clean, read_cleaned
 from tremorlake.models import blasts, country, forecast, station_gap, tsunami, unusual, zones
 from tremorlake.plain_sql import plain_sql
 from tremorlake.sources.inputs import read_raw_quakes
@@ -131,6 +131,13 @@ def test_forecasts_beat_last_year_without_seeing_this_one(spark, large_data):
     assert error <= sum(abs(actual - last_year) for *_, actual, last_year in months)
 
 
+def test_a_strict_season_is_forecast_exactly(spark):
+    summers = [datetime(year, month, 1) for year in range(2020, 2026) for month in (6, 7, 7)]
+    quakes = clean(raw_frame(spark, [quake("a", time=time) for time in summers]))
+    rows = forecast.forecast_counts(quakes, min_rows=15).collect()
+    assert len(rows) == 12 and all(row.forecast == pytest.approx(row.actual) for row in rows)
+
+
 def test_a_report_is_unusual_only_for_its_own_network(spark):
     small = [quake(f"s{n}", mag=3.0, nst=4.0) for n in range(100)]
     large = [quake(f"l{n}", mag=7.0, nst=200.0) for n in range(100)]

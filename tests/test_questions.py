@@ -122,6 +122,7 @@ def test_columns_without_any_value(spark, tmp_path):
         ({"countries": []}, "abc"),
         ({"countries": ["Unknown"]}, "b"),
         ({"years": [2024]}, "ac"),
+        ({"countries": "Norland", "years": 2024}, "ac"),
         ({"mag": (None, 4.0)}, "a"),
         ({"mag": (4.0, None), "depth_km": (10.0, 10.0)}, "a"),
     ],

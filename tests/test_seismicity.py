@@ -71,6 +71,14 @@ def test_declustering_with_placeholder_magnitudes_and_stray_dates(spark, tmp_pat
     assert_same_rows(found.collect(), brute_force.mainshocks(data_dir))
 
 
+def test_an_aftershock_counts_in_its_own_year(spark, tmp_path):
+    eve, next_day = datetime(2023, 12, 31), datetime(2024, 1, 1)
+    quakes = [quake("main", mag=6.0, time=eve), quake("after", time=next_day)] * 2
+    data_dir = add_files(tmp_path, raw_quakes=[*quakes, quake("far", latitude=-10.0)])
+    years = decluster.mainshocks_per_year(spark, data_dir)
+    assert years.collect() == [(2023, 1, 1, 0.0), (2024, 2, 1, 0.5)]
+
+
 def test_hotspots(spark, data_dir):
     found = maps.hotspot_regions(spark, data_dir)
     assert_same_rows(found.collect(), brute_force.hotspots(data_dir))

@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import random
+import shutil
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -123,6 +124,19 @@ def test_versions_of_a_table_add_up_like_a_dictionary(spark, store):
     assert_same_rows(narrowed.collect(), [(k, v) for k, v in states[-1].items() if 1 < k < 6])
 
 
+def test_merged_folders_are_enough_to_read_a_table(spark, tmp_path):
+    original, pruned = (
+        VersionedTable(Store.open(spark, tmp_path), name, struct_of(id=WHOLE), fan_in=2)
+        for name in ("original", "pruned")
+    )
+    for version in range(5):
+        original.write(spark.range(version, version + 1), version)
+    for folder in ("versions-0000000000-0000000003", "versions-0000000004-0000000004"):
+        shutil.copytree(tmp_path / "original" / folder, tmp_path / "pruned" / folder)
+    assert pruned.versions() == 5
+    assert_same_rows(pruned.read().collect(), spark.range(5).collect())
+
+
 def test_a_version_that_failed_halfway_is_not_seen(spark, store):
     table = VersionedTable(store, "t", struct_of(id=WHOLE))
     table.write(spark.range(2), 0)

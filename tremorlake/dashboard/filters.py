@@ -32,20 +32,24 @@ _BOUNDS = {"mag": ("mag_min", "mag_max"), "depth_km": ("depth_min", "depth_max")
 
 def filter_quakes(
     quakes: DataFrame,
-    countries: Sequence[str] | None = None,
-    years: Sequence[int] | None = None,
+    countries: Sequence[str] | str | None = None,
+    years: Sequence[int] | int | None = None,
     mag: Range | None = None,
     depth_km: Range | None = None,
 ) -> DataFrame:
     """The rows of the cleaned catalogue that pass all the filters given."""
-    if countries:
+    if countries := _as_list(countries):
         quakes = quakes.where(F.col("country").isin(*countries))
-    if years:
+    if years := _as_list(years):
         quakes = quakes.where(F.col("year").isin(*years))
     return quakes.where(_in_ranges(years, mag, depth_km))
 
 
-def _in_ranges(years: Sequence[int] | None, mag: Range | None, depth_km: Range | None) -> Column:
+def _as_list(chosen: Sequence | str | int | None) -> list:
+    return [chosen] if isinstance(chosen, str | int) else list(chosen or ())
+
+
+def _in_ranges(years: list[int], mag: Range | None, depth_km: Range | None) -> Column:
     """The part of a filter that can be decided from raw columns."""
     conditions = [within_years(F.col("time"), min(years), max(years))] if years else []
     for name, (low, high) in {"mag": mag or NO_LIMIT, "depth_km": depth_km or NO_LIMIT}.items():
@@ -126,8 +130,8 @@ def _key(value: Column) -> Column:
 def filter_catalogue(
     spark: SparkSession,
     data_dir: str,
-    countries: Sequence[str] | None = None,
-    years: Sequence[int] | None = None,
+    countries: Sequence[str] | str | None = None,
+    years: Sequence[int] | int | None = None,
     mag: Range | None = None,
     depth_km: Range | None = None,
 ) -> DataFrame:
@@ -138,7 +142,7 @@ def filter_catalogue(
     """
     if all(chosen is None for chosen in (countries, years, mag, depth_km)):
         return filter_catalogue(spark, data_dir, **OPENING_VIEW)
-    quakes = read_cleaned(spark, data_dir, _in_ranges(years, mag, depth_km))
+    quakes = read_cleaned(spark, data_dir, _in_ranges(_as_list(years), mag, depth_km))
     return filter_quakes(quakes, countries, years, mag, depth_km).select(
         "id", "time", "place", "country", "latitude", "longitude", "depth_km", "mag"
     )

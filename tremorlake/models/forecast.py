@@ -1,12 +1,13 @@
 """Forecasting each country's monthly number of earthquakes a year ahead.
 
-Aftershock bursts cannot be foreseen and would drag a mean upwards, so a country's forecast is the
-median of its recent months, optionally carried forward at the worldwide rate of growth. How many
-months, and whether to grow, is chosen by forecasting the last training year from those before it.
+Aftershock bursts cannot be foreseen and would drag a mean upwards, so a forecast starts from the
+median of the country's recent months. It may lean on the same month of the year before, and grow at
+the worldwide rate. Those choices are made by forecasting the last training year from earlier ones.
 """
 
 import logging
-from itertools import product
+from itertools import product, starmap
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,8 +21,29 @@ from tremorlake.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
-# The candidate models: months of history, and whether to apply the worldwide growth.
-_CANDIDATES = list(product((12, 24, 48), (False, True)))
+
+class _Method(NamedTuple):
+    months: int
+    grows: bool
+    seasonal_weight: float
+
+    def forecast(self, origin: int, growth: float) -> Column:
+        """Each row's forecast from the months before the one numbered `origin`."""
+        month, country = F.col("month"), Window.partitionBy("country")
+        trend = F.exp(growth * self.grows * month)
+        level = F.col("quakes") / trend
+        recent = F.when(month.between(origin - self.months, origin - 1), level)
+        typical = F.percentile(recent, 0.5).over(country)
+        if not self.seasonal_weight:
+            return trend * typical
+        seasonal = F.coalesce(F.lag(level, 12).over(country.orderBy(month)), typical)
+        return trend * (self.seasonal_weight * seasonal + (1 - self.seasonal_weight) * typical)
+
+
+_METHODS = [
+    *starmap(_Method, product((12, 24, 48), (False, True), [0.0])),
+    *starmap(_Method, product([12], (False, True), (0.5, 1.0))),
+]
 
 
 def forecast_counts(
@@ -44,31 +66,28 @@ def forecast_counts(
     slopes = (F.regr_slope(F.when(month < origin, F.col("level")), month) for origin in (-12, 0))
     trial_growth, growth = (slope or 0.0 for slope in world.agg(*slopes).first())
 
-    trials = [_forecast(-12, months, trial_growth * grows) for months, grows in _CANDIDATES]
-    errors = (
-        series.select("month", "quakes", F.array(*trials).alias("trials"))
-        .where(month.between(-12, -1))
-        .agg(*(F.sum(F.abs(F.col("trials")[i] - F.col("quakes"))) for i in range(len(trials))))
-        .first()
-    )
-    _, (months, grows) = min(zip((error or 0.0 for error in errors), _CANDIDATES))
-    log.info("Forecasting from %d months, growing by %.2f%% a month", months, 100 * growth * grows)
+    method = _best_on_last_year(series, trial_growth)
+    log.info("Forecasting by %s; worldwide growth is %.2f%% a month", method, 100 * growth)
     return (
-        series.withColumn("forecast", _forecast(0, months, growth * grows))
+        series.withColumn("forecast", method.forecast(0, growth))
         .where(month >= 0)
         .select("country", "month_start", F.col("quakes").alias("actual"), "forecast")
     )
 
 
-def _forecast(origin: int, months: int, growth: float) -> Column:
-    """Each row's forecast from the `months` months before the month numbered `origin`."""
-    month = F.col("month")
-    trend = F.exp(growth * month)
-    known = F.when(month.between(origin - months, origin - 1), F.col("quakes") / trend)
-    return F.percentile(known, 0.5).over(Window.partitionBy("country")) * trend
+def _best_on_last_year(series: DataFrame, growth: float) -> _Method:
+    errors = {
+        f"error_{index}": F.abs(method.forecast(-12, growth) - F.col("quakes"))
+        for index, method in enumerate(_METHODS)
+    }
+    last_year = series.withColumns(errors).where(F.col("month").between(-12, -1))
+    totals = [total or 0.0 for total in last_year.agg(*map(F.sum, errors)).first()]
+    return _METHODS[totals.index(min(totals))]
 
 
 @job
-def forecast_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each country's monthly counts for the last year, beside what really happened."""
-    return forecast_counts(read_cleaned(spark, data_dir))
+def forecast_monthly_counts(
+    spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, year: int = LAST_YEAR
+) -> DataFrame:
+    """Forecast each country's monthly counts for a year, beside what really happened."""
+    return forecast_counts(read_cleaned(spark, data_dir), first_year, year)

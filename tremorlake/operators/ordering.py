@@ -63,6 +63,7 @@ def _seams(sliced: DataFrame, key: Sequence[str], row: Column) -> DataFrame:
             .agg(F.array(F.min(group), F.max(group)).alias("groups"))
             .select(SLICE, F.inline("groups"))
         )
+        # These, too, are two rows per shuffle partition.
         sliced = sliced.join(F.broadcast(outer_groups), [SLICE, *key], "semi")
     pieces = sliced.groupBy(SLICE, *key).agg(
         F.count("*").alias("_rows"), F.min(row).alias("_first"), F.max(row).alias("_last")

@@ -51,23 +51,16 @@ def ensure_catalogue(store: Store, data_dir: str) -> DataFrame:
 
 
 def run_sql(store: Store, statement: str) -> DataFrame:
-    """Run a Spark SQL statement in which `earthquake` means the store's cleaned table."""
-    stored_catalogue(store).createOrReplaceTempView(CATALOGUE_TABLE)
-    try:
+    """Run a Spark SQL statement in the store's database, which must hold the cleaned table."""
+    store.table(CATALOGUE_TABLE)
+    with store.selected():
         return store.spark.sql(statement)
-    finally:
-        store.spark.catalog.dropTempView(CATALOGUE_TABLE)
 
 
 def list_tables(store: Store) -> list[str]:
-    """Select the store's database and list its tables. The earlier selection is put back."""
-    catalog = store.spark.catalog
-    selected = catalog.currentDatabase()
-    catalog.setCurrentDatabase(store.database)
-    try:
-        return [table.name for table in catalog.listTables() if not table.isTemporary]
-    finally:
-        catalog.setCurrentDatabase(selected)
+    """Select the store's database and list its tables."""
+    with store.selected():
+        return [table.name for table in store.spark.catalog.listTables() if not table.isTemporary]
 
 
 @job

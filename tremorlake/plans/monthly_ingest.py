@@ -17,7 +17,6 @@ from tremorlake.operators.grouping import least_per_key
 from tremorlake.operators.joins import broadcast_if_small
 from tremorlake.registry import job
 from tremorlake.schema import RAW_TYPES, WHOLE, struct_of
-from tremorlake.scratch import checkpointed
 from tremorlake.session import as_they_finish
 from tremorlake.sources.feed import HTTP_OK, check_responses, feed_events
 from tremorlake.sources.inputs import read_input
@@ -57,8 +56,7 @@ def load_months(
     if not pending:
         return []
 
-    repeats = broadcast_if_small(_repeated_answers(responses, _starts_in(pending)))
-    first_answers = responses.join(repeats, "response_id", "anti")
+    first_answers = _without_repeated_answers(responses, _starts_in(pending))
     events = feed_events(first_answers).withColumn("load_month", load_month)
 
     def write(months: list[date]) -> list[date]:
@@ -85,8 +83,8 @@ def _starts_in(months: list[date]) -> Column:
     return day.between(months[0], F.last_day(F.lit(months[-1]))) & month_start(day).isin(months)
 
 
-def _repeated_answers(responses: DataFrame, is_pending: Column) -> DataFrame:
-    """The ids of good responses to requests that had been answered well before, in any month.
+def _without_repeated_answers(responses: DataFrame, is_pending: Column) -> DataFrame:
+    """Keep only the first good answer to each pending request, in whichever month it lies.
 
     Only the bodies of requests with several answers are parsed for this.
     """
@@ -97,13 +95,12 @@ def _repeated_answers(responses: DataFrame, is_pending: Column) -> DataFrame:
         .where("in_doubt")
         .select("request_id")
     )
-    good = checkpointed(
-        check_responses(answered.join(broadcast_if_small(retried), "request_id", "semi"))
-        .where(F.isnull("problem"))
-        .select("request_id", "fetched_at", "response_id")
-    )
+    checked = check_responses(answered.join(broadcast_if_small(retried), "request_id", "semi"))
+    good = checked.where(F.isnull("problem")).select("request_id", "fetched_at", "response_id")
     first = least_per_key(good, ["request_id"], ["fetched_at", "response_id"])
-    return good.join(first, "response_id", "anti").select("response_id")
+    chosen = broadcast_if_small(first.select("request_id", F.col("response_id").alias("chosen")))
+    is_kept = F.isnull("chosen") | (F.col("chosen") == F.col("response_id"))
+    return answered.join(chosen, "request_id", "left").where(is_kept).drop("chosen")
 
 
 @job

@@ -15,12 +15,12 @@ from functools import reduce
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import EARTH_DIAMETER_KM, SPACE_AXES, chord_of, squared_chord
-from tremorlake.functions.times import DAY
+from tremorlake.functions.times import DAY, from_epoch_micros
 from tremorlake.operators.grid import Grid, around
 from tremorlake.operators.grouping import top_per_group
 from tremorlake.operators.joins import broadcast_if_small
@@ -38,7 +38,6 @@ _CUTOFF_SAMPLES = 16
 # 99 claims the whole globe for ever. Such windows go on the coarse grid.
 _FINE_GRID, _COARSE_GRID = Grid(km=100, micros=45 * DAY), Grid(km=2000)
 _GREATEST_REAL_MAG = 10
-_UNCLAIMED, _UNDECIDED, _CLAIMED = range(3)
 
 
 def window_km(mag: Column) -> Column:
@@ -95,6 +94,17 @@ def decluster(
     )
 
 
+def yearly_mainshocks(events: DataFrame) -> DataFrame:
+    """Per year, the number of `events`, of `mainshocks` among them, and the `aftershock_share`."""
+    return (
+        events.join(decluster(events), "id")
+        .groupBy(F.year(from_epoch_micros(F.col("t"))).alias("year"))
+        .agg(F.count("*").alias("events"), F.count_if("is_mainshock").alias("mainshocks"))
+        .withColumn("aftershock_share", 1 - F.col("mainshocks") / F.col("events"))
+        .orderBy("year")
+    )
+
+
 def _turn(event: Column) -> Column:
     weakness = (-event["mag"]).alias("weakness")
     return F.struct(weakness, event["t"].alias("t"), event["id"].alias("id"))
@@ -133,7 +143,7 @@ def _play_tiles(events: DataFrame, tiles: Grid, turn_limit: int | None) -> DataF
     postponed = copies.where(is_postponed & F.col("at_home"))
     postponed = postponed.select("event.*", F.lit(False).alias("is_main"))
     playing = copies.where(~is_postponed).select("tile", "at_home", "event.*")
-    return playing.groupBy("tile").applyInPandas(_play_turns, postponed.schema).union(postponed)
+    return playing.groupBy("tile").applyInArrow(_play_turns, postponed.schema).union(postponed)
 
 
 def _last_turns(copies: DataFrame, turn_limit: int) -> DataFrame:
@@ -145,29 +155,42 @@ def _last_turns(copies: DataFrame, turn_limit: int) -> DataFrame:
     return first_turns.where(F.col("position") == _CUTOFF_SAMPLES).drop("position")
 
 
-def _play_turns(tile: pd.DataFrame) -> pd.DataFrame:
+def _play_turns(tile: pa.Table) -> pa.Table:
     """Play one tile. An event that is not at home may have been claimed where it is."""
-    tile = tile.sort_values(["t", "id"], ignore_index=True)
-    x, y, z, t, reach = (tile[name].to_numpy() for name in (*SPACE_AXES, "t", "reach"))
-    starts, ends = np.searchsorted(t, t), np.searchsorted(t, tile["until"], side="right")
-    states = np.where(tile["at_home"], _UNCLAIMED, _UNDECIDED)
-    verdicts = np.full(len(tile), _CLAIMED)
-
-    for i in np.argsort(-tile["mag"].to_numpy(), kind="stable").tolist():
-        if states[i] == _CLAIMED:
+    tile = tile.sort_by([("t", "ascending"), ("id", "ascending")])
+    t, until, mag, reach, at_home = (
+        tile[name].to_numpy() for name in ("t", "until", "mag", "reach", "at_home")
+    )
+    positions = np.array([tile[axis].to_numpy() for axis in SPACE_AXES])
+    spans = list(map(slice, t.searchsorted(t).tolist(), t.searchsorted(until, "right").tolist()))
+    # An event is open until a main shock claims it, and in doubt once another one might have.
+    is_open, in_doubt = np.ones(len(tile), bool), ~at_home
+    is_kept, is_main = np.zeros((2, len(tile)), bool)
+
+    for turn in np.argsort(-mag, kind="stable").tolist():
+        if not is_open[turn]:
             continue
-        verdicts[i] = states[i]
-        span = slice(starts[i], ends[i])
-        dx, dy, dz = x[span] - x[i], y[span] - y[i], z[span] - z[i]
-        inside = dx * dx + dy * dy + dz * dz <= reach[i] * reach[i]
-        effect = _CLAIMED if verdicts[i] == _UNCLAIMED else _UNDECIDED
-        np.maximum(states[span], inside * effect, out=states[span])
+        span = spans[turn]
+        squares = np.square(positions[:, span] - positions[:, turn, None])
+        inside = squares[0] + squares[1] + squares[2] <= reach[turn] * reach[turn]
+        is_kept[turn] = True
+        if in_doubt[turn]:
+            in_doubt[span] |= inside
+        else:
+            is_main[turn] = True
+            is_open[span] &= ~inside
 
-    tile["is_main"] = verdicts == _UNCLAIMED
-    return tile[tile["at_home"] & (verdicts != _CLAIMED)].drop(columns=["tile", "at_home"])
+    verdicts = tile.drop_columns(["tile", "at_home"]).append_column("is_main", pa.array(is_main))
+    return verdicts.filter(is_kept & at_home)
 
 
 @job
 def decluster_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate main shocks from their aftershocks, so that trends can count independent events."""
     return decluster(read_events(spark, data_dir))
+
+
+@job
+def mainshocks_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each year's independent earthquakes, so that aftershocks do not pass for growth."""
+    return yearly_mainshocks(read_events(spark, data_dir))

@@ -76,7 +76,7 @@ class _Linker:
         """Each pair of cells that might be linked, once. Geometry bounds their number per cell."""
         outlines = self._outlines(points)
         a, b = F.col("a"), F.col("b")
-        blocks = Grid(12 * self.reach, 4 * self.span)
+        blocks = Grid(8 * self.reach, 3 * self.span)
         # A cell is filed under its first event, which may lie a cell's width behind its nearest.
         margin = self.reach + self.grid.km
         bounds = {axis: (a["low"][axis] - margin, a["high"][axis] + margin) for axis in SPACE_AXES}

@@ -1,7 +1,8 @@
 """Where a job keeps what it writes: one folder, and one database for the named tables in it."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -98,6 +99,17 @@ class Store:
                 catalog.recoverPartitions(full_name)
         return self.spark.table(full_name)
 
+    @contextmanager
+    def selected(self) -> Iterator[None]:
+        """Make the store's database the session's current one for the length of a block."""
+        catalog = self.spark.catalog
+        earlier = catalog.currentDatabase()
+        catalog.setCurrentDatabase(self.database)
+        try:
+            yield
+        finally:
+            catalog.setCurrentDatabase(earlier)
+
     def _create_database(self) -> None:
         self.spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",

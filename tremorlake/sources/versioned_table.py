@@ -3,11 +3,14 @@
 Each version is a folder with only the rows that changed; a reader takes the newest row of each
 key. Writing a version again replaces it, which makes a retried batch harmless. Every 16 folders
 are merged into one, every 16 of those again, and so on, so a reader opens few folders and a row
-is copied only a few times in its life. Merged folders are left in place for readers under way.
+is copied only a few times in its life.
+
+Folders are named after the versions that they hold. Those that a merged one covers are left in
+place for readers under way, and may be deleted once a later version has been written.
 """
 
-from bisect import bisect_left
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,14 +26,15 @@ from tremorlake.sources.store import Store, no_rows
 REMOVED = "_removed"
 _VERSION = "_version"
 _BOOKKEEPING = struct_of(**{_VERSION: LongType(), REMOVED: BooleanType()})
+_MERGE_LEVELS = 5
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """A table with one writer, whose versions count from 0. Without a `key` it only appends.
 
-    `cluster_by` names a column that merged files are sorted by, so that a filter on it can skip
-    most of them.
+    Keys must not be null. `cluster_by` names a column that merged files are sorted by, so that a
+    filter on it can skip most of them.
     """
 
     store: Store
@@ -42,15 +46,7 @@ class VersionedTable:
 
     def versions(self) -> int:
         """The number of complete versions, which is also the number of the next one."""
-        bound = 1
-        while self.store.has(self._part(bound - 1, bound)):
-            bound *= 2
-        return bisect_left(
-            range(bound - 1),
-            True,
-            lo=bound // 2,
-            key=lambda version: not self.store.has(self._part(version, version + 1)),
-        )
+        return sum(map(len, self._parts()))
 
     def write(self, rows: DataFrame, version: int) -> DataFrame:
         """Store `rows`, at most one per key, as `version`. Returns them as stored and flagged."""
@@ -58,14 +54,16 @@ class VersionedTable:
         marked = rows.select(
             *self.schema.names, F.lit(version).cast("long").alias(_VERSION), removed.alias(REMOVED)
         )
-        stored = self.store.save(self._part(version, version + 1), marked)
-        for size in self._merge_sizes(version + 1):
-            self._merge(version + 1 - size, version + 1)
+        end = version + 1
+        stored = self.store.save(self._folder(range(version, end)), marked)
+        for size in self._sizes[1:]:
+            if end % size == 0:
+                self._merge(range(end - size, end))
         return stored.drop(_VERSION)
 
     def read(
         self,
-        before: int | None = None,
+        before: float = math.inf,
         where: Column | None = None,
         matching: DataFrame | None = None,
     ) -> DataFrame:
@@ -74,7 +72,7 @@ class VersionedTable:
         `where` (a condition) and `matching` (rows of wanted values) narrow the read before
         anything is shuffled. On a table with a key, they may use key columns only.
         """
-        parts = self._parts_before(self.versions() if before is None else before)
+        parts = list(self._parts(before=before))
         if not parts:
             return no_rows(self.store.spark, self.schema)
         wanted = None if matching is None else broadcast_if_small(matching.distinct())
@@ -83,14 +81,13 @@ class VersionedTable:
             rows = rows if where is None else rows.where(where)
             return rows if wanted is None else rows.join(wanted, wanted.columns, "semi")
 
-        *later, oldest = parts
-        rows = narrowed(self._scan([oldest]))
-        if later:
-            changes = narrowed(self._scan(later))
+        if self.key and len(parts) > 1:
             # The oldest part is the bulk of the table. It is not shuffled while changes are few.
-            if self.key:
-                rows = rows.join(broadcast_if_small(changes.select(*self.key)), [*self.key], "anti")
-            rows = rows.unionByName(self._newest(changes) if len(later) > 1 else changes)
+            bulk, changes = narrowed(self._scan(parts[:1])), narrowed(self._scan(parts[1:]))
+            kept = bulk.join(broadcast_if_small(changes.select(*self.key)), [*self.key], "anti")
+            rows = kept.unionByName(self._newest(changes) if len(parts) > 2 else changes)
+        else:
+            rows = narrowed(self._scan(parts))
         return rows.where(~F.col(REMOVED)).select(*self.schema.names)
 
     def combined_with(self, rows: DataFrame, version: int, *aggregates: Column) -> DataFrame:
@@ -98,36 +95,36 @@ class VersionedTable:
         stored = self.read(before=version, matching=rows.select(*self.key))
         return stored.unionByName(rows).groupBy(*self.key).agg(*aggregates)
 
-    def _part(self, first: int, end: int) -> str:
-        return f"{self.name}/versions-{first:010d}-{end - 1:010d}"
-
-    def _merge_sizes(self, end: int) -> list[int]:
-        """The lengths of the runs of versions that are due for merging at `end`, shortest first."""
-        sizes, size = [], self.fan_in
-        while end % size == 0:
-            sizes.append(size)
-            size *= self.fan_in
-        return sizes
-
-    def _parts_before(self, end: int) -> list[str]:
-        parts = []
-        while end > 0:
-            merged = (n for n in self._merge_sizes(end) if self.store.has(self._part(end - n, end)))
-            size = max(merged, default=1)
-            parts.append(self._part(end - size, end))
-            end -= size
-        return parts
-
-    def _merge(self, first: int, end: int) -> None:
-        step = (end - first) // self.fan_in
-        rows = self._newest(self._scan([self._part(v, v + step) for v in range(first, end, step)]))
+    @property
+    def _sizes(self) -> list[int]:
+        """The numbers of versions that a folder can hold, fewest first."""
+        return [self.fan_in**level for level in range(_MERGE_LEVELS + 1)]
+
+    def _folder(self, part: range) -> str:
+        return f"{self.name}/versions-{part[0]:010d}-{part[-1]:010d}"
+
+    def _parts(self, first: int = 0, before: float = math.inf) -> Iterator[range]:
+        """The fewest complete folders that hold the versions from `first` on, oldest first."""
+        while True:
+            aligned = (range(first, first + n) for n in reversed(self._sizes) if first % n == 0)
+            stored = (p for p in aligned if p.stop <= before and self.store.has(self._folder(p)))
+            part = next(stored, None)
+            if part is None:
+                return
+            yield part
+            first = part.stop
+
+    def _merge(self, whole: range) -> None:
+        step = len(whole) // self.fan_in
+        parts = [part for first in whole[::step] for part in self._parts(first, first + step)]
+        rows = self._newest(self._scan(parts))
         if self.cluster_by:
             rows = rows.orderBy(self.cluster_by, F.xxhash64(*self.schema.names))
-        self.store.save(self._part(first, end), rows)
+        self.store.save(self._folder(whole), rows)
 
-    def _scan(self, parts: list[str]) -> DataFrame:
+    def _scan(self, parts: Sequence[range]) -> DataFrame:
         reader = self.store.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING]))
-        return reader.parquet(*map(self.store.path, parts))
+        return reader.parquet(*(self.store.path(self._folder(part)) for part in parts))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return greatest_per_key(rows, self.key, [_VERSION]) if self.key else rows

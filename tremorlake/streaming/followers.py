@@ -22,6 +22,7 @@ from tremorlake.sources.updates import stream_messages
 from tremorlake.sources.versioned_table import VersionedTable
 from tremorlake.streaming.runner import catch_up, each_batch, timely_reports
 
+_HOUR = ["country", "hour"]
 _REPORT_SCHEMA = struct_of(country=TEXT, hour=WHOLE, id=TEXT, t=WHOLE, is_strong=BooleanType())
 _PAIR_SCHEMA = struct_of(strong_id=TEXT, follower_id=TEXT, delay_seconds=NUMBER)
 
@@ -57,7 +58,11 @@ def _add_pairs(past: VersionedTable, pairs: VersionedTable, batch: DataFrame, nu
 
 
 def _matches(leaders: DataFrame, followers: DataFrame) -> DataFrame:
-    """The `followers` within an hour after each strong report among `leaders`."""
+    """The `followers` within an hour after each strong report among `leaders`.
+
+    A leader first looks up the instants after it at which anything happened, and then meets only
+    their reports. However many reports share one instant, they are never paired with each other.
+    """
     searches = leaders.where("is_strong").select(
         "country",
         F.explode(F.array("hour", F.col("hour") + 1)).alias("hour"),
@@ -65,9 +70,11 @@ def _matches(leaders: DataFrame, followers: DataFrame) -> DataFrame:
         F.col("t").alias("strong_t"),
     )
     delay = F.col("t") - F.col("strong_t")
+    instants = followers.select(*_HOUR, "t").distinct()
+    in_time = sharded_join(searches, instants, _HOUR, spread_by="t").where(delay.between(1, HOUR))
     return (
-        sharded_join(searches, followers, ["country", "hour"], spread_by="id")
-        .where((delay > 0) & (delay <= HOUR) & (F.col("id") != F.col("strong_id")))
+        sharded_join(in_time, followers, [*_HOUR, "t"], spread_by="id")
+        .where(F.col("id") != F.col("strong_id"))
         .select("strong_id", "id", delay / SECOND)
         .toDF(*_PAIR_SCHEMA.names)
     )
