@@ -7,7 +7,7 @@ import pytest
 from tests.support import brute_force, odd_rows
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.rows import add_files, later, quake, swarm
-from tremorlake.seismicity import aftershocks, decluster, maps, pairs, sequences
+from tremorlake.seismicity import aftershocks, decluster, maps, neighbours, pairs, sequences
 from tremorlake.seismicity.events import read_events
 
 
@@ -91,12 +91,31 @@ def test_decay_exponents_maximise_the_likelihood(spark, data_dir):
     assert [fit[3] for fit in found] == pytest.approx([fit[3] for fit in expected], abs=1e-4)
 
 
-@pytest.mark.parametrize("leaf_size", [2, aftershocks.LEAF_SIZE])
-def test_neighbours_in_crowds(spark, crowded_data, leaf_size):
-    counts = aftershocks.count_neighbours(read_events(spark, crowded_data), leaf_size=leaf_size)
+@pytest.mark.parametrize("direct", [2, neighbours.DIRECT_COMPARISONS])
+def test_neighbours_in_crowds(spark, crowded_data, direct):
+    counts = aftershocks.count_neighbours(read_events(spark, crowded_data), direct=direct)
     assert_matches_sql(counts, "aftershock_counts", crowded_data)
 
 
+@pytest.fixture(scope="module")
+def dense_data(tmp_path_factory):
+    """One swarm with so many shocks and events that both are dealt into shards."""
+    quakes = swarm("dense", 6_000, degrees=0.3, days=12, mags=[3, 5, 6, 7, 7.5])
+    return add_files(tmp_path_factory.mktemp("dense"), raw_quakes=quakes)
+
+
+def test_neighbours_in_a_swarm_that_fills_several_blocks(spark, dense_data):
+    counts = aftershocks.aftershock_counts(spark, dense_data)
+    assert_matches_sql(counts, "aftershock_counts", dense_data)
+
+
+def test_decay_fits_by_the_box_equal_those_event_by_event(spark, dense_data):
+    events = read_events(spark, dense_data)
+    by_box, by_event = (aftershocks.fit_decay(events, direct=n).collect() for n in (500, 10**9))
+    assert len(by_event) > 1_000
+    assert_same_rows(by_box, by_event)
+
+
 @pytest.mark.parametrize("job", [pairs.cross_network_duplicates, pairs.consecutive_close_pairs])
 def test_pairs_in_crowds(spark, crowded_data, job):
     assert_matches_sql(job(spark, crowded_data), job.__name__, crowded_data)

@@ -24,6 +24,9 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     """
     row_bytes = " + ".join(_bytes_sql(field.name, field.dataType) for field in rows.schema)
     rows, size = measured(rows, F.expr(f"nvl(sum(32 + {row_bytes}), 0)"))
+    if size == 0:
+        # The optimiser leaves out a join with a side that it knows to be empty.
+        return rows.limit(0)
     return F.broadcast(rows) if size <= limit_bytes else rows.hint("merge")
 
 
@@ -55,4 +58,6 @@ def sharded_join(
     visits = probes.join(crowded, list(key), "left").withColumn(
         _SHARD, F.explode(F.sequence(F.lit(0), shard_count - 1))
     )
-    return visits.drop(_SHARDS).join(dealt.drop(_SHARDS), [*key, _SHARD]).drop(_SHARD)
+    # A broadcast would undo the dealing, and Spark judges copied probes by their size before.
+    joined = visits.drop(_SHARDS).join(dealt.drop(_SHARDS).hint("merge"), [*key, _SHARD])
+    return joined.drop(_SHARD)

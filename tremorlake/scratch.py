@@ -71,6 +71,12 @@ def staged(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def staged_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`rows` staged, and their number."""
+    written = Observation()
+    return staged(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` while a block reads them several times, or a few of their columns at a time."""

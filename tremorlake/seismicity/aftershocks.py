@@ -1,173 +1,130 @@
 """The smaller events around a strong earthquake: how many there are, and how fast they fade."""
 
 import math
-from functools import reduce
+from collections.abc import Iterable
 
+import numpy as np
+from numpy.polynomial import Chebyshev
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.functions.geo import SPACE_AXES, chord_km, squared_chord
 from tremorlake.functions.times import DAY, SECOND, from_epoch_micros
-from tremorlake.operators import boxes
-from tremorlake.operators.grid import Grid, around
-from tremorlake.operators.joins import broadcast_if_small, sharded_join
 from tremorlake.registry import job
-from tremorlake.scratch import checkpointed, measured
+from tremorlake.scratch import checkpointed
 from tremorlake.seismicity.events import read_events
+from tremorlake.seismicity.neighbours import DIRECT_COMPARISONS, Match, summarise_neighbours
 
 # Omori's law puts the aftershock rate t days later at (t + c) ** -p: c, and the limits of p.
 OMORI_OFFSET_DAYS = 0.02
 DECAY_EXPONENT_RANGE = (0.2, 3.0)
 
-# A box with at most this many events is compared event by event instead of being split.
-LEAF_SIZE = 2_000
-
-_BOX_PARTS = {"mag": 4, "t": 32, "x": 4, "y": 4, "z": 4}
+# Both reach the precision of a double; the degree does so for delays of up to a few months.
 _BISECTIONS = 52
+_CURVE_DEGREE = 48
 
 
 def count_neighbours(
-    events: DataFrame, min_mag: float = 6, km: float = 50, days: int = 7, leaf_size: int = LEAF_SIZE
+    events: DataFrame,
+    min_mag: float = 6,
+    km: float = 50,
+    days: int = 7,
+    direct: int = DIRECT_COMPARISONS,
 ) -> DataFrame:
-    """For each event from `min_mag`, the smaller ones within `km` and `days` before and after.
-
-    Neighbours are counted a box at a time; only the boxes on the edge of a search are opened.
-    """
-    reach, span = chord_km(km), days * DAY
-    grid = Grid(2 * reach, span)
-    shock, outline = F.col("shock"), F.col("outline")
-    events = checkpointed(events)
-    shocks = events.where(F.col("mag") >= min_mag)
-
-    # Events below `min_mag` are smaller than every shock, so they get boxes of their own.
-    points = boxes.first_boxes(events.select(F.struct(*_BOX_PARTS).alias("point")), grid)
-    points = points.withColumn("box", 2 * F.col("box") + (F.col("point.mag") < min_mag).cast("int"))
-    window = around(shock, reach, shock["t"] - span, shock["t"] + span)
-    visits = grid.cover(shocks.select(F.struct("*").alias("shock")), window, "parent")
-
-    is_on_edge = F.col("by_mag") | F.col("by_time") | F.col("by_distance")
-    is_crowded = is_on_edge & (outline["size"] > leaf_size)
-    in_doubt = {"mag": "by_mag", "t": "by_time"} | dict.fromkeys(SPACE_AXES, "by_distance")
-    tallies = []
-    while True:
-        met, crowded_visits = measured(
-            visits.join(boxes.outline_boxes(points, list(_BOX_PARTS)), "parent")
-            .where(_may_hold_neighbours(reach, span))
-            .select(shock, outline, *_sticks_out(reach, span)),
-            F.count_if(is_crowded),
-        )
-        opened = (
-            met.where(is_on_edge & ~is_crowded)
-            .select(shock, "outline.box")
-            .join(points, "box")
-            .where(_is_neighbour(reach, span))
-        )
-        tallies.append(_tally(met.where(~is_on_edge), outline))
-        tallies.append(_tally(opened, boxes.point_outline(F.col("point"))))
-        if not crowded_visits:
-            break
-        points = boxes.split_boxes(points, met.where(is_crowded), _BOX_PARTS, in_doubt)
-        visits = met.where(is_crowded).select(shock, outline["box"].alias("parent"))
-
-    totals = (
-        reduce(DataFrame.union, tallies)
-        .groupBy("id")
-        .agg(
-            F.sum("before").alias("foreshocks"),
-            F.sum("after").alias("aftershocks"),
-            F.max("largest").alias("largest_aftershock"),
-            (F.min("first") / SECOND).alias("first_aftershock_seconds"),
-        )
-    )
-    return (
-        shocks.select("id", from_epoch_micros(F.col("t")).alias("time"), "mag")
-        .join(totals, "id", "left")
-        .fillna(0, ["foreshocks", "aftershocks"])
+    """For each event from `min_mag`, the smaller ones within `km` and `days` before and after."""
+    span, events = days * DAY, checkpointed(events)
+    windows = F.array(_window(-span, -1), _window(1, span))
+    searches = events.where(F.col("mag") >= min_mag).select("*", F.inline(windows))
+    parts = summarise_neighbours(
+        searches, events, km, span, _tally, "found long, largest double, earliest long", direct
     )
 
-
-def _is_neighbour(reach: float, span: int) -> Column:
-    """Whether `point` is smaller than `shock`, and within `reach` and `span` of it."""
-    shock, point = F.col("shock"), F.col("point")
-    return (
-        (point["mag"] < shock["mag"])
-        & (F.abs(point["t"] - shock["t"]) <= span)
-        & (squared_chord(shock, point) <= reach**2)
+    is_after = F.col("start") > F.col("t")
+    has_aftershocks = is_after & (F.col("found") > 0)
+    delay = F.when(has_aftershocks, F.col("earliest") - F.col("t"))
+    return parts.groupBy("id", from_epoch_micros(F.col("t")).alias("time"), "mag").agg(
+        F.sum(F.when(is_after, 0).otherwise(F.col("found"))).alias("foreshocks"),
+        F.sum(F.when(is_after, F.col("found")).otherwise(0)).alias("aftershocks"),
+        F.max(F.when(has_aftershocks, F.col("largest"))).alias("largest_aftershock"),
+        (F.min(delay) / SECOND).alias("first_aftershock_seconds"),
     )
 
 
-def _may_hold_neighbours(reach: float, span: int) -> Column:
-    shock, outline = F.col("shock"), F.col("outline")
-    earliest, latest = (outline[corner]["t"] - shock["t"] for corner in ("low", "high"))
-    return (
-        (outline["low"]["mag"] < shock["mag"])
-        & (earliest <= span)
-        & (latest >= -span)
-        & ((earliest != 0) | (latest != 0))
-        & (boxes.least_squared_chord(boxes.point_outline(shock), outline) <= reach**2)
-    )
+def _window(start: int, end: int) -> Column:
+    """The times from `start` to `end` microseconds after an event, both included."""
+    return F.struct((F.col("t") + start).alias("start"), (F.col("t") + end).alias("end"))
 
 
-def _sticks_out(reach: float, span: int) -> list[Column]:
-    """The limits that `outline` crosses. Without any, it holds only foreshocks or aftershocks."""
-    shock, outline = F.col("shock"), F.col("outline")
-    earliest, latest = (outline[corner]["t"] - shock["t"] for corner in ("low", "high"))
-    on_one_side = ((earliest > 0) & (latest <= span)) | ((latest < 0) & (earliest >= -span))
-    furthest = boxes.greatest_squared_chord(boxes.point_outline(shock), outline)
-    return [
-        (outline["high"]["mag"] >= shock["mag"]).alias("by_mag"),
-        (~on_one_side).alias("by_time"),
-        (furthest > reach**2).alias("by_distance"),
-    ]
-
-
-def _tally(matches: DataFrame, outline: Column) -> DataFrame:
-    delay = outline["low"]["t"] - F.col("shock.t")
-    return matches.select(
-        "shock.id",
-        F.when(delay < 0, outline["size"]).alias("before"),
-        F.when(delay > 0, outline["size"]).alias("after"),
-        F.when(delay > 0, outline["high"]["mag"]).alias("largest"),
-        F.when(delay > 0, delay).alias("first"),
-    )
+def _tally(searches: np.ndarray, matches: Iterable[Match]) -> dict[str, np.ndarray]:
+    never = np.iinfo(np.int64).max
+    found, largest, earliest = (np.full(len(searches), start) for start in (0, -np.inf, never))
+    for chosen, box, finds in matches:
+        found[chosen] += finds.sum(axis=1)
+        np.maximum.at(largest, chosen, np.where(finds, box["mag"], -np.inf).max(axis=1))
+        np.minimum.at(earliest, chosen, np.where(finds, box["t"], never).min(axis=1))
+    return {"found": found, "largest": largest, "earliest": earliest}
 
 
 def fit_decay(
-    events: DataFrame, min_mag: float = 7, km: float = 50, days: int = 30, min_count: int = 20
+    events: DataFrame,
+    min_mag: float = 7,
+    km: float = 50,
+    days: int = 30,
+    min_count: int = 20,
+    direct: int = DIRECT_COMPARISONS,
 ) -> DataFrame:
     """The maximum-likelihood Omori exponent of each event with at least `min_count` aftershocks.
 
     The likelihood depends on the delays only through their mean logarithm. That is summed up
-    where the matches are found, so no list of aftershocks is ever shuffled or held.
+    where the aftershocks are found, so no list of them is ever shuffled or held.
     """
-    reach, span = chord_km(km), days * DAY
-    grid = Grid(2 * reach, span // 2)
-    shock, point = F.col("shock"), F.col("point")
-    events = checkpointed(events)
-    shocks = events.where(F.col("mag") >= min_mag).select(F.struct("*").alias("shock"))
-    searches = grid.cover(shocks, around(shock, reach, shock["t"], shock["t"] + span))
-    # Events that differ in nothing but their id become one point with a count.
-    points = checkpointed(
-        events.select(F.struct("mag", "t", *SPACE_AXES).alias("point"))
-        .withColumn("cell", grid.cell(point))
-        .join(broadcast_if_small(searches.select("cell").distinct()), "cell", "semi")
-        .groupBy("point")
-        .count()
-    ).withColumn("cell", grid.cell(point))
-
-    delay, count = point["t"] - shock["t"], F.col("count")
-    logs = count * F.log(delay / DAY + OMORI_OFFSET_DAYS)
+    span, events = days * DAY, checkpointed(events)
+    shocks = events.where(F.col("mag") >= min_mag)
+    searches = shocks.select("*", F.inline(F.array(_window(1, span))))
+    parts = summarise_neighbours(
+        searches, events, km, span, _sum_log_delays, "found long, logs double", direct
+    )
     return (
-        sharded_join(searches, points, ["cell"], spread_by="point")
-        .where((delay > 0) & _is_neighbour(reach, span))
-        .groupBy("shock.id", "shock.mag")
-        .agg(F.sum(count).alias("aftershocks"), (F.sum(logs) / F.sum(count)).alias("mean_log"))
+        parts.groupBy("id", "mag")
+        .agg(
+            F.sum("found").alias("aftershocks"),
+            F.try_divide(F.sum("logs"), F.sum("found")).alias("mean_log"),
+        )
         .where(F.col("aftershocks") >= min_count)
         .withColumn("decay_exponent", _likeliest_exponent(F.col("mean_log"), days))
         .drop("mean_log")
     )
 
 
+def _sum_log_delays(searches: np.ndarray, matches: Iterable[Match]) -> dict[str, np.ndarray]:
+    found, logs = np.zeros(len(searches), np.int64), np.zeros(len(searches))
+    for chosen, box, finds in matches:
+        found[chosen] += finds.sum(axis=1)
+        origins = searches["t"][chosen]
+        if len(finds) == 1 and len(origins) > _CURVE_DEGREE:
+            logs[chosen] += _log_delays_to_all(origins, box["t"])
+        else:
+            days = np.where(finds, box["t"] - origins[:, None], 0) / DAY
+            logs[chosen] += (np.log(days + OMORI_OFFSET_DAYS) * finds).sum(axis=1)
+    return {"found": found, "logs": logs}
+
+
+def _log_delays_to_all(origins: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """For each origin, the sum of log(delay + c) over `times`, which all come after it.
+
+    That sum is a smooth curve over the logarithm of the shortest delay. So it is worked out for a
+    fixed number of delays, and every origin reads its own off the curve.
+    """
+    first = times.min()
+    days_later = (times - first) / DAY
+    shortest = np.log((first - origins) / DAY + OMORI_OFFSET_DAYS)
+    curve = Chebyshev.interpolate(
+        lambda logs: np.log(days_later + np.exp(logs)[:, None]).sum(axis=1),
+        _CURVE_DEGREE,
+        domain=[shortest.min(), shortest.max() + 0.1],
+    )
+    return curve(shortest)
+
+
 def _likeliest_exponent(mean_log: Column, days: int) -> Column:
     """The p under which log(t + c) has the observed mean. That mean falls as p grows."""
     first, last = math.log(OMORI_OFFSET_DAYS), math.log(days + OMORI_OFFSET_DAYS)

@@ -12,7 +12,6 @@ each other at a distance, so a dense swarm does not turn into pairs.
 
 import math
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +22,14 @@ from tremorlake.functions.geo import EARTH_DIAMETER_KM, SPACE_AXES, chord_of, sq
 from tremorlake.functions.times import DAY, from_epoch_micros
 from tremorlake.operators.grid import Grid, around
 from tremorlake.operators.grouping import top_per_group
-from tremorlake.operators.joins import broadcast_if_small
+from tremorlake.operators.joins import broadcast_if_small, sharded_join
 from tremorlake.registry import job
-from tremorlake.scratch import measured, staged
+from tremorlake.scratch import measured, staged_counted
 from tremorlake.seismicity.events import read_events
 
 # Tiles are sized for this many events on average, and play about this many turns at most.
 EVENTS_PER_TILE = 2_000
-TURNS_PER_TILE = 200_000
+TURNS_PER_TILE = 100_000
 
 _MIN_TILE_KM = 500
 _CUTOFF_SAMPLES = 16
@@ -63,35 +62,27 @@ def decluster(
         {"reach": chord_of(window_km(F.col("mag"))), "until": F.col("t") + F.floor(lasts)}
     )
 
-    main, event = F.col("main"), F.col("event")
-    undecided, mainshocks = events, [events.limit(0)]
-    for step in count():
-        if remaining == 0:
-            break
-        side = EARTH_DIAMETER_KM * math.sqrt(math.pi * events_per_tile / remaining)
+    is_unsure, is_main = F.isnull("mainshock_id"), F.col("id") == F.col("mainshock_id")
+    undecided, passes = events, []
+    while True:
+        side = EARTH_DIAMETER_KM * math.sqrt(math.pi * events_per_tile / max(remaining, 1))
         # The small growth moves the tiles' borders even when nothing else changes their size.
-        tiles = Grid(max(side, _MIN_TILE_KM) * (1 + step / 20))
+        tiles = Grid(max(side, _MIN_TILE_KM) * (1 + len(passes) / 20))
         limit = turns_per_tile if remaining > turns_per_tile else None
-        verdicts = _play_tiles(undecided, tiles, limit)
-        verdicts, remaining = measured(verdicts, F.count_if(~F.col("is_main")))
-        mainshocks.append(verdicts.where("is_main").drop("is_main"))
-        undecided = verdicts.where(~F.col("is_main")).drop("is_main")
+        verdicts, remaining = measured(_play_tiles(undecided, tiles, limit), F.count_if(is_unsure))
+        passes.append(verdicts)
         if remaining:
-            is_claimed = _in_window() & (_turn(main) < _turn(event))
-            for grid in grids:
-                undecided = _join_windows(undecided, mainshocks[-1], grid, is_claimed, "anti")
-                undecided = undecided.select("event.*")
-            undecided = staged(undecided)
-            remaining = undecided.count()
-
-    # A main shock lies in its own window and in no earlier one, so one rule serves all events.
-    claimers = reduce(DataFrame.union, mainshocks)
-    return (
-        reduce(DataFrame.union, (_join_windows(events, claimers, g, _in_window()) for g in grids))
-        .groupBy("event.id")
-        .agg(F.min(_turn(main))["id"].alias("mainshock_id"))
-        .withColumn("is_mainshock", F.col("id") == F.col("mainshock_id"))
-    )
+            claims = _first_claims(verdicts.where(is_unsure), verdicts.where(is_main), grids)
+            unclaimed = verdicts.where(is_unsure).join(claims, "id", "anti")
+            undecided, remaining = staged_counted(unclaimed.select(*events.columns))
+        if not remaining:
+            break
+
+    # The first pass names nearly every claimer. The rest are looked up among all main shocks.
+    mainshocks = reduce(DataFrame.union, passes).where(is_main)
+    named = passes[0].where(~is_unsure).select("id", "mainshock_id")
+    looked_up = _first_claims(passes[0].where(is_unsure), mainshocks, grids)
+    return named.union(looked_up).withColumn("is_mainshock", is_main)
 
 
 def yearly_mainshocks(events: DataFrame) -> DataFrame:
@@ -110,27 +101,29 @@ def _turn(event: Column) -> Column:
     return F.struct(weakness, event["t"].alias("t"), event["id"].alias("id"))
 
 
-def _join_windows(
-    events: DataFrame, mainshocks: DataFrame, grid: Grid, condition: Column, how: str = "inner"
-) -> DataFrame:
-    """Join each `event` to each `main` whose window is filed on `grid` and touches its cell."""
+def _first_claims(events: DataFrame, mainshocks: DataFrame, grids: list[Grid]) -> DataFrame:
+    """The `mainshock_id` of each event that is one of `mainshocks`, or that one of them claims."""
     main, event = F.col("main"), F.col("event")
-    filed = mainshocks.where((F.col("mag") > _GREATEST_REAL_MAG) == (grid == _COARSE_GRID))
-    window = around(main, main["reach"], main["t"], main["until"])
-    windows = grid.cover(filed.select(F.struct("*").alias("main")), window, "covered")
-    placed = events.select(F.struct("*").alias("event")).withColumn("cell", grid.cell(event))
-    # Spark would judge the windows by their size before copying, and might broadcast them.
-    return placed.join(windows.hint("merge"), (F.col("cell") == F.col("covered")) & condition, how)
 
+    def meetings(grid: Grid) -> DataFrame:
+        filed = mainshocks.where((F.col("mag") > _GREATEST_REAL_MAG) == (grid == _COARSE_GRID))
+        window = around(main, main["reach"], main["t"], main["until"])
+        windows = grid.cover(filed.select(F.struct("*").alias("main")), window)
+        placed = events.select(F.struct("*").alias("event")).withColumn("cell", grid.cell(event))
+        return sharded_join(windows, placed, ["cell"], spread_by="event.id")
 
-def _in_window() -> Column:
-    main, event = F.col("main"), F.col("event")
     is_near = squared_chord(event, main) <= main["reach"] * main["reach"]
-    return event["t"].between(main["t"], main["until"]) & is_near
+    in_window = event["t"].between(main["t"], main["until"]) & is_near
+    return (
+        reduce(DataFrame.union, map(meetings, grids))
+        .where(in_window & (_turn(main) <= _turn(event)))
+        .groupBy("event.id")
+        .agg(F.min(_turn(main))["id"].alias("mainshock_id"))
+    )
 
 
 def _play_tiles(events: DataFrame, tiles: Grid, turn_limit: int | None) -> DataFrame:
-    """The events that no tile could prove claimed; `is_main` marks the proven main shocks."""
+    """Add each event's `mainshock_id` where its own tile can prove it, and else null."""
     event = F.col("event")
     reach = around(event, event["reach"], event["t"], event["until"])
     copies = tiles.cover(events.select(F.struct("*").alias("event")), reach, "tile")
@@ -141,7 +134,7 @@ def _play_tiles(events: DataFrame, tiles: Grid, turn_limit: int | None) -> DataF
         is_postponed = F.isnotnull("last_turn") & (_turn(event) > F.col("last_turn"))
 
     postponed = copies.where(is_postponed & F.col("at_home"))
-    postponed = postponed.select("event.*", F.lit(False).alias("is_main"))
+    postponed = postponed.select("event.*", F.lit(None).cast("string").alias("mainshock_id"))
     playing = copies.where(~is_postponed).select("tile", "at_home", "event.*")
     return playing.groupBy("tile").applyInArrow(_play_turns, postponed.schema).union(postponed)
 
@@ -165,7 +158,7 @@ def _play_turns(tile: pa.Table) -> pa.Table:
     spans = list(map(slice, t.searchsorted(t).tolist(), t.searchsorted(until, "right").tolist()))
     # An event is open until a main shock claims it, and in doubt once another one might have.
     is_open, in_doubt = np.ones(len(tile), bool), ~at_home
-    is_kept, is_main = np.zeros((2, len(tile)), bool)
+    claimers = np.full(len(tile), -1)
 
     for turn in np.argsort(-mag, kind="stable").tolist():
         if not is_open[turn]:
@@ -173,15 +166,15 @@ def _play_turns(tile: pa.Table) -> pa.Table:
         span = spans[turn]
         squares = np.square(positions[:, span] - positions[:, turn, None])
         inside = squares[0] + squares[1] + squares[2] <= reach[turn] * reach[turn]
-        is_kept[turn] = True
         if in_doubt[turn]:
             in_doubt[span] |= inside
         else:
-            is_main[turn] = True
+            claimers[span][inside & is_open[span] & ~in_doubt[span]] = turn
             is_open[span] &= ~inside
 
-    verdicts = tile.drop_columns(["tile", "at_home"]).append_column("is_main", pa.array(is_main))
-    return verdicts.filter(is_kept & at_home)
+    names = tile["id"].take(pa.array(claimers, mask=claimers < 0))
+    verdicts = tile.drop_columns(["tile", "at_home"]).append_column("mainshock_id", names)
+    return verdicts.filter(at_home)
 
 
 @job

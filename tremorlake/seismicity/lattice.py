@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.numbers import floor_div
 from tremorlake.functions.times import DAY, MINUTE
+from tremorlake.operators.blocks import map_whole_groups
 
 MINUTES_PER_DAY = DAY // MINUTE
 
@@ -66,12 +67,9 @@ def site_histories(placed: DataFrame) -> DataFrame:
     sources = placed.groupBy(*SITE, "mag_class").agg(
         F.count("*").alias("size"), F.max(F.struct("mag", "id"))["id"].alias("id")
     )
-    return (
-        _copy_to_parts_reached(sources)
-        .repartition("part")
-        .sortWithinPartitions("part", "minute", "row", "column")
-        .mapInArrow(_histories, _HISTORY_SCHEMA)
-    )
+    copies = _copy_to_parts_reached(sources)
+    in_time = ["minute", "row", "column"]
+    return map_whole_groups(copies, ["part"], _histories, _HISTORY_SCHEMA, in_time)
 
 
 def _regions_in(band: Column) -> Column:
@@ -107,28 +105,13 @@ def _copy_to_parts_reached(sources: DataFrame) -> DataFrame:
     )
 
 
-def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut sorted batches anew, so that no `part` is spread over two of them."""
-    held = []
-    for batch in batches:
-        parts = batch["part"].to_numpy()
-        last_begins = parts.searchsorted(parts[-1])
-        if last_begins:
-            yield pa.concat_batches([*held, batch.slice(0, last_begins)])
-            held = []
-        held.append(batch.slice(last_begins))
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _histories(sources: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Take the sorted sources of whole parts, and work out one cell of each region at a time."""
-    for sources in _whole_parts(batches):
-        north, east = sources["north"].to_numpy(), sources["east"].to_numpy()
-        for cell_north, cell_east in product(range(_SIDE), repeat=2):
-            steps = np.maximum(abs(north - cell_north), abs(east - cell_east))
-            near = np.flatnonzero(steps <= 1)
-            yield _cell_histories(sources.take(near), is_around=steps[near] == 1)
+    north, east = sources["north"].to_numpy(), sources["east"].to_numpy()
+    for cell_north, cell_east in product(range(_SIDE), repeat=2):
+        steps = np.maximum(abs(north - cell_north), abs(east - cell_east))
+        near = np.flatnonzero(steps <= 1)
+        yield _cell_histories(sources.take(near), is_around=steps[near] == 1)
 
 
 def _cell_histories(sources: pa.RecordBatch, is_around: np.ndarray) -> pa.RecordBatch:
