@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.brute_force import linked_groups
 from tests.support.compare import assert_same_rows, physical_plan
 from tremorlake.operators import grouping
+from tremorlake.operators.blocks import BLOCK, map_whole_groups, pair_in_blocks
 from tremorlake.operators.components import connected_components
 from tremorlake.operators.joins import broadcast_if_small, sharded_join
 from tremorlake.operators.medians import exact_median, exact_medians
@@ -95,6 +96,29 @@ def test_a_sharded_join_equals_the_plain_one(rows):
     assert_same_rows(found.collect(), probes.join(rows, "key").collect())
 
 
+def test_each_left_and_right_row_of_a_key_share_exactly_one_small_block(rows):
+    is_left = F.col("n") % 3 == 0
+
+    def pairs(both, *key):
+        left, right = (both.where(side).select(*key, "n") for side in (is_left, ~is_left))
+        return left.join(right, list(key)).drop(*key).collect()
+
+    blocks = pair_in_blocks(rows, "key", is_left, spread_by="n", shard_rows=(10, 40))
+    assert_same_rows(pairs(blocks, "key", BLOCK), pairs(rows, "key"))
+    assert blocks.groupBy("key", BLOCK).count().agg(F.max("count")).first()[0] < 120
+
+
+def test_no_group_is_torn_between_two_batches(rows, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+
+    def sizes(batch):
+        counts = batch["value"].value_counts()
+        yield pa.RecordBatch.from_struct_array(counts).rename_columns(["value", "count"])
+
+    found = map_whole_groups(rows.dropna(), ["value"], sizes, "value double, count long")
+    assert_same_rows(found.collect(), rows.dropna().groupBy("value").count().collect())
+
+
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHash"), (10**4, "SortMerge")])
 def test_only_a_side_below_the_limit_is_broadcast(rows, limit, join):
     assert f"{join}Join" in physical_plan(rows.join(broadcast_if_small(rows, limit), "n", "semi"))

@@ -28,7 +28,7 @@ RESULT_TABLES = {
 
 @pytest.fixture(autouse=True)
 def one_file_per_batch(monkeypatch, settings):
-    monkeypatch.setattr(inputs, "BYTES_PER_BATCH", 1)
+    monkeypatch.setattr(inputs, "BYTES_PER_PARTITION", 1)
     settings({"spark.sql.shuffle.partitions": "2"})
 
 
@@ -76,6 +76,14 @@ def test_a_country_disappears_with_its_last_event(spark, store, tmp_path):
         assert stored.collect() == totals
 
 
+def test_an_alert_is_stored_only_when_it_arises(spark, store, tmp_path):
+    for number, mag in enumerate([5.0, 5.5, 6.0]):
+        data_dir = add_files(tmp_path, quake_updates=[message(number, "a", mag=mag)])
+        event_state.stream_first_alerts(spark, data_dir, store.folder)
+    written = spark.read.parquet(store.path("alerts"), recursiveFileLookup=True)
+    assert sorted(written.select("message_id", "alert").collect()) == [(0, "orange"), (2, "red")]
+
+
 def test_late_messages_go_to_a_side_output(spark, store, odd_data):
     windows.stream_hourly_network_counts(spark, odd_data, store.folder)
     late = spark.read.parquet(store.path(windows.LATE_MESSAGES))

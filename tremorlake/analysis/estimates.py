@@ -15,28 +15,40 @@ ID_SKETCHES = "monthly_id_sketches"
 
 _MEASURES = ["depth_km", "mag", "rms"]
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p95": 0.95}
+# At most 50 KB per sketch. 99 of 100 estimates are then off by less than 0.14% in rank.
+_QUANTILE_SKETCH_SIZE = 2048
 # 2**15 registers: at most 32 KB per sketch, for a standard error of 0.6%.
 _SKETCH_BITS = 15
 
 
-def country_quantiles(quakes: DataFrame, rank_error: float = 0.0025) -> DataFrame:
-    """Quantiles of each measure per country: values that occur, within `rank_error` in rank."""
-    levels, accuracy = list(_QUANTILES.values()), round(1 / rank_error)
-    summaries = (
+def country_quantiles(quakes: DataFrame) -> DataFrame:
+    """Quantiles of each measure per country: values that occur, well within 1% in rank.
+
+    The KLL sketches are merged in two steps, so no task receives all those of a large country.
+    """
+    sketches = (
         F.struct(
-            F.lit(name).alias("measure"),
             F.count(name).alias("observations"),
-            F.percentile_approx(name, levels, accuracy).alias("values"),
-        )
+            F.kll_sketch_agg_double(name, _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        ).alias(name)
         for name in _MEASURES
     )
+    quantiles = {
+        name: F.kll_sketch_get_quantile_double("sketch", F.lit(level))
+        for name, level in _QUANTILES.items()
+    }
     return (
-        quakes.groupBy("country")
-        .agg(F.array(*summaries).alias("summaries"))
-        .select("country", F.inline("summaries"))
-        .where(F.col("observations") > 0)
-        .withColumns({name: F.get("values", index) for index, name in enumerate(_QUANTILES)})
-        .drop("values")
+        quakes.groupBy("country", merge_group())
+        .agg(*sketches)
+        .unpivot("country", _MEASURES, "measure", "part")
+        .where(F.col("part.observations") > 0)
+        .groupBy("country", "measure")
+        .agg(
+            F.sum("part.observations").alias("observations"),
+            F.kll_merge_agg_double("part.sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .withColumns(quantiles)
+        .drop("sketch")
     )
 
 

@@ -1,4 +1,4 @@
-"""How the reporting networks compare: their measurements, their reviews and their products."""
+"""How the reporting networks compare: their measurements, speed, reviews and products."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,13 @@ from tremorlake.operators.medians import exact_medians
 from tremorlake.registry import job
 from tremorlake.scratch import checkpointed
 from tremorlake.sources.inputs import read_raw_quakes
-from tremorlake.sources.updates import read_messages
+from tremorlake.sources.updates import is_withdrawal, read_messages
 
 # With a gap above this, all stations lie to one side of the event.
 WIDE_GAP_DEGREES = 180
 
 _MEASURES = ["gap", "rms", "nst"]
+_DEADLINE_MINUTES = {"within_10_minutes": 10, "within_an_hour": 60, "within_a_day": 24 * 60}
 
 
 def quality_scorecard(raw: DataFrame) -> DataFrame:
@@ -88,6 +89,24 @@ def review_drift(messages: DataFrame) -> DataFrame:
     )
 
 
+def report_delays(messages: DataFrame) -> DataFrame:
+    """Per network, the `events` that it was first to report, and how soon those reports came."""
+    reports = messages.where(F.isnotnull("time") & ~is_withdrawal())
+    arrival = ["received_at", "message_id"]
+    delay = epoch_micros(F.col("received_at")) - epoch_micros(F.col("time"))
+    delays = checkpointed(
+        least_per_key(reports.select("id", *arrival, "time", "net"), ["id"], arrival).select(
+            or_unknown(F.col("net")).alias("net"), (delay / MINUTE).alias("minutes")
+        )
+    )
+    shares = (
+        F.avg((F.col("minutes") <= minutes).cast("int")).alias(name)
+        for name, minutes in _DEADLINE_MINUTES.items()
+    )
+    medians = exact_medians(delays, ["net"], "minutes").toDF("net", "median_delay_minutes")
+    return delays.groupBy("net").agg(F.count("*").alias("events"), *shares).join(medians, "net")
+
+
 def product_counts(raw: DataFrame) -> DataFrame:
     """For each single product, the rows that carry it, their share of all and mean magnitude."""
     # Far fewer distinct lists than rows exist, so the lists are summed up before they are split.
@@ -115,6 +134,12 @@ def review_drift_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_drift(read_messages(spark, data_dir))
 
 
+@job
+def report_delay_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how soon each network reports an event, which limits how early an alert can be."""
+    return report_delays(read_messages(spark, data_dir))
+
+
 @job
 def product_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the events that carry each single product."""

@@ -50,7 +50,8 @@ def audit_fills(raw: DataFrame) -> DataFrame:
 @job
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw catalogue's columns that have gaps (null, NaN or empty), and how many."""
-    return missing_counts(read_raw_quakes(spark, data_dir)).where(F.col("missing") > 0)
+    raw = read_raw_quakes(spark, data_dir).replace("", None, "id")
+    return missing_counts(raw).where(F.col("missing") > 0)
 
 
 @job

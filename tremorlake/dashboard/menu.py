@@ -102,5 +102,8 @@ def dashboard_run_question(
     title: str = "Average economic loss by Alert Level",
 ) -> DataFrame:
     """Answer one question of the menu from the table 'earthquake', loading that if need be."""
+    for listed_topic, questions in MENU.items():
+        log.info("On the menu under %s: %s", listed_topic, list(questions))
+    # A misspelt question should fail before the table is loaded for it.
     find_question(topic, title)
     return ask(ensure_catalogue(Store.open(spark, output_dir), data_dir), topic, title)

@@ -6,7 +6,9 @@ multiplications, and longitude 180 and the poles need no special care.
 """
 
 import math
+from typing import TypeVar
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,23 +16,31 @@ EARTH_RADIUS_KM = 6371.0
 EARTH_DIAMETER_KM = 2 * EARTH_RADIUS_KM
 SPACE_AXES = ("x", "y", "z")
 
+Lengths = TypeVar("Lengths", Column, np.ndarray)
+
 
 def has_position() -> Column:
     """Whether a row's `latitude` and `longitude` are present and possible."""
     return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
 
 
+def point_at(latitude: Column, longitude: Column) -> Column:
+    """A position in degrees as a struct of x, y and z."""
+    north, east = F.radians(latitude), F.radians(longitude)
+    return F.struct(
+        (EARTH_RADIUS_KM * F.cos(north) * F.cos(east)).alias("x"),
+        (EARTH_RADIUS_KM * F.cos(north) * F.sin(east)).alias("y"),
+        (EARTH_RADIUS_KM * F.sin(north)).alias("z"),
+    )
+
+
 def cartesian() -> dict[str, Column]:
     """The columns x, y and z of a row's `latitude` and `longitude`."""
-    latitude, longitude = F.radians("latitude"), F.radians("longitude")
-    return {
-        "x": EARTH_RADIUS_KM * F.cos(latitude) * F.cos(longitude),
-        "y": EARTH_RADIUS_KM * F.cos(latitude) * F.sin(longitude),
-        "z": EARTH_RADIUS_KM * F.sin(latitude),
-    }
+    point = point_at(F.col("latitude"), F.col("longitude"))
+    return {axis: point[axis] for axis in SPACE_AXES}
 
 
-def sum_of_squares(dx: Column, dy: Column, dz: Column) -> Column:
+def sum_of_squares(dx: Lengths, dy: Lengths, dz: Lengths) -> Lengths:
     """The squared length of a vector."""
     return dx * dx + dy * dy + dz * dz
 

@@ -4,10 +4,10 @@ Where thousands of events share a place and a time, pairing them one by one grow
 of their number. A box that lies wholly inside or wholly outside a search needs no pairs at all.
 Only a box on the search's edge is opened: into smaller boxes, or if it is small into its points.
 
-Points are rows with a `point` struct, the number of their `box`, and that of its `parent`.
+Points are rows with a `point` struct of `AXES`, the number of their `box`, and that of its `parent`.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tremorlake.functions.geo import SPACE_AXES, sum_of_squares
 from tremorlake.operators.grid import Grid
 from tremorlake.operators.joins import broadcast_if_small
-from tremorlake.scratch import staged
+from tremorlake.scratch import checkpointed, staged
+
+AXES = ("t", *SPACE_AXES)
 
 
 def first_boxes(points: DataFrame, grid: Grid) -> DataFrame:
@@ -23,51 +25,35 @@ def first_boxes(points: DataFrame, grid: Grid) -> DataFrame:
     return points.withColumn("box", grid.cell(F.col("point"))).withColumn("parent", F.col("box"))
 
 
-def outline_boxes(points: DataFrame, axes: Sequence[str], *extras: Column) -> DataFrame:
-    """Per box, its `parent` and an `outline`: `box`, `size`, corners `low` and `high`, extras."""
-    low = F.struct(*(F.min(f"point.{axis}").alias(axis) for axis in axes))
-    high = F.struct(*(F.max(f"point.{axis}").alias(axis) for axis in axes))
+def outline_boxes(points: DataFrame) -> DataFrame:
+    """Each box's `parent` and `outline`: `box`, `size`, `low` and `high` corner, `first` point."""
+
+    def corner(pick: Callable[[str], Column]) -> Column:
+        return F.struct(*(pick(f"point.{axis}").alias(axis) for axis in AXES))
+
     outline = F.struct(
-        "box", F.count("*").alias("size"), low.alias("low"), high.alias("high"), *extras
+        "box",
+        F.count("*").alias("size"),
+        corner(F.min).alias("low"),
+        corner(F.max).alias("high"),
+        F.min("point").alias("first"),
     )
-    return points.groupBy("parent", "box").agg(outline.alias("outline")).drop("box")
+    return checkpointed(points.groupBy("parent", "box").agg(outline.alias("outline")).drop("box"))
 
 
-def split_boxes(
-    points: DataFrame,
-    outlines: DataFrame,
-    parts: Mapping[str, int],
-    in_doubt: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """The points of the boxes in `outlines`, each box cut evenly into `parts` along each axis.
+def split_boxes(points: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The points of the boxes in `outlines`, each box cut in half along every axis.
 
-    `in_doubt` names per axis the column of `outlines` that says whether a cut there could help. A
-    box is then cut only along the axes that a quarter of its rows ask for. Its least and greatest
-    value always part ways, so splitting ends at identical points.
+    A box's least and greatest value always part ways, so splitting ends at identical points.
     """
-    wishes = (
-        (F.avg(F.col(in_doubt[axis]).cast("int")) >= 0.25 if in_doubt else F.lit(True)).alias(axis)
-        for axis in parts
-    )
-    boxes = outlines.groupBy("outline.box", "outline.low", "outline.high")
-    boxes = boxes.agg(F.struct(*wishes).alias("cut"))
+    boxes = outlines.select("outline.box", "outline.low", "outline.high").distinct()
     numbered = broadcast_if_small(boxes.withColumn("number", F.monotonically_increasing_id()))
     child = F.col("number")
-    for axis, count in parts.items():
-        value, low, high, cut = (F.col(f"{n}.{axis}") for n in ("point", "low", "high", "cut"))
-        between = F.least(F.floor((value - low) / (high - low) * count), F.lit(count - 1))
-        part = F.when(~cut | (value == low), 0).when(value == high, count - 1).otherwise(between)
-        child = child * count + part
-    return staged(
-        points.join(numbered, "box").select(
-            "point", F.col("box").alias("parent"), child.alias("box")
-        )
-    )
-
-
-def point_outline(point: Column) -> Column:
-    """The outline of a box that holds nothing but `point`."""
-    return F.struct(F.lit(1).cast("long").alias("size"), point.alias("low"), point.alias("high"))
+    for axis in AXES:
+        value, low, high = (F.col(f"{name}.{axis}") for name in ("point", "low", "high"))
+        child = 2 * child + (value - low > high - value).cast("int")
+    parts = points.join(numbered, "box")
+    return staged(parts.select("point", F.col("box").alias("parent"), child.alias("box")))
 
 
 def gap(a: Column, b: Column, axis: str) -> Column:

@@ -9,7 +9,6 @@ analysis", 2020). When neighbours have similar names, two or three passes are en
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,40 +17,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.schema import struct_of
-from tremorlake.scratch import checkpointed, measured, staged
+from tremorlake.scratch import checkpointed, counted, staged_counted
 
 EDGES_PER_CHUNK = 1_000_000
 
+# Once the graph has shrunk to this size, one last chunk is quicker than another pass.
+_FEW_EDGES = 100_000
+
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """The `component` of every `node` that occurs in `edges`, two non-null columns of one type.
 
     A component is named after one of its nodes; which one is left open.
     """
-    edges = edges.toDF("a", "b")
-    node_type = edges.schema["a"].dataType
+    edges, size = counted(edges.toDF("a", "b"))
     steps = []
-    for seed in count():
-        contract = partial(_contract_chunks, chunk_size=edges_per_chunk, seed=seed)
+    while size > min(edges_per_chunk, _FEW_EDGES):
         # Ranges over both ends keep a node's edges together, yet split up those of a hub.
-        local = checkpointed(
-            edges.repartitionByRange("a", "b")
-            .sortWithinPartitions("a")
-            .mapInArrow(contract, struct_of(node=node_type, root=node_type))
-        )
-        step, shared_nodes = measured(
-            local.groupBy("node").agg(
-                F.min("root").alias("component"), (F.min("root") != F.max("root")).alias("shared")
-            ),
-            F.count_if("shared"),
+        ordered = edges.repartitionByRange("a", "b").sortWithinPartitions("a")
+        local = _local_roots(ordered, edges_per_chunk, seed=len(steps))
+        least, greatest = F.min("root"), F.max("root")
+        step = checkpointed(
+            local.groupBy("node").agg(least.alias("component"), (least != greatest).alias("shared"))
         )
         steps.append(step.drop("shared"))
-        if not shared_nodes:
-            break
         ties = local.join(step.where("shared"), "node").where(F.col("root") != F.col("component"))
-        edges = staged(ties.select("component", "root").toDF("a", "b").distinct())
+        edges, size = staged_counted(ties.select("component", "root").toDF("a", "b").distinct())
 
-    labels = steps.pop()
+    labels = _local_roots(edges.coalesce(1), edges_per_chunk, seed=0).toDF("node", "component")
     for step in reversed(steps):
         labels = with_components(step.withColumnRenamed("component", "root"), "root", labels)
         labels = labels.select("node", "component")
@@ -66,6 +59,13 @@ def with_components(
     return rows.join(labels, node, "left").withColumn(name, F.coalesce(name, node))
 
 
+def _local_roots(edges: DataFrame, chunk_size: int, seed: int) -> DataFrame:
+    """Each `node` of each chunk, with the `root` of its component within that chunk."""
+    node_type = edges.schema["a"].dataType
+    contract = partial(_contract_chunks, chunk_size=chunk_size, seed=seed)
+    return checkpointed(edges.mapInArrow(contract, struct_of(node=node_type, root=node_type)))
+
+
 def _contract_chunks(
     batches: Iterator[pa.RecordBatch], chunk_size: int, seed: int
 ) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ from tremorlake.registry import job
 from tremorlake.scratch import checkpointed
 from tremorlake.sources import csv_lines
 from tremorlake.sources.feed import check_responses
-from tremorlake.sources.inputs import read_input
+from tremorlake.sources.inputs import read_for_parsing, read_input
 from tremorlake.sources.store import Store
 
 REJECTED_LINES = "rejected_lines"
@@ -115,5 +115,5 @@ def requests_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def csv_file_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check each raw CSV file against the schema and set aside the lines that do not fit."""
-    lines = read_input(spark, data_dir, "raw_csv_lines")
+    lines = read_for_parsing(spark, data_dir, "raw_csv_lines")
     return check_csv_files(Store.open(spark, output_dir), lines)

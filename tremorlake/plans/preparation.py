@@ -21,7 +21,7 @@ from tremorlake.session import side_by_side
 from tremorlake.sources.csv_files import read_csv, write_csv
 from tremorlake.sources.csv_lines import parse_lines, records_in, rejects_in
 from tremorlake.sources.feed import check_responses, feed_events
-from tremorlake.sources.inputs import read_input
+from tremorlake.sources.inputs import read_for_parsing, read_input
 from tremorlake.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -94,7 +94,7 @@ def ingest_feed_to_raw_csv(
 def clean_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read raw CSV lines, set aside the broken ones, clean the rest and save them as CSV."""
     store = Store.open(spark, output_dir)
-    lines = read_input(spark, data_dir, "raw_csv_lines")
+    lines = read_for_parsing(spark, data_dir, "raw_csv_lines")
     with cached(parse_lines(lines).drop("has_bad_value")) as parsed:
         rejected = store.save_counted(REJECTED_LINES, rejects_in(parsed))
         log.info("Set aside %d lines in %s", rejected, store.path(REJECTED_LINES))

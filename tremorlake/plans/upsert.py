@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.operators.grouping import greatest_per_key
+from tremorlake.plans.catalogue_table import load_catalogue
 from tremorlake.registry import job
 from tremorlake.schema import RAW_TYPES, WHOLE, struct_of
 from tremorlake.sources.inputs import read_raw_quakes
@@ -67,3 +68,15 @@ def upsert_catalogue_updates(
     table = open_current_catalogue(store, read_raw_quakes(spark, data_dir))
     apply_messages(table, messages)
     return current_events(table)
+
+
+@job
+def load_current_catalogue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the update log, then load the table 'earthquake' with one current row per event.
+
+    The questions and the dashboard then see revisions and withdrawals, and count no event twice.
+    """
+    store = Store.open(spark, output_dir)
+    return load_catalogue(store, upsert_catalogue_updates(spark, data_dir, store.folder))

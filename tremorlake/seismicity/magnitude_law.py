@@ -1,4 +1,4 @@
-"""The Gutenberg-Richter law, log10(N) = a - b * M, fitted for each country.
+"""The Gutenberg-Richter law, log10(N) = a - b * M, fitted by country or by network and year.
 
 A catalogue misses small events, so the fit starts at the magnitude from which it is complete: the
 most frequent one (maximum curvature). b is then Aki's maximum-likelihood estimate (1965).
@@ -20,19 +20,21 @@ from tremorlake.registry import job
 _HALF_BIN = 0.05
 
 
-def magnitude_frequency_fit(quakes: DataFrame, min_quakes: int = 50) -> DataFrame:
-    """The a and b of each country that has `min_quakes` rows from its completeness magnitude."""
+def magnitude_frequency_fit(
+    quakes: DataFrame, key: Sequence[str] = ("country",), min_quakes: int = 50
+) -> DataFrame:
+    """The a and b of each group that has `min_quakes` rows from its completeness magnitude."""
     tenths = floor_div(whole_hundredths(F.col("mag")) + 5, 10).alias("tenths")
-    # At most 101 bins per country are left for the window.
-    bins = quakes.where(F.col("mag").between(0, 10)).groupBy("country", tenths).count()
-    commonest_first = Window.partitionBy("country").orderBy(F.desc("count"), "tenths")
+    # At most 101 bins per group are left for the window.
+    bins = quakes.where(F.col("mag").between(0, 10)).groupBy(*key, tenths).count()
+    commonest_first = Window.partitionBy(*key).orderBy(F.desc("count"), "tenths")
     complete = bins.withColumn("peak", F.first("tenths").over(commonest_first))
 
     used = F.sum("count")
     start, mean = F.col("completeness_mag"), F.col("mean_mag")
     return (
         complete.where(F.col("tenths") >= F.col("peak"))
-        .groupBy("country")
+        .groupBy(*key)
         .agg(
             (F.min("tenths") / 10).alias("completeness_mag"),
             used.alias("quakes_used"),
@@ -64,6 +66,13 @@ def b_value_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return magnitude_frequency_fit(read_cleaned(spark, data_dir))
 
 
+@job
+def completeness_by_network_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how small an event each network caught each year, to tell new stations from growth."""
+    dated = read_cleaned(spark, data_dir, F.isnotnull("time"))
+    return magnitude_frequency_fit(dated, ["net", "year"])
+
+
 @job
 def return_periods_by_country(
     spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR

@@ -23,7 +23,6 @@ from tremorlake.seismicity.events import read_events
 # Two boxes with at most this many pairs of events are compared directly instead of being split.
 DIRECT_PAIRS = 1_024
 
-_BOX_PARTS = {"t": 2, "x": 2, "y": 2, "z": 2}
 _CELLS = ["cell_a", "cell_b"]
 
 
@@ -60,7 +59,7 @@ class _Linker:
 
         while unsure is not None:
             outlines = unsure.select(F.explode(F.array("a", "b")).alias("outline"))
-            points = boxes.split_boxes(points, outlines, _BOX_PARTS)
+            points = boxes.split_boxes(points, outlines)
             more_links, unsure = self._settle(self._parts_of(unsure, points), points)
             links = links.union(more_links)
         return connected_components(links)
@@ -68,13 +67,9 @@ class _Linker:
     def _are_linked(self, p: Column, q: Column) -> Column:
         return (F.abs(p["t"] - q["t"]) <= self.span) & (squared_chord(p, q) <= self.reach**2)
 
-    def _outlines(self, points: DataFrame) -> DataFrame:
-        first = F.min("point").alias("first")
-        return checkpointed(boxes.outline_boxes(points, list(_BOX_PARTS), first))
-
     def _nearby_cells(self, points: DataFrame) -> DataFrame:
         """Each pair of cells that might be linked, once. Geometry bounds their number per cell."""
-        outlines = self._outlines(points)
+        outlines = boxes.outline_boxes(points)
         a, b = F.col("a"), F.col("b")
         blocks = Grid(8 * self.reach, 3 * self.span)
         # A cell is filed under its first event, which may lie a cell's width behind its nearest.
@@ -94,7 +89,7 @@ class _Linker:
 
     def _parts_of(self, pairs: DataFrame, points: DataFrame) -> DataFrame:
         """The pairs of the parts that the boxes of `pairs` were split into: 16 by 16 at most."""
-        parts = self._outlines(points)
+        parts = boxes.outline_boxes(points)
         pairs = pairs.selectExpr(*_CELLS, "a.box AS a_box", "b.box AS b_box")
         for side in "ab":
             pairs = pairs.join(parts.toDF(f"{side}_box", side), f"{side}_box")
@@ -136,7 +131,7 @@ def find_sequences(
     A sequence is named after its earliest event; its main shock is its strongest, then earliest.
     """
     linker = _Linker(chord_km(km), hours * HOUR, direct_pairs)
-    placed = events.select("id", "mag", F.struct(*_BOX_PARTS).alias("point"))
+    placed = events.select("id", "mag", F.struct(*boxes.AXES).alias("point"))
     points = checkpointed(boxes.first_boxes(placed, linker.grid))
     components = broadcast_if_small(linker.components(points))
     members = with_components(points.select("id", "mag", "point.t", "box"), "box", components)

@@ -1,23 +1,2 @@
-WITH rounded AS (
-    SELECT country, round(mag::DECIMAL(4, 2), 1) AS mag
-    FROM {{cleaned_catalogue}}
-    WHERE mag BETWEEN 0 AND 10
-),
-peaks AS (
-    SELECT DISTINCT ON (country) country, mag AS peak
-    FROM rounded
-    GROUP BY country, mag
-    ORDER BY count(*) DESC, mag
-)
-SELECT
-    country,
-    peak::DOUBLE AS completeness_mag,
-    count(*) AS quakes_used,
-    avg(mag) AS mean_mag,
-    log10(exp(1)) / (mean_mag - completeness_mag + 0.05) AS b_value,
-    log10(quakes_used) + b_value * completeness_mag AS a_value
-FROM rounded
-JOIN peaks USING (country)
-WHERE mag >= peak
-GROUP BY country, peak
-HAVING quakes_used >= 50
+WITH rated AS (SELECT country AS subject, mag FROM {{cleaned_catalogue}})
+SELECT subject AS country, * EXCLUDE (subject) FROM {{magnitude_fit}}

@@ -22,6 +22,7 @@ from tremorlake.seismicity import lattice
 from tremorlake.seismicity.aftershocks import DECAY_EXPONENT_RANGE, OMORI_OFFSET_DAYS
 from tremorlake.seismicity.events import read_events
 from tremorlake.seismicity.lattice import DELAY_EDGES, KIND_SHAPE, KINDS, REGIONS, SITE
+from tremorlake.session import shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -63,20 +64,18 @@ def fit_triggering(
         F.size(F.collect_set(floor_div(F.col("minute"), DELAY_EDGES[-1]))),
         *(F.count_if(F.col("mag_class") == index) for index in range(KIND_SHAPE[0])),
     )
-    sites = checkpointed(lattice.site_histories(placed))
-    # The fit cannot tell sites with equal histories apart. Merging them also shares out a swarm.
-    patterns = checkpointed(
-        sites.groupBy("region", "history").agg(F.sum("events").alias("events"))
-    )
+    # Histories come out region by region. Shuffled once, a swarm holds up none of the iterations.
+    tasks = shuffle_partitions(events.sparkSession)
+    sites = checkpointed(lattice.site_histories(placed).repartition(tasks, *SITE))
     sites_per_region = max(months, 1) * DELAY_EDGES[-1] * lattice.CELLS_PER_REGION
 
     # The fit starts with half of the events as background, and an equal share for each class.
     parents = np.maximum(class_sizes, 1)
-    (region_sizes,) = _totals_by(patterns, "region", REGIONS, F.col("events"))
+    (region_sizes,) = _totals_by(sites, "region", REGIONS, F.col("events"))
     model = TriggeringModel(region_sizes / sites_per_region / 2, parents.mean() / parents / 2)
     best = -np.inf
     for iteration in range(max_iterations):
-        likelihood, offspring, background = _expectations(patterns, model)
+        likelihood, offspring, background = _expectations(sites, model)
         likelihood -= model.background.sum() * sites_per_region + model.productivity @ class_sizes
         log.info("Iteration %d: log-likelihood %.1f", iteration, likelihood)
         model = TriggeringModel(

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tremorlake.schema import INPUT_SCHEMAS
+from tremorlake.session import shuffle_partitions
 
-# A stream works through a backlog in batches of about this much input.
-BYTES_PER_BATCH = 16 * 2**30
+# A stream works through a backlog in batches of about this much input per shuffle partition.
+BYTES_PER_PARTITION = 256 * 2**20
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -18,12 +19,22 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table of text, spread over all cores if its files alone would leave most idle.
+
+    Text packs so well that a single small file can hold minutes of parsing.
+    """
+    rows, cores = read_input(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream that picks up files as they are added."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     # The file source refuses a path to a single file, but accepts a pattern that matches it.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)
+    batch_bytes = BYTES_PER_PARTITION * shuffle_partitions(spark)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
 def gaps_to_null(rows: DataFrame) -> DataFrame:
@@ -31,8 +42,9 @@ def gaps_to_null(rows: DataFrame) -> DataFrame:
 
     An `id` stays as it is, so that jobs can rely on it never being null.
     """
-    values = [name for name in rows.columns if name != "id"]
-    return rows.replace("", None, values).replace(float("nan"), None)
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name != "id"]
+    numbers = [name for name, kind in rows.dtypes if kind == "double"]
+    return rows.replace("", None, texts).replace(float("nan"), None, numbers)
 
 
 def read_raw_quakes(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from tremorlake.functions.times import SECOND, epoch_micros
 from tremorlake.operators.grouping import greatest_per_key, least_per_key
 from tremorlake.registry import job
 from tremorlake.schema import TEXT, WHOLE, struct_of
+from tremorlake.scratch import checkpointed
 from tremorlake.sources.store import Store
 from tremorlake.sources.updates import is_withdrawal, stream_messages
 from tremorlake.sources.versioned_table import REMOVED, VersionedTable
@@ -109,7 +110,15 @@ def raise_alerts(store: Store, messages: DataFrame) -> DataFrame:
     )
     alerts = least_per_key(calls, ["id", "alert"], ["alerted_at", "message_id"])
     table = VersionedTable(store, "alerts", alerts.schema, key=["id", "alert"])
-    catch_up(store, alerts=each_batch(alerts, table.write))
+
+    def store_new(batch: DataFrame, number: int) -> None:
+        # The stream repeats an alert with each further message that calls for it.
+        if number > 0:
+            batch = checkpointed(batch)
+            batch = batch.subtract(table.read(before=number, matching=batch.select("id")))
+        table.write(batch, number)
+
+    catch_up(store, alerts=each_batch(alerts, store_new))
     return table.read()
 
 
