@@ -1,9 +1,13 @@
 """The command line, from loading a catalogue to asking it questions."""
 
+from pathlib import Path
+from types import SimpleNamespace
+
 import pytest
 
-from tests.support.rows import add_files, quake
+from tests.support.rows import add_files, message, quake
 from tremorlake import cli
+from tremorlake.registry import all_jobs
 
 
 @pytest.fixture
@@ -23,6 +27,12 @@ def test_jobs_and_questions_are_listed(run):
     assert len(run("menu").splitlines()) == 7 + 26
 
 
+def test_the_list_of_jobs_is_up_to_date():
+    listed = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    for name, function in all_jobs().items():
+        assert f"[`{name}`]" in listed and function.__doc__.splitlines()[0] in listed
+
+
 def test_a_loaded_catalogue_answers_questions_and_sql(run, tmp_path):
     data_dir = add_files(tmp_path, raw_quakes=[quake("weak"), quake("strong", mag=8.0)])
     lake = tmp_path / "lake"
@@ -40,12 +50,29 @@ def test_a_result_is_saved_with_its_parameters_applied(spark, run, tmp_path):
     assert [row.id for row in spark.read.parquet(saved).collect()] == ["some"]
 
 
+def test_a_stream_is_followed_until_it_is_interrupted(run, tmp_path, monkeypatch, capsys):
+    data_dir = add_files(tmp_path, quake_updates=[message(1, "first", mag=5.0)])
+    arrivals = [message(2, "second", mag=5.0)]
+
+    def pause(_):
+        if not arrivals:
+            raise KeyboardInterrupt
+        add_files(tmp_path, quake_updates=[arrivals.pop()])
+
+    monkeypatch.setattr(cli, "time", SimpleNamespace(sleep=pause))
+    with pytest.raises(KeyboardInterrupt):
+        run("run", "stream_first_alerts", data_dir, "--output-dir", tmp_path / "lake", "--every", 1)
+    printed = capsys.readouterr().out
+    assert (printed.count("first|"), printed.count("second|")) == (2, 1)
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
         (["run", "no_such_job", "{}"], "Unknown job"),
         (["run", "busiest_year", "{}", "--set", "limit=3"], "takes no limit"),
         (["run", "busiest_year", "{}"], "does not exist"),
+        (["run", "stream_first_alerts", "{}", "--every", "5"], "needs --output-dir"),
         (["sql", "{}", "SELECT 1"], "Load it first"),
         (["ask", "{}", "Time Analysis", "When?"], "Unknown question"),
     ],

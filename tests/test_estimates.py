@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 
-from tests.support.brute_force import with_position
 from tests.support.compare import assert_same_rows, query
 from tremorlake.analysis import estimates
 from tremorlake.dashboard.sampling import sample_markers
@@ -59,9 +58,11 @@ def test_the_map_sample_is_balanced_and_repeatable(spark, data_dir):
     assert_same_rows(sample_markers(raw.repartition(7), 1000, seed=0).collect(), drawn.collect())
 
     columns = "id, latitude, longitude, mag, magnitude_category"
-    population = with_position(query(data_dir, f"SELECT DISTINCT {columns} FROM {CLEANED}").df())
-    sample = drawn.toPandas()
-    assert len(sample.drop_duplicates().merge(population)) == len(sample)
+    is_placed = "abs(latitude) <= 90 AND abs(longitude) <= 180"
+    markers = query(data_dir, f"SELECT DISTINCT {columns} FROM {CLEANED} WHERE {is_placed}")
+    population, sample = markers.df(), drawn.toPandas()
+    # Sets, because pandas takes two ids for equal if they differ only after a NUL character.
+    assert len({row[:-1] for row in drawn.collect()} & set(markers.fetchall())) == len(sample)
     for category, members in population.groupby("magnitude_category"):
         chosen = sample[sample.magnitude_category == category]
         assert len(chosen) == min(len(members), 1000)

@@ -9,6 +9,7 @@ from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.rows import add_files, later, quake, swarm
 from tremorlake.seismicity import aftershocks, decluster, maps, neighbours, pairs, sequences
 from tremorlake.seismicity.events import read_events
+from tremorlake.seismicity.smoothing import smoothed_counts
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +85,14 @@ def test_hotspots(spark, data_dir):
     assert_same_rows(found.collect(), brute_force.hotspots(data_dir))
 
 
+@pytest.mark.parametrize("km", [5, 300])
+def test_smoothing_loses_no_event_over_a_pole_or_longitude_180(spark, crowded_data, km):
+    events = read_events(spark, crowded_data, extra=["latitude", "longitude"])
+    cells = smoothed_counts(events, km, per_degree=1).toPandas()
+    assert cells.events.sum() == pytest.approx(events.count())
+    assert cells.latitude.abs().max() == 89.5 and cells.longitude.abs().max() == 179.5
+
+
 def test_decay_exponents_maximise_the_likelihood(spark, data_dir):
     found = sorted(aftershocks.aftershock_decay_fit(spark, data_dir).collect())
     expected = sorted(brute_force.decay_fits(data_dir))

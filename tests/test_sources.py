@@ -145,6 +145,15 @@ def test_a_version_that_failed_halfway_is_not_seen(spark, store):
     assert (table.versions(), table.read().count()) == (1, 2)
 
 
+@pytest.mark.parametrize("version", [0, 3])
+def test_a_version_out_of_turn_is_refused(spark, store, version):
+    table = VersionedTable(store, "t", struct_of(id=WHOLE))
+    for number in (0, 1, 1):
+        table.write(spark.range(1), number)
+    with pytest.raises(ValueError, match="neither the next one nor a retry"):
+        table.write(spark.range(1), version)
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     shared = Path(spark.conf.get(CHECKPOINT_SETTING))
     checkpointed(spark.range(3))

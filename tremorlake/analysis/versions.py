@@ -7,7 +7,7 @@ from tremorlake.operators.grouping import greatest_per_key
 from tremorlake.operators.ordering import with_neighbours
 from tremorlake.registry import job
 from tremorlake.sources.feed import feed_events
-from tremorlake.sources.inputs import read_input, read_raw_quakes
+from tremorlake.sources.inputs import read_for_parsing, read_input, read_raw_quakes
 from tremorlake.sources.updates import is_withdrawal, read_messages
 
 
@@ -79,5 +79,5 @@ def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def feed_catalogue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile a fresh download with the stored catalogue, event by event."""
-    feed = feed_events(read_input(spark, data_dir, "feed_responses"), ["id", "updated"])
+    feed = feed_events(read_for_parsing(spark, data_dir, "feed_responses"), ["id", "updated"])
     return compare_downloads(feed, read_input(spark, data_dir, "raw_quakes"))

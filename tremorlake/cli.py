@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date
@@ -76,6 +77,9 @@ def _build_parser() -> argparse.ArgumentParser:
     run.add_argument("job")
     run.add_argument("data_dir", help=_DATA_DIR)
     run.add_argument("--output-dir", help="where the job keeps its tables, if it has any")
+    run.add_argument(
+        "--every", type=float, metavar="SECONDS", help="keep taking in new input, with this pause"
+    )
 
     question = add("ask", _ask, session, parameters, result)
     question.add_argument("output_dir", help=_OUTPUT_DIR)
@@ -139,7 +143,14 @@ def _run_job(options: argparse.Namespace) -> None:
         raise argparse.ArgumentTypeError(f"Unknown job {options.job!r}; see 'tremorlake jobs'.")
     output = {"output_dir": options.output_dir} if options.output_dir else {}
     parameters = _checked(function, dict(options.set) | output)
-    _deliver(function(build_session(options.local), options.data_dir, **parameters), options)
+    if options.every is not None and (options.save or not options.output_dir):
+        raise argparse.ArgumentTypeError("--every needs --output-dir, and does not go with --save.")
+    spark = build_session(options.local)
+    while True:
+        _deliver(function(spark, options.data_dir, **parameters), options)
+        if options.every is None:
+            return
+        time.sleep(options.every)
 
 
 def _ask(options: argparse.Namespace) -> None:

@@ -21,7 +21,7 @@ from tremorlake.session import side_by_side
 from tremorlake.sources.csv_files import read_csv, write_csv
 from tremorlake.sources.csv_lines import parse_lines, records_in, rejects_in
 from tremorlake.sources.feed import check_responses, feed_events
-from tremorlake.sources.inputs import read_for_parsing, read_input
+from tremorlake.sources.inputs import read_for_parsing
 from tremorlake.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -81,7 +81,7 @@ def ingest_feed_to_raw_csv(
 ) -> DataFrame:
     """Flatten the downloaded GeoJSON responses into the raw catalogue and save it as CSV."""
     store = Store.open(spark, output_dir)
-    responses = read_input(spark, data_dir, "feed_responses")
+    responses = read_for_parsing(spark, data_dir, "feed_responses")
     raw, _ = side_by_side(
         spark,
         lambda: export_raw(store, feed_events(responses)),
@@ -114,7 +114,7 @@ def feed_to_catalogue_table(
     The years only set which months are reported on; every good response is loaded.
     """
     store = Store.open(spark, output_dir)
-    responses = read_input(spark, data_dir, "feed_responses")
+    responses = read_for_parsing(spark, data_dir, "feed_responses")
     raw, _ = side_by_side(
         spark,
         lambda: export_raw(store, feed_events(responses)),

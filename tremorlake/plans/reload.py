@@ -8,7 +8,7 @@ from tremorlake.functions.times import within_years
 from tremorlake.registry import job
 from tremorlake.schema import RAW_TYPES, struct_of
 from tremorlake.sources.feed import feed_events
-from tremorlake.sources.inputs import read_input
+from tremorlake.sources.inputs import read_for_parsing, read_input
 from tremorlake.sources.store import Store
 
 RAW_TABLE = "raw_by_event_month"
@@ -53,7 +53,7 @@ def reload_months_from_feed(
     store = Store.open(spark, output_dir)
     if not store.has(RAW_TABLE):
         store_raw_catalogue(store, read_input(spark, data_dir, "raw_quakes"))
-    reload_year(store, read_input(spark, data_dir, "feed_responses"), year)
+    reload_year(store, read_for_parsing(spark, data_dir, "feed_responses"), year)
     return (
         raw_table(store)
         .groupBy(*_PARTITIONS)

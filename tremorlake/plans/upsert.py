@@ -41,14 +41,15 @@ def open_current_catalogue(store: Store, raw: DataFrame) -> VersionedTable:
 def apply_messages(table: VersionedTable, messages: DataFrame) -> None:
     """Add a version to `table` that holds only the events which `messages` change."""
     offered = messages.where("has_properties").selectExpr(*_SCHEMA.names)
-    version = table.versions()
+    version, rank = table.versions(), F.struct(*_PRECEDENCE)
+    # A message of equal rank is the stored one again, so no other stored column has to be read.
     stored = table.read(before=version, matching=offered.select("id"))
-    # As the last column, `is_stored` makes a message lose against its own stored copy.
-    candidates = stored.withColumn("is_stored", F.lit(True)).unionByName(
-        offered.withColumn("is_stored", F.lit(False))
+    winners = (
+        greatest_per_key(offered, ["id"], _PRECEDENCE)
+        .join(stored.select("id", rank.alias("stored_rank")), "id", "left")
+        .where(F.isnull("stored_rank") | (rank > F.col("stored_rank")))
     )
-    winners = greatest_per_key(candidates, ["id"], _PRECEDENCE)
-    table.write(winners.where(~F.col("is_stored")), version)
+    table.write(winners, version)
 
 
 def current_events(table: VersionedTable) -> DataFrame:

@@ -140,9 +140,11 @@ def _play_tiles(events: DataFrame, tiles: Grid, turn_limit: int | None) -> DataF
 
 
 def _last_turns(copies: DataFrame, turn_limit: int) -> DataFrame:
-    """For each crowded tile, the turn that about `turn_limit` others precede, from a sample."""
-    one_in = max(turn_limit // _CUTOFF_SAMPLES, 1)
-    sample = copies.where(F.xxhash64("event.id") % one_in == 0)
+    """For each crowded tile, the turn that about `turn_limit` others precede.
+
+    A sample places this cut. It decides in which pass an event is played, but not its verdict.
+    """
+    sample = copies.sample(min(_CUTOFF_SAMPLES / turn_limit, 1.0), seed=0)
     turns = sample.select("tile", _turn(F.col("event")).alias("last_turn"))
     first_turns = top_per_group(turns, ["tile"], ["last_turn"], _CUTOFF_SAMPLES)
     return first_turns.where(F.col("position") == _CUTOFF_SAMPLES).drop("position")

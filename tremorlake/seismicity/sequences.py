@@ -6,6 +6,7 @@ single node, however full it is, and two cells need just one close pair of event
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,27 +43,35 @@ class _Linker:
         # The diagonal of a cube is 1.732 sides.
         return Grid(self.reach / 1.74, self.span)
 
-    def components(self, points: DataFrame) -> DataFrame:
-        """The connected components of the cells that `points` lie in."""
+    def labelled(self, points: DataFrame) -> DataFrame:
+        """`points` with a `component` that they share with just the points chained to them."""
         links, unsure = self._settle(self._nearby_cells(points), points)
-        components = connected_components(links)
-        if unsure is None:
-            return components
-
-        # Crowded cells are nearly always joined through the cells between them already.
+        parts = broadcast_if_small(connected_components(links))
+        bridges = None if unsure is None else self._bridges(unsure, parts, points)
+        if bridges is None:
+            return with_components(points, "box", parts)
+        wholes = broadcast_if_small(connected_components(bridges))
+        return with_components(with_components(points, "box", parts, "part"), "part", wholes)
+
+    def _bridges(self, unsure: DataFrame, parts: DataFrame, points: DataFrame) -> DataFrame | None:
+        """The links between `parts` that crowded pairs hold; None if there is none to look into.
+
+        Crowded cells are nearly always in one part already, through the cells between them.
+        """
         for cell in _CELLS:
-            unsure = with_components(unsure, cell, components, f"{cell}_component")
-        is_open = F.col("cell_a_component") != F.col("cell_b_component")
-        unsure, still_open = counted(unsure.where(is_open).select(*_CELLS, "a", "b"))
+            unsure = with_components(unsure, cell, parts).withColumn(cell, F.col("component"))
+            unsure = unsure.drop("component")
+        unsure, still_open = counted(unsure.where(F.col("cell_a") != F.col("cell_b")))
         if not still_open:
-            return components
+            return None
 
+        found = []
         while unsure is not None:
             outlines = unsure.select(F.explode(F.array("a", "b")).alias("outline"))
             points = boxes.split_boxes(points, outlines)
-            more_links, unsure = self._settle(self._parts_of(unsure, points), points)
-            links = links.union(more_links)
-        return connected_components(links)
+            links, unsure = self._settle(self._halves_of(unsure, points), points)
+            found.append(links)
+        return reduce(DataFrame.union, found)
 
     def _are_linked(self, p: Column, q: Column) -> Column:
         return (F.abs(p["t"] - q["t"]) <= self.span) & (squared_chord(p, q) <= self.reach**2)
@@ -87,12 +96,12 @@ class _Linker:
             .select(a["box"].alias("cell_a"), b["box"].alias("cell_b"), a, b)
         )
 
-    def _parts_of(self, pairs: DataFrame, points: DataFrame) -> DataFrame:
-        """The pairs of the parts that the boxes of `pairs` were split into: 16 by 16 at most."""
-        parts = boxes.outline_boxes(points)
+    def _halves_of(self, pairs: DataFrame, points: DataFrame) -> DataFrame:
+        """The pairs of the smaller boxes that those of `pairs` became: 16 by 16 at most."""
+        halves = boxes.outline_boxes(points)
         pairs = pairs.selectExpr(*_CELLS, "a.box AS a_box", "b.box AS b_box")
         for side in "ab":
-            pairs = pairs.join(parts.toDF(f"{side}_box", side), f"{side}_box")
+            pairs = pairs.join(halves.toDF(f"{side}_box", side), f"{side}_box")
         return pairs.select(*_CELLS, "a", "b")
 
     def _settle(self, pairs: DataFrame, points: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -110,11 +119,11 @@ class _Linker:
         pairs = pairs.where(in_reach).select(*_CELLS, *doubts)
         pairs, crowded = measured(pairs, F.count_if(~is_small))
 
-        members = points.select("box", "point")
+        small = pairs.where(is_small).selectExpr(*_CELLS, "a.box AS a_box", "b.box AS b_box")
+        opened = small.select(F.explode(F.array("a_box", "b_box")).alias("box")).distinct()
+        members = points.select("box", "point").join(broadcast_if_small(opened), "box", "semi")
         compared = (
-            pairs.where(is_small)
-            .selectExpr(*_CELLS, "a.box AS a_box", "b.box AS b_box")
-            .join(members.toDF("a_box", "p"), "a_box")
+            small.join(members.toDF("a_box", "p"), "a_box")
             .join(members.toDF("b_box", "q"), "b_box")
             .where(self._are_linked(F.col("p"), F.col("q")))
             .select(*_CELLS)
@@ -133,8 +142,7 @@ def find_sequences(
     linker = _Linker(chord_km(km), hours * HOUR, direct_pairs)
     placed = events.select("id", "mag", F.struct(*boxes.AXES).alias("point"))
     points = checkpointed(boxes.first_boxes(placed, linker.grid))
-    components = broadcast_if_small(linker.components(points))
-    members = with_components(points.select("id", "mag", "point.t", "box"), "box", components)
+    members = linker.labelled(points).select("id", "mag", "point.t", "component")
     # Most events are alone. Only the sequences of several are looked up.
     several = (
         members.groupBy("component")

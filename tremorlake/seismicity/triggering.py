@@ -1,9 +1,9 @@
 """A model in which earthquakes trigger others: an epidemic-type model (Ogata, 1998) on a lattice.
 
 The expected number of events at a site is its region's steady background rate, plus a share of the
-offspring of every event in the site's history. How many offspring an event has depends on its
-magnitude class, and when they come follows Omori's law. The model is fitted by expectation
-maximisation (Veen and Schoenberg, 2008), with one aggregation over the sites per iteration.
+offspring of every event in the site's history. How many offspring an event has and how far they
+spread depends on its magnitude class, and when they come follows Omori's law. The model is fitted
+by expectation maximisation (Veen and Schoenberg, 2008), with one aggregation per iteration.
 """
 
 import logging
@@ -37,16 +37,17 @@ class TriggeringModel:
     """Per region, the events per cell and minute that nothing triggered."""
     productivity: np.ndarray
     """Per magnitude class, the mean number of direct offspring."""
-    own_cell_share: float = 0.5
-    """The share of offspring that fall into their parent's cell."""
-    decay_exponent: float = 1.1
+    own_cell_share: np.ndarray
+    """Per magnitude class, the share of offspring that fall into their parent's cell."""
+    decay_exponent: float
+    """The p of Omori's law."""
 
     @property
     def rates(self) -> np.ndarray:
         """Per kind, what one earlier event adds to the rate of a site."""
         by_cell = [self.own_cell_share, (1 - self.own_cell_share) / 8]
         by_minute = _delay_shares(self.decay_exponent) / np.diff(DELAY_EDGES)
-        return np.einsum("i,j,k->ijk", self.productivity, by_cell, by_minute).ravel()
+        return np.einsum("i,ji,k->ijk", self.productivity, by_cell, by_minute).ravel()
 
 
 def fit_triggering(
@@ -72,16 +73,22 @@ def fit_triggering(
     # The fit starts with half of the events as background, and an equal share for each class.
     parents = np.maximum(class_sizes, 1)
     (region_sizes,) = _totals_by(sites, "region", REGIONS, F.col("events"))
-    model = TriggeringModel(region_sizes / sites_per_region / 2, parents.mean() / parents / 2)
+    model = TriggeringModel(
+        background=region_sizes / sites_per_region / 2,
+        productivity=parents.mean() / parents / 2,
+        own_cell_share=np.full(len(parents), 0.5),
+        decay_exponent=1.1,
+    )
     best = -np.inf
     for iteration in range(max_iterations):
         likelihood, offspring, background = _expectations(sites, model)
         likelihood -= model.background.sum() * sites_per_region + model.productivity @ class_sizes
         log.info("Iteration %d: log-likelihood %.1f", iteration, likelihood)
+        in_own_cell, around_it = offspring.sum(axis=2).T
         model = TriggeringModel(
             background=background / sites_per_region,
-            productivity=offspring.sum(axis=(1, 2)) / parents,
-            own_cell_share=float((offspring[:, 0].sum() + 0.5) / (offspring.sum() + 1)),
+            productivity=(in_own_cell + around_it) / parents,
+            own_cell_share=(in_own_cell + 0.5) / (in_own_cell + around_it + 1),
             decay_exponent=_likeliest_exponent(offspring.sum(axis=(0, 1))),
         )
         if likelihood - best <= tolerance * sum(class_sizes):
@@ -164,9 +171,9 @@ def triggering_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each event's chance of being background, and the event that likeliest triggered it."""
     model, explained = fit_triggering(read_events(spark, data_dir, ["latitude", "longitude"]))
     log.info(
-        "Offspring by magnitude class %s, %.0f%% in the same cell, decay exponent %.2f",
+        "Offspring by magnitude class %s, their shares in the same cell %s, decay exponent %.2f",
         model.productivity.round(2),
-        100 * model.own_cell_share,
+        model.own_cell_share.round(2),
         model.decay_exponent,
     )
     return explained

@@ -50,6 +50,11 @@ class VersionedTable:
 
     def write(self, rows: DataFrame, version: int) -> DataFrame:
         """Store `rows`, at most one per key, as `version`. Returns them as stored and flagged."""
+        if (existing := self.versions()) not in (version, version + 1):
+            raise ValueError(
+                f"Table '{self.name}' has {existing} versions, so version {version} is neither the "
+                "next one nor a retry. A stream's tables and its checkpoint must be kept together."
+            )
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
         marked = rows.select(
             *self.schema.names, F.lit(version).cast("long").alias(_VERSION), removed.alias(REMOVED)

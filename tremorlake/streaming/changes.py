@@ -61,7 +61,7 @@ def _add_counts(
     number: int,
 ) -> None:
     arrived = checkpointed(batch.distinct())
-    since = F.col("day") >= F.lit(arrived.agg(F.min("day")).first()[0])
+    since = F.col("day") >= arrived.agg(F.min("day")).scalar()
     earlier = seen.read(before=number, where=since, matching=arrived.select("day", "id"))
     first_deliveries = arrived.join(earlier, "message_id", "anti")
     fresh = seen.write(classify_messages(first_deliveries, catalogue), number)

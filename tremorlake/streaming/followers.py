@@ -48,11 +48,12 @@ def pair_followers(store: Store, messages: DataFrame) -> DataFrame:
 
 def _add_pairs(past: VersionedTable, pairs: VersionedTable, batch: DataFrame, number: int) -> None:
     fresh = past.write(batch.distinct(), number).select(*_REPORT_SCHEMA.names)
-    first, last = fresh.agg(F.min("hour") - 1, F.max("hour") + 1).first()
-    earlier = past.read(before=number, where=F.col("hour").between(F.lit(first), F.lit(last)))
-    matches = _matches(fresh, fresh.union(earlier))
-    if number > 0:
-        matches = matches.union(_matches(earlier, fresh))
+    if number == 0:
+        matches = _matches(fresh, fresh)
+    else:
+        first, last = fresh.agg(F.min("hour") - 1, F.max("hour") + 1).first()
+        earlier = past.read(before=number, where=F.col("hour").between(F.lit(first), F.lit(last)))
+        matches = _matches(fresh, fresh.union(earlier)).union(_matches(earlier, fresh))
     least_delay = F.min("delay_seconds").alias("delay_seconds")
     pairs.write(pairs.combined_with(matches, number, least_delay), number)
 

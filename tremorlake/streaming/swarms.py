@@ -124,7 +124,7 @@ def _chained(parts: DataFrame) -> DataFrame:
 
 def _count_newcomers(sightings: VersionedTable, parts: DataFrame, number: int) -> DataFrame:
     """Per session, the number of ids in its other parts that its core does not have yet."""
-    in_range = F.col("slot") >= F.lit(parts.agg(_slot(F.min("first"))).first()[0])
+    in_range = F.col("slot") >= parts.agg(_slot(F.min("first"))).scalar()
     is_core = F.isnotnull("events") & (F.col("first") == F.col("core.first"))
     each_slot = F.explode(F.sequence(_slot(F.col("first")), _slot(F.col("last"))))
     slots = parts.where(~is_core).select(*_SESSION, "core", each_slot.alias("slot")).distinct()

@@ -5,10 +5,10 @@ known to arrive nearly in order, `close_after` (such as "30 days") sets a waterm
 drops the state of older windows, and any message that still comes for them.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.text import country_of, or_unknown
@@ -28,14 +28,7 @@ def count_by_hour(store: Store, messages: DataFrame, close_after: str | None = N
     reports = timely_reports(messages).withColumns(
         {"window_start": F.window("time", "1 hour")["start"], "net": or_unknown(F.col("net"))}
     )
-    counts = _aggregate_distinct(
-        reports,
-        key,
-        close_after,
-        message_id=F.count("message_id").alias("messages"),
-        id=F.count("id").alias("events"),
-        mag=F.max("mag").alias("max_mag"),
-    )
+    counts = _window_totals(reports, key, {"messages": "message_id", "events": "id"}, close_after)
     table = VersionedTable(store, "hourly_network_counts", counts.schema, key)
     catch_up(
         store,
@@ -55,39 +48,41 @@ def count_by_sliding_day(
         .withColumn("country", or_unknown(country_of(F.col("place"))))
         .withColumn("window_start", F.window("time", "24 hours", "6 hours")["start"])
     )
-    counts = _aggregate_distinct(
-        reports,
-        key,
-        close_after,
-        id=F.count("id").alias("events"),
-        mag=F.max("mag").alias("max_mag"),
-    )
+    counts = _window_totals(reports, key, {"events": "id"}, close_after)
     table = VersionedTable(store, "sliding_country_activity", counts.schema, key)
     catch_up(store, sliding_country_activity=each_batch(counts, table.write))
     window_end = (F.col("window_start") + F.expr("INTERVAL 24 HOURS")).alias("window_end")
     return table.read().select("window_start", window_end, "country", "events", "max_mag")
 
 
-def _aggregate_distinct(
-    rows: DataFrame, key: Sequence[str], close_after: str | None, **aggregates: Column
+def _window_totals(
+    reports: DataFrame, key: Sequence[str], distinct: Mapping[str, str], close_after: str | None
 ) -> DataFrame:
-    """Per `key`, an aggregate over the distinct values of each named column.
+    """Per `key`, the number of values in each column that `distinct` names, and the `max_mag`.
 
     Streams have no distinct aggregates, and a set per window would grow in one state row. So each
     value becomes a row of its own, and only its first occurrence reaches the aggregation.
     """
+
+    def timed(rows: DataFrame) -> DataFrame:
+        # A watermark needs an instant, which a time without a zone is not.
+        rows = rows.withColumn("instant", F.timestamp_micros(epoch_micros(F.col("window_start"))))
+        return rows.withWatermark("instant", close_after) if close_after else rows
+
+    columns = distinct.values()
     singles = (
-        F.struct(*(F.when(F.lit(name == kept), F.col(name)).alias(name) for name in aggregates))
-        for kept in aggregates
+        F.struct(*(F.when(F.lit(name == kept), F.col(name)).alias(name) for name in columns))
+        for kept in columns
+    )
+    values = reports.select(*key, F.inline(F.array(*singles)))
+    firsts = timed(values.mapInArrow(_without_repeats, values.schema)).dropDuplicates()
+    counts = (F.count(column).alias(name) for name, column in distinct.items())
+    return (
+        firsts.unionByName(timed(reports.select(*key, "mag")), allowMissingColumns=True)
+        .groupBy(*key, "instant")
+        .agg(*counts, F.max("mag").alias("max_mag"))
+        .drop("instant")
     )
-    values = rows.select(*key, F.inline(F.array(*singles)))
-    values = values.mapInArrow(_without_repeats, values.schema)
-    # A watermark needs an instant, which a time without a zone is not.
-    values = values.withColumn("instant", F.timestamp_micros(epoch_micros(F.col("window_start"))))
-    if close_after:
-        values = values.withWatermark("instant", close_after)
-    windows = values.dropDuplicates().groupBy(*key, "instant")
-    return windows.agg(*aggregates.values()).drop("instant")
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
