@@ -11,7 +11,7 @@ from tests.support.rows import add_files, later, message
 from tremorlake.registry import all_jobs
 from tremorlake.sources import inputs
 from tremorlake.sources.versioned_table import VersionedTable
-from tremorlake.streaming import event_state, feed_ingest, windows
+from tremorlake.streaming import event_state, feed_ingest, followers, windows
 
 # Each job on the update stream, with the table that a batch writes last.
 RESULT_TABLES = {
@@ -84,6 +84,23 @@ def test_an_alert_is_stored_only_when_it_arises(spark, store, tmp_path):
     assert sorted(written.select("message_id", "alert").collect()) == [(0, "orange"), (2, "red")]
 
 
+def test_followers_among_events_whose_times_are_revised_over_and_over(spark, tmp_path):
+    draw = random.Random(6)
+    messages = [
+        message(
+            number,
+            draw.choice(["often", "again", f"rare{number // 4}"]),
+            time=later(minutes=5 * draw.randrange(50)),
+            mag=draw.choice([4.0, 6.0]),
+        )
+        for number in range(300)
+    ]
+    for part in (messages[::2], messages[1::2]):
+        data_dir = add_files(tmp_path, quake_updates=part)
+    pairs = followers.stream_strong_quake_followers(spark, data_dir)
+    assert_matches_sql(pairs, "stream_strong_quake_followers", data_dir)
+
+
 def test_late_messages_go_to_a_side_output(spark, store, odd_data):
     windows.stream_hourly_network_counts(spark, odd_data, store.folder)
     late = spark.read.parquet(store.path(windows.LATE_MESSAGES))

@@ -1,10 +1,10 @@
-"""Bounding boxes that let a search settle a whole crowd of points with one comparison.
+"""Bounding boxes that settle whether two crowds of points touch with one comparison.
 
 Where thousands of events share a place and a time, pairing them one by one grows with the square
-of their number. A box that lies wholly inside or wholly outside a search needs no pairs at all.
-Only a box on the search's edge is opened: into smaller boxes, or if it is small into its points.
+of their number. Two boxes that lie wholly within or wholly out of reach need no pairs at all. Only
+the others are opened: into smaller boxes, or if they are small into their points.
 
-Points are rows with a `point` struct of `AXES`, the number of their `box`, and that of its `parent`.
+Points are rows with a `point` struct of `AXES` and the numbers of their `box` and its `parent`.
 """
 
 from collections.abc import Callable

@@ -83,12 +83,14 @@ def _contract_chunks(
 
 def _contract(edges: pa.RecordBatch, seed: int) -> pa.RecordBatch:
     """Each node of `edges` with its root: the node of its component that has the lowest hash."""
+    # Number the nodes in the order of their hashes.
     encoded = pa.concat_arrays(edges.columns).dictionary_encode()
     hashes = hash_array(encoded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
     by_hash = np.argsort(hash_array(hashes + np.uint64(seed)))
     nodes = encoded.dictionary.take(by_hash)
     ends = np.argsort(by_hash)[encoded.indices.to_numpy()].reshape(2, -1)
 
+    # Hang each root under its lowest neighbour, flatten the trees, and drop the edges inside them.
     roots = np.arange(len(nodes))
     while ends.size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))

@@ -108,16 +108,16 @@ def resume_monthly_ingest(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    pause_after: date = date(2022, 12, 31),
+    pause_after: date | None = date(2022, 12, 31),
 ) -> DataFrame:
     """Load the feed in two sittings, confirm that nothing is left, and sum up each month.
 
     The first sitting ends at `pause_after`. The second starts from the ledger alone, just as a
-    restart after a failure would.
+    restart after a failure would. With None, all that is pending is loaded in one sitting.
     """
     store = Store.open(spark, output_dir)
     responses = read_input(spark, data_dir, "feed_responses")
-    for stop_after in (pause_after, date.max, date.max):
+    for stop_after in [pause_after, date.max, date.max] if pause_after else [date.max]:
         log.info("This run loaded %d months", len(load_months(store, responses, stop_after)))
     return (
         monthly_table(store)

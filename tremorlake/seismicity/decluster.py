@@ -57,6 +57,7 @@ def decluster(
         events, F.count("*"), F.max("t"), F.max("mag") > _GREATEST_REAL_MAG
     )
     grids = [_COARSE_GRID, _FINE_GRID] if has_unreal_mags else [_FINE_GRID]
+    # Windows end just after the last event at the latest, so that none overflows.
     lasts = F.least(window_days(F.col("mag")) * DAY, F.lit(last_time) - F.col("t") + DAY)
     events = events.withColumns(
         {"reach": chord_of(window_km(F.col("mag"))), "until": F.col("t") + F.floor(lasts)}

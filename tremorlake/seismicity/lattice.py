@@ -115,6 +115,7 @@ def _histories(sources: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _cell_histories(sources: pa.RecordBatch, is_around: np.ndarray) -> pa.RecordBatch:
+    """The sites of one cell per part, from the sources in that cell and around it."""
     part, minute, mag_class, size = (
         sources[name].to_numpy() for name in ("part", "minute", "mag_class", "size")
     )
@@ -122,10 +123,12 @@ def _cell_histories(sources: pa.RecordBatch, is_around: np.ndarray) -> pa.Record
     in_block = minute - block * _BLOCK_MINUTES
     # The parts are laid end to end on one time line, too far apart to reach each other.
     moment = part * 2 * _BLOCK_MINUTES + in_block
+    # Sources from before the block only count as history; their own part reports their sites.
     residents = np.flatnonzero(~is_around & (in_block >= 0))
     sites, firsts = np.unique(moment[residents], return_index=True)
     edges = sites - np.array(DELAY_EDGES)[:, None]
 
+    # The count of a delay bin is the difference of the running totals at its two edges.
     counts, latest = [], []
     for wanted_class, wanted_around in product(*map(range, KIND_SHAPE[:2])):
         chosen = np.flatnonzero((mag_class == wanted_class) & (is_around == wanted_around))
@@ -134,6 +137,7 @@ def _cell_histories(sources: pa.RecordBatch, is_around: np.ndarray) -> pa.Record
         counts.append(totals[:-1] - totals[1:])
         latest.append(np.append(0, chosen)[older[:-1]])
 
+    # Of a table of sites by kinds, only the entries that are not zero go into the lists.
     counts, latest = np.vstack(counts).T, np.vstack(latest).T
     site, kind = counts.nonzero()
     offsets = site.searchsorted(np.arange(len(sites) + 1))

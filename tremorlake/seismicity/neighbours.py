@@ -62,6 +62,7 @@ def summarise_neighbours(
         searches.select("id", *_POINT, "start", "end", F.lit(True).alias("is_search")),
         around(point, reach, F.col("start"), F.col("end")),
     )
+    # Events travel in one frame with the searches, so they get a window that nothing reads.
     filed = events.select("id", *_POINT).withColumns(
         {"start": F.lit(0), "end": F.lit(0), "is_search": F.lit(False), "cell": grid.cell(point)}
     )
@@ -77,6 +78,7 @@ def summarise_neighbours(
 def _summarise_blocks(
     batch: pa.RecordBatch, reach: float, direct: int, summary: Summary
 ) -> Iterator[pa.RecordBatch]:
+    """Summarise every search of a batch of whole blocks over the events of its own block."""
     rows = np.asarray(np.rec.fromarrays(batch.select(_NUMBERS).columns, names=_NUMBERS))
     is_search, starts = rows["is_search"], group_starts(batch, ["cell", BLOCK])
     searches = rows[is_search]
@@ -101,13 +103,14 @@ def _matches(
         if len(chosen) * len(box) <= direct:
             yield Match(chosen, box, _finds(searches[chosen, None], box, reach))
             continue
-        is_inside, edges = _compare_with_outline(searches.take(chosen), box, reach)
-        for axis, is_on_edge in edges.items():
-            if (is_inside & is_on_edge).any():
-                pending += [(chosen[is_inside & is_on_edge], half) for half in _halves(box, axis)]
-            is_inside &= ~is_on_edge
-        if is_inside.any():
-            yield Match(chosen[is_inside], box, np.ones((1, len(box)), bool))
+        # A search takes the halves along the first axis that the box sticks out on, or else all.
+        remains, sticks_out = _compare_with_outline(searches.take(chosen), box, reach)
+        for axis, is_cut in sticks_out.items():
+            if (remains & is_cut).any():
+                pending += [(chosen[remains & is_cut], half) for half in _halves(box, axis)]
+            remains &= ~is_cut
+        if remains.any():
+            yield Match(chosen[remains], box, np.ones((1, len(box)), bool))
 
 
 def _finds(search: np.ndarray, event: np.ndarray, reach: float) -> np.ndarray:
@@ -122,6 +125,7 @@ def _compare_with_outline(
     """Which searches may find something in `box`, and by axis those that it sticks out of."""
     low = {name: box[name].min() for name in _POINT}
     high = {name: box[name].max() for name in _POINT}
+    # Per axis, how far a shock lies outside each of the two faces; negative on their inner side.
     sides = [(low[axis] - searches[axis], searches[axis] - high[axis]) for axis in SPACE_AXES]
     nearest = sum_of_squares(*np.max(sides, axis=1, initial=0))
     furthest = sum_of_squares(*np.min(sides, axis=1))

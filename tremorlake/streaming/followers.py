@@ -6,7 +6,7 @@ of its state. Past reports are kept in a table instead, of which a batch reads o
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -17,6 +17,7 @@ from tremorlake.functions.times import HOUR, SECOND, epoch_micros
 from tremorlake.operators.joins import sharded_join
 from tremorlake.registry import job
 from tremorlake.schema import NUMBER, TEXT, WHOLE, struct_of
+from tremorlake.scratch import checkpointed
 from tremorlake.sources.store import Store
 from tremorlake.sources.updates import stream_messages
 from tremorlake.sources.versioned_table import VersionedTable
@@ -61,8 +62,8 @@ def _add_pairs(past: VersionedTable, pairs: VersionedTable, batch: DataFrame, nu
 def _matches(leaders: DataFrame, followers: DataFrame) -> DataFrame:
     """The `followers` within an hour after each strong report among `leaders`.
 
-    A leader first looks up the instants after it at which anything happened, and then meets only
-    their reports. However many reports share one instant, they are never paired with each other.
+    A leader first looks up the lots that can hold a follower, and then meets only their reports.
+    So neither the reports of one instant nor the versions of one event are paired with each other.
     """
     searches = leaders.where("is_strong").select(
         "country",
@@ -70,17 +71,34 @@ def _matches(leaders: DataFrame, followers: DataFrame) -> DataFrame:
         F.col("id").alias("strong_id"),
         F.col("t").alias("strong_t"),
     )
-    delay = F.col("t") - F.col("strong_t")
-    instants = followers.select(*_HOUR, "t").distinct()
-    in_time = sharded_join(searches, instants, _HOUR, spread_by="t").where(delay.between(1, HOUR))
+    filed = checkpointed(_in_lots(followers))
+    lot, start = F.col("lot"), F.col("strong_t")
+    in_time = (lot["last"] > start) & (lot["first"] <= start + HOUR)
+    visits = sharded_join(searches, filed.select(*_HOUR, "lot").distinct(), _HOUR, spread_by="lot")
+    visits = visits.where(in_time & ~lot["owner"].eqNullSafe(F.col("strong_id")))
+    delay = F.col("report.t") - start
     return (
-        sharded_join(in_time, followers, [*_HOUR, "t"], spread_by="id")
-        .where(F.col("id") != F.col("strong_id"))
-        .select("strong_id", "id", delay / SECOND)
+        sharded_join(visits, filed, [*_HOUR, "lot"], spread_by="report")
+        .where((F.col("report.id") != F.col("strong_id")) & delay.between(1, HOUR))
+        .select("strong_id", "report.id", delay / SECOND)
         .toDF(*_PAIR_SCHEMA.names)
     )
 
 
+def _in_lots(reports: DataFrame) -> DataFrame:
+    """File each `report` in a `lot` that lasts from its `first` to its `last` time.
+
+    An event with several times in an hour is a lot's `owner`. Others share their instant's lot.
+    """
+    # Times are whole milliseconds, which bounds the distinct reports of an event in one hour.
+    reports = reports.select(*_HOUR, "id", "t").distinct()
+    versions = Window.partitionBy(*_HOUR, "id")
+    first, last = F.min("t").over(versions), F.max("t").over(versions)
+    owner = F.when(first < last, F.col("id"))
+    lot = F.struct(first.alias("first"), last.alias("last"), owner.alias("owner"))
+    return reports.select(*_HOUR, lot.alias("lot"), F.struct("id", "t").alias("report"))
+
+
 @job
 def stream_strong_quake_followers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
