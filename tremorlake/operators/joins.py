@@ -58,6 +58,6 @@ def sharded_join(
     visits = probes.join(crowded, list(key), "left").withColumn(
         _SHARD, F.explode(F.sequence(F.lit(0), shard_count - 1))
     )
-    # A broadcast would undo the dealing, and Spark judges copied probes by their size before.
+    # Spark underrates the size of copied rows, and might broadcast them without this hint.
     joined = visits.drop(_SHARDS).join(dealt.drop(_SHARDS).hint("merge"), [*key, _SHARD])
     return joined.drop(_SHARD)
