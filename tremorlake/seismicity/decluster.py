@@ -53,6 +53,22 @@ def decluster(
     events: DataFrame, events_per_tile: int = EVENTS_PER_TILE, turns_per_tile: int = TURNS_PER_TILE
 ) -> DataFrame:
     """Each event's `mainshock_id`: that of its claimer, or its own if it `is_mainshock`."""
+    return _play_in_passes(events, events_per_tile, turns_per_tile).drop("t")
+
+
+def yearly_mainshocks(events: DataFrame) -> DataFrame:
+    """Per year, the number of `events`, of `mainshocks` among them, and the `aftershock_share`."""
+    return (
+        _play_in_passes(events, EVENTS_PER_TILE, TURNS_PER_TILE)
+        .groupBy(F.year(from_epoch_micros(F.col("t"))).alias("year"))
+        .agg(F.count("*").alias("events"), F.count_if("is_mainshock").alias("mainshocks"))
+        .withColumn("aftershock_share", 1 - F.col("mainshocks") / F.col("events"))
+        .orderBy("year")
+    )
+
+
+def _play_in_passes(events: DataFrame, events_per_tile: int, turns_per_tile: int) -> DataFrame:
+    """Each event's `id`, `t`, `mainshock_id` and whether it `is_mainshock`."""
     events, remaining, last_time, has_unreal_mags = measured(
         events, F.count("*"), F.max("t"), F.max("mag") > _GREATEST_REAL_MAG
     )
@@ -81,22 +97,11 @@ def decluster(
 
     # The first pass names nearly every claimer. The rest are looked up among all main shocks.
     mainshocks = reduce(DataFrame.union, passes).where(is_main)
-    named = passes[0].where(~is_unsure).select("id", "mainshock_id")
+    named = passes[0].where(~is_unsure).select("id", "t", "mainshock_id")
     looked_up = _first_claims(passes[0].where(is_unsure), mainshocks, grids)
     return named.union(looked_up).withColumn("is_mainshock", is_main)
 
 
-def yearly_mainshocks(events: DataFrame) -> DataFrame:
-    """Per year, the number of `events`, of `mainshocks` among them, and the `aftershock_share`."""
-    return (
-        events.join(decluster(events), "id")
-        .groupBy(F.year(from_epoch_micros(F.col("t"))).alias("year"))
-        .agg(F.count("*").alias("events"), F.count_if("is_mainshock").alias("mainshocks"))
-        .withColumn("aftershock_share", 1 - F.col("mainshocks") / F.col("events"))
-        .orderBy("year")
-    )
-
-
 def _turn(event: Column) -> Column:
     weakness = (-event["mag"]).alias("weakness")
     return F.struct(weakness, event["t"].alias("t"), event["id"].alias("id"))
@@ -118,7 +123,7 @@ def _first_claims(events: DataFrame, mainshocks: DataFrame, grids: list[Grid]) -
     return (
         reduce(DataFrame.union, map(meetings, grids))
         .where(in_window & (_turn(main) <= _turn(event)))
-        .groupBy("event.id")
+        .groupBy("event.id", "event.t")
         .agg(F.min(_turn(main))["id"].alias("mainshock_id"))
     )
 
