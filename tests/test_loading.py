@@ -99,6 +99,11 @@ def test_months_written_but_not_recorded_are_not_doubled(spark, store, odd_data,
     assert monthly_ingest.load_months(store, responses) == []
 
 
+def test_one_unbroken_sitting_loads_the_same_months(spark, odd_data):
+    summary = monthly_ingest.resume_monthly_ingest(spark, odd_data, pause_after=None)
+    assert_matches_sql(summary, "resume_monthly_ingest", odd_data)
+
+
 def test_updates_apply_in_any_order_and_more_than_once(spark, store, odd_data):
     messages = odd_rows.messages()[::-1]
     table = upsert.open_current_catalogue(store, read_raw_quakes(spark, odd_data))

@@ -80,6 +80,14 @@ def test_an_aftershock_counts_in_its_own_year(spark, tmp_path):
     assert years.collect() == [(2023, 1, 1, 0.0), (2024, 2, 1, 0.5)]
 
 
+def test_yearly_counts_of_main_shocks(spark, crowded_data):
+    is_main = {event: main for event, _, main in brute_force.mainshocks(crowded_data)}
+    events = brute_force.located_events(crowded_data)
+    years = events.id.map(is_main).groupby(events.time.dt.year)
+    expected = [(year, len(flags), flags.sum(), 1 - flags.mean()) for year, flags in years]
+    assert_same_rows(decluster.mainshocks_per_year(spark, crowded_data).collect(), expected)
+
+
 def test_hotspots(spark, data_dir):
     found = maps.hotspot_regions(spark, data_dir)
     assert_same_rows(found.collect(), brute_force.hotspots(data_dir))
