@@ -25,6 +25,7 @@ def country_quantiles(quakes: DataFrame) -> DataFrame:
     """Quantiles of each measure per country: values that occur, well within 1% in rank.
 
     The KLL sketches are merged in two steps, so no task receives all those of a large country.
+    They thin their values at random, so a large country's estimates vary a little between runs.
     """
     sketches = (
         F.struct(

@@ -77,7 +77,7 @@ def score_reports(raw: DataFrame) -> DataFrame:
 
 
 def most_unusual(raw: DataFrame, per_network: int) -> DataFrame:
-    """Each network's `per_network` highest-scoring reports, by `position` from 1."""
+    """Each network's `per_network` highest-scoring reports, repeats too, by `position` from 1."""
     scored = score_reports(raw).where(F.col("score") > 0)
     ranked = top_per_group(scored, ["net"], [F.desc("score"), *_SHOWN], per_network)
     return ranked.select("net", "position", *_SHOWN, "score", "reason")
