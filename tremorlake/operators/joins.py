@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tremorlake.scratch import measured
 
@@ -20,7 +20,7 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
 
     A larger side is shuffled. It then starts from a checkpoint and not from an aggregation,
     which is what lets adaptive execution split the hot keys of the other side. The columns may
-    be numbers, text and structs of those.
+    be numbers, text, bytes, and structs and arrays of those.
     """
     row_bytes = " + ".join(_bytes_sql(field.name, field.dataType) for field in rows.schema)
     rows, size = measured(rows, F.expr(f"nvl(sum(32 + {row_bytes}), 0)"))
@@ -34,7 +34,12 @@ def _bytes_sql(name: str, data_type: DataType) -> str:
     if isinstance(data_type, StructType):
         fields = (_bytes_sql(f"{name}.{field.name}", field.dataType) for field in data_type)
         return " + ".join(["16", *fields])
-    return f"16 + nvl(octet_length({name}), 0)" if isinstance(data_type, StringType) else "8"
+    if isinstance(data_type, ArrayType):
+        element = _bytes_sql("element", data_type.elementType)
+        return f"16 + nvl(aggregate({name}, 0L, (total, element) -> total + {element}), 0)"
+    if isinstance(data_type, StringType | BinaryType):
+        return f"16 + nvl(octet_length({name}), 0)"
+    return "8"
 
 
 def sharded_join(

@@ -54,6 +54,32 @@ def with_neighbours(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -
     )
 
 
+def with_total_before(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], amount: Column, name: str
+) -> DataFrame:
+    """Add, as `name`, the sum of `amount` over the earlier rows of each row's group.
+
+    Keys may be null. `order` must have no ties, and `amount` must be a whole number.
+    """
+    sliced = ordered_slices(rows, [*key, *order]).withColumn("_piece", F.struct(SLICE, *key))
+    along = Window.partitionBy(*(f"_piece.{part}" for part in key)).orderBy(f"_piece.{SLICE}")
+    # Only the first group of a slice can have rows in earlier ones: one row per shuffle partition.
+    carried = (
+        sliced.groupBy("_piece")
+        .agg(F.sum(amount).alias("_own"))
+        .select("_piece", (F.sum("_own").over(along) - F.col("_own")).alias("_carried"))
+        .where("_carried != 0")
+    )
+    in_slice = Window.partitionBy(SLICE, *key).orderBy(*order)
+    so_far = F.sum(amount).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        sliced.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
+        .withColumn("_local", so_far - amount)
+        .join(F.broadcast(carried), "_piece", "left")
+        .select(*rows.columns, (F.col("_local") + F.coalesce("_carried", F.lit(0))).alias(name))
+    )
+
+
 def _seams(sliced: DataFrame, key: Sequence[str], row: Column) -> DataFrame:
     """What the first and the last group of each slice have in the slices around it."""
     if key:

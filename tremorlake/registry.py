@@ -10,10 +10,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import tremorlake
-
 Job = Callable[..., DataFrame]
 
+_JOB_PACKAGES = (
+    "analysis",
+    "cleaning",
+    "dashboard",
+    "models",
+    "plans",
+    "questions",
+    "seismicity",
+    "streaming",
+)
+
 _JOBS: dict[str, Job] = {}
 
 
@@ -24,7 +33,9 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library, by name."""
-    for module in pkgutil.walk_packages(tremorlake.__path__, "tremorlake."):
-        importlib.import_module(module.name)
+    """Every job on the earthquake catalogue, by name."""
+    for name in _JOB_PACKAGES:
+        package = importlib.import_module(f"tremorlake.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))

@@ -8,16 +8,23 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, Self
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that `path` lies on, and the path in the form that it takes."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -48,9 +55,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
     """`rows` checkpointed, then the value of each aggregate over them, taken in the same pass."""
+    return _observed(checkpointed, rows, aggregates)
+
+
+def _observed(
+    save: Callable[[DataFrame], DataFrame], rows: DataFrame, aggregates: Sequence[Column]
+) -> tuple[DataFrame, *tuple[Any, ...]]:
     names, observation = [f"value_{index}" for index in range(len(aggregates))], Observation()
     named = (aggregate.alias(name) for aggregate, name in zip(aggregates, names))
-    saved = checkpointed(rows.observe(observation, *named))
+    saved = save(rows.observe(observation, *named))
     values = observation.get
     return saved, *(values[name] for name in names)
 
@@ -66,15 +79,44 @@ def staged(rows: DataFrame) -> DataFrame:
     A checkpoint would keep Spark's estimate of their size. Every join multiplies that, until the
     number alone takes minutes to compute. A table has its true size.
     """
-    folder = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return Workspace(rows.sparkSession).staged(rows)
 
 
 def staged_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """`rows` staged, and their number."""
-    written = Observation()
-    return staged(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+    return Workspace(rows.sparkSession).measured(rows, F.count("*"))
+
+
+class Workspace:
+    """A fresh folder of staged tables. Used in a `with` block, it is removed when the block ends.
+
+    Whatever outlives the block must by then be staged or checkpointed elsewhere.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, "stage")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Delete all tables that were staged here."""
+        file_system, location = locate(self._spark, self._folder)
+        file_system.delete(location, True)
+
+    def staged(self, rows: DataFrame) -> DataFrame:
+        """`rows` written as a table and read back."""
+        folder = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(folder, compression="zstd")
+        return self._spark.read.schema(rows.schema).parquet(folder)
+
+    def measured(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+        """`rows` staged, then the value of each aggregate over them, taken in the same pass."""
+        return _observed(self.staged, rows, aggregates)
 
 
 @contextmanager

@@ -5,12 +5,11 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tremorlake.scratch import new_folder
+from tremorlake.scratch import locate, new_folder
 
 
 class MissingTableError(LookupError):
@@ -19,15 +18,10 @@ class MissingTableError(LookupError):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists, on whichever file system it names."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimiser knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
@@ -43,7 +37,7 @@ class Store:
     @classmethod
     def open(cls, spark: SparkSession, folder: str | None = None) -> "Store":
         """The store in `folder`, or without one a fresh store that can replace nobody's tables."""
-        file_system, location = _locate(spark, str(folder or new_folder(spark, "store")))
+        file_system, location = locate(spark, str(folder or new_folder(spark, "store")))
         return cls(spark, file_system.makeQualified(location).toString())
 
     @property
