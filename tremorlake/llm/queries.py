@@ -6,7 +6,7 @@ or hit. The operators themselves take DataFrames, and also return texts, spans a
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.llm import (
@@ -16,10 +16,17 @@ from tremorlake.llm import (
     packing,
     revisits,
     simhash,
+    substring_dedup,
+    suffix_dedup,
     tokens,
     warc_files,
 )
+from tremorlake.llm.columns import text_bytes
+from tremorlake.llm.learning import in_fold
+from tremorlake.llm.quality import QualityClassifier
+from tremorlake.llm.repeats import removed_symbols
 from tremorlake.llm.tables import read_documents, read_table, spread
+from tremorlake.llm.toxicity import ToxicityClassifier
 from tremorlake.operators.joins import broadcast_if_small
 from tremorlake.scratch import new_folder
 
@@ -27,6 +34,10 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+# The labels of these folds are never learnt from, so that they can judge the classifiers.
+QUALITY_TEST_FOLD = {"folds": 3, "fold": 1}
+TOXICITY_TEST_FOLD = {"folds": 4, "fold": 2}
+
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id among its near duplicates."""
@@ -44,6 +55,31 @@ def warc_revisits(spark: SparkSession, data_dir: str, archive_dir: str | None =
     return resolved.select("page_id", "payload_bytes", digest, "record_type", "refers_to")
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document repeat 50 of an earlier one, and a digest of the rest."""
+    return suffix_dedup.remove_repeated_strings(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.octet_length(text_bytes()).cast("long").alias("n_bytes"),
+        removed_symbols().alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, and whether that is one half or more."""
+    score = production_quality(spark, data_dir).score()
+    return _predictions(read_documents(spark, data_dir), in_fold(**QUALITY_TEST_FOLD), score, 0.5)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether that is 0.3 or more."""
+    held_out = in_fold(**TOXICITY_TEST_FOLD)
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    score = ToxicityClassifier.from_labels(docs.where(~held_out), labels.where(~held_out)).score()
+    return _predictions(spread(docs), held_out, score, 0.3)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return production_packing(read_documents(spark, data_dir))
@@ -60,6 +96,16 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.cosine_groups(read_table(spark, data_dir, "embeddings"))
 
 
+def similar_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that nearly repeat an earlier one, and what it lost."""
+    return substring_dedup.remove_similar_passages(read_documents(spark, data_dir)).select(
+        "doc_id",
+        removed_symbols().alias("n_removed_words"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.col("kept").alias("text"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes from each document, beside its source's size and target."""
     mix = production_mix(read_documents(spark, data_dir))
@@ -68,6 +114,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select("doc_id", "size", "source_size", "target", "taken")
 
 
+def production_quality(spark: SparkSession, data_dir: str) -> QualityClassifier:
+    """The quality classifier, trained on the folder's labels outside the test fold."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return QualityClassifier.fit(docs, labels.where(~in_fold(**QUALITY_TEST_FOLD)))
+
+
 def production_mix(docs: DataFrame) -> mixing.Mix:
     """150% of the words, with the sources weighing 5, 2 and 1 in turn, in at most two epochs."""
     return mixing.mix_sources(docs, weights=(5, 2, 1), share=1.5, max_epochs=2)
@@ -81,3 +133,8 @@ def production_packing(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = tokens.token_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def _predictions(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
