@@ -111,20 +111,21 @@ class ToxicityClassifier:
 
 
 def risk_gradient(logits: np.ndarray, is_confirmed: np.ndarray, prior: float) -> np.ndarray:
-    """The direction, by logit, in which the non-negative risk under the logistic loss rises.
+    """The direction, by logit, in which the non-negative risk under the sigmoid loss rises.
 
     While the estimate of the risk on harmless text is negative, it is that of its opposite.
     """
     toxic_shares = is_confirmed * prior / is_confirmed.sum()
     harmless_shares = ~is_confirmed / (~is_confirmed).sum() - toxic_shares
     probabilities = sigmoid(logits)
-    if harmless_shares @ np.logaddexp(0, logits) < 0:
-        return -harmless_shares * probabilities
-    return toxic_shares * (probabilities - 1) + harmless_shares * probabilities
+    overfitted = harmless_shares @ probabilities < 0
+    shares = -harmless_shares if overfitted else harmless_shares - toxic_shares
+    return shares * probabilities * (1 - probabilities)
 
 
 def _length(found: set[bytes]) -> float:
-    return math.log1p(len(found) / _TYPICAL_TERMS)
+    """A measure of the number of terms that is 0 for a typical text."""
+    return math.log((1 + len(found) / _TYPICAL_TERMS) / 2)
 
 
 def _telling_terms(examples: DataFrame, share: float, limit: int) -> list[bytes]:
@@ -164,4 +165,6 @@ def _train(examples: pa.Table, term_count: int, prior: float, steps: int) -> np.
         slopes = risk_gradient(evidence + weights[-2] * lengths + weights[-1], is_confirmed, prior)
         gradient = np.append(np.bincount(columns, slopes[rows], term_count), slopes @ lengths)
         optimiser.step({"all": np.append(gradient + _WEIGHT_DECAY * weights[:-1], slopes.sum())})
+        # No term may excuse another, or adding words could make a toxic text pass.
+        np.maximum(weights[:-2], 0, out=weights[:-2])
     return weights
