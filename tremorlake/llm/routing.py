@@ -257,7 +257,7 @@ class _Router:
         firsts, ends, (places, rooms, piece) = firsts[heads], ends - apart[heads], ways[:, heads]
         columns = [
             pa.nulls(len(heads), pa.int64()) if is_put_off else places,
-            rooms,
+            pa.array(rooms, mask=rooms == _EVERY_ROOM),
             strip.doc_ids[piece],
             strip.text_hashes[piece],
             firsts - strip.bounds[piece] + strip.offsets[piece],
