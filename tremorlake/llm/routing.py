@@ -5,9 +5,9 @@ its signatures are shared and where each occurs first. That first place is where
 meet. The windows of a copied passage all point to the same place, so the passage travels in one
 piece, and text that shares nothing does not travel at all.
 
-A signature can be too common for one meeting. Its windows go through a second census, in which
-each is also its own signature. There a large meeting is split into rooms, and the passage of the
-first occurrence attends all of them.
+A signature can be too common for one meeting. Its windows go through a second census with finer
+signatures, among them each window's whole content. There a meeting that is still too large is split
+into rooms, and the passage of the first occurrence attends all of them.
 """
 
 from collections.abc import Iterable, Iterator
@@ -55,8 +55,8 @@ class Search(Protocol):
     symbol_type: type[np.integer]
     # The number of signatures that two windows must share to be compared.
     quorum: int
-    # Whether only equal windows repeat each other.
-    exact: bool
+    # In a crowd, every run of so many symbols is a signature of the windows that hold it.
+    crowd_widths: tuple[int, ...]
 
     def symbols(self, text: bytes) -> np.ndarray:
         """The symbols of a text."""
@@ -175,15 +175,23 @@ class _Router:
                 yield Piece(*key, offset, symbols[offset : offset + step + width - 1])
 
     def _windows(self, strip: Strip) -> CompactWindows:
-        parts = []
-        for position, section in strip.sections(_SECTION_SYMBOLS):
-            if self.is_second:
-                starts = section.window_starts(self.search.width)
-                own = scramble(window_hashes(section.symbols, self.search.width)[starts])
-                parts.append(CompactWindows(own, starts, starts, starts + 1).moved(position))
-            if not (self.is_second and self.search.exact):
-                parts.append(self.search.signatures(section).moved(position))
-        return CompactWindows.together(parts)
+        return CompactWindows.together(
+            windows.moved(position)
+            for position, section in strip.sections(_SECTION_SYMBOLS)
+            for windows in self._signatures(section)
+        )
+
+    def _signatures(self, strip: Strip) -> Iterator[CompactWindows]:
+        if not self.is_second:
+            yield self.search.signatures(strip)
+            return
+        for width in self.search.crowd_widths:
+            runs = strip.window_starts(width)
+            piece = strip.piece_at(runs)
+            firsts = np.maximum(runs + width - self.search.width, strip.bounds[piece])
+            lasts = np.minimum(runs, strip.bounds[piece + 1] - self.search.width)
+            hashes = scramble(window_hashes(strip.symbols, width)[runs])
+            yield CompactWindows(hashes, runs, firsts, lasts + 1)
 
     def _locate(self, strip: Strip, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The piece of each position, and the stretch of its document that it lies in."""

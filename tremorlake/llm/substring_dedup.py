@@ -47,8 +47,8 @@ def remove_similar_passages(
     Words are compared exactly, white space is ignored, and repeated shingles count. Nothing is cut
     below `similarity`, and a passage repeated word for word is always cut. A window that differs
     is found if `quorum` of its `hashes` min-hashes agree, which by default 99% do at a similarity
-    of 0.8. If each of those min-hashes has over `sizes.crowd` holders, it is compared with their
-    first holder and about that many others.
+    of 0.8. If every single shingle that the two share has over `sizes.crowd` holders, the window
+    is compared with each shingle's first holder and a room full of the others, and not with all.
 
     Passages are judged on the input, not on what is left. Texts shorter than a window, and null
     ones, stay as they are. Rows with the same id do not cut each other, and a row with a null id
@@ -71,7 +71,10 @@ class _SimilarWindows:
     hashes: int
     quorum: int
     symbol_type = np.uint32
-    exact = False
+
+    @property
+    def crowd_widths(self) -> tuple[int, ...]:
+        return self.width, self.shingle_words
 
     @property
     def shingles(self) -> int:

@@ -47,7 +47,10 @@ class _EqualStrings:
     width: int
     symbol_type = np.uint8
     quorum = 1
-    exact = True
+
+    @property
+    def crowd_widths(self) -> tuple[int, ...]:
+        return (self.width,)
 
     def symbols(self, text: bytes) -> np.ndarray:
         return np.frombuffer(text, np.uint8)
