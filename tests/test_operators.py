@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.brute_force import linked_groups
@@ -15,7 +16,12 @@ from tremorlake.operators.blocks import BLOCK, map_whole_groups, pair_in_blocks
 from tremorlake.operators.components import connected_components
 from tremorlake.operators.joins import broadcast_if_small, sharded_join
 from tremorlake.operators.medians import exact_median, exact_medians
-from tremorlake.operators.ordering import SLICE, ordered_slices, with_neighbours
+from tremorlake.operators.ordering import (
+    SLICE,
+    ordered_slices,
+    with_neighbours,
+    with_running_totals,
+)
 
 DRAW = random.Random(1)
 ROWS = [
@@ -137,3 +143,12 @@ def test_components_of_a_long_path_a_hub_and_scattered_pairs(spark, edges_per_ch
     for node, component in connected_components(frame, edges_per_chunk).collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, linked_groups(edges)))
+
+
+def test_running_totals_go_on_across_slices(spark):
+    rows = [(None if n % 10 else f"g{n % 3}", n, n % 7, n * 37 % 101 or None) for n in range(400)]
+    frame = spark.createDataFrame(rows, "k string, n int, amount int, value int")
+    found = with_running_totals(frame, ["k"], ["n"], {"sum": F.col("amount")}, {"max": F.col("value")})
+    so_far = Window.partitionBy("k").orderBy("n")
+    expected = frame.select("*", F.sum("amount").over(so_far), F.max("value").over(so_far))
+    assert_same_rows(found.collect(), expected.collect())

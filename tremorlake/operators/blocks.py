@@ -60,7 +60,7 @@ def map_whole_groups(
     key: Sequence[str],
     function: BatchFunction,
     schema: StructType | str,
-    order: Sequence[str] = (),
+    order: Sequence[Column | str] = (),
 ) -> DataFrame:
     """What `function` yields for batches of whole groups, sorted by `key` and then by `order`.
 

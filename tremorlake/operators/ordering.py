@@ -4,7 +4,8 @@ The rows are cut into slices of about equal size along their order, whatever gro
 Each slice is worked on by itself, and a few summary rows per slice carry the work across seams.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ def sorted_evenly(rows: DataFrame, *order: Column) -> DataFrame:
     return rows.orderBy(*order, F.spark_partition_id())
 
 
-def ordered_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add a slice number that never decreases along `order`.
 
     Spark samples the rows to place the cuts, so they are checkpointed to keep them in place.
@@ -54,30 +55,51 @@ def with_neighbours(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -
     )
 
 
-def with_total_before(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], amount: Column, name: str
+def with_running_totals(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column | str],
+    sums: Mapping[str, Column],
+    maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add, as `name`, the sum of `amount` over the earlier rows of each row's group.
+    """Add `sums` and `maxima` of values over each row and the earlier rows of its group.
 
-    Keys may be null. `order` must have no ties, and `amount` must be a whole number.
+    Keys may be null, and the values of `sums` may not. Rows that tie in `order` come in any order.
     """
+    totals = {name: (F.sum, add, value) for name, value in sums.items()}
+    totals |= {name: (F.max, F.greatest, value) for name, value in (maxima or {}).items()}
     sliced = ordered_slices(rows, [*key, *order]).withColumn("_piece", F.struct(SLICE, *key))
+
+    # Only the first and the last group of a slice can go on in another: two rows for each slice.
+    outer = sliced.groupBy(SLICE).agg(F.array(F.min("_piece"), F.max("_piece")).alias("pieces"))
+    outer = outer.select(F.explode("pieces").alias("_piece"))
     along = Window.partitionBy(*(f"_piece.{part}" for part in key)).orderBy(f"_piece.{SLICE}")
-    # Only the first group of a slice can have rows in earlier ones: one row per shuffle partition.
-    carried = (
-        sliced.groupBy("_piece")
-        .agg(F.sum(amount).alias("_own"))
-        .select("_piece", (F.sum("_own").over(along) - F.col("_own")).alias("_carried"))
-        .where("_carried != 0")
+    earlier = along.rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*(total(name).over(earlier).alias(name) for name, (total, *_) in totals.items()))
+    seams = (
+        sliced.join(F.broadcast(outer), "_piece", "semi")
+        .groupBy("_piece")
+        .agg(*(total(value).alias(name) for name, (total, _, value) in totals.items()))
+        .select("_piece", carried.alias("_carried"))
     )
+
     in_slice = Window.partitionBy(SLICE, *key).orderBy(*order)
-    so_far = F.sum(amount).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (
-        sliced.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
-        .withColumn("_local", so_far - amount)
-        .join(F.broadcast(carried), "_piece", "left")
-        .select(*rows.columns, (F.col("_local") + F.coalesce("_carried", F.lit(0))).alias(name))
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = sliced.repartitionById(shuffle_partitions(rows.sparkSession), SLICE).withColumns(
+        {name: total(value).over(so_far) for name, (total, _, value) in totals.items()}
+    )
+    combined = (
+        F.coalesce(combine(F.col(name), F.col("_carried")[name]), name).alias(name)
+        for name, (_, combine, _) in totals.items()
     )
+    return local.join(F.broadcast(seams), "_piece", "left").select(*rows.columns, *combined)
+
+
+def with_total_before(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], amount: Column, name: str
+) -> DataFrame:
+    """Add, as `name`, the sum of `amount` over the earlier rows of each row's group."""
+    return with_running_totals(rows, key, order, {name: amount}).withColumn(name, F.col(name) - amount)
 
 
 def _seams(sliced: DataFrame, key: Sequence[str], row: Column) -> DataFrame:
