@@ -143,7 +143,22 @@ def test_a_report_is_unusual_only_for_its_own_network(spark):
     large = [quake(f"l{n}", mag=7.0, nst=200.0) for n in range(100)]
     sparse = [quake(f"b{n}", mag=7.0, nst=4.0, net="bb") for n in range(50)]
     odd = [quake("odd", mag=7.0, nst=4.0), quake("unmeasured", mag=None, depth_km=None)]
-    ranked = unusual.most_unusual(raw_frame(spark, [*small, *large, *sparse, *odd]), per_network=5)
+    ranked = unusual.most_unusual(raw_frame(spark, [*small, *large, *sparse, *odd]), min_score=5)
     assert ranked.select("net", "position", "id", "reason").collect() == [
         ("aa", 1, "odd", "magnitude_and_stations")
     ]
+
+
+def test_every_unusual_report_is_listed_once_whatever_the_case_of_its_network(spark):
+    usual = [quake(f"u{n}", mag=3.0) for n in range(5000)]
+    far = [
+        quake(f"far{n}", net="AA", mag=3.0, latitude=-10.0 * (1 + n % 8), longitude=10.0 * (n // 8))
+        for n in range(80)
+    ]
+    impossible = [quake(f"impossible{n}", mag=3.0, latitude=95.0) for n in range(40)]
+    ranked = unusual.most_unusual(raw_frame(spark, [*usual, *far, *far, *impossible])).collect()
+    assert sorted(row.position for row in ranked) == list(range(1, 121))
+    assert {(row.position <= 40, row.reason, row.copies) for row in ranked} == {
+        (True, "bad_position", 1),
+        (False, "position", 2),
+    }

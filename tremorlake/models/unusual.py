@@ -3,24 +3,31 @@
 A report is seen through several views, each a pair of related values in coarse bins. So a strong
 event that three stations recorded stands out even if neither number does alone. A view scores the
 bits by which its bin is rarer than is usual for the network, and the report scores their sum
-(after Goldstein and Dengel, "Histogram-based outlier score", 2012). Missing values score nothing.
+(after Goldstein and Dengel, "Histogram-based outlier score", 2012). Missing values score nothing,
+and a position, depth or gap that cannot exist scores enough by itself to be listed.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tremorlake.cleaning.validation import catalogue_rules
 from tremorlake.functions.numbers import clamp
-from tremorlake.functions.text import or_unknown
-from tremorlake.operators.grouping import top_per_group
+from tremorlake.functions.text import ascii_lower, or_unknown
 from tremorlake.operators.joins import broadcast_if_small
+from tremorlake.operators.ordering import with_running_totals
 from tremorlake.registry import job
+from tremorlake.scratch import checkpointed
 from tremorlake.sources.inputs import read_raw_quakes
 
+# A report is listed from this many bits: a thousand times rarer than is usual for its network.
+MIN_SCORE = 10.0
+
 _SHOWN = ["id", "time", "mag", "depth_km", "latitude", "longitude", "nst", "gap", "rms"]
 # Bins are numbered from minus this to plus this, which bounds a network's histograms.
 _OUTER_BIN = 25
 # About half of all reports are a little rarer than usual. A bin counts from twice as rare.
 _LEAST_EXCESS_BITS = 1
+_IMPOSSIBLE_BITS = 20.0
 
 
 def _views() -> dict[str, Column]:
@@ -45,9 +52,12 @@ def _views() -> dict[str, Column]:
 
 
 def score_reports(raw: DataFrame) -> DataFrame:
-    """Every report with its `score`, and as `reason` the view that adds most to it, if any does."""
+    """Every report with its `score`, and as `reason` the view that adds most to it, if any does.
+
+    Network codes are compared, and given, in lower case.
+    """
     views = _views()
-    reports = raw.withColumn("net", or_unknown(F.col("net"))).withColumns(views)
+    reports = raw.withColumn("net", or_unknown(ascii_lower(F.col("net")))).withColumns(views)
     histogram = Window.partitionBy("net", "view")
     share, bits = F.col("share"), -F.log2("share")
     rare_bins = broadcast_if_small(
@@ -65,8 +75,11 @@ def score_reports(raw: DataFrame) -> DataFrame:
         reports = reports.join(lookup.toDF("net", view, f"{view}_bits"), ["net", view], "left")
 
     excesses = {view: F.coalesce(f"{view}_bits", F.lit(0.0)) for view in views}
+    rules = catalogue_rules()
+    for rule in ("bad_position", "bad_depth", "bad_gap"):
+        excesses[rule] = F.when(rules[rule], _IMPOSSIBLE_BITS).otherwise(0.0)
     leading = F.greatest(
-        *(F.struct(excesses[view].alias("bits"), F.lit(view).alias("view")) for view in views)
+        *(F.struct(excesses[view].alias("bits"), F.lit(view).alias("view")) for view in excesses)
     )
     return reports.select(
         "net",
@@ -76,14 +89,21 @@ def score_reports(raw: DataFrame) -> DataFrame:
     )
 
 
-def most_unusual(raw: DataFrame, per_network: int) -> DataFrame:
-    """Each network's `per_network` highest-scoring reports, repeats too, by `position` from 1."""
-    scored = score_reports(raw).where(F.col("score") > 0)
-    ranked = top_per_group(scored, ["net"], [F.desc("score"), *_SHOWN], per_network)
-    return ranked.select("net", "position", *_SHOWN, "score", "reason")
+def most_unusual(raw: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """Every report that scores `min_score` or more, with its `position` in its network, from 1.
+
+    Rows that agree in all the values shown take one place, and are counted as `copies`.
+    """
+    listed = score_reports(raw).where(F.col("score") >= min_score)
+    distinct = checkpointed(listed.groupBy(*listed.columns).agg(F.count("*").alias("copies")))
+    order = [F.desc("score"), *_SHOWN]
+    ranked = with_running_totals(distinct, ["net"], order, {"position": F.lit(1)})
+    return ranked.select("net", "position", *_SHOWN, "score", "reason", "copies")
 
 
 @job
-def flag_unusual_reports(spark: SparkSession, data_dir: str, per_network: int = 50) -> DataFrame:
+def flag_unusual_reports(
+    spark: SparkSession, data_dir: str, min_score: float = MIN_SCORE
+) -> DataFrame:
     """List the reports that are least like their network's others, and what sets each apart."""
-    return most_unusual(read_raw_quakes(spark, data_dir), per_network)
+    return most_unusual(read_raw_quakes(spark, data_dir), min_score)
