@@ -7,8 +7,9 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from tests.support.brute_force import km_from
 from tests.support.compare import area_under_curve
-from tests.support.rows import quake, raw_frame, swarm
+from tests.support.rows import later, quake, raw_frame, swarm
 from tremorlake.seismicity import lattice
 from tremorlake.seismicity.events import located_events
 from tremorlake.seismicity.triggering import fit_triggering
@@ -18,53 +19,88 @@ def events_of(spark, quakes):
     return located_events(raw_frame(spark, quakes), ["latitude", "longitude"])
 
 
-def kind_of(source, site):
-    """The kind under which `source` counts in the history of `site`, or None."""
-    own_columns, columns = (
-        4 * math.ceil(360 * math.cos(math.radians(event.row // 4 - 89.5)))
-        for event in (source, site)
-    )
-    east = (site.column - math.floor((source.column + 0.5) / own_columns * columns)) % columns
-    north, delay = site.row - source.row, site.minute - source.minute
+def cell_of(event, layer, row=None):
+    """The row of `event`, its column in that or another `row`, and the number of columns there."""
+    degrees = lattice.LAYER_KM[layer] / lattice.REGION_KM
+    row = math.floor((event.latitude + 90) / degrees) if row is None else row
+    polar = min(abs((row + 0.5) * degrees - 90) + 1.5 * degrees, 90)
+    columns = max(1, math.floor(360 * math.cos(math.radians(polar)) / degrees))
+    return row, math.floor((event.longitude + 180) / 360 * columns) % columns, columns
+
+
+def kind_of(source, event, layer):
+    """The kind under which `source` counts in the history of `event`, or None."""
+    row, column, columns = cell_of(event, layer)
+    east = (column - cell_of(source, layer, row)[1]) % columns
+    north, delay = row - cell_of(source, layer)[0], event.t - source.t
     if abs(north) > 1 or 1 < east < columns - 1 or not 0 < delay <= lattice.DELAY_EDGES[-1]:
         return None
     delay_bin = sum(delay > edge for edge in lattice.DELAY_EDGES[1:])
-    return (source.mag_class * 2 + bool(north or east)) * lattice.KIND_SHAPE[2] + delay_bin
+    return (layer * 2 + bool(north or east)) * lattice.KIND_SHAPE[2] + delay_bin
 
 
-def test_histories_count_every_earlier_event_in_reach(spark, settings):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+def test_histories_count_every_earlier_event_in_reach(spark):
     quakes = [
-        *swarm("line", 300, centre=(60, 180), degrees=1, days=200),
-        *swarm("pole", 60, centre=(89.9, 0), degrees=0.5, days=1),
-        *swarm("spot", 80, degrees=0, days=0.01),
+        *swarm("line", 300, centre=(60, 180), degrees=2, days=500),
+        *swarm("pole", 60, centre=(89.5, 0), degrees=0.7, days=1),
+        *swarm("spot", 80, degrees=0, days=0.001),
     ]
     placed = lattice.on_lattice(events_of(spark, quakes))
-    events = {event.id: event for event in placed.collect()}
-    sites = lattice.site_histories(placed).collect()
+    positions = placed.toPandas()
+    events = {event.id: event for event in positions.itertuples()}
+    histories = lattice.with_histories(placed).collect()
+
+    assert sorted(found.id for found in histories) == sorted(events)
+    for found in histories:
+        event = events[found.id]
+        kinds = [
+            (source, kind)
+            for layer, mag_class in enumerate(lattice.LAYER_CLASSES)
+            for source in events.values()
+            if source.mag_class == mag_class and (kind := kind_of(source, event, layer)) is not None
+        ]
+        assert dict(found.history) == Counter(kind for _, kind in kinds)
+        for (wanted, _), latest in zip(found.history, found.latest, strict=True):
+            assert events[latest].t == max(source.t for source, kind in kinds if kind == wanted)
+        km = km_from(positions, event.latitude, event.longitude)
+        in_reach = km <= 10 ** (0.1238 * positions.mag + 0.983)
+        in_time = (event.t - positions.t).between(1, lattice.DELAY_EDGES[-1])
+        assert set(positions.id[in_reach & in_time]) <= {source.id for source, _ in kinds}
+
+
+def test_a_great_shock_is_the_parent_seconds_later_and_far_away(spark):
+    quakes = [
+        quake("great", mag=8.0),
+        quake("at once", time=later(seconds=20)),
+        quake("70 km away", time=later(minutes=5), latitude=10.63),
+    ]
+    _, explained = fit_triggering(events_of(spark, quakes))
+    for event in explained.where("id != 'great'").collect():
+        assert event.parent_id == "great" and event.background_probability < 0.01
+
 
-    sizes = Counter((event.row, event.column, event.minute) for event in events.values())
-    assert sorted((site[:3], site.events) for site in sites) == sorted(sizes.items())
-    for site in sites:
-        kinds = {name: kind_of(event, site) for name, event in events.items()}
-        assert dict(site.history) == Counter(kind for kind in kinds.values() if kind is not None)
-        for (kind, _), latest in zip(site.history, site.latest, strict=True):
-            minutes = {name: events[name].minute for name in events if kinds[name] == kind}
-            assert minutes[latest] == max(minutes.values())
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, caplog):
+    model, explained = fit_triggering(events_of(spark, swarm("some", 50)), max_iterations=1)
+    assert not model.converged and not explained.first().converged
+    assert "has not converged" in caplog.text
 
 
 def test_the_fit_recovers_planted_aftershocks(spark):
-    # A made-up catalogue: each strong event has 30 aftershocks that fade with exponent 1.3.
+    # A made-up catalogue: each strong event has 30 aftershocks that fade with exponent 1.3
+    # and lie some 25 km from it.
     draw = np.random.default_rng(5)
     shocks = swarm("shock", 40, degrees=4, days=900, mags=[6.5])
     background = swarm("quiet", 2000, degrees=4, days=1000, mags=[3, 4])
-    days = draw.uniform(30.02**-0.3, 0.02**-0.3, (len(shocks), 30)) ** (-1 / 0.3) - 0.02
+    days = draw.uniform(365.02**-0.3, 0.02**-0.3, (len(shocks), 30)) ** (-1 / 0.3) - 0.02
     offspring = [
         shock | {"id": f"{shock['id']}/{n}", "mag": 3.0, "time": shock["time"] + timedelta(delay)}
         for shock, delays in zip(shocks, days)
         for n, delay in enumerate(delays)
     ]
+    for event in offspring:
+        event |= {axis: event[axis] + draw.normal(0, 0.18) for axis in ("latitude", "longitude")}
     model, explained = fit_triggering(events_of(spark, [*shocks, *background, *offspring]))
+    assert model.converged
     assert model.decay_exponent == pytest.approx(1.3, abs=0.1)
     assert model.productivity == pytest.approx([0, 0, 0, 30, 0], rel=0.15, abs=0.05)
 
@@ -78,4 +114,4 @@ def test_the_fit_recovers_planted_aftershocks(spark):
 
 def test_a_lone_event_is_background(spark):
     _, explained = fit_triggering(events_of(spark, [quake("lone")]))
-    assert explained.drop("time", "mag").collect() == [("lone", 1.0, None, None)]
+    assert explained.drop("time", "mag").collect() == [("lone", 1.0, None, None, True)]

@@ -1,153 +1,130 @@
-"""The lattice on which the triggering model lives, and what came before each of its sites.
+"""The lattices on which the triggering model lives, and what came before each event.
 
-The globe is cut into cells of about 28 km, and time into minutes. A site is one cell in one minute.
-Its history counts all events of the 30 days before it, in its cell and the eight around it, by
-kind: magnitude class, own or surrounding cell, and bin of delay. Running totals give those counts
-without pairing events, so the work per site does not grow with the size of a swarm.
+An event reaches its cell and the eight around it on a fine lattice, and a strong one also on a
+coarser lattice of its magnitude class. A layer is one class on one lattice. The history of an event
+counts all earlier events that reach it, down to the microsecond, by kind: layer, own or surrounding
+cell, and bin of delay. The count of a bin is the difference of a cell's running totals at the bin's
+two edges, so events are never paired and the work for one does not grow with the size of a swarm.
 """
 
 import math
-from collections.abc import Iterator
-from itertools import product
+from itertools import starmap
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorlake.functions.numbers import floor_div
-from tremorlake.functions.times import DAY, MINUTE
-from tremorlake.operators.blocks import map_whole_groups
+from tremorlake.functions.geo import EARTH_RADIUS_KM
+from tremorlake.functions.times import DAY, HOUR
+from tremorlake.operators.joins import broadcast_if_small
+from tremorlake.operators.ordering import with_running_totals
 
-MINUTES_PER_DAY = DAY // MINUTE
-
-# Magnitudes at which a new class begins, and the edges of the delay bins in minutes.
+# The magnitudes at which a new class begins.
 CLASS_STARTS = (4, 5, 6, 7)
-DELAY_EDGES = (0, 60, 6 * 60, MINUTES_PER_DAY, 6 * MINUTES_PER_DAY, 30 * MINUTES_PER_DAY)
+CLASSES = len(CLASS_STARTS) + 1
+# Each layer's class, and the side of its cells. The widest cells of a class are as wide as the
+# aftershock window of its strongest events reaches (Gardner and Knopoff, 1974).
+LAYER_CLASSES = (0, 1, 2, 3, 4, 2, 3, 4)
+LAYER_KM = (41, 41, 41, 41, 41, 54, 71, 150)
+DELAY_EDGES = (0, HOUR, 12 * HOUR, 4 * DAY, 30 * DAY, 365 * DAY)
+
+# Whether an event lies in its source's own cell.
+_SIDES = {"own": True, "around": False}
 
 # Kinds are numbered like the entries of an array of this shape.
-KIND_SHAPE = (len(CLASS_STARTS) + 1, 2, len(DELAY_EDGES) - 1)
+KIND_SHAPE = (len(LAYER_KM), len(_SIDES), len(DELAY_EDGES) - 1)
 KINDS = math.prod(KIND_SHAPE)
 
-# A region is one degree high and as wide, with four cells along each side.
-_SIDE = 4
-CELLS_PER_REGION = _SIDE**2
+# The background rate is steady within a region, which is one degree high and about as wide.
+REGION_KM = math.radians(EARTH_RADIUS_KM)
 REGIONS = 180 * 360
 
-# A part is one region in one block of time. It has a fixed number of sites, however full they are.
-_BLOCK_MINUTES = 4 * DELAY_EDGES[-1]
-
-SITE = ["row", "column", "minute"]
-_HISTORY_SCHEMA = (
-    "row long, column long, minute long, region long, events long, "
-    "history array<struct<kind: long, count: long>>, latest array<string>"
-)
+# More than any lattice has rows or columns.
+_BASE = 2**11
 
 
 def on_lattice(events: DataFrame) -> DataFrame:
-    """Each event's `id`, `t` and `mag`, its site and its `mag_class`."""
-    row = F.least(F.floor((F.col("latitude") + 90) * _SIDE), F.lit(180 * _SIDE - 1))
-    columns = _SIDE * _regions_in(F.floor(row / _SIDE))
+    """Each event's `id`, `t`, `mag` and position, its `mag_class` and its `region`."""
+    band = F.least(F.floor(F.col("latitude") + 90), F.lit(179))
+    sectors = F.ceil(360 * F.cos(F.radians(band - 89.5)))
     return events.select(
-        "id",
-        "t",
-        "mag",
-        row.alias("row"),
-        (F.floor((F.col("longitude") + 180) / 360 * columns) % columns).alias("column"),
-        floor_div(F.col("t"), MINUTE).alias("minute"),
+        *("id", "t", "mag", "latitude", "longitude"),
         sum((F.col("mag") >= start).cast("int") for start in CLASS_STARTS).alias("mag_class"),
+        (band * 360 + _column(sectors)).alias("region"),
     )
 
 
-def site_histories(placed: DataFrame) -> DataFrame:
-    """Each site that has `events`, with its `region` and `history`: a list of kinds and counts.
+def with_histories(placed: DataFrame) -> DataFrame:
+    """Each event's `id`, `t`, `mag` and `region`, and its `history`: a list of kinds and counts.
 
     `latest` lists the id of the most recent event of each of those kinds.
     """
-    sources = placed.groupBy(*SITE, "mag_class").agg(
-        F.count("*").alias("size"), F.max(F.struct("mag", "id"))["id"].alias("id")
+    by_edge = Window.partitionBy("id", "layer").orderBy("edge")
+
+    def entry(number: int, side: str) -> Column:
+        kind = (F.col("layer") * len(_SIDES) + number) * KIND_SHAPE[2] + F.col("edge")
+        count = F.col(side) - F.lead(side, default=0).over(by_edge)
+        return F.struct(kind.cast("long").alias("kind"), count.alias("count"), f"last_{side}.id")
+
+    kinds = (
+        _totals_at_edges(placed)
+        .repartition("id")
+        .withColumn("sides", F.array(*starmap(entry, enumerate(_SIDES))))
+        .where(F.col("edge") < KIND_SHAPE[2])
+        .select("id", F.explode("sides").alias("entry"))
+        .where("entry.count > 0")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    )
+    entries = F.coalesce("entries", F.array())
+    history = F.arrays_zip(entries["kind"].alias("kind"), entries["count"].alias("count"))
+    return placed.join(kinds, "id", "left").select(
+        "id", "t", "mag", "region", history.alias("history"), entries["id"].alias("latest")
     )
-    copies = _copy_to_parts_reached(sources)
-    in_time = ["minute", "row", "column"]
-    return map_whole_groups(copies, ["part"], _histories, _HISTORY_SCHEMA, in_time)
-
-
-def _regions_in(band: Column) -> Column:
-    """Bands of latitude nearer the poles have fewer regions, so that all have about one area."""
-    return F.ceil(360 * F.cos(F.radians(band - 89.5)))
-
 
-def _copy_to_parts_reached(sources: DataFrame) -> DataFrame:
-    """Copy each source to every `part` that its offspring can fall in.
 
-    `north` and `east` count cells from the corner of that part's region to the source.
-    """
-    row, column, minute, band = map(F.col, (*SITE, "band"))
-
-    def each(first: Column, last: Column, unit: int) -> Column:
-        return F.explode(F.sequence(floor_div(first, unit), floor_div(last, unit)))
-
-    across, sector = F.col("across"), F.col("sector")
-    own_regions = _regions_in(F.floor(row / _SIDE))
-    return (
-        sources.withColumn("band", each(row - 1, row + 1, _SIDE))
-        .where(band.between(0, 179))
-        .withColumn("across", F.floor((column + 0.5) / own_regions * _regions_in(band)))
-        .withColumn("sector", each(across - 1, across + 1, _SIDE))
-        .withColumn("region", band * 360 + F.pmod(sector, _regions_in(band)))
-        .withColumn("block", each(minute, minute + DELAY_EDGES[-1], _BLOCK_MINUTES))
-        .select(
-            *sources.columns,
-            (F.col("block") * REGIONS + F.col("region")).alias("part"),
-            (row - band * _SIDE).alias("north"),
-            (across - sector * _SIDE).alias("east"),
-        )
+def _totals_at_edges(placed: DataFrame) -> DataFrame:
+    """For each event, `layer` and `edge`, how many events reached it by then, and the last."""
+    reached = F.array_distinct(F.array(*(_cell(F.col("north"), east) for east in (-1, 0, 1))))
+    layered = placed.select("*", F.posexplode(F.lit(list(LAYER_CLASSES))).alias("layer", "holds"))
+    sources = (
+        layered.where("holds = mag_class")
+        .withColumn("home", _cell())
+        .withColumn("north", F.explode(F.lit([-1, 0, 1])))
+        .withColumn("cell", F.explode(reached))
+        .select("cell", "t", "id", "mag", (F.col("cell") == F.col("home")).alias("at_home"))
+    )
+    # Before a cell's first source all totals are zero, and need not be looked up.
+    begun = broadcast_if_small(sources.groupBy("cell").agg(F.min("t").alias("begins")))
+    lookups = (
+        layered.select("id", "layer", _cell().alias("cell"), "t")
+        .join(begun, "cell")
+        .select("*", F.posexplode(F.lit(list(DELAY_EDGES))).alias("edge", "delay"))
+        .withColumn("t", F.col("t") - F.col("delay"))
+        .where("t > begins")
+        .drop("delay", "begins")
     )
+    sides = {side: F.col("at_home").eqNullSafe(at_home) for side, at_home in _SIDES.items()}
+    source = F.struct("t", "mag", "id")
+    totals = with_running_totals(
+        sources.unionByName(lookups, allowMissingColumns=True),
+        key=["cell"],
+        # A lookup has a null `at_home`, which puts it before the sources of the same instant.
+        order=["t", "at_home", "id"],
+        sums={side: is_on.cast("int") for side, is_on in sides.items()},
+        maxima={f"last_{side}": F.when(is_on, source) for side, is_on in sides.items()},
+    )
+    return totals.where(F.isnotnull("edge"))
 
 
-def _histories(sources: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Take the sorted sources of whole parts, and work out one cell of each region at a time."""
-    north, east = sources["north"].to_numpy(), sources["east"].to_numpy()
-    for cell_north, cell_east in product(range(_SIDE), repeat=2):
-        steps = np.maximum(abs(north - cell_north), abs(east - cell_east))
-        near = np.flatnonzero(steps <= 1)
-        yield _cell_histories(sources.take(near), is_around=steps[near] == 1)
+def _cell(north: Column | int = 0, east: int = 0) -> Column:
+    """The cell so many steps from an event's own, on the lattice of `layer`."""
+    degrees = F.lit([km / REGION_KM for km in LAYER_KM])[F.col("layer")]
+    row = F.floor((F.col("latitude") + 90) / degrees) + north
+    # Cells narrow towards a pole. They must still be wide enough at the far side of the next row.
+    polar = F.least(F.abs((row + 0.5) * degrees - 90) + 1.5 * degrees, F.lit(90))
+    columns = F.greatest(F.floor(360 * F.cos(F.radians(polar)) / degrees), F.lit(1))
+    return (F.col("layer") * _BASE + row + 1) * _BASE + _column(columns, east)
 
 
-def _cell_histories(sources: pa.RecordBatch, is_around: np.ndarray) -> pa.RecordBatch:
-    """The sites of one cell per part, from the sources in that cell and around it."""
-    part, minute, mag_class, size = (
-        sources[name].to_numpy() for name in ("part", "minute", "mag_class", "size")
-    )
-    block, region = np.divmod(part, REGIONS)
-    in_block = minute - block * _BLOCK_MINUTES
-    # The parts are laid end to end on one time line, too far apart to reach each other.
-    moment = part * 2 * _BLOCK_MINUTES + in_block
-    # Sources from before the block only count as history; their own part reports their sites.
-    residents = np.flatnonzero(~is_around & (in_block >= 0))
-    sites, firsts = np.unique(moment[residents], return_index=True)
-    edges = sites - np.array(DELAY_EDGES)[:, None]
-
-    # The count of a delay bin is the difference of the running totals at its two edges.
-    counts, latest = [], []
-    for wanted_class, wanted_around in product(*map(range, KIND_SHAPE[:2])):
-        chosen = np.flatnonzero((mag_class == wanted_class) & (is_around == wanted_around))
-        older = moment[chosen].searchsorted(edges)
-        totals = np.append(0, size[chosen].cumsum())[older]
-        counts.append(totals[:-1] - totals[1:])
-        latest.append(np.append(0, chosen)[older[:-1]])
-
-    # Of a table of sites by kinds, only the entries that are not zero go into the lists.
-    counts, latest = np.vstack(counts).T, np.vstack(latest).T
-    site, kind = counts.nonzero()
-    offsets = site.searchsorted(np.arange(len(sites) + 1))
-    entries = pa.StructArray.from_arrays([kind, counts[site, kind]], ["kind", "count"])
-    latest_ids = sources["id"].take(latest[site, kind])
-    return (
-        sources.select(SITE)
-        .take(residents[firsts])
-        .append_column("region", pa.array(region[residents[firsts]]))
-        .append_column("events", pa.array(np.add.reduceat(size[residents], firsts)))
-        .append_column("history", pa.ListArray.from_arrays(offsets, entries))
-        .append_column("latest", pa.ListArray.from_arrays(offsets, latest_ids))
-    )
+def _column(columns: Column, east: int = 0) -> Column:
+    return F.pmod(F.floor((F.col("longitude") + 180) / 360 * columns) + east, columns)

@@ -1,13 +1,13 @@
 """A model in which earthquakes trigger others: an epidemic-type model (Ogata, 1998) on a lattice.
 
-The expected number of events at a site is its region's steady background rate, plus a share of the
-offspring of every event in the site's history. How many offspring an event has and how far they
-spread depends on its magnitude class, and when they come follows Omori's law. The model is fitted
-by expectation maximisation (Veen and Schoenberg, 2008), with one aggregation per iteration.
+The rate of events at a place and time is its region's steady background rate, plus a share of the
+offspring of every earlier event in reach. How many offspring an event has and how far they spread
+depends on its magnitude class, and when they come follows Omori's law. The model is fitted by
+expectation maximisation (Veen and Schoenberg, 2008), with one aggregation per iteration.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +15,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.numbers import floor_div
-from tremorlake.functions.times import from_epoch_micros
+from tremorlake.functions.times import DAY, from_epoch_micros
 from tremorlake.registry import job
 from tremorlake.scratch import checkpointed, measured
 from tremorlake.seismicity import lattice
 from tremorlake.seismicity.aftershocks import DECAY_EXPONENT_RANGE, OMORI_OFFSET_DAYS
 from tremorlake.seismicity.events import read_events
-from tremorlake.seismicity.lattice import DELAY_EDGES, KIND_SHAPE, KINDS, REGIONS, SITE
-from tremorlake.session import shuffle_partitions
+from tremorlake.seismicity.lattice import DELAY_EDGES, KIND_SHAPE, KINDS, LAYER_CLASSES, REGIONS
 
 log = logging.getLogger(__name__)
 
 _CANDIDATE_EXPONENTS = np.linspace(*DECAY_EXPONENT_RANGE, 281)
+_MONTH_DAYS = 30
 
 
 @dataclass(frozen=True)
@@ -34,20 +34,25 @@ class TriggeringModel:
     """The fitted parameters."""
 
     background: np.ndarray
-    """Per region, the events per cell and minute that nothing triggered."""
-    productivity: np.ndarray
-    """Per magnitude class, the mean number of direct offspring."""
-    own_cell_share: np.ndarray
-    """Per magnitude class, the share of offspring that fall into their parent's cell."""
+    """Per region, the events per square kilometre and day that nothing triggered."""
+    offspring: np.ndarray
+    """Per layer, the mean number of an event's direct offspring in its own cell and around it."""
     decay_exponent: float
     """The p of Omori's law."""
+    converged: bool = False
+    """Whether the fit came to rest before it ran out of iterations."""
+
+    @property
+    def productivity(self) -> np.ndarray:
+        """Per magnitude class, the mean number of direct offspring."""
+        return np.bincount(LAYER_CLASSES, self.offspring.sum(axis=1))
 
     @property
     def rates(self) -> np.ndarray:
-        """Per kind, what one earlier event adds to the rate of a site."""
-        by_cell = [self.own_cell_share, (1 - self.own_cell_share) / 8]
-        by_minute = _delay_shares(self.decay_exponent) / np.diff(DELAY_EDGES)
-        return np.einsum("i,ji,k->ijk", self.productivity, by_cell, by_minute).ravel()
+        """Per kind, what one earlier event adds to the events per square kilometre and day."""
+        by_area = self.offspring / np.outer(np.square(lattice.LAYER_KM), [1, 8])
+        by_day = _delay_shares(self.decay_exponent) / np.diff(DELAY_EDGES) * DAY
+        return np.outer(by_area, by_day).ravel()
 
 
 def fit_triggering(
@@ -55,51 +60,50 @@ def fit_triggering(
 ) -> tuple[TriggeringModel, DataFrame]:
     """Fit the model to located events that have `latitude` and `longitude`, and explain each.
 
-    An event gets its `background_probability`, and the id and probability of its likeliest parent,
-    which are null if no event could have triggered it. The fit ends when an iteration gains less
-    than `tolerance` in log-likelihood per event.
+    An event gets its `background_probability`, and the id of its likeliest parent with the
+    probability of being triggered by it through one layer. Both are null if no event could have
+    triggered it. The fit ends when an iteration gains less than `tolerance` in log-likelihood per
+    event; `converged` says whether it got that far.
     """
     # Time is counted in months that have events, so that a stray date does not stretch it.
     placed, months, *class_sizes = measured(
         lattice.on_lattice(events),
-        F.size(F.collect_set(floor_div(F.col("minute"), DELAY_EDGES[-1]))),
-        *(F.count_if(F.col("mag_class") == index) for index in range(KIND_SHAPE[0])),
+        F.size(F.collect_set(floor_div(F.col("t"), _MONTH_DAYS * DAY))),
+        *(F.count_if(F.col("mag_class") == index) for index in range(lattice.CLASSES)),
     )
-    # Histories come out region by region. Shuffled once, a swarm holds up none of the iterations.
-    tasks = shuffle_partitions(events.sparkSession)
-    sites = checkpointed(lattice.site_histories(placed).repartition(tasks, *SITE))
-    sites_per_region = max(months, 1) * DELAY_EDGES[-1] * lattice.CELLS_PER_REGION
-
-    # The fit starts with half of the events as background, and an equal share for each class.
-    parents = np.maximum(class_sizes, 1)
-    (region_sizes,) = _totals_by(sites, "region", REGIONS, F.col("events"))
+    histories = checkpointed(lattice.with_histories(placed))
+    exposure = max(months, 1) * _MONTH_DAYS * lattice.REGION_KM**2
+
+    # The fit starts with half of the events as background, and an equal share for each layer.
+    parents = np.maximum(class_sizes, 1)[LAYER_CLASSES, None]
+    (region_sizes,) = _totals_by(histories, "region", REGIONS, F.lit(1))
     model = TriggeringModel(
-        background=region_sizes / sites_per_region / 2,
-        productivity=parents.mean() / parents / 2,
-        own_cell_share=np.full(len(parents), 0.5),
+        background=region_sizes / exposure / 2,
+        offspring=np.full(KIND_SHAPE[:2], sum(class_sizes) / 4 / len(parents)) / parents,
         decay_exponent=1.1,
     )
     best = -np.inf
     for iteration in range(max_iterations):
-        likelihood, offspring, background = _expectations(sites, model)
-        likelihood -= model.background.sum() * sites_per_region + model.productivity @ class_sizes
+        likelihood, offspring, background = _expectations(histories, model)
+        likelihood -= model.background.sum() * exposure + model.productivity @ class_sizes
         log.info("Iteration %d: log-likelihood %.1f", iteration, likelihood)
-        in_own_cell, around_it = offspring.sum(axis=2).T
         model = TriggeringModel(
-            background=background / sites_per_region,
-            productivity=(in_own_cell + around_it) / parents,
-            own_cell_share=(in_own_cell + 0.5) / (in_own_cell + around_it + 1),
+            background=background / exposure,
+            offspring=offspring.sum(axis=2) / parents,
             decay_exponent=_likeliest_exponent(offspring.sum(axis=(0, 1))),
         )
         if likelihood - best <= tolerance * sum(class_sizes):
+            model = replace(model, converged=True)
             break
         best = likelihood
-    return model, _explain(placed, sites, model)
+    else:
+        log.warning("The fit has not converged after %d iterations", max_iterations)
+    return model, _explain(histories, model)
 
 
 def _delay_shares(exponent: float) -> np.ndarray:
     """The share of offspring in each delay bin under Omori's law."""
-    logs = np.log(np.array(DELAY_EDGES) / lattice.MINUTES_PER_DAY + OMORI_OFFSET_DAYS)
+    logs = np.log(np.array(DELAY_EDGES) / DAY + OMORI_OFFSET_DAYS)
     integral = logs if np.isclose(exponent, 1) else np.exp((1 - exponent) * logs)
     return np.diff(integral) / (integral[-1] - integral[0])
 
@@ -109,8 +113,8 @@ def _likeliest_exponent(offspring_by_delay: np.ndarray) -> float:
     return float(_CANDIDATE_EXPONENTS[np.argmax(log_shares @ offspring_by_delay)])
 
 
-def _with_rates(sites: DataFrame, model: TriggeringModel) -> DataFrame:
-    """Add each site's `background` rate and its whole `rate`."""
+def _with_rates(histories: DataFrame, model: TriggeringModel) -> DataFrame:
+    """Add each event's `background` rate and its whole `rate`."""
     regions = np.flatnonzero(model.background)
     steady = pa.table({"region": regions, "background": model.background[regions]})
     rates = F.lit(model.rates)
@@ -118,21 +122,18 @@ def _with_rates(sites: DataFrame, model: TriggeringModel) -> DataFrame:
         "history", "background", lambda total, entry: total + entry["count"] * rates[entry["kind"]]
     )
     # There are at most `REGIONS` rows to broadcast.
-    joined = sites.join(F.broadcast(sites.sparkSession.createDataFrame(steady)), "region", "left")
+    backgrounds = F.broadcast(histories.sparkSession.createDataFrame(steady))
+    joined = histories.join(backgrounds, "region", "left")
     return joined.fillna(0, "background").withColumn("rate", rate)
 
 
-def _expectations(sites: DataFrame, model: TriggeringModel) -> tuple[float, np.ndarray, np.ndarray]:
+def _expectations(histories: DataFrame, model: TriggeringModel) -> tuple[float, np.ndarray, np.ndarray]:
     """The sum of the events' log rates, and how many are put down to each kind and each region."""
     # A region's background is one more cause of events, numbered after the kinds.
     steady = F.struct((KINDS + F.col("region")).alias("kind"), F.lit(1).cast("long").alias("count"))
-    events, rate = F.col("events"), F.col("rate")
-    causes = _with_rates(sites, model).select(
-        events, rate, F.inline(F.array_append("history", steady))
-    )
-    weights, logs = _totals_by(
-        causes, "kind", KINDS + REGIONS, events * F.col("count") / rate, events * F.log(rate)
-    )
+    rate = F.col("rate")
+    causes = _with_rates(histories, model).select(rate, F.inline(F.array_append("history", steady)))
+    weights, logs = _totals_by(causes, "kind", KINDS + REGIONS, F.col("count") / rate, F.log(rate))
     offspring = (weights[:KINDS] * model.rates).reshape(KIND_SHAPE)
     return logs[KINDS:].sum(), offspring, weights[KINDS:] * model.background
 
@@ -143,37 +144,33 @@ def _totals_by(rows: DataFrame, key: str, keys: int, *values: Column) -> list[np
     return [np.bincount(index, total, keys) for total in sums]
 
 
-def _explain(placed: DataFrame, sites: DataFrame, model: TriggeringModel) -> DataFrame:
+def _explain(histories: DataFrame, model: TriggeringModel) -> DataFrame:
     rates = F.lit(model.rates)
 
-    # All events of one kind are equally likely as the parent. The latest one stands for them.
+    # Offspring grow rarer with time, so the likeliest parent among those of a kind is the latest.
     def candidate(entry: Column, latest: Column) -> Column:
         return F.struct(rates[entry["kind"]].alias("rate"), latest.alias("id"))
 
-    explained = _with_rates(sites, model).select(
-        *SITE,
-        "background",
-        "rate",
-        F.array_max(F.zip_with("history", "latest", candidate)).alias("parent"),
-    )
-    return placed.join(explained, SITE).select(
+    parent = F.array_max(F.zip_with("history", "latest", candidate))
+    return _with_rates(histories, model).withColumn("parent", parent).select(
         "id",
         from_epoch_micros(F.col("t")).alias("time"),
         "mag",
         (F.col("background") / F.col("rate")).alias("background_probability"),
         F.col("parent.id").alias("parent_id"),
         (F.col("parent.rate") / F.col("rate")).alias("parent_probability"),
+        F.lit(model.converged).alias("converged"),
     )
 
 
 @job
-def triggering_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def triggering_model_fit(spark: SparkSession, data_dir: str, max_iterations: int = 50) -> DataFrame:
     """Give each event's chance of being background, and the event that likeliest triggered it."""
-    model, explained = fit_triggering(read_events(spark, data_dir, ["latitude", "longitude"]))
+    events = read_events(spark, data_dir, ["latitude", "longitude"])
+    model, explained = fit_triggering(events, max_iterations)
     log.info(
-        "Offspring by magnitude class %s, their shares in the same cell %s, decay exponent %.2f",
+        "Offspring by magnitude class %s, decay exponent %.2f",
         model.productivity.round(2),
-        model.own_cell_share.round(2),
         model.decay_exponent,
     )
     return explained
