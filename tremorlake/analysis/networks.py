@@ -89,22 +89,32 @@ def review_drift(messages: DataFrame) -> DataFrame:
     )
 
 
-def report_delays(messages: DataFrame) -> DataFrame:
-    """Per network, the `events` that it was first to report, and how soon those reports came."""
+def report_delays(messages: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per network, the `events` that it was first to report, and how soon those reports came.
+
+    An id's first message is no first report if the catalogue has a row of that id from before it
+    arrived. Such ids are counted as `already_known`, and have no part in the delays.
+    """
     reports = messages.where(F.isnotnull("time") & ~is_withdrawal())
     arrival = ["received_at", "message_id"]
-    delay = epoch_micros(F.col("received_at")) - epoch_micros(F.col("time"))
+    known = catalogue.groupBy("id").agg(F.min(F.coalesce("updated", "time")).alias("known_since"))
+    is_new = F.isnull("known_since") | (F.col("known_since") >= F.col("received_at"))
+    delay = F.when(is_new, epoch_micros(F.col("received_at")) - epoch_micros(F.col("time")))
     delays = checkpointed(
-        least_per_key(reports.select("id", *arrival, "time", "net"), ["id"], arrival).select(
-            or_unknown(F.col("net")).alias("net"), (delay / MINUTE).alias("minutes")
-        )
+        least_per_key(reports.select("id", *arrival, "time", "net"), ["id"], arrival)
+        .join(known, "id", "left")
+        .select(or_unknown(F.col("net")).alias("net"), (delay / MINUTE).alias("minutes"))
     )
     shares = (
         F.avg((F.col("minutes") <= minutes).cast("int")).alias(name)
         for name, minutes in _DEADLINE_MINUTES.items()
     )
     medians = exact_medians(delays, ["net"], "minutes").toDF("net", "median_delay_minutes")
-    return delays.groupBy("net").agg(F.count("*").alias("events"), *shares).join(medians, "net")
+    counts = (
+        F.count("minutes").alias("events"),
+        F.count_if(F.isnull("minutes")).alias("already_known"),
+    )
+    return delays.groupBy("net").agg(*counts, *shares).join(medians, "net", "left")
 
 
 def product_counts(raw: DataFrame) -> DataFrame:
@@ -137,7 +147,7 @@ def review_drift_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def report_delay_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how soon each network reports an event, which limits how early an alert can be."""
-    return report_delays(read_messages(spark, data_dir))
+    return report_delays(read_messages(spark, data_dir), read_raw_quakes(spark, data_dir))
 
 
 @job
