@@ -58,3 +58,8 @@ def is_deep_focus(depth_km: Column) -> Column:
 def has_tsunami_flag() -> Column:
     """Whether a row is flagged for a tsunami."""
     return F.col("tsunami") == 1
+
+
+def is_blast() -> Column:
+    """Whether an event's `type` says that people set it off; null without a type."""
+    return F.col("type").rlike("(?i)blast|explosion")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.defaults import LAST_YEAR
 from tremorlake.functions.geo import has_position
+from tremorlake.functions.labels import is_blast
 from tremorlake.functions.times import year_start
 from tremorlake.models.regression import bounded, fit_probability, in_steps, indicator
 from tremorlake.registry import job
@@ -27,12 +28,11 @@ def score_blasts(raw: DataFrame, score_from: int = LAST_YEAR) -> DataFrame:
         F.coalesce(F.cos(sun_angle), F.lit(0)),
         F.coalesce(F.sin(sun_angle), F.lit(0)),
     ]
-    is_blast = F.col("type").rlike("(?i)blast|explosion")
     is_training = (F.col("time") < year_start(score_from)) & F.isnotnull("type")
     dated = raw.where(F.isnotnull("time"))
-    probability = fit_probability(dated.where(is_training), features, is_blast)
+    probability = fit_probability(dated.where(is_training), features, is_blast())
     return dated.where(~is_training).select(
-        "id", "time", is_blast.alias("is_blast"), probability.alias("probability")
+        "id", "time", is_blast().alias("is_blast()"), probability.alias("probability")
     )
 
 

@@ -11,22 +11,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorlake.cleaning.clean import read_cleaned
-from tremorlake.defaults import FIRST_YEAR, LAST_YEAR
 from tremorlake.functions.numbers import floor_div, whole_hundredths
-from tremorlake.functions.times import within_years
 from tremorlake.registry import job
 
 # Magnitudes are binned to tenths, so the lowest bin really starts this far below its label.
-_HALF_BIN = 0.05
+HALF_BIN = 0.05
+
+
+def magnitude_bins(quakes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `count` of each group's rows by magnitude in whole `tenths`, from 0 to 10."""
+    tenths = floor_div(whole_hundredths(F.col("mag")) + 5, 10).alias("tenths")
+    return quakes.where(F.col("mag").between(0, 10)).groupBy(*key, tenths).count()
 
 
 def magnitude_frequency_fit(
     quakes: DataFrame, key: Sequence[str] = ("country",), min_quakes: int = 50
 ) -> DataFrame:
     """The a and b of each group that has `min_quakes` rows from its completeness magnitude."""
-    tenths = floor_div(whole_hundredths(F.col("mag")) + 5, 10).alias("tenths")
     # At most 101 bins per group are left for the window.
-    bins = quakes.where(F.col("mag").between(0, 10)).groupBy(*key, tenths).count()
+    bins = magnitude_bins(quakes, key)
     commonest_first = Window.partitionBy(*key).orderBy(F.desc("count"), "tenths")
     complete = bins.withColumn("peak", F.first("tenths").over(commonest_first))
 
@@ -41,25 +44,11 @@ def magnitude_frequency_fit(
             (F.sum(F.col("tenths") * F.col("count")) / (10 * used)).alias("mean_mag"),
         )
         .where(F.col("quakes_used") >= min_quakes)
-        .withColumn("b_value", math.log10(math.e) / (mean - start + _HALF_BIN))
+        .withColumn("b_value", math.log10(math.e) / (mean - start + HALF_BIN))
         .withColumn("a_value", F.log10("quakes_used") + F.col("b_value") * start)
     )
 
 
-def return_periods(fits: DataFrame, years: int, mags: Sequence[float] = (6, 7)) -> DataFrame:
-    """How often the fits to a catalogue of `years` years expect an event from each of `mags`.
-
-    `chance_in_50_years` is that of at least one such event, if they come independently.
-    """
-    rate = F.col("events_per_year")
-    expected = F.pow(F.lit(10), F.col("a_value") - F.col("b_value") * F.col("from_mag"))
-    return (
-        fits.withColumn("from_mag", F.explode(F.lit([float(mag) for mag in mags])))
-        .select("country", "from_mag", (expected / years).alias("events_per_year"))
-        .withColumns({"return_period_years": 1 / rate, "chance_in_50_years": -F.expm1(-50 * rate)})
-    )
-
-
 @job
 def b_value_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each country's completeness magnitude and how fast larger events get rarer."""
@@ -71,12 +60,3 @@ def completeness_by_network_year(spark: SparkSession, data_dir: str) -> DataFram
     """Show how small an event each network caught each year, to tell new stations from growth."""
     dated = read_cleaned(spark, data_dir, F.isnotnull("time"))
     return magnitude_frequency_fit(dated, ["net", "year"])
-
-
-@job
-def return_periods_by_country(
-    spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
-) -> DataFrame:
-    """Estimate how often each country must expect a strong and a destructive earthquake."""
-    quakes = read_cleaned(spark, data_dir, within_years(F.col("time"), first_year, last_year))
-    return return_periods(magnitude_frequency_fit(quakes), last_year - first_year + 1)
