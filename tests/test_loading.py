@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import odd_rows
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.rows import feature, frame, quake, raw_frame, response
+from tests.support.rows import add_files, feature, frame, quake, raw_frame, response
 from tremorlake.cleaning.clean import clean
 from tremorlake.cleaning.profile import require_filled
 from tremorlake.cleaning.validation import catalogue_rules, validate
@@ -36,9 +36,9 @@ def test_cleaning_twice_equals_cleaning_once(spark):
 
 
 def test_a_gap_that_should_be_filled_is_an_error():
-    require_filled({"rms": 3, "gap": 0}, {"rms": None, "gap": 0.0})
+    require_filled({"rms": 3, "gap": 0}, ["gap"])
     with pytest.raises(ValueError, match="'gap': 2"):
-        require_filled({"rms": 0, "gap": 2}, {"rms": 0.5, "gap": 0.0})
+        require_filled({"rms": 0, "gap": 2}, ["rms", "gap"])
 
 
 def test_loading_replaces_every_year_of_the_table(spark, store, caplog):
@@ -49,11 +49,29 @@ def test_loading_replaces_every_year_of_the_table(spark, store, caplog):
     assert "Loaded 1 rows" in caplog.text
 
 
-def test_a_failed_load_is_reported_and_raised(spark, store, caplog):
-    failing = clean(raw_frame(spark, [quake("a")])).repartition(2)
-    with pytest.raises(Exception, match="stopped"):
-        catalogue_table.replace_catalogue(store, failing.where(F.raise_error("stopped").isNull()))
+@pytest.mark.parametrize(
+    ("gap", "complaint"),
+    [("double(raise_error('stopped'))", "stopped"), ("double(NULL)", "'gap': 1")],
+)
+def test_a_failed_load_is_raised_and_leaves_the_old_table(spark, store, caplog, gap, complaint):
+    catalogue_table.load_catalogue(store, raw_frame(spark, [quake("old")]))
+    failing = clean(raw_frame(spark, [quake("new")])).repartition(2).withColumn("gap", F.expr(gap))
+    with pytest.raises(Exception, match=complaint):
+        catalogue_table.replace_catalogue(store, failing)
     assert "Loading table 'earthquake' failed" in caplog.text
+    assert [row.id for row in catalogue_table.stored_catalogue(store).collect()] == ["old"]
+
+
+def test_the_overview_describes_the_raw_catalogue_and_no_stale_table(
+    spark, store, tmp_path, caplog
+):
+    catalogue_table.load_catalogue(store, raw_frame(spark, [quake("stale")]))
+    data_dir = add_files(tmp_path, raw_quakes=[quake(f"fresh{n}") for n in range(12)])
+    overview = catalogue_table.catalogue_overview(spark, data_dir, store.folder)
+    assert overview.collect() == [("earthquake", 12, 33)]
+    assert caplog.text.count("Preview: {'id': 'fresh") == 10
+    assert any(line.startswith("Databases") and store.database in line for line in caplog.messages)
+    assert f"Tables in {store.database}: ['earthquake']" in caplog.messages
 
 
 def test_preparation_after_a_stop_gives_the_same_table(spark, store, odd_data, monkeypatch, caplog):
@@ -93,6 +111,9 @@ def test_months_written_but_not_recorded_are_not_doubled(spark, store, odd_data,
         patch.setattr(monthly_ingest, "record_finished", stop)
         monthly_ingest.load_months(store, responses, months_per_step=1)
     assert monthly_ingest.finished_months(store) == {date(2019, 1, 1)}
+    offered = sorted({row.start_date.replace(day=1) for row in responses.collect()})
+    written = {row.load_month for row in monthly_ingest.monthly_table(store).collect()}
+    assert written <= set(offered[:2])
 
     summary = monthly_ingest.resume_monthly_ingest(spark, odd_data, store.folder)
     assert_matches_sql(summary, "resume_monthly_ingest", odd_data)

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.cleaning.clean import Fills, fill_gaps, fill_values, read_cleaned
+from tremorlake.cleaning.clean import fill_gaps, fill_values
 from tremorlake.registry import job
 from tremorlake.sources.inputs import read_raw_quakes
 
@@ -18,9 +18,8 @@ def null_counts(columns: Iterable[str]) -> list[Column]:
     return [F.expr(f"count(*) - count({name}) AS {name}") for name in columns]
 
 
-def require_filled(missing: Mapping[str, int], fills: Fills) -> None:
-    """Raise if `missing` counts a null in any column for which `fills` has a value."""
-    filled = (name for name, value in fills.items() if value is not None)
+def require_filled(missing: Mapping[str, int], filled: Iterable[str]) -> None:
+    """Raise if `missing` counts a null in any of the `filled` columns."""
     if gaps := {name: missing[name] for name in filled if missing[name]}:
         raise ValueError(f"Cleaning left gaps: {gaps}")
 
@@ -58,9 +57,3 @@ def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what cleaning puts into each column's gaps, and that it leaves none."""
     return audit_fills(read_raw_quakes(spark, data_dir))
-
-
-@job
-def gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the gaps left in the cleaned catalogue's eight measurement columns."""
-    return missing_counts(read_cleaned(spark, data_dir, with_rms=True).select(*CHECKED_COLUMNS))

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.cleaning.clean import clean, fill_values
-from tremorlake.cleaning.profile import null_counts, require_filled
+from tremorlake.cleaning.clean import CONSTANT_FILLS, clean
+from tremorlake.cleaning.profile import CHECKED_COLUMNS, missing_counts, null_counts, require_filled
 from tremorlake.registry import job
 from tremorlake.schema import CLEAN_COLUMNS
 from tremorlake.sources.inputs import read_raw_quakes
@@ -19,23 +19,31 @@ PREVIEW_ROWS = 10
 
 
 def load_catalogue(store: Store, raw: DataFrame) -> DataFrame:
-    """Clean raw rows, check that the fills leave no gap, and replace the table with them."""
-    fills = fill_values(raw)
-    cleaned = clean(raw, fills)
-    require_filled(cleaned.agg(*null_counts(fills)).first().asDict(), fills)
-    return replace_catalogue(store, cleaned)
+    """Clean raw rows and replace the table with them."""
+    return replace_catalogue(store, clean(raw))
 
 
 def replace_catalogue(store: Store, cleaned: DataFrame) -> DataFrame:
-    """Replace the table with `cleaned`, one partition per year, and return it as stored."""
+    """Replace the table with `cleaned`, one partition per year, and return it as stored.
+
+    If the write fails, or a filled column has gaps when it is read back, the old table stays.
+    """
+    # Late rows would otherwise leave a small file for every task in every year.
+    by_year = cleaned.hint("rebalance", "year")
     try:
-        store.replace_table(CATALOGUE_TABLE, cleaned, partition_by=["year"])
+        store.replace_table(CATALOGUE_TABLE, by_year, partition_by=["year"], check=_check_stored)
     except Exception as error:
         log.error("Loading table '%s' failed: %s", CATALOGUE_TABLE, error)
         raise
-    catalogue = stored_catalogue(store)
-    log.info("Loaded %d rows into table '%s'", catalogue.count(), CATALOGUE_TABLE)
-    return catalogue
+    return stored_catalogue(store)
+
+
+def _check_stored(stored: DataFrame) -> None:
+    counts = stored.agg(F.count("*").alias("rows"), *null_counts(["rms", *CONSTANT_FILLS])).first()
+    # Without any residual at all, there is no median to fill their gaps with.
+    filled = [*CONSTANT_FILLS, "rms"] if counts.rms < counts.rows else CONSTANT_FILLS
+    require_filled(counts.asDict(), filled)
+    log.info("Loaded %d rows into table '%s'", counts.rows, CATALOGUE_TABLE)
 
 
 def stored_catalogue(store: Store) -> DataFrame:
@@ -45,7 +53,7 @@ def stored_catalogue(store: Store) -> DataFrame:
 
 def ensure_catalogue(store: Store, data_dir: str) -> DataFrame:
     """The table, loaded from the raw catalogue first if the store does not have it yet."""
-    if store.has(CATALOGUE_TABLE):
+    if store.has_table(CATALOGUE_TABLE):
         return stored_catalogue(store)
     return load_catalogue(store, read_raw_quakes(store.spark, data_dir))
 
@@ -75,9 +83,12 @@ def load_catalogue_table(
 def catalogue_overview(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give the size of the cleaned table, and log the databases, the tables and a few rows."""
+    """Give the size of the cleaned table, and log the databases, the tables and a few rows.
+
+    The table is loaded anew, so that the figures are those of the raw catalogue as it is now.
+    """
     store = Store.open(spark, output_dir)
-    catalogue = ensure_catalogue(store, data_dir)
+    catalogue = load_catalogue(store, read_raw_quakes(spark, data_dir))
     log.info("Databases: %s", [row[0] for row in spark.sql("SHOW DATABASES").collect()])
     log.info("Tables in %s: %s", store.database, list_tables(store))
     for row in catalogue.take(PREVIEW_ROWS):
@@ -87,3 +98,13 @@ def catalogue_overview(
         F.count("*").alias("row_count"),
         F.lit(len(catalogue.columns)).alias("column_count"),
     )
+
+
+@job
+def gap_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count the gaps left in the cleaned catalogue's eight measurement columns.
+
+    They are counted on the stored table, which is loaded first if the store does not have it.
+    """
+    catalogue = ensure_catalogue(Store.open(spark, output_dir), data_dir)
+    return missing_counts(catalogue.select(*CHECKED_COLUMNS))

@@ -6,7 +6,6 @@ written. A restart skips the months in the ledger and overwrites any others, hal
 
 import logging
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from tremorlake.operators.grouping import least_per_key
 from tremorlake.operators.joins import broadcast_if_small
 from tremorlake.registry import job
 from tremorlake.schema import RAW_TYPES, WHOLE, struct_of
-from tremorlake.session import as_they_finish
 from tremorlake.sources.feed import HTTP_OK, check_responses, feed_events
 from tremorlake.sources.inputs import read_input
 from tremorlake.sources.store import Store
@@ -47,8 +45,8 @@ def load_months(
     """Load the unfinished months up to `stop_after`, oldest first, and return them.
 
     Of a request that was answered well more than once, only the first answer is loaded.
-    `months_per_step` months share one write. Neighbouring steps overlap, so that the executors
-    stay busy, but they enter the ledger in calendar order.
+    `months_per_step` months share one write. A step begins only when the one before it is in the
+    ledger, so a failure never leaves a later step's months behind.
     """
     load_month = month_start(F.col("start_date"))
     offered = {row[0] for row in responses.select(load_month).distinct().collect()}
@@ -59,15 +57,12 @@ def load_months(
     first_answers = _without_repeated_answers(responses, _starts_in(pending))
     events = feed_events(first_answers).withColumn("load_month", load_month)
 
-    def write(months: list[date]) -> list[date]:
+    for first in range(0, len(pending), months_per_step):
+        months = pending[first : first + months_per_step]
         rows = events.where(_starts_in(months)).selectExpr(*_TABLE_SCHEMA.names)
         store.save_partitions(MONTHLY_TABLE, rows, ["load_month"])
-        return months
-
-    steps = (pending[i : i + months_per_step] for i in range(0, len(pending), months_per_step))
-    for written in as_they_finish(store.spark, *(partial(write, step) for step in steps)):
-        record_finished(store, written)
-        log.info("Loaded the months %s to %s", written[0], written[-1])
+        record_finished(store, months)
+        log.info("Loaded the months %s to %s", months[0], months[-1])
     return pending
 
 

@@ -52,7 +52,7 @@ def export_cleaned(store: Store, raw: DataFrame) -> DataFrame:
     log.info("Missing before filling: %s", {name: n for name, n in before.get.items() if n})
     log.info("Missing after filling: %s", {name: written[name] for name in CHECKED_COLUMNS})
     log.info("Saved %d rows of %d columns to %s", written["rows"], len(cleaned.columns), path)
-    require_filled(written, fills)
+    require_filled(written, (name for name, value in fills.items() if value is not None))
     return read_csv(store.spark, path, CLEAN_SCHEMA)
 
 

@@ -3,7 +3,7 @@
 The library itself works with any session: no result depends on the session's time zone.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from operator import call
 from typing import Any
@@ -48,10 +48,5 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order, or raises the error of the first one that failed.
     """
-    return list(as_they_finish(spark, *steps))
-
-
-def as_they_finish(spark: SparkSession, *steps: Callable[[], Any]) -> Iterator[Any]:
-    """Like `side_by_side`, but gives each result as soon as it and all earlier ones are there."""
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
-        yield from pool.map(call, [inheritable_thread_target(spark)(step) for step in steps])
+        return list(pool.map(call, [inheritable_thread_target(spark)(step) for step in steps]))

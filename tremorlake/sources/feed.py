@@ -4,6 +4,7 @@ A body is parsed once against the declared schema. The few that do not fit it ar
 feature by feature, so that a value of the wrong shape costs only itself and never its response.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,8 @@ HTTP_OK = 200
 CAMEL_CASE_NAMES = ["locationSource", "magType", "magError", "magNst", "magSource", "depthError"]
 _JSON_NAMES = {name.lower(): name for name in (*PROPERTY_TYPES, *CAMEL_CASE_NAMES)}
 
+# The name of the field that closes an envelope. It is drawn at random, so no body can hold it.
+_CLOSING_MARKER = f"end_{secrets.token_hex(16)}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -83,7 +86,7 @@ def _with_features(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
     schema = _feature_schema(fields)
     # Spark stops reading at the end of the first JSON value. Inside an envelope, a body with
     # anything missing or left over keeps the reader from reaching the closing marker.
-    envelope = F.concat(F.lit('{"bodies":['), "body", F.lit('],"complete":true}'))
+    envelope = F.concat(F.lit('{"bodies":['), "body", F.lit(f'],"{_CLOSING_MARKER}":true}}'))
     # `misfit` holds broken JSON, but also sound JSON of another shape.
     is_sound = texts["misfit"].isNull() | F.try_parse_json(texts["misfit"]).isNotNull()
     one_by_one = F.transform(_listed(texts), lambda text: F.from_json(text, schema, _STRICT_JSON))
@@ -120,14 +123,15 @@ def _feature_schema(fields: Sequence[str]) -> StructType:
 
 def _parse(envelope: Column, feature_type: DataType) -> Column:
     bodies = ArrayType(struct_of(features=ArrayType(feature_type)))
-    schema = struct_of(bodies=bodies, complete=BooleanType(), misfit=TEXT)
+    schema = struct_of(bodies=bodies, misfit=TEXT, **{_CLOSING_MARKER: BooleanType()})
     return evaluated_once(F.from_json(envelope, schema, _STRICT_JSON))
 
 
 def _listed(parsed: Column) -> Column:
     """The features in a parsed envelope, or null unless it held exactly one object."""
     document = F.get(parsed["bodies"], 0)
-    is_whole = parsed["complete"] & (F.array_size(parsed["bodies"]) == 1) & document.isNotNull()
+    is_alone = parsed[_CLOSING_MARKER] & (F.array_size(parsed["bodies"]) == 1)
+    is_whole = is_alone & document.isNotNull()
     return F.when(is_whole, F.coalesce(document["features"], F.array()))
 
 

@@ -1,7 +1,8 @@
 """Where a job keeps what it writes: one folder, and one database for the named tables in it."""
 
 import hashlib
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -22,6 +23,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below `folder` that the glob `pattern` matches, in order."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, location = locate(spark, f"{literal}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimiser knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
@@ -75,22 +83,38 @@ class Store:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
 
-    def replace_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Save `rows` like `save`, and make them the database's table `name`."""
-        self._create_database()
-        writer = _replacing(rows, partition_by).option("path", self.path(name))
-        writer.saveAsTable(f"{self.database}.{name}", format="parquet")
+    def replace_table(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Make `rows` the database's table `name`, unless writing them or `check` fails.
+
+        A table has two folders. A load replaces the one that is not in use, and `check` sees the
+        rows as they were stored there. Only then does an empty marker file switch the table over.
+        """
+        load = self._loads(name) + 1
+        stored = self.save(self._side(name, load), rows, partition_by)
+        if check:
+            check(stored)
+        file_system, marker = locate(self.spark, self.path(f"{name}/_load-{load:010d}"))
+        file_system.create(marker, False).close()
+        self._register(name, load, rows.schema)
+
+    def has_table(self, name: str) -> bool:
+        """Whether a load of the table `name` has ever succeeded."""
+        return self._loads(name) > 0
 
     def table(self, name: str) -> DataFrame:
-        """The table `name`. A session that does not know it yet picks it up from the folder."""
-        if not self.has(name):
+        """The table `name` as it was last loaded, by this session or by another."""
+        if not (load := self._loads(name)):
             raise MissingTableError(f"{self.folder} holds no table '{name}'. Load it first.")
         catalog, full_name = self.spark.catalog, f"{self.database}.{name}"
-        if not catalog.tableExists(full_name):
-            self._create_database()
-            catalog.createTable(full_name, self.path(name), source="parquet")
-            if any(column.isPartition for column in catalog.listColumns(full_name)):
-                catalog.recoverPartitions(full_name)
+        known = catalog.tableExists(full_name) and catalog.getTable(full_name).description
+        if known != f"load {load}":
+            self._register(name, load)
         return self.spark.table(full_name)
 
     @contextmanager
@@ -104,6 +128,27 @@ class Store:
         finally:
             catalog.setCurrentDatabase(earlier)
 
+    def _loads(self, name: str) -> int:
+        markers = matching_paths(self.spark, self.path(name), "_load-*")
+        return int(markers[-1].rpartition("-")[2]) if markers else 0
+
+    @staticmethod
+    def _side(name: str, load: int) -> str:
+        return f"{name}/side-{load % 2}"
+
+    def _register(self, name: str, load: int, schema: StructType | None = None) -> None:
+        """Point the database's table at the files of `load`. Dropping it deletes no file."""
+        catalog, full_name = self.spark.catalog, f"{self.database}.{name}"
+        folder = self.path(self._side(name, load))
+        self._create_database()
+        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": full_name})
+        is_partitioned = bool(matching_paths(self.spark, folder, "*=*"))
+        # Spark finds partitions only while it infers the schema.
+        declared = None if is_partitioned else schema
+        catalog.createTable(full_name, folder, "parquet", declared, description=f"load {load}")
+        if is_partitioned:
+            catalog.recoverPartitions(full_name)
+
     def _create_database(self) -> None:
         self.spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
