@@ -17,7 +17,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.rows import feature, frame, raw_frame, response
 from tremorlake.schema import RAW_COLUMNS, RAW_SCHEMA, WHOLE, struct_of
 from tremorlake.scratch import CHECKPOINT_SETTING, checkpointed, shared_folder, staged
-from tremorlake.sources import csv_lines
+from tremorlake.sources import buckets, csv_lines
 from tremorlake.sources.csv_files import read_csv, write_csv
 from tremorlake.sources.feed import check_responses, feed_events
 from tremorlake.sources.store import MissingTableError, Store
@@ -28,6 +28,7 @@ def test_a_good_body_is_exactly_one_json_object(spark):
     sound = json.dumps({"features": [feature("a"), feature(None)]})
     records = {sound: 2, "{}": 0, '{"features":null}': 0, '{"features":{}}': 0}
     broken = [None, "", "null", "7", "<html>", sound[:-1], sound[:90], sound + "x", f"[{sound}]"]
+    broken.append(sound + '],"complete":true} junk')
     responses = [response(n, body) for n, body in enumerate([*records, *broken])]
     responses += [response(98, sound, status_code=500), response(99, sound, status_code=None)]
     checked = check_responses(frame(spark, "feed_responses", responses)).orderBy("response_id")
@@ -109,8 +110,10 @@ def test_a_session_that_does_not_know_a_table_finds_it_in_the_folder(spark, stor
     assert_same_rows(Store.open(spark, store.folder).table("numbers").collect(), rows.collect())
 
 
-def test_versions_of_a_table_add_up_like_a_dictionary(spark, store):
-    table = VersionedTable(store, "t", struct_of(k=WHOLE, v=WHOLE), ["k"], "k", fan_in=2)
+@pytest.mark.parametrize("layout", [{"cluster_by": "k"}, {"indexed_by": ["k"]}])
+def test_versions_of_a_table_add_up_like_a_dictionary(spark, store, monkeypatch, layout):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 3)
+    table = VersionedTable(store, "t", struct_of(k=WHOLE, v=WHOLE), ["k"], fan_in=2, **layout)
     draw, states = random.Random(4), [{}]
     for version in range(7):
         assert table.versions() == version
@@ -118,23 +121,26 @@ def test_versions_of_a_table_add_up_like_a_dictionary(spark, store):
         table.write(spark.createDataFrame(changes, ["k", "v", REMOVED]), version)
         merged = states[-1] | {k: None if removed else v for k, v, removed in changes}
         states.append({k: v for k, v in merged.items() if v is not None})
-    for before in (0, 3, 4, 7):
-        assert_same_rows(table.read(before).collect(), states[before].items())
+        assert_same_rows(table.read(before=version).collect(), states[version].items())
+    assert_same_rows(table.read().collect(), states[-1].items())
     narrowed = table.read(where=F.col("k") > 1, matching=spark.range(6).toDF("k"))
     assert_same_rows(narrowed.collect(), [(k, v) for k, v in states[-1].items() if 1 < k < 6])
 
 
-def test_merged_folders_are_enough_to_read_a_table(spark, tmp_path):
-    original, pruned = (
-        VersionedTable(Store.open(spark, tmp_path), name, struct_of(id=WHOLE), fan_in=2)
-        for name in ("original", "pruned")
+def test_merged_folders_are_deleted_only_by_the_run_that_wrote_them(spark, tmp_path):
+    own, inherited = (
+        VersionedTable(Store.open(spark, tmp_path), name, struct_of(id=WHOLE), fan_in=3)
+        for name in ("own", "inherited")
     )
-    for version in range(5):
-        original.write(spark.range(version, version + 1), version)
-    for folder in ("versions-0000000000-0000000003", "versions-0000000004-0000000004"):
-        shutil.copytree(tmp_path / "original" / folder, tmp_path / "pruned" / folder)
-    assert pruned.versions() == 5
-    assert_same_rows(pruned.read().collect(), spark.range(5).collect())
+    own.write(spark.range(1), 0)
+    shutil.copytree(tmp_path / "own", tmp_path / "inherited")
+    for table, left in ((own, []), (inherited, [(0, 0)])):
+        for version in range(1, 5):
+            table.write(spark.range(version, version + 1), version)
+        names = sorted(folder.name.split("-")[1:] for folder in (tmp_path / table.name).iterdir())
+        assert [(int(first), int(last)) for first, last in names] == [*left, (0, 2), (3, 3), (4, 4)]
+        assert table.versions() == 5
+        assert_same_rows(table.read().collect(), spark.range(5).collect())
 
 
 def test_a_version_that_failed_halfway_is_not_seen(spark, store):

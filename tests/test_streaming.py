@@ -1,15 +1,17 @@
 """Stored results do not depend on batching, arrival order, redelivery or a failed batch."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from tests.support import odd_rows
 from tests.support.compare import assert_matches_sql
-from tests.support.rows import add_files, later, message
+from tests.support.rows import add_files, later, message, quake
 from tremorlake.registry import all_jobs
-from tremorlake.sources import inputs
+from tremorlake.sources import buckets, inputs
 from tremorlake.sources.versioned_table import VersionedTable
 from tremorlake.streaming import event_state, feed_ingest, followers, windows
 
@@ -53,6 +55,39 @@ def test_shuffled_batches_with_a_stop_before_a_commit(spark, store, tmp_path, mo
     assert_matches_sql(all_jobs()[name](spark, data_dir, store.folder), name, data_dir)
 
 
+@pytest.mark.parametrize(
+    ("name", "history"),
+    [
+        ("stream_catalogue_changes", "catalogue_index"),
+        ("stream_live_country_totals", "counted_events"),
+        ("stream_first_alerts", "alerts"),
+        ("stream_strong_quake_followers", "follower_reports"),
+    ],
+)
+def test_a_small_batch_reads_little_of_a_long_history(spark, tmp_path, monkeypatch, name, history):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 40)
+    past = [message(n, f"e{n}", time=later(minutes=50 * n), mag=6.0) for n in range(700)]
+    catalogue = [quake(f"e{n}") for n in range(700)]
+    data_dir = add_files(tmp_path, raw_quakes=catalogue, quake_updates=past)
+    lake = tmp_path / "lake"
+    all_jobs()[name](spark, data_dir, lake)
+    stored = set((lake / history).rglob("*.parquet"))
+
+    read, opened = DataFrameReader.parquet, set()
+
+    def recorded(reader, *paths, **options):
+        rows = read(reader, *paths, **options)
+        if spark.streams.active:
+            opened.update(Path(file.removeprefix("file://")) for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recorded)
+    revision = message(900, "e5", time=later(minutes=260), mag=7.0, updated=later(days=1))
+    result = all_jobs()[name](spark, add_files(tmp_path, quake_updates=[revision]), lake)
+    assert 0 < len(stored & opened) <= len(stored) / 10
+    assert_matches_sql(result, name, data_dir)
+
+
 def test_a_restarted_feed_appends_only_new_responses(spark, store, tmp_path):
     responses = odd_rows.responses()
     for arrived in (responses[::2], responses[1::2], []):

@@ -5,8 +5,9 @@ key. Writing a version again replaces it, which makes a retried batch harmless.
 are merged into one, every 16 of those again, and so on, so a reader opens few folders and a row
 is copied only a few times in its life.
 
-Folders are named after the versions that they hold. Those that a merged one covers are left in
-place for readers under way, and may be deleted once a later version has been written.
+Folders are named after the versions that they hold. Those that a merged one covers are kept for two
+more versions, for retries and readers under way. After that this process deletes the ones that it
+wrote itself; any that an earlier run left can be deleted by hand.
 """
 
 import math
@@ -20,6 +21,8 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 from tremorlake.operators.grouping import greatest_per_key
 from tremorlake.operators.joins import broadcast_if_small
 from tremorlake.schema import struct_of
+from tremorlake.scratch import locate
+from tremorlake.sources.buckets import read_buckets, save_in_buckets
 from tremorlake.sources.store import Store, no_rows
 
 # Rows may carry this flag when they are written: true deletes the row's key.
@@ -27,6 +30,9 @@ REMOVED = "_removed"
 _VERSION = "_version"
 _BOOKKEEPING = struct_of(**{_VERSION: LongType(), REMOVED: BooleanType()})
 _MERGE_LEVELS = 5
+_GRACE_VERSIONS = 2
+
+_written_by_this_run: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -34,7 +40,8 @@ class VersionedTable:
     """A table with one writer, whose versions count from 0. Without a `key` it only appends.
 
     Keys must not be null. `cluster_by` names a column that merged files are sorted by, so that a
-    filter on it can skip most of them.
+    filter on it can skip most of them. With `indexed_by`, large folders are instead split into
+    buckets by those columns, and a read that matches on them opens only its own buckets.
     """
 
     store: Store
@@ -43,6 +50,7 @@ class VersionedTable:
     key: Sequence[str] = ()
     cluster_by: str | None = None
     fan_in: int = 16
+    indexed_by: Sequence[str] = ()
 
     def versions(self) -> int:
         """The number of complete versions, which is also the number of the next one."""
@@ -60,11 +68,12 @@ class VersionedTable:
             *self.schema.names, F.lit(version).cast("long").alias(_VERSION), removed.alias(REMOVED)
         )
         end = version + 1
-        stored = self.store.save(self._folder(range(version, end)), marked)
-        for size in self._sizes[1:]:
-            if end % size == 0:
-                self._merge(range(end - size, end))
-        return stored.drop(_VERSION)
+        self._save(range(version, end), marked)
+        for whole in self._merged_at(end):
+            self._merge(whole)
+        for whole in self._merged_at(end - _GRACE_VERSIONS):
+            self._remove_parts_of(whole)
+        return self._scan([range(version, end)]).drop(_VERSION)
 
     def read(
         self,
@@ -81,18 +90,21 @@ class VersionedTable:
         if not parts:
             return no_rows(self.store.spark, self.schema)
         wanted = None if matching is None else broadcast_if_small(matching.distinct())
+        is_lookup = wanted is not None and set() < set(self.indexed_by) <= set(wanted.columns)
+        index_keys = wanted.select(*self.indexed_by) if is_lookup else None
 
-        def narrowed(rows: DataFrame) -> DataFrame:
+        def narrowed(some: Sequence[range]) -> DataFrame:
+            rows = self._scan(some, index_keys)
             rows = rows if where is None else rows.where(where)
             return rows if wanted is None else rows.join(wanted, wanted.columns, "semi")
 
         if self.key and len(parts) > 1:
             # The oldest part is the bulk of the table. It is not shuffled while changes are few.
-            bulk, changes = narrowed(self._scan(parts[:1])), narrowed(self._scan(parts[1:]))
+            bulk, changes = narrowed(parts[:1]), narrowed(parts[1:])
             kept = bulk.join(broadcast_if_small(changes.select(*self.key)), [*self.key], "anti")
             rows = kept.unionByName(self._newest(changes) if len(parts) > 2 else changes)
         else:
-            rows = narrowed(self._scan(parts))
+            rows = narrowed(parts)
         return rows.where(~F.col(REMOVED)).select(*self.schema.names)
 
     def combined_with(self, rows: DataFrame, version: int, *aggregates: Column) -> DataFrame:
@@ -119,17 +131,38 @@ class VersionedTable:
             yield part
             first = part.stop
 
-    def _merge(self, whole: range) -> None:
+    def _merged_at(self, end: int) -> list[range]:
+        """The folders that are merged once there are `end` versions, smallest first."""
+        return [range(end - size, end) for size in self._sizes[1:] if end > 0 and end % size == 0]
+
+    def _parts_of(self, whole: range) -> list[range]:
         step = len(whole) // self.fan_in
-        parts = [part for first in whole[::step] for part in self._parts(first, first + step)]
-        rows = self._newest(self._scan(parts))
+        return [part for first in whole[::step] for part in self._parts(first, first + step)]
+
+    def _merge(self, whole: range) -> None:
+        rows = self._newest(self._scan(self._parts_of(whole)))
         if self.cluster_by:
             rows = rows.orderBy(self.cluster_by, F.xxhash64(*self.schema.names))
-        self.store.save(self._folder(whole), rows)
+        self._save(whole, rows)
+
+    def _remove_parts_of(self, whole: range) -> None:
+        if self.store.has(self._folder(whole)):
+            folders = {self.store.path(self._folder(part)) for part in self._parts_of(whole)}
+            for folder in folders & _written_by_this_run:
+                file_system, location = locate(self.store.spark, folder)
+                file_system.delete(location, True)
+                _written_by_this_run.remove(folder)
+
+    def _save(self, part: range, rows: DataFrame) -> None:
+        if self.indexed_by:
+            save_in_buckets(self.store, self._folder(part), rows, self.indexed_by)
+        else:
+            self.store.save(self._folder(part), rows)
+        _written_by_this_run.add(self.store.path(self._folder(part)))
 
-    def _scan(self, parts: Sequence[range]) -> DataFrame:
-        reader = self.store.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING]))
-        return reader.parquet(*(self.store.path(self._folder(part)) for part in parts))
+    def _scan(self, parts: Sequence[range], index_keys: DataFrame | None = None) -> DataFrame:
+        schema = StructType([*self.schema, *_BOOKKEEPING])
+        return read_buckets(self.store, list(map(self._folder, parts)), schema, index_keys)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return greatest_per_key(rows, self.key, [_VERSION]) if self.key else rows

@@ -1,9 +1,11 @@
 """What the live messages would do to the stored catalogue, counted by the day they came in.
 
-A plain join of the stream with the catalogue would shuffle the whole catalogue for every batch.
-Here a batch first picks out the catalogue's entries for its own ids.
+A plain join of the stream with the catalogue would read the whole catalogue for every batch. Here
+each id's latest `updated` is stored once, in buckets by id, and a batch opens only its own buckets.
+That index is built again when the catalogue's files have changed.
 """
 
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,24 +14,44 @@ from pyspark.sql.types import DateType
 
 from tremorlake.operators.joins import broadcast_if_small
 from tremorlake.registry import job
-from tremorlake.schema import TEXT, WHOLE, struct_of
-from tremorlake.scratch import checkpointed
-from tremorlake.sources.inputs import read_input
+from tremorlake.schema import TEXT, TIME, WHOLE, struct_of
+from tremorlake.scratch import checkpointed, locate
+from tremorlake.sources.buckets import read_buckets, save_in_buckets
+from tremorlake.sources.inputs import input_path, read_input
 from tremorlake.sources.store import Store
 from tremorlake.sources.updates import is_withdrawal, stream_messages
 from tremorlake.sources.versioned_table import VersionedTable
 from tremorlake.streaming.runner import catch_up, each_batch
 
+CATALOGUE_INDEX = "catalogue_index"
+
+_INDEX_SCHEMA = struct_of(id=TEXT, updated=TIME)
 _KEY = ["day", "kind"]
 _SEEN_SCHEMA = struct_of(day=DateType(), kind=TEXT, id=TEXT, message_id=WHOLE)
 _COUNT_SCHEMA = struct_of(day=DateType(), kind=TEXT, messages=WHOLE, events=WHOLE)
 
 
-def classify_messages(messages: DataFrame, catalogue: DataFrame) -> DataFrame:
+def index_catalogue(store: Store, data_dir: str) -> None:
+    """Store the latest `updated` of each id of the raw catalogue, unless that is up to date."""
+    file_system, source = locate(store.spark, input_path(data_dir, "raw_quakes"))
+    catalogue = read_input(store.spark, data_dir, "raw_quakes")
+    files = sorted(
+        (file.getPath().toString(), file.getLen(), file.getModificationTime())
+        for file in file_system.listStatus(source)
+    )
+    state = hashlib.sha256(repr(files).encode()).hexdigest()
+    file_system, marker = locate(store.spark, store.path(f"{CATALOGUE_INDEX}/_source-{state}"))
+    if not file_system.exists(marker):
+        latest = catalogue.groupBy("id").agg(F.max("updated").alias("updated"))
+        save_in_buckets(store, CATALOGUE_INDEX, latest, ["id"])
+        file_system.create(marker).close()
+
+
+def classify_messages(store: Store, messages: DataFrame) -> DataFrame:
     """Add each message's `kind`: 'unusable', 'withdrawal', 'new', 'revision' or 'stale'."""
     ids = broadcast_if_small(messages.select("id").distinct())
-    entries = catalogue.join(ids, "id", "semi").groupBy("id")
-    entries = entries.agg(F.struct(F.max("updated").alias("updated")).alias("entry"))
+    index = read_buckets(store, [CATALOGUE_INDEX], _INDEX_SCHEMA, ids)
+    entries = index.join(ids, "id", "semi").select("id", F.struct("updated").alias("entry"))
     updated, stored = F.col("updated"), F.col("entry.updated")
     kind = (
         F.when(~F.col("has_properties"), "unusable")
@@ -42,29 +64,26 @@ def classify_messages(messages: DataFrame, catalogue: DataFrame) -> DataFrame:
     return looked_up.withColumn("kind", kind).drop("entry")
 
 
-def count_changes(store: Store, messages: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Keep the number of distinct messages and events per day of arrival and kind."""
-    seen = VersionedTable(store, "classified_messages", _SEEN_SCHEMA, cluster_by="day")
+def count_changes(store: Store, messages: DataFrame) -> DataFrame:
+    """Keep the number of distinct messages and events per day of arrival and kind.
+
+    The store must hold the index that `index_catalogue` makes.
+    """
+    seen = VersionedTable(store, "classified_messages", _SEEN_SCHEMA, indexed_by=["id"])
     counts = VersionedTable(store, "daily_changes", _COUNT_SCHEMA, _KEY)
     day = F.col("received_at").cast("date").alias("day")
     arrivals = messages.select("message_id", day, "id", "has_properties", "status", "updated")
-    handle = partial(_add_counts, seen, counts, catalogue)
-    catch_up(store, daily_changes=each_batch(arrivals, handle))
+    catch_up(store, daily_changes=each_batch(arrivals, partial(_add_counts, seen, counts)))
     return counts.read()
 
 
 def _add_counts(
-    seen: VersionedTable,
-    counts: VersionedTable,
-    catalogue: DataFrame,
-    batch: DataFrame,
-    number: int,
+    seen: VersionedTable, counts: VersionedTable, batch: DataFrame, number: int
 ) -> None:
     arrived = checkpointed(batch.distinct())
-    since = F.col("day") >= arrived.agg(F.min("day")).scalar()
-    earlier = seen.read(before=number, where=since, matching=arrived.select("day", "id"))
+    earlier = seen.read(before=number, matching=arrived.select("day", "id"))
     first_deliveries = arrived.join(earlier, "message_id", "anti")
-    fresh = seen.write(classify_messages(first_deliveries, catalogue), number)
+    fresh = seen.write(classify_messages(seen.store, first_deliveries), number)
 
     counted = earlier.select(*_KEY, "id").distinct().withColumn("counted", F.lit(True))
     additions = (
@@ -82,5 +101,6 @@ def stream_catalogue_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count per day how many live messages are new, revisions, stale or withdrawals."""
-    catalogue = read_input(spark, data_dir, "raw_quakes")
-    return count_changes(Store.open(spark, output_dir), stream_messages(spark, data_dir), catalogue)
+    store = Store.open(spark, output_dir)
+    index_catalogue(store, data_dir)
+    return count_changes(store, stream_messages(spark, data_dir))

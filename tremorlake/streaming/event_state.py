@@ -51,7 +51,8 @@ def track_country_totals(store: Store, messages: DataFrame) -> DataFrame:
     """Keep each country's totals, adding an event's new version and taking back its old one."""
     versions = _current_versions(messages, "updated", "place", "mag")
     versions = versions.select("id", "country", "mag", REMOVED)
-    counted = VersionedTable(store, "counted_events", versions.drop(REMOVED).schema, key=["id"])
+    schema = versions.drop(REMOVED).schema
+    counted = VersionedTable(store, "counted_events", schema, key=["id"], indexed_by=["id"])
     totals = VersionedTable(
         store, "country_totals", struct_of(country=TEXT, **_COUNTRY_SUMS), key=["country"]
     )
@@ -109,7 +110,7 @@ def raise_alerts(store: Store, messages: DataFrame) -> DataFrame:
         )
     )
     alerts = least_per_key(calls, ["id", "alert"], ["alerted_at", "message_id"])
-    table = VersionedTable(store, "alerts", alerts.schema, key=["id", "alert"])
+    table = VersionedTable(store, "alerts", alerts.schema, key=["id", "alert"], indexed_by=["id"])
 
     def store_new(batch: DataFrame, number: int) -> None:
         # The stream repeats an alert with each further message that calls for it.

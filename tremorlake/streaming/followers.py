@@ -24,14 +24,15 @@ from tremorlake.sources.versioned_table import VersionedTable
 from tremorlake.streaming.runner import catch_up, each_batch, timely_reports
 
 _HOUR = ["country", "hour"]
+_PAIR = ["strong_id", "follower_id"]
 _REPORT_SCHEMA = struct_of(country=TEXT, hour=WHOLE, id=TEXT, t=WHOLE, is_strong=BooleanType())
 _PAIR_SCHEMA = struct_of(strong_id=TEXT, follower_id=TEXT, delay_seconds=NUMBER)
 
 
 def pair_followers(store: Store, messages: DataFrame) -> DataFrame:
     """Keep every pair of a strong event and a follower, with the least delay of their versions."""
-    past = VersionedTable(store, "follower_reports", _REPORT_SCHEMA, cluster_by="hour")
-    pairs = VersionedTable(store, "follower_pairs", _PAIR_SCHEMA, key=["strong_id", "follower_id"])
+    past = VersionedTable(store, "follower_reports", _REPORT_SCHEMA, indexed_by=_HOUR)
+    pairs = VersionedTable(store, "follower_pairs", _PAIR_SCHEMA, key=_PAIR, indexed_by=_PAIR[:1])
     reports = (
         timely_reports(messages)
         .where(F.isnotnull("place"))
@@ -52,8 +53,8 @@ def _add_pairs(past: VersionedTable, pairs: VersionedTable, batch: DataFrame, nu
     if number == 0:
         matches = _matches(fresh, fresh)
     else:
-        first, last = fresh.agg(F.min("hour") - 1, F.max("hour") + 1).first()
-        earlier = past.read(before=number, where=F.col("hour").between(F.lit(first), F.lit(last)))
+        around = F.explode(F.sequence(F.col("hour") - 1, F.col("hour") + 1)).alias("hour")
+        earlier = past.read(before=number, matching=fresh.select("country", around))
         matches = _matches(fresh, fresh.union(earlier)).union(_matches(earlier, fresh))
     least_delay = F.min("delay_seconds").alias("delay_seconds")
     pairs.write(pairs.combined_with(matches, number, least_delay), number)
