@@ -7,7 +7,15 @@ import pytest
 from tests.support import brute_force, odd_rows
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.rows import add_files, later, quake, swarm
-from tremorlake.seismicity import aftershocks, decluster, maps, neighbours, pairs, sequences
+from tremorlake.seismicity import (
+    aftershocks,
+    decluster,
+    maps,
+    neighbours,
+    pairs,
+    precedents,
+    sequences,
+)
 from tremorlake.seismicity.events import read_events
 from tremorlake.seismicity.smoothing import smoothed_counts
 
@@ -61,6 +69,23 @@ def test_declustering_when_tiles_are_small_and_overfull(spark, crowded_data):
     assert_same_rows(found.collect(), brute_force.mainshocks(crowded_data))
 
 
+def test_tiny_independent_events_are_declustered_on_tiles_cut_in_time(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "tremorlake")
+    quakes = swarm("tiny", 3000, degrees=1, days=400, mags=[0, 0.5, 1, 1.5])
+    data_dir = add_files(tmp_path, raw_quakes=[*quakes, *swarm("strong", 12, degrees=1, days=400)])
+    found = decluster.decluster(read_events(spark, data_dir), events_per_tile=30)
+    assert_same_rows(found.collect(), brute_force.mainshocks(data_dir))
+    assert "micros=None" not in caplog.messages[0]
+
+
+@pytest.mark.parametrize("dense_from", [0, precedents.DENSE_CATALOGUE])
+def test_precedents_in_small_blocks_and_boxes(spark, crowded_data, monkeypatch, dense_from):
+    monkeypatch.setattr(precedents, "SHARD_ROWS", (100, 400))
+    monkeypatch.setattr(precedents, "DIRECT_COMPARISONS", 4)
+    found = precedents.precedents(read_events(spark, crowded_data), dense_from=dense_from)
+    assert_matches_sql(found, "strongest_since", crowded_data)
+
+
 def test_declustering_with_placeholder_magnitudes_and_stray_dates(spark, tmp_path):
     quakes = [
         *swarm("world", 200, centre=(0, 0), degrees=80, days=900, mags=[-9.99, 3, 5, 7, 12]),

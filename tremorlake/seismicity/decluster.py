@@ -3,35 +3,43 @@
 Events take turns, strongest first. One that is still unclaimed at its turn is a main shock, and
 claims the later turns inside a window of distance and time that grows with its magnitude.
 
-That rule is sequential, but only among neighbours, so each tile of the globe plays it through by
-itself. What hangs on an event of another tile stays undecided, and so do the late turns of a
-crowded tile. A join then drops the undecided events that the new main shocks claim, and the rest
-go into the next pass, on different tiles. Events are only ever joined to main shocks, which keep
-each other at a distance, so a dense swarm does not turn into pairs.
+That rule is sequential, but only among neighbours, so each tile of space and time plays it through
+by itself. What hangs on an event of another tile stays undecided, and so do the weak events of a
+crowded tile. A join then settles the undecided events that the new main shocks claim. The rest go
+into the next pass, on tiles that are sized for their own number and windows, so that the tasks
+grow with the data. Events are only ever joined to main shocks, which keep each other at a distance,
+so a dense swarm does not turn into pairs, and no event meets a main shock in two joins.
 """
 
-import math
+import logging
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.functions.geo import EARTH_DIAMETER_KM, SPACE_AXES, chord_of, squared_chord
+from tremorlake.functions.geo import SPACE_AXES, chord_of, squared_chord
 from tremorlake.functions.times import DAY, from_epoch_micros
 from tremorlake.operators.grid import Grid, around
 from tremorlake.operators.grouping import top_per_group
 from tremorlake.operators.joins import broadcast_if_small, sharded_join
 from tremorlake.registry import job
-from tremorlake.scratch import measured, staged_counted
+from tremorlake.scratch import Workspace, measured
 from tremorlake.seismicity.events import read_events
 
+log = logging.getLogger(__name__)
+
 # Tiles are sized for this many events on average, and play about this many turns at most.
 EVENTS_PER_TILE = 2_000
 TURNS_PER_TILE = 100_000
 
-_MIN_TILE_KM = 500
+# A tile is at least this wide, and this many average windows across and long.
+_MIN_TILE_KM = 50
+_WINDOWS_PER_TILE = 4
+# Borders in time cost further passes, so tiles get them only when they are narrower than this.
+_TIMELESS_TILE_KM = 500
 _CUTOFF_SAMPLES = 16
 # Windows are filed on the fine grid. No real event exceeds magnitude 10, but a placeholder such as
 # 99 claims the whole globe for ever. Such windows go on the coarse grid.
@@ -69,10 +77,8 @@ def yearly_mainshocks(events: DataFrame) -> DataFrame:
 
 def _play_in_passes(events: DataFrame, events_per_tile: int, turns_per_tile: int) -> DataFrame:
     """Each event's `id`, `t`, `mainshock_id` and whether it `is_mainshock`."""
-    events, remaining, last_time, has_unreal_mags = measured(
-        events, F.count("*"), F.max("t"), F.max("mag") > _GREATEST_REAL_MAG
-    )
-    grids = [_COARSE_GRID, _FINE_GRID] if has_unreal_mags else [_FINE_GRID]
+    events, last_time, left = measured(events, F.max("t"), _outlook(F.lit(True)))
+    grids = [_COARSE_GRID, _FINE_GRID] if left.has_unreal_mags else [_FINE_GRID]
     # Windows end just after the last event at the latest, so that none overflows.
     lasts = F.least(window_days(F.col("mag")) * DAY, F.lit(last_time) - F.col("t") + DAY)
     events = events.withColumns(
@@ -80,26 +86,75 @@ def _play_in_passes(events: DataFrame, events_per_tile: int, turns_per_tile: int
     )
 
     is_unsure, is_main = F.isnull("mainshock_id"), F.col("id") == F.col("mainshock_id")
-    undecided, passes = events, []
-    while True:
-        side = EARTH_DIAMETER_KM * math.sqrt(math.pi * events_per_tile / max(remaining, 1))
-        # The small growth moves the tiles' borders even when nothing else changes their size.
-        tiles = Grid(max(side, _MIN_TILE_KM) * (1 + len(passes) / 20))
-        limit = turns_per_tile if remaining > turns_per_tile else None
-        verdicts, remaining = measured(_play_tiles(undecided, tiles, limit), F.count_if(is_unsure))
-        passes.append(verdicts)
-        if remaining:
-            claims = _first_claims(verdicts.where(is_unsure), verdicts.where(is_main), grids)
-            unclaimed = verdicts.where(is_unsure).join(claims, "id", "anti")
-            undecided, remaining = staged_counted(unclaimed.select(*events.columns))
-        if not remaining:
+    undecided, played, claimed = events, [], []
+    for number in count():
+        tiles = _tiles(left, events_per_tile, number)
+        log.info("Pass %d plays %d events on %s", number + 1, left.events, tiles)
+        limit = turns_per_tile if left.events > turns_per_tile else None
+        verdicts, unsure = measured(_play_tiles(undecided, tiles, limit), F.count_if(is_unsure))
+        played.append(verdicts.where(~is_unsure).withColumn("pass", F.lit(number)))
+        if not unsure:
             break
+        undecided = verdicts.where(is_unsure).select(*events.columns)
+        claims = _first_claims(undecided, verdicts.where(is_main), grids)
+        looked_up, left = Workspace(events.sparkSession).measured(
+            undecided.join(claims, "id", "left"), _outlook(F.isnull("claim"))
+        )
+        claimed.append(looked_up.where(F.isnotnull("claim")).withColumn("pass", F.lit(number)))
+        undecided = looked_up.where(F.isnull("claim")).select(*events.columns)
+        if not left.events:
+            break
+
+    results = reduce(DataFrame.union, played)
+    if claimed:
+        settled = reduce(DataFrame.union, claimed)
+        if number:
+            settled = _reconsidered(settled, results.where(is_main & (F.col("pass") > 0)), grids)
+        named = settled.withColumn("mainshock_id", F.col("claim.id"))
+        results = results.unionByName(named.drop("claim"))
+    return results.select("id", "t", "mainshock_id", is_main.alias("is_mainshock"))
+
+
+def _outlook(is_open: Column) -> Column:
+    """An aggregate with what `_tiles` must know of the events that are still to be played."""
+    mag = F.when(is_open, F.col("mag"))
+    cell = F.when(is_open, _FINE_GRID.cell(F.struct("t", *SPACE_AXES)))
+    return F.struct(
+        F.count(mag).alias("events"),
+        F.approx_count_distinct(cell, 0.2).alias("cells"),
+        F.avg(window_km(mag)).alias("km"),
+        F.avg(window_days(mag)).alias("days"),
+        (F.max(mag) > _GREATEST_REAL_MAG).alias("has_unreal_mags"),
+    )
+
+
+def _tiles(left: Row, events_per_tile: int, number: int) -> Grid:
+    """Tiles that hold about `events_per_tile` of the events `left`, where these lie."""
+    if left.has_unreal_mags or not left.events:
+        km, micros = _COARSE_GRID.km, None
+    else:
+        scale = (events_per_tile * left.cells / left.events) ** (1 / 3)
+        km = max(scale * _FINE_GRID.km, _WINDOWS_PER_TILE * 2 * left.km, _MIN_TILE_KM)
+        spans = scale**3 * (_FINE_GRID.km / km) ** 2
+        micros = max(spans * _FINE_GRID.micros, _WINDOWS_PER_TILE * left.days * DAY, 1)
+    # The small growth moves the tiles' borders even when nothing else changes their size.
+    growth = 1 + number / 20
+    return Grid(km * growth, round(micros * growth) if km < _TIMELESS_TILE_KM else None)
 
-    # The first pass names nearly every claimer. The rest are looked up among all main shocks.
-    mainshocks = reduce(DataFrame.union, passes).where(is_main)
-    named = passes[0].where(~is_unsure).select("id", "t", "mainshock_id")
-    looked_up = _first_claims(passes[0].where(is_unsure), mainshocks, grids)
-    return named.union(looked_up).withColumn("is_mainshock", is_main)
+
+def _reconsidered(claimed: DataFrame, mainshocks: DataFrame, grids: list[Grid]) -> DataFrame:
+    """Hand `claimed` events over to main shocks of a later pass but an earlier turn."""
+    main, event = F.col("main"), F.col("event")
+    contested = claimed
+    if grids == [_FINE_GRID]:
+        windows = _windows(mainshocks, _FINE_GRID)
+        earliest = windows.groupBy("cell").agg(F.min(_turn(main)).alias("turn"))
+        placed = claimed.withColumn("cell", _FINE_GRID.cell(F.struct("t", *SPACE_AXES)))
+        contested = placed.join(broadcast_if_small(earliest), "cell").where("turn < claim")
+    is_better = (main["pass"] > event["pass"]) & (_turn(main) < event["claim"])
+    better = _first_claims(contested, mainshocks, grids, is_better).toDF("id", "better")
+    revised = claimed.join(better, "id", "left").withColumn("claim", F.coalesce("better", "claim"))
+    return revised.drop("better")
 
 
 def _turn(event: Column) -> Column:
@@ -107,24 +162,34 @@ def _turn(event: Column) -> Column:
     return F.struct(weakness, event["t"].alias("t"), event["id"].alias("id"))
 
 
-def _first_claims(events: DataFrame, mainshocks: DataFrame, grids: list[Grid]) -> DataFrame:
-    """The `mainshock_id` of each event that is one of `mainshocks`, or that one of them claims."""
+def _windows(mainshocks: DataFrame, grid: Grid) -> DataFrame:
+    """Each `main` shock that belongs on `grid`, with every `cell` that its window reaches."""
+    main = F.col("main")
+    filed = mainshocks.where((F.col("mag") > _GREATEST_REAL_MAG) == (grid == _COARSE_GRID))
+    window = around(main, main["reach"], main["t"], main["until"])
+    return grid.cover(filed.select(F.struct("*").alias("main")), window)
+
+
+def _first_claims(
+    events: DataFrame, mainshocks: DataFrame, grids: list[Grid], counts: Column | bool = True
+) -> DataFrame:
+    """The `id` of each event in a window of `mainshocks`, and as `claim` the first such turn.
+
+    `counts` is a further condition on `main` and `event`.
+    """
     main, event = F.col("main"), F.col("event")
 
     def meetings(grid: Grid) -> DataFrame:
-        filed = mainshocks.where((F.col("mag") > _GREATEST_REAL_MAG) == (grid == _COARSE_GRID))
-        window = around(main, main["reach"], main["t"], main["until"])
-        windows = grid.cover(filed.select(F.struct("*").alias("main")), window)
         placed = events.select(F.struct("*").alias("event")).withColumn("cell", grid.cell(event))
-        return sharded_join(windows, placed, ["cell"], spread_by="event.id")
+        return sharded_join(_windows(mainshocks, grid), placed, ["cell"], spread_by="event.id")
 
     is_near = squared_chord(event, main) <= main["reach"] * main["reach"]
     in_window = event["t"].between(main["t"], main["until"]) & is_near
     return (
         reduce(DataFrame.union, map(meetings, grids))
-        .where(in_window & (_turn(main) <= _turn(event)))
-        .groupBy("event.id", "event.t")
-        .agg(F.min(_turn(main))["id"].alias("mainshock_id"))
+        .where(F.lit(counts) & in_window & (_turn(main) < _turn(event)))
+        .groupBy("event.id")
+        .agg(F.min(_turn(main)).alias("claim"))
     )
 
 

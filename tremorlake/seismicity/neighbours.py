@@ -67,8 +67,9 @@ def summarise_neighbours(
         {"start": F.lit(0), "end": F.lit(0), "is_search": F.lit(False), "cell": grid.cell(point)}
     )
     search_schema = ", ".join(map(" ".join, _SEARCH_TYPES.items()))
+    blocks = pair_in_blocks(copies.unionByName(filed), "cell", F.col("is_search"), spread_by="id")
     return map_whole_groups(
-        pair_in_blocks(copies.unionByName(filed), "cell", F.col("is_search"), spread_by="id"),
+        blocks.withColumn("id", F.when(F.col("is_search"), F.col("id"))),
         ["cell", BLOCK],
         partial(_summarise_blocks, reach=reach, direct=direct, summary=summary),
         f"{search_schema}, {summary_schema}",

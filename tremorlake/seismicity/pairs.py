@@ -29,11 +29,9 @@ def double_reports(events: DataFrame, km: float = 100, seconds: int = 16) -> Dat
         .withColumn("cell", grid.cell(b))
     )
     searchers = reports.select(F.col("net").alias("own_net"), b.alias("a"))
-    searches = (
-        grid.cover(searchers, around(a, reach, a["t"], a["t"] + span))
-        .join(reports.select("cell", "net").distinct(), "cell")
-        .where(F.col("own_net") != F.col("net"))
-    )
+    visits = grid.cover(searchers, around(a, reach, a["t"], a["t"] + span))
+    networks = reports.select("cell", "net").distinct()
+    searches = sharded_join(networks, visits, ["cell"], spread_by="a.id").where("own_net != net")
     apart = b["t"] - a["t"]
     b_is_later = (apart > 0) | ((apart == 0) & (a["id"] < b["id"]))
     return (

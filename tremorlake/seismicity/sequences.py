@@ -16,6 +16,7 @@ from tremorlake.functions.times import HOUR
 from tremorlake.operators import boxes
 from tremorlake.operators.components import connected_components, with_components
 from tremorlake.operators.grid import Grid
+from tremorlake.operators.grouping import with_group_totals
 from tremorlake.operators.joins import broadcast_if_small
 from tremorlake.registry import job
 from tremorlake.scratch import checkpointed, counted, measured
@@ -142,22 +143,14 @@ def find_sequences(
     linker = _Linker(chord_km(km), hours * HOUR, direct_pairs)
     placed = events.select("id", "mag", F.struct(*boxes.AXES).alias("point"))
     points = checkpointed(boxes.first_boxes(placed, linker.grid))
-    members = linker.labelled(points).select("id", "mag", "point.t", "component")
-    # Most events are alone. Only the sequences of several are looked up.
-    several = (
-        members.groupBy("component")
-        .agg(
-            F.min(F.struct("t", "id"))["id"].alias("earliest"),
-            F.count("*").alias("size"),
-            F.min(F.struct(-F.col("mag"), "t", "id"))["id"].alias("strongest"),
-        )
-        .where(F.col("size") > 1)
-    )
-    return members.join(broadcast_if_small(several), "component", "left").select(
-        "id",
-        F.coalesce("earliest", "id").alias("sequence_id"),
-        F.coalesce("size", F.lit(1)).alias("sequence_size"),
-        F.coalesce("strongest", "id").alias("mainshock_id"),
+    members = checkpointed(linker.labelled(points).select("id", "mag", "point.t", "component"))
+    totals = {
+        "earliest": (F.min, F.struct("t", "id")),
+        "sequence_size": (F.sum, F.lit(1)),
+        "strongest": (F.min, F.struct(-F.col("mag"), "t", "id")),
+    }
+    return with_group_totals(members, "component", "id", totals).selectExpr(
+        "id", "earliest.id AS sequence_id", "sequence_size", "strongest.id AS mainshock_id"
     )
 
 
