@@ -40,6 +40,7 @@ def test_a_loaded_catalogue_answers_questions_and_sql(run, tmp_path):
     question = ("Magnitude & Depth", "Top 10 Strongest Earthquakes")
     answer = run("ask", lake, *question, "--set", "limit=1")
     assert "strong" in answer and "weak" not in answer
+    assert "weak" in run("ask", lake, *question, "--set", "limit=1", "--only", "mag=[null, 5]")
     assert "6.0" in run("sql", lake, "SELECT magType, AVG(mag) FROM earthquake GROUP BY magType;")
 
 

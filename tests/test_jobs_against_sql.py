@@ -6,10 +6,9 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from tests.support.compare import assert_matches_sql
+from tests.support.jobs import JOBS
 from tremorlake.plain_sql import has_plain_sql
-from tremorlake.registry import all_jobs
 
-JOBS = all_jobs()
 WITH_SQL = [name for name in JOBS if has_plain_sql(name)]
 
 

@@ -5,16 +5,17 @@ import re
 import pytest
 
 from tests.support.compare import physical_plan
+from tests.support.jobs import JOBS
+from tremorlake.dashboard.filters import filter_quakes
 from tremorlake.defaults import REPORT_DATE
 from tremorlake.plans.catalogue_table import load_catalogue_table
 from tremorlake.questions.script import script_questions
 from tremorlake.questions.trends import strongest_countries_lately
-from tremorlake.registry import all_jobs
 
 
 @pytest.fixture
 def plan_of(spark, small_data):
-    return lambda name: physical_plan(all_jobs()[name](spark, small_data))
+    return lambda name: physical_plan(JOBS[name](spark, small_data))
 
 
 @pytest.mark.parametrize("name", script_questions(REPORT_DATE))
@@ -65,6 +66,11 @@ def test_recent_years_prune_the_partitions_of_the_table(spark, small_data):
     assert re.search(r"PartitionFilters: .*year#\d+ >= 2021", physical_plan(recent))
 
 
+def test_the_filter_on_years_prunes_the_partitions_of_the_table(spark, small_data):
+    chosen = filter_quakes(load_catalogue_table(spark, small_data), years=[2020, 2023])
+    assert re.search(r"PartitionFilters: .*year#\d+ IN \(2020,2023\)", physical_plan(chosen))
+
+
 def test_the_rows_of_a_hot_key_are_reduced_before_the_shuffle(plan_of):
     plan = plan_of("latest_event_versions")
     assert "partial_max" in plan and "Window" not in plan

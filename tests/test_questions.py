@@ -9,7 +9,7 @@ from tests.support.compare import assert_matches_sql
 from tests.support.rows import add_files, quake, raw_frame
 from tremorlake.cleaning.clean import clean, read_cleaned
 from tremorlake.dashboard.filters import filter_catalogue, summarise_saved_filters
-from tremorlake.dashboard.menu import MENU, QuestionError, ask
+from tremorlake.dashboard.menu import MENU, QuestionError, ask, dashboard_run_question
 from tremorlake.defaults import REPORT_DATE
 from tremorlake.plans.catalogue_table import stored_catalogue
 from tremorlake.questions import location, magnitude_depth, script, time_patterns, trends
@@ -119,6 +119,7 @@ def test_columns_without_any_value(spark, tmp_path):
 @pytest.mark.parametrize(
     ("chosen", "ids"),
     [
+        ({}, "abc"),
         ({"countries": []}, "abc"),
         ({"countries": ["Unknown"]}, "b"),
         ({"years": [2024]}, "ac"),
@@ -134,6 +135,21 @@ def test_an_omitted_filter_sets_no_limit(spark, tmp_path, chosen, ids):
     assert "".join(sorted(row.id for row in found.collect())) == ids
 
 
+def test_a_question_with_its_own_parameter_on_filtered_rows(spark, tmp_path):
+    quakes = [quake("chosen", nst=9.0), quake("few", nst=3.0), quake("weak", nst=9.0, mag=2.5)]
+    quakes.append(quake("early", nst=9.0, time=datetime(2020, 1, 1)))
+    answer = dashboard_run_question(
+        spark,
+        add_files(tmp_path, raw_quakes=quakes),
+        topic="Event Type & Quality Metrics",
+        title="Events with high station coverage (nst > threshold)",
+        years=2024,
+        mag=(3, None),
+        parameters={"threshold": 5},
+    )
+    assert [row.id for row in answer.collect()] == ["chosen"]
+
+
 def test_saved_filters_with_too_many_bounds_for_bands(spark, odd_data):
     filters = read_input(spark, odd_data, "dashboard_filters")
     summaries = summarise_saved_filters(read_cleaned(spark, odd_data), filters, max_band_edges=1)

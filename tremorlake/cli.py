@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from tremorlake.dashboard.filters import filter_quakes
 from tremorlake.dashboard.menu import MENU, QuestionError, ask, find_question
 from tremorlake.plans.catalogue_table import run_sql, stored_catalogue
 from tremorlake.plans.download import download_feed, import_csv, import_geojson
@@ -85,6 +86,14 @@ def _build_parser() -> argparse.ArgumentParser:
     question.add_argument("output_dir", help=_OUTPUT_DIR)
     question.add_argument("topic")
     question.add_argument("title")
+    question.add_argument(
+        "--only",
+        type=_parameter,
+        action="append",
+        default=[],
+        metavar="FILTER=VALUE",
+        help="a filter: countries or years as a JSON list, mag or depth_km as [low, high]",
+    )
 
     statement = add("sql", _run_sql, session, result)
     statement.add_argument("output_dir", help=_OUTPUT_DIR)
@@ -157,7 +166,8 @@ def _ask(options: argparse.Namespace) -> None:
     """Answer a question of the menu."""
     parameters = _checked(find_question(options.topic, options.title), dict(options.set))
     catalogue = stored_catalogue(Store.open(build_session(options.local), options.output_dir))
-    _deliver(ask(catalogue, options.topic, options.title, **parameters), options)
+    chosen = filter_quakes(catalogue, **_checked(filter_quakes, dict(options.only)))
+    _deliver(ask(chosen, options.topic, options.title, **parameters), options)
 
 
 def _run_sql(options: argparse.Namespace) -> None:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tremorlake.cleaning.clean import read_cleaned
 from tremorlake.dashboard.totals import figures, merged_sums, partial_sums
-from tremorlake.defaults import OPENING_VIEW
 from tremorlake.functions.times import within_years
 from tremorlake.operators.joins import broadcast_if_small
 from tremorlake.registry import job
@@ -135,13 +134,7 @@ def filter_catalogue(
     mag: Range | None = None,
     depth_km: Range | None = None,
 ) -> DataFrame:
-    """List the events that pass the dashboard's filters. An omitted filter sets no limit.
-
-    With all four omitted, this is the view that the dashboard opens with. To list every event,
-    give an empty list of countries.
-    """
-    if all(chosen is None for chosen in (countries, years, mag, depth_km)):
-        return filter_catalogue(spark, data_dir, **OPENING_VIEW)
+    """List the events that pass the dashboard's filters. An omitted filter sets no limit."""
     quakes = read_cleaned(spark, data_dir, _in_ranges(_as_list(years), mag, depth_km))
     return filter_quakes(quakes, countries, years, mag, depth_km).select(
         "id", "time", "place", "country", "latitude", "longitude", "depth_km", "mag"

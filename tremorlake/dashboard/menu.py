@@ -1,11 +1,12 @@
 """The dashboard's menu: seven topics, 26 questions, answered from the cleaned table."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorlake.dashboard.filters import Range, filter_quakes
 from tremorlake.plans.catalogue_table import ensure_catalogue
 from tremorlake.questions import (
     impact,
@@ -100,10 +101,21 @@ def dashboard_run_question(
     output_dir: str | None = None,
     topic: str = "Casualties & Economic Loss",
     title: str = "Average economic loss by Alert Level",
+    countries: Sequence[str] | str | None = None,
+    years: Sequence[int] | int | None = None,
+    mag: Range | None = None,
+    depth_km: Range | None = None,
+    parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Answer one question of the menu from the table 'earthquake', loading that if need be."""
+    """Answer one question of the menu from the table 'earthquake', loading that if need be.
+
+    The question sees only the rows that pass the four filters, of which an omitted one sets no
+    limit. `parameters` are the question's own, such as `today` or `threshold`.
+    """
     for listed_topic, questions in MENU.items():
         log.info("On the menu under %s: %s", listed_topic, list(questions))
     # A misspelt question should fail before the table is loaded for it.
     find_question(topic, title)
-    return ask(ensure_catalogue(Store.open(spark, output_dir), data_dir), topic, title)
+    catalogue = ensure_catalogue(Store.open(spark, output_dir), data_dir)
+    chosen = filter_quakes(catalogue, countries, years, mag, depth_km)
+    return ask(chosen, topic, title, **(parameters or {}))

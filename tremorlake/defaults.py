@@ -9,11 +9,3 @@ MIN_MAGNITUDE = 2.5
 # Scheduled reports count "the past five years" back from the day after the catalogue ends,
 # so that running them again gives the same answer.
 REPORT_DATE = date(LAST_YEAR + 1, 1, 1)
-
-# The filters that the dashboard opens with.
-OPENING_VIEW = {
-    "countries": ("Thirmoplo", "Kríntrefra", "Unknown"),
-    "years": (2022, 2024),
-    "mag": (4.5, 7.0),
-    "depth_km": (0.0, 70.0),
-}

@@ -3,5 +3,5 @@ FROM {{cleaned_catalogue}}
 WHERE year >= 2021
 GROUP BY country
 HAVING count(*) > 5
-ORDER BY round(average_magnitude, 11) DESC NULLS LAST, country
+ORDER BY round(average_magnitude, 9) DESC NULLS LAST, country
 LIMIT 5

@@ -40,7 +40,7 @@ def strongest_countries_lately(
         .where(F.col("quake_count") > more_than)
     )
     # Equal means can differ in their last bits; they are still a tie that the name decides.
-    return countries.orderBy(F.round("average_magnitude", 11).desc(), "country").limit(limit)
+    return countries.orderBy(F.round("average_magnitude", 9).desc(), "country").limit(limit)
 
 
 def months_with_both_depths(quakes: DataFrame) -> DataFrame:
