@@ -32,6 +32,13 @@ def preferred_reports(raw: DataFrame) -> DataFrame:
     )
 
 
+def passed_over(raw: DataFrame) -> DataFrame:
+    """Each `id` whose earthquake has a better report, with that report's `preferred_id`."""
+    reports = _latest(raw, "mag").join(linked_names(raw).withColumnRenamed("alias", "id"), "id")
+    ranked = with_group_totals(reports, "event_key", "id", totals={"best": (F.max, _ranked())})
+    return ranked.where("id != best.id").select("id", F.col("best.id").alias("preferred_id"))
+
+
 def magnitude_bias(raw: DataFrame) -> DataFrame:
     """Per network and scale, how far its magnitudes lie above those of the preferred reports."""
     keys = linked_names(raw).withColumnRenamed("alias", "id")

@@ -57,6 +57,40 @@ def monthly_trend(
     )
 
 
+def trend_test(
+    quakes: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR, z: float = 1.96
+) -> DataFrame:
+    """Per country, the Mann-Kendall test and the Theil-Sen slope of its monthly counts.
+
+    Both compare each month with every later one, so a single swarm cannot make a `trend`.
+    """
+    months = 12 * (last_year - first_year + 1)
+    series = F.sort_array(F.collect_list(F.struct("month_start", "quakes")))["quakes"]
+    later = "slice(counts, month + 2, size(counts))"
+    slopes = f"transform(counts, (a, month) -> transform({later}, (b, gap) -> (b - a) / (gap + 1)))"
+    # Each of t equal counts takes its share of t (t - 1) (2t + 5) off the variance.
+    equal = F.count("*").over(Window.partitionBy("country", "quakes"))
+    variance = (months * (months - 1) * (2 * months + 5) - F.col("ties")) / 18
+    pairs, s, score = months * (months - 1) // 2, F.col("s_statistic"), F.col("z_score")
+    trend = F.when(score > z, "rising").when(score < -z, "falling").otherwise("none")
+    return (
+        monthly_series(quakes, first_year, last_year)
+        .withColumn("ties", (equal - 1) * (2 * equal + 5))
+        .groupBy("country")
+        .agg(series.alias("counts"), F.sum("quakes").alias("quakes"), F.sum("ties").alias("ties"))
+        .withColumn("slopes", F.sort_array(F.flatten(F.expr(slopes))))
+        .withColumn("s_statistic", F.expr("bigint(aggregate(slopes, 0D, (s, x) -> s + sign(x)))"))
+        .select(
+            "country",
+            "quakes",
+            s,
+            F.expr(f"(slopes[{(pairs - 1) // 2}] + slopes[{pairs // 2}]) / 2 AS slope_per_month"),
+            F.when(s == 0, 0.0).otherwise((s - F.sign(s)) / F.sqrt(variance)).alias("z_score"),
+        )
+        .withColumn("trend", trend)
+    )
+
+
 def rate_spikes(quakes: DataFrame, min_quakes: int = 5, factor: float = 5) -> DataFrame:
     """The days with `min_quakes` or more that exceed `factor` times the mean of the 30 before."""
     days = (
@@ -101,6 +135,12 @@ def monthly_trend_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_trend(read_cleaned(spark, data_dir))
 
 
+@job
+def trend_test_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell where monthly counts rise or fall by more than chance, and how fast."""
+    return trend_test(read_cleaned(spark, data_dir))
+
+
 @job
 def daily_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which a country's activity jumps far above its recent level."""
