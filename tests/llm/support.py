@@ -24,6 +24,7 @@ TINY_SIZES = Sizes(
     crowded_block_symbols=700,
     stretch_symbols=40,
     crowd=3,
+    room=3,
     bucket_symbols=1500,
 )
 

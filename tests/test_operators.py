@@ -148,7 +148,9 @@ def test_components_of_a_long_path_a_hub_and_scattered_pairs(spark, edges_per_ch
 def test_running_totals_go_on_across_slices(spark):
     rows = [(None if n % 10 else f"g{n % 3}", n, n % 7, n * 37 % 101 or None) for n in range(400)]
     frame = spark.createDataFrame(rows, "k string, n int, amount int, value int")
-    found = with_running_totals(frame, ["k"], ["n"], {"sum": F.col("amount")}, {"max": F.col("value")})
+    found = with_running_totals(
+        frame, ["k"], ["n"], {"sum": F.col("amount")}, {"max": F.col("value")}
+    )
     so_far = Window.partitionBy("k").orderBy("n")
     expected = frame.select("*", F.sum("amount").over(so_far), F.max("value").over(so_far))
     assert_same_rows(found.collect(), expected.collect())

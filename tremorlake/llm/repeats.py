@@ -28,7 +28,8 @@ def cut_repeats(docs: DataFrame, search: Search, sizes: Sizes) -> DataFrame:
     """
     key, found = unused_name(docs, "key"), unused_name(docs, "spans")
     spans = _repeated_spans(docs, search, sizes).toDF(key, found)
-    joined = docs.withColumn(key, document_key()).join(spans, key, "left")
+    # The spans grow with the corpus, and their files understate them tenfold: never broadcast them.
+    joined = docs.withColumn(key, document_key()).join(spans.hint("merge"), key, "left")
     results = {"removed": F.coalesce(found, F.array()), "kept": _without(F.col(found), search)}
     return joined.withColumns(results).drop(key, found)
 

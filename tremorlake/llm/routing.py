@@ -84,6 +84,8 @@ class Sizes:
     # A meeting place is this much of the first document, and has at most `crowd` copies of it.
     stretch_symbols: int = 512
     crowd: int = 1024
+    # A larger meeting is split into rooms for about this many.
+    room: int = 256
     bucket_symbols: int = 2**18
 
 
@@ -240,7 +242,8 @@ class _Router:
         self, block: int, strip: Strip, windows: CompactWindows, totals: np.ndarray
     ) -> np.ndarray:
         # A power of two seldom differs between neighbouring windows, so passages stay whole.
-        rooms = 2 ** np.ceil(np.log2(-(-totals["count"] // self.sizes.crowd))).astype(np.int64)
+        needed = np.where(totals["count"] > self.sizes.crowd, totals["count"] / self.sizes.room, 1)
+        rooms = 2 ** np.ceil(np.log2(np.maximum(needed, 1))).astype(np.int64)
         piece, stretch = self._locate(strip, windows.centres)
         is_first = (strip.doc_ids[piece] == totals["doc_id"]) & (stretch == totals["stretch"])
         lots = scramble(scramble(piece) + np.uint64(block)).view(np.int64)

@@ -1,5 +1,6 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
+import os
 from collections.abc import Iterable, Iterator
 from itertools import batched, islice
 from pathlib import Path
@@ -43,6 +44,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     ending, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, on which the tokenizer's own threads only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(Tokenizer.from_str(definition.value))

@@ -75,12 +75,12 @@ def with_running_totals(
     outer = outer.select(F.explode("pieces").alias("_piece"))
     along = Window.partitionBy(*(f"_piece.{part}" for part in key)).orderBy(f"_piece.{SLICE}")
     earlier = along.rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(*(total(name).over(earlier).alias(name) for name, (total, *_) in totals.items()))
+    carried = (total(name).over(earlier).alias(name) for name, (total, *_) in totals.items())
     seams = (
         sliced.join(F.broadcast(outer), "_piece", "semi")
         .groupBy("_piece")
         .agg(*(total(value).alias(name) for name, (total, _, value) in totals.items()))
-        .select("_piece", carried.alias("_carried"))
+        .select("_piece", F.struct(*carried).alias("_carried"))
     )
 
     in_slice = Window.partitionBy(SLICE, *key).orderBy(*order)
@@ -99,7 +99,8 @@ def with_total_before(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], amount: Column, name: str
 ) -> DataFrame:
     """Add, as `name`, the sum of `amount` over the earlier rows of each row's group."""
-    return with_running_totals(rows, key, order, {name: amount}).withColumn(name, F.col(name) - amount)
+    totals = with_running_totals(rows, key, order, {name: amount})
+    return totals.withColumn(name, F.col(name) - amount)
 
 
 def _seams(sliced: DataFrame, key: Sequence[str], row: Column) -> DataFrame:
