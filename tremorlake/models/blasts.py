@@ -32,7 +32,7 @@ def score_blasts(raw: DataFrame, score_from: int = LAST_YEAR) -> DataFrame:
     dated = raw.where(F.isnotnull("time"))
     probability = fit_probability(dated.where(is_training), features, is_blast())
     return dated.where(~is_training).select(
-        "id", "time", is_blast().alias("is_blast()"), probability.alias("probability")
+        "id", "time", is_blast().alias("is_blast"), probability.alias("probability")
     )
 
 
