@@ -60,7 +60,7 @@ def gapless_fills(places):
 def test_remembered_words_give_the_ids_of_the_tokenizer(name):
     tokenizer = Tokenizer.from_file(vocabulary(name))
     encoder = Encoder(tokenizer, remembered_words=20)
-    awkward = [*" \t\n\x01\x1c\x85\xa0́'sΣİé1.", "<|endoftext|>", "'ll", "word"]
+    awkward = [*" \t\n\x01\x1c\x85\xa0́'sΣİéÉWß1.%", "<|endoftext|>", "'ll", "word"]
 
     @settings(database=None, deadline=None, max_examples=300)
     @given(st.lists(st.sampled_from(awkward) | st.characters(codec="utf-8")).map("".join))

@@ -1,8 +1,9 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
-import os
-from collections.abc import Iterable, Iterator
-from itertools import batched, islice
+import re
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -10,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from tremorlake.llm.columns import doc_id, text_bytes
-from tremorlake.llm.words import byte_strings, word_lists
+from tremorlake.llm.words import WHITE_SPACE, byte_strings, word_lists
 
 # Token ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
@@ -28,8 +30,9 @@ _PIECE = pa.schema(
 )
 _DOCUMENTS_AT_ONCE = 512
 _REMEMBERED_WORDS = 600_000
-# A word that is put between others, to tell where the ids of each end.
-_SEPARATOR = b"\x01"
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = '!"#$%&()*,-.:;?@'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -41,14 +44,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     """
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    ending, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
+    ending, width = _packed([end_id]), ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task has one core, on which the tokenizer's own threads only get in each other's way.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(Tokenizer.from_str(definition.value))
+            encoder = _encoder(definition.value)
             documents = zip(batch["doc_id"].to_pylist(), byte_strings(batch["text"]))
             for some in batched(documents, _DOCUMENTS_AT_ONCE):
                 pieces = []
@@ -63,6 +63,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     return texts.mapInArrow(cut, from_arrow_schema(_PIECE))
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> "Encoder":
+    """One encoder for all tasks of a worker, so that each starts with the words already known."""
+    return Encoder(Tokenizer.from_str(definition))
+
+
 class Encoder:
     """Gives the ids that a tokenizer gives, but works out those of a frequent word only once.
 
@@ -74,32 +80,55 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._remembered_words = tokenizer, remembered_words
-        self._known: dict[bytes, bytes] = {}
-        self._separator = self._whole(_SEPARATOR)
+        self._known = _WordIds(tokenizer)
         marks_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
-        self._by_word = bool(marks_ends and self._separator and not self._whole(b" \t\n\v\f\r"))
+        self._by_word = bool(marks_ends and not _encode_whole(tokenizer, WHITE_SPACE))
 
     def encode(self, text: bytes) -> bytes:
         """The ids of `text`, without special tokens around them."""
         if not self._by_word:
-            return self._whole(text)
+            return _encode_whole(self._tokenizer, text)
         return b"".join(map(self._encode_words, word_lists(text)))
 
     def _encode_words(self, words: list[bytes]) -> bytes:
-        if len(self._known) > self._remembered_words:
-            # Frequent words are met early, so the older half is the one to keep.
-            self._known = dict(islice(self._known.items(), self._remembered_words // 2))
-        if new := list(set(words).difference(self._known)):
-            self._known.update(zip(new, self._each(new)))
+        # Frequent words are met early, so the newest are the ones to forget.
+        for _ in range(len(self._known) - self._remembered_words):
+            self._known.popitem()
         return b"".join(map(self._known.__getitem__, words))
 
-    def _each(self, words: list[bytes]) -> Iterable[bytes]:
-        """The ids of each word. One call for all is twice as fast as a call for each."""
-        parts = self._whole((b" " + _SEPARATOR + b" ").join(words)).split(self._separator)
-        intact = len(parts) == len(words) and not any(len(p) % ID_TYPE.itemsize for p in parts)
-        return parts if intact else map(self._whole, words)
 
-    def _whole(self, text: bytes) -> bytes:
-        texts = [text.decode(errors="replace")]
-        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
+class _WordIds(dict[bytes, bytes]):
+    """The ids of words, worked out when they are first asked for.
+
+    If the tokenizer ignores case and parts letters from punctuation, "Word," is put together from
+    "word" and ",", and a word of Latin letters needs only the tokenizer's model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        splitter = tokenizer.pre_tokenizer or WhitespaceSplit()
+        self._spelling = {ord(c): splitter.pre_tokenize_str(c)[0][0] for c in _LETTERS}
+        parts = self._from_model(_LETTERS.lower()) + self._from_model(_MARKS)
+        self._by_stem = parts == _encode_whole(tokenizer, (_LETTERS + _MARKS).encode())
+
+    def __missing__(self, word: bytes) -> bytes:
+        plain = self._by_stem and _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+        if not plain:
+            ids = _encode_whole(self._tokenizer, word)
+        elif (stem := plain[1].lower()) == plain[0]:
+            ids = self._from_model(stem)
+        else:
+            ids = self[stem.encode()] + self[plain[2].encode()]
+        self[word] = ids
+        return ids
+
+    def _from_model(self, word: str) -> bytes:
+        return _packed([token.id for token in self._model.tokenize(word.translate(self._spelling))])
+
+
+def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, ID_TYPE).tobytes()
