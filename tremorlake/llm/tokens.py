@@ -30,6 +30,7 @@ _PIECE = pa.schema(
 )
 _DOCUMENTS_AT_ONCE = 512
 _REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORD_BYTES = 64
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _MARKS = '!"#$%&()*,-.:;?@'
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
@@ -119,7 +120,8 @@ class _WordIds(dict[bytes, bytes]):
             ids = self._from_model(stem)
         else:
             ids = self[stem.encode()] + self[plain[2].encode()]
-        self[word] = ids
+        if len(word) <= _REMEMBERED_WORD_BYTES:
+            self[word] = ids
         return ids
 
     def _from_model(self, word: str) -> bytes:
