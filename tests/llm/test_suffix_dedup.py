@@ -12,8 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.support import TINY_SIZES, documents, odd_documents, prose, runs_of
 from tests.support.compare import assert_same_rows
 from tremorlake.llm import bwt, queries
-from tremorlake.llm.routing import Sizes
-from tremorlake.llm.suffix_dedup import remove_repeated_strings
+from tremorlake.llm.suffix_dedup import SIZES, remove_repeated_strings
 from tremorlake.llm.tables import read_table
 
 
@@ -31,7 +30,7 @@ def plain_cuts(rows, width=50):
         yield doc_id, runs_of(gone), bytes(byte for byte, cut in zip(text, gone) if not cut)
 
 
-def assert_cuts(spark, rows, width=50, sizes=Sizes()):
+def assert_cuts(spark, rows, width=50, sizes=SIZES):
     docs = documents(spark, rows)
     result = remove_repeated_strings(docs, width, sizes)
     assert result.columns == [*docs.columns, "removed", "kept"]
@@ -57,7 +56,7 @@ def test_the_merge_orders_all_rotations_and_gives_their_common_prefixes(shards,
     assert common[1:].tolist() == [len(os.path.commonprefix(two)) for two in zip(merged, merged[1:])]
 
 
-@pytest.mark.parametrize("sizes", [Sizes(), TINY_SIZES])
+@pytest.mark.parametrize("sizes", [SIZES, TINY_SIZES])
 def test_copies_passages_crowds_and_odd_rows(spark, sizes):
     letters = "".join(random.Random(0).choices("abcdefgh", k=400))
     rows = [(1, letters), (2, f"<{letters[7:56]}>"), (3, f"<{letters[70:120]}>"), (4, letters)]

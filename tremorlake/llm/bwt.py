@@ -16,7 +16,7 @@ import numpy as np
 
 # Three ranks and a position of a shard this small fit one 64-bit sort key.
 _RANK_BITS = np.uint64(16)
-SHARD_BYTES = 2**16
+SHARD_BYTES = 2**14
 
 
 class Transform(NamedTuple):
@@ -60,13 +60,18 @@ def merge(last_columns: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, n
     same_first_byte = np.diff(np.sort(last, kind="stable")) == 0
     interleave, intervals = np.arange(len(last)), np.zeros(len(last), np.int32)
     common = np.zeros(len(last), np.min_scalar_type(depth))
+    stepped, came_from = np.empty_like(steps), np.empty_like(intervals)
     for _ in range(depth):
-        stepped = steps.take(interleave)
+        # No index is out of range; `clip` only lets numpy write straight into the buffers.
+        steps.take(interleave, out=stepped, mode="clip")
         dealt = np.argsort(stepped.astype(np.uint8), kind="stable")
-        interleave, came_from = stepped.take(dealt) >> 8, intervals.take(dealt)
+        stepped.take(dealt, out=interleave, mode="clip")
+        interleave >>= 8
+        intervals.take(dealt, out=came_from, mode="clip")
         together = (came_from[1:] == came_from[:-1]) & same_first_byte
         if not together.any():
             break
-        common[1:] += together
-        np.cumsum(~together, dtype=np.int32, out=intervals[1:])
+        common[1:] += together.view(np.uint8)
+        intervals[1:] = ~together
+        np.cumsum(intervals, dtype=np.int32, out=intervals)
     return interleave, common

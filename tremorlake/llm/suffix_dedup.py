@@ -22,10 +22,11 @@ from tremorlake.llm.repeats import cut_repeats
 from tremorlake.llm.routing import Sizes
 from tremorlake.llm.strips import Strip
 
+# The merge passes over a bucket once for each byte of depth, so one should fit the processor's cache.
+SIZES = Sizes(bucket_symbols=2**16)
 
-def remove_repeated_strings(
-    docs: DataFrame, min_bytes: int = 50, sizes: Sizes = Sizes()
-) -> DataFrame:
+
+def remove_repeated_strings(docs: DataFrame, min_bytes: int = 50, sizes: Sizes = SIZES) -> DataFrame:
     """Cut each byte covered by a string of `min_bytes` that a document with a smaller id has too.
 
     Returns every row of `docs` with `removed` (maximal spans of bytes) and `kept` (the remaining
