@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import TINY_SIZES, documents, odd_documents, prose, runs_of
@@ -43,6 +43,7 @@ def assert_cuts(spark, rows, width=50, sizes=SIZES):
     st.lists(st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=40), min_size=1, max_size=5),
     st.integers(1, 20),
 )
+@example([[0, 1], [1, 0, 1, 0], [255]], 300)
 def test_the_merge_orders_all_rotations_and_gives_their_common_prefixes(shards, depth):
     transforms = [bwt.transform(np.array(shard, np.uint8), depth) for shard in shards]
     rotations = [
