@@ -84,6 +84,24 @@ def test_edited_passages_and_a_crowd(spark, sizes):
         assert row.kept.split() == [w for n, w in enumerate(texts[row.doc_id]) if n not in gone]
 
 
+@pytest.mark.parametrize("sizes", [Sizes(), Sizes(crowd=16, room=2, bucket_symbols=100)])
+def test_a_near_copy_made_of_common_phrases_finds_its_only_partner(spark, sizes):
+    # A crowd has every shingle of each passage first, but in halves that lie too far apart to match.
+    passages = [words(("passage", n), 60) for n in range(6)]
+    halves = [half for passage in passages for half in (passage[:35], passage[25:])]
+    common = [word for half in halves for word in (*words(half, 20), *half)]
+    copies = [[*passage[:30], "changed", *passage[31:]] for passage in passages]
+    crowd = sizes.crowd + 50
+    texts = [*[common] * crowd, *passages, *copies]
+    rows = [(doc_id, " ".join(text)) for doc_id, text in enumerate(texts)]
+    # The same windows once more under the same id, which need the partner just as much.
+    rows.append((rows[-1][0], "\t".join(copies[-1])))
+
+    result = remove_similar_passages(documents(spark, rows), sizes=sizes)
+    left = result.where("kept != ''").select("doc_id", "kept").collect()
+    assert sorted(left) == [rows[0], *rows[crowd : crowd + len(passages)]]
+
+
 def test_odd_rows_and_a_long_text(spark):
     long = prose("long", 60_000)
     rows = [*odd_documents(), (1, long), (2, "\n" + long.replace(" ", "\t "))]

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tremorlake.llm.arrays import merge_spans, ranges
 from tremorlake.llm.columns import document_key, text_bytes, unused_name
-from tremorlake.llm.routing import Search, Sizes, meetings, pieces_of
+from tremorlake.llm.routing import NearSearch, Search, Sizes, meetings, pieces_of, seekers_meetings
 from tremorlake.llm.strips import Strip
 from tremorlake.llm.words import byte_strings
 from tremorlake.scratch import Workspace, staged
@@ -41,20 +41,30 @@ def removed_symbols() -> Column:
 
 def _repeated_spans(docs: DataFrame, search: Search, sizes: Sizes) -> DataFrame:
     """The `key` of each document that has repeats, and their spans."""
-    tasks = shuffle_partitions(docs.sparkSession)
     with Workspace(docs.sparkSession) as workspace:
-        passages, symbols = meetings(docs, search, sizes, workspace)
-        buckets = tasks * (1 + symbols // (sizes.bucket_symbols * tasks))
-        bucket = F.pmod(F.xxhash64("place", "room"), F.lit(buckets)).cast("int")
-        spans = (
-            passages.withColumn("bucket", bucket)
-            .drop("place", "room")
-            .repartitionById(tasks, "bucket")
-            .groupBy("bucket")
-            .applyInArrow(lambda rows: _search_bucket(rows, search), from_arrow_schema(_SPAN))
-        )
-        key = F.struct("doc_id", "text_hash").alias("key")
-        return staged(_united(spans.distinct().select(key, "start", "end")))
+        passages, symbols, set_aside = meetings(docs, search, sizes, workspace)
+        spans = _search_rooms(passages, symbols, search, sizes)
+        if isinstance(search, NearSearch) and not set_aside.isEmpty():
+            cuts = workspace.staged(_united(spans))
+            passages, symbols = seekers_meetings(set_aside, cuts, search, sizes, workspace)
+            more = _search_rooms(passages, symbols, search, sizes)
+            spans = cuts.select("key", F.inline("spans")).unionByName(more)
+        return staged(_united(spans))
+
+
+def _search_rooms(passages: DataFrame, symbols: int, search: Search, sizes: Sizes) -> DataFrame:
+    """The `key`, `start` and `end` of the spans that repeat a passage in the same room."""
+    tasks = shuffle_partitions(passages.sparkSession)
+    buckets = tasks * (1 + symbols // (sizes.bucket_symbols * tasks))
+    bucket = F.pmod(F.xxhash64("place", "room"), F.lit(buckets)).cast("int")
+    spans = (
+        passages.withColumn("bucket", bucket)
+        .drop("place", "room")
+        .repartitionById(tasks, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(lambda rows: _search_bucket(rows, search), from_arrow_schema(_SPAN))
+    )
+    return spans.distinct().select(F.struct("doc_id", "text_hash").alias("key"), "start", "end")
 
 
 def _search_bucket(passages: pa.Table, search: Search) -> pa.Table:
@@ -65,7 +75,11 @@ def _search_bucket(passages: pa.Table, search: Search) -> pa.Table:
     _, earliest = np.unique(variant, return_index=True)
     strip = Strip.of(list(pieces_of(passages.take(earliest), search)))
 
-    starts = search.repeated(strip)
+    if "seeks" in passages.column_names:
+        starts, seekers = strip.window_starts(search.width), variant[passages["seeks"].to_numpy()]
+        starts = search.repeated_among(strip, starts[np.isin(strip.piece_at(starts), seekers)])
+    else:
+        starts = search.repeated(strip)
     piece = strip.piece_at(starts)
     # Moving each piece on by its number keeps spans of neighbouring pieces from touching.
     heads, ends = merge_spans(starts + piece, starts + piece + search.width)

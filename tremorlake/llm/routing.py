@@ -8,16 +8,21 @@ piece, and text that shares nothing does not travel at all.
 A signature can be too common for one meeting. Its windows go through a second census with finer
 signatures, among them each window's whole content. There a meeting that is still too large is split
 into rooms, and the passage of the first occurrence attends all of them.
+
+That settles equal windows, but a similar one may have its only partner in another room. So windows
+of common shingles that the rooms leave uncut become seekers. They meet every distinct window that
+holds one of their rarest shingles, which any partner must.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -28,6 +33,7 @@ from tremorlake.llm.columns import document_key, text_bytes
 from tremorlake.llm.compact_windows import CompactWindows
 from tremorlake.llm.strips import Piece, Strip
 from tremorlake.llm.words import byte_strings
+from tremorlake.operators.joins import broadcast_if_small
 from tremorlake.scratch import Workspace
 from tremorlake.session import shuffle_partitions
 
@@ -43,6 +49,8 @@ _PASSAGE = pa.schema(
     }
 )
 _EVERY_ROOM = -1
+# In place of a room, these mark the passages that are set aside for `seekers_meetings`.
+_SEEKER, _PARTNER = -2, -3
 _BLOCKS_PER_BUCKET = 2
 # Sections of this many symbols keep the work on a block inside the processor's cache.
 _SECTION_SYMBOLS = 2**17
@@ -74,6 +82,18 @@ class Search(Protocol):
         """The bytes of `text` to cut for spans of its symbols."""
 
 
+@runtime_checkable
+class NearSearch(Search, Protocol):
+    """A search in which repeats may differ. Its `crowd_widths` are a window's and a shingle's."""
+
+    # Of the `shingles` in a window, a partner has at least `overlap`.
+    shingles: int
+    overlap: int
+
+    def repeated_among(self, strip: Strip, starts: np.ndarray) -> np.ndarray:
+        """Like `repeated`, but looks for partners only for the windows at the ascending `starts`."""
+
+
 @dataclass(frozen=True)
 class Sizes:
     """Bounds on what a task holds at a time."""
@@ -91,18 +111,59 @@ class Sizes:
 
 def meetings(
     docs: DataFrame, search: Search, sizes: Sizes, workspace: Workspace
-) -> tuple[DataFrame, int]:
-    """Passages of `docs` with the `place` and `room` where each is compared, and their symbols."""
+) -> tuple[DataFrame, int, DataFrame]:
+    """Passages of `docs` with the `place` and `room` where each is compared, and their symbols.
+
+    The third result is the passages set aside for `seekers_meetings`.
+    """
     texts = docs.select(document_key().alias("key"), text_bytes().alias("text"))
     texts = texts.select("key.*", "text").where("doc_id IS NOT NULL")
     first, plain = _Router(search, sizes, is_second=False).route(texts, workspace)
     put_off = first.where("place IS NULL")
     second, crowded = _Router(search, sizes, is_second=True).route(put_off, workspace)
 
-    seated = first.where("place IS NOT NULL").unionByName(second.where("room IS NOT NULL"))
-    rooms = second.where("room IS NOT NULL").select("place", "room").distinct()
+    seated = first.where("place IS NOT NULL").unionByName(second.where("room >= 0"))
+    rooms = second.where("room >= 0").select("place", "room").distinct()
     hosts = workspace.staged(second.where("room IS NULL").drop("room").distinct())
-    return seated.unionByName(hosts.join(rooms, "place")), plain + crowded
+    return seated.unionByName(hosts.join(rooms, "place")), plain + crowded, second.where("room < 0")
+
+
+def seekers_meetings(
+    set_aside: DataFrame, cuts: DataFrame, search: NearSearch, sizes: Sizes, workspace: Workspace
+) -> tuple[DataFrame, int]:
+    """Like `meetings`, for the seekers that `cuts` (`key`, `spans`) do not cover and their partners.
+
+    At each place both sides are dealt into groups of bounded size, and every group that `seeks`
+    shares a room with every group of partners.
+    """
+    size = (F.octet_length("symbols") / np.dtype(search.symbol_type).itemsize).cast("long")
+    start, seeks = F.col("offset"), F.col("room") == _SEEKER
+    is_own = F.expr("doc_id = key.doc_id AND text_hash = key.text_hash")
+    is_cut = F.exists("spans", lambda span: (span["start"] <= start) & (start + size <= span["end"]))
+    uncut = set_aside.where(seeks).join(cuts.hint("merge"), is_own & is_cut, "anti")
+    seekers = workspace.staged(uncut)
+
+    latest = broadcast_if_small(seekers.groupBy("place").agg(F.max("doc_id").alias("latest")))
+    partners = set_aside.where(~seeks).join(latest, "place").where("doc_id < latest").drop("latest")
+    guests = seekers.unionByName(partners)
+
+    sides = F.sum(F.when(seeks, size)).alias("seeking"), F.sum(F.when(~seeks, size)).alias("sought")
+    rows, columns = (F.ceil(2 * F.col(side) / sizes.bucket_symbols) for side in ("seeking", "sought"))
+    places, symbols = workspace.measured(
+        guests.groupBy("place").agg(*sides).where("sought IS NOT NULL"),
+        F.sum(F.col("seeking") * columns + F.col("sought") * rows),
+    )
+
+    def group(groups: Column) -> Column:
+        return F.pmod(F.xxhash64("doc_id", "text_hash", "offset"), groups)
+
+    whole_row = F.sequence(group(rows) * columns, (group(rows) + 1) * columns - 1)
+    whole_column = F.sequence(group(columns), rows * columns - 1, columns)
+    seated = guests.join(broadcast_if_small(places), "place").select(
+        *("place", *Piece._fields, seeks.alias("seeks")),
+        F.explode(F.when(seeks, whole_row).otherwise(whole_column)).alias("room"),
+    )
+    return seated, symbols or 0
 
 
 def pieces_of(passages: pa.Table | pa.RecordBatch, search: Search) -> Iterator[Piece]:
@@ -112,6 +173,11 @@ def pieces_of(passages: pa.Table | pa.RecordBatch, search: Search) -> Iterator[P
     return map(Piece, *origins, map(read, byte_strings(passages["symbols"])))
 
 
+def _places(totals: np.ndarray) -> np.ndarray:
+    """The meeting place of each record of a census."""
+    return scramble(scramble(totals["doc_id"]) + totals["stretch"]).view(np.int64)
+
+
 @dataclass(frozen=True)
 class _Router:
     """One census, and the cutting of passages by its answers."""
@@ -218,12 +284,14 @@ class _Router:
         keys = count.keys(windows.signatures)
         shared, totals = census.look_up(byte_strings(answers["records"]), keys)
         windows = windows.only(shared)
-        places = scramble(scramble(totals["doc_id"]) + totals["stretch"]).view(np.int64)
+        places, is_crowded = _places(totals), totals["count"] > self.sizes.crowd
         if self.is_second:
             rooms = self._rooms(block["number"][0].as_py(), strip, windows, totals)
-            return self._excerpts(strip, windows.firsts, windows.ends, places, rooms)
+            parts = [self._excerpts(strip, windows.firsts, windows.ends, places, rooms)]
+            if isinstance(self.search, NearSearch) and is_crowded.any():
+                parts += self._set_aside(count, strip, answers)
+            return pa.concat_tables(parts)
 
-        is_crowded = totals["count"] > self.sizes.crowd
         firsts, ends = self._in_quorum(strip, windows)
         is_wanted = np.searchsorted(firsts, windows.ends) > np.searchsorted(ends, windows.firsts + 1)
         sent = is_wanted & ~is_crowded
@@ -233,6 +301,39 @@ class _Router:
         ]
         return pa.concat_tables(parts)
 
+    def _set_aside(self, count: Census, strip: Strip, answers: pa.Table) -> Iterator[pa.Table]:
+        """The windows that can be similar through crowded shingles alone, as partners and seekers."""
+
+        def counted(runs: CompactWindows) -> tuple[CompactWindows, np.ndarray]:
+            keys = count.keys(runs.signatures)
+            shared, totals = census.look_up(byte_strings(answers["records"]), keys)
+            return runs.only(shared), totals
+
+        (contents, origins), (shingles, totals) = map(counted, self._signatures(strip))
+        crowded = np.flatnonzero(totals["count"] > self.sizes.crowd)
+        crowded = crowded[np.lexsort((_places(totals[crowded]), totals["count"][crowded]))]
+        shingles, places = shingles.only(crowded), _places(totals[crowded])
+
+        # A copy of an earlier document's window is cut anyway, and that window is the better partner.
+        is_wanted = shingles.depth(len(strip.symbols)) >= self.search.overlap
+        is_copy = strip.doc_ids[strip.piece_at(contents.centres)] > origins["doc_id"]
+        is_wanted[contents.centres[is_copy]] = False
+        starts = np.flatnonzero(is_wanted)
+
+        firsts, ends = np.searchsorted(starts, [shingles.firsts, shingles.ends])
+        held = firsts < ends
+        firsts, lasts = starts[firsts[held]], starts[ends[held] - 1]
+        yield self._excerpts(strip, firsts, lasts + 1, places[held], _PARTNER)
+
+        # A partner lacks at most `spare` shingles. Those without a rank have met all their holders.
+        ranks = np.full(len(strip.symbols), -1, np.int32)
+        ranks[shingles.centres] = np.arange(len(places))
+        rarest = sliding_window_view(ranks, self.search.shingles)[starts]
+        rarest.partition(spare := self.search.shingles - self.search.overlap)
+        window, nth = np.nonzero(rarest[:, : spare + 1] >= 0)
+        firsts = starts[window]
+        yield self._excerpts(strip, firsts, firsts + 1, places[rarest[window, nth]], _SEEKER)
+
     def _in_quorum(self, strip: Strip, windows: CompactWindows) -> np.ndarray:
         """The firsts and the ends of the runs of starts in which enough of `windows` overlap."""
         enough = windows.depth(len(strip.symbols)) >= self.search.quorum

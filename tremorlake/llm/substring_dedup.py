@@ -47,8 +47,8 @@ def remove_similar_passages(
     Words are compared exactly, white space is ignored, and repeated shingles count. Nothing is cut
     below `similarity`, and a passage repeated word for word is always cut. A window that differs
     is found if `quorum` of its `hashes` min-hashes agree, which by default 99% do at a similarity
-    of 0.8. If every single shingle that the two share has over `sizes.crowd` holders, the window
-    is compared with each shingle's first holder and a room full of the others, and not with all.
+    of 0.8, however many other documents hold their shingles. The two are lined up at a shingle
+    that they share, so a window whose halves have changed places is not taken for a repeat.
 
     Passages are judged on the input, not on what is left. Texts shorter than a window, and null
     ones, stay as they are. Rows with the same id do not cut each other, and a row with a null id
@@ -99,8 +99,10 @@ class _SimilarWindows:
         return CompactWindows.together(self.trees(strip))
 
     def repeated(self, strip: Strip) -> np.ndarray:
+        return self.repeated_among(strip, strip.window_starts(self.width))
+
+    def repeated_among(self, strip: Strip, starts: np.ndarray) -> np.ndarray:
         # Of equal windows only the first needs a partner: it is the partner of the later ones.
-        starts = strip.window_starts(self.width)
         contents = window_hashes(strip.symbols, self.width)[starts]
         _, firsts, kind = np.unique(contents, return_index=True, return_inverse=True)
         matcher, first = _Matcher(self, strip), starts[firsts[kind]]
