@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row, repeats included, its place in a training sequence."""
+    """Give each piece of each row, repeats included, its token ids and its place in a sequence."""
     return queries.production_packing(spread(docs))
 
 

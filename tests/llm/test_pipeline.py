@@ -1,14 +1,20 @@
 """Each stage of the corpus pipeline acts on what the one before it kept."""
 
+import os
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.support import odd_documents, table
+from tests.llm.support import odd_documents, prose, table
 from tests.support.compare import assert_same_rows
 from tests.test_executor_loss import lose_all_that_executors_hold
+from tremorlake.llm.packing import assemble_sequences
+from tremorlake.llm.queries import END_OF_DOCUMENT_ID, TOKENIZER_FILE
 from tremorlake.llm.tables import SCHEMAS, read_table
+from tremorlake.llm.tokens import ID_TYPE
 from tremorlake.scratch import Workspace, staged
 
 
@@ -47,6 +53,29 @@ def test_junk_copies_and_a_quoted_passage_go(spark, medium_data):
     assert packed == Counter(ids["mixing"])
 
 
+def test_the_result_holds_the_tokens_of_the_cut_texts(spark, small_data):
+    source, own = prose("source", 3000), prose("own", 200)
+    docs = corpus(spark, [(1, source), (2, f"{own} {source}")])
+    cut = staged(corpus_pipeline.cut_repeated_passages(spark, docs, small_data))
+    texts = dict(cut.select("doc_id", "text").collect())
+    assert texts[1] == source and own.startswith(texts[2])
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    ids = {
+        doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, END_OF_DOCUMENT_ID]
+        for doc_id, text in texts.items()
+    }
+    packed = staged(corpus_pipeline.pack_sequences(spark, cut.union(cut), small_data))
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, ID_TYPE).tolist()
+        for row in assemble_sequences(packed).collect()
+    }
+    assert sum(map(len, sequences.values())) == 2 * sum(map(len, ids.values()))
+    for piece in packed.collect():
+        placed = sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+        assert placed == ids[piece.doc_id][piece.start : piece.start + piece.length]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows(spark, small_data, name, stage):
     docs = corpus(spark, odd_documents())

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.llm.columns import unused_name
 from tremorlake.operators.ordering import with_total_before
 from tremorlake.scratch import staged
 
@@ -72,6 +73,15 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def pack_with_ids(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Like `pack`, for pieces with `ids`. These are left out of the ranking and shuffled only once."""
+    row, pieces = unused_name(pieces, "row"), pieces.drop("sequence_id", "offset")
+    stored = staged(pieces.withColumn(row, F.monotonically_increasing_id()))
+    places = pack(stored.select(row, "doc_id", "piece", "length"), capacity)
+    # A hash join on the small rows of the places spares the ids a sort.
+    return stored.join(places.select(row, "sequence_id", "offset").hint("shuffle_hash"), row).drop(row)
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per `sequence_id` of packed pieces: its `doc_ids`, their `offsets`, and its `ids`."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")

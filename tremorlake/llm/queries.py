@@ -81,8 +81,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return production_packing(read_documents(spark, data_dir))
+    """Where each piece of each document lies in the training sequences, and a checksum of its ids."""
+    pieces = _production_pieces(read_documents(spark, data_dir))
+    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,13 +127,17 @@ def production_mix(docs: DataFrame) -> mixing.Mix:
 
 
 def production_packing(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of each piece of `docs` in sequences of 4096 tokens, with a checksum of its ids.
+    """Each piece of `docs` with its `ids`, their checksum, and its place in sequences of 4096 tokens.
 
     The vocabulary lies in `tokenizer_dir`, by default in the folder that TOKENIZER_DIR names.
     """
+    return packing.pack_with_ids(_production_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
+
+
+def _production_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = tokens.token_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _predictions(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
