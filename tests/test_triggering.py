@@ -6,11 +6,13 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.brute_force import km_from
 from tests.support.compare import area_under_curve
 from tests.support.rows import later, quake, raw_frame, swarm
 from tremorlake.seismicity import lattice
+from tremorlake.seismicity.decluster import window_days
 from tremorlake.seismicity.events import located_events
 from tremorlake.seismicity.triggering import fit_triggering
 
@@ -79,6 +81,19 @@ def test_a_great_shock_is_the_parent_seconds_later_and_far_away(spark):
         assert event.parent_id == "great" and event.background_probability < 0.01
 
 
+def test_a_shock_is_the_parent_until_its_aftershock_window_ends(spark):
+    windows = spark.range(6, 11).select("id", F.floor(window_days(F.col("id")))).collect()
+    quakes, parents = [], {}
+    for n, (mag, days) in enumerate([(8, 400), *windows]):
+        quakes += [
+            quake(f"shock {n}", mag=float(mag), longitude=20.0 * n),
+            quake(f"late {n}", time=later(days=days), longitude=20.0 * n),
+        ]
+        parents |= {f"shock {n}": None, f"late {n}": f"shock {n}"}
+    _, explained = fit_triggering(events_of(spark, quakes))
+    assert dict(explained.select("id", "parent_id").collect()) == parents
+
+
 def test_a_fit_that_runs_out_of_iterations_says_so(spark, caplog):
     model, explained = fit_triggering(events_of(spark, swarm("some", 50)), max_iterations=1)
     assert not model.converged and not explained.first().converged

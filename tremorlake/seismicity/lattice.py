@@ -25,7 +25,9 @@ CLASSES = len(CLASS_STARTS) + 1
 # aftershock window of its strongest events reaches (Gardner and Knopoff, 1974).
 LAYER_CLASSES = (0, 1, 2, 3, 4, 2, 3, 4)
 LAYER_KM = (41, 41, 41, 41, 41, 54, 71, 150)
-DELAY_EDGES = (0, HOUR, 12 * HOUR, 4 * DAY, 30 * DAY, 365 * DAY)
+# An event can be a parent until the last edge. That is where the longest aftershock window ends, the
+# one of magnitude 10.
+DELAY_EDGES = (0, HOUR, 12 * HOUR, 4 * DAY, 30 * DAY, 365 * DAY, 1146 * DAY)
 
 # Whether an event lies in its source's own cell.
 _SIDES = {"own": True, "around": False}
