@@ -2,7 +2,9 @@
 
 import math
 from collections import Counter
+from contextlib import suppress
 from datetime import timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,7 +13,8 @@ from pyspark.sql import functions as F
 from tests.support.brute_force import km_from
 from tests.support.compare import area_under_curve
 from tests.support.rows import later, quake, raw_frame, swarm
-from tremorlake.seismicity import lattice
+from tremorlake.scratch import shared_folder
+from tremorlake.seismicity import lattice, tiles
 from tremorlake.seismicity.decluster import window_days
 from tremorlake.seismicity.events import located_events
 from tremorlake.seismicity.triggering import fit_triggering
@@ -70,6 +73,54 @@ def test_histories_count_every_earlier_event_in_reach(spark):
         assert set(positions.id[in_reach & in_time]) <= {source.id for source, _ in kinds}
 
 
+def test_slices_of_time_change_no_history(spark):
+    on_the_edges = [
+        quake(f"edge {edge} {step} {copy}", time=later(microseconds=edge + step), mag=5.0)
+        for edge in lattice.DELAY_EDGES
+        for step in (-1, 0, 1)
+        for copy in range(5)
+    ]
+    quakes = [
+        *on_the_edges,
+        *swarm("years", 400, centre=(12, 180), degrees=0.6, days=2500),
+        *swarm("pole", 100, centre=(-89.5, 0), degrees=0.5, days=40),
+        *swarm("instant", 150, days=0),
+    ]
+    placed = lattice.on_lattice(events_of(spark, quakes))
+    whole = sorted(lattice.with_histories(placed).collect())
+    assert len(whole) == len(quakes)
+    assert sorted(lattice.with_histories(placed, slice_rows=40).collect()) == whole
+
+
+def test_a_crowd_at_one_spot_and_instant_is_shared_out(spark):
+    crowd = spark.range(1000).selectExpr("id", "0L AS tile", "0L AS t")
+    cuts = tiles.slice_cuts(crowd, lattice.DELAY_EDGES, slice_rows=100)
+    sliced = tiles.with_slices(crowd, lattice.DELAY_EDGES, cuts).collect()
+    sizes = Counter(number for row in sliced for number in {row.happens, *row.passes} if number)
+    assert all(row.happens for row in sliced) and max(sizes.values()) <= 100
+
+
+def scratch_files(spark):
+    """The size of every shuffle file, checkpoint and staged table."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    sizes = {}
+    for root in (shared_folder(spark), *blocks.localDirsString()):
+        for folder, _, names in Path(root).walk():
+            for name in names:
+                with suppress(FileNotFoundError):
+                    sizes[folder / name] = (folder / name).stat().st_size
+    return sizes
+
+
+def test_a_dense_catalogue_takes_little_scratch_space(spark):
+    quakes = swarm("dense", 10_000, centre=(9, 21), degrees=1, days=2000)
+    before = scratch_files(spark)
+    _, explained = fit_triggering(events_of(spark, quakes), max_iterations=2)
+    written = sum(size for path, size in scratch_files(spark).items() if path not in before)
+    assert sorted(event.id for event in explained.collect()) == sorted(q["id"] for q in quakes)
+    assert 0 < written < 250 * len(quakes)
+
+
 def test_a_great_shock_is_the_parent_seconds_later_and_far_away(spark):
     quakes = [
         quake("great", mag=8.0),

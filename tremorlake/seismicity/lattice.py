@@ -5,18 +5,22 @@ coarser lattice of its magnitude class. A layer is one class on one lattice. The
 counts all earlier events that reach it, down to the microsecond, by kind: layer, own or surrounding
 cell, and bin of delay. The count of a bin is the difference of a cell's running totals at the bin's
 two edges, so events are never paired and the work for one does not grow with the size of a swarm.
+
+Events are shuffled once, to the tiles that they may reach, and the totals are looked up within a
+tile. A crowded tile is cut into slices of time, and each slice is told the totals at its start.
 """
 
 import math
-from itertools import starmap
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import EARTH_RADIUS_KM
 from tremorlake.functions.times import DAY, HOUR
-from tremorlake.operators.joins import broadcast_if_small
-from tremorlake.operators.ordering import with_running_totals
+from tremorlake.seismicity.tiles import SLICE_ROWS, in_tiles, slice_cuts, with_slices
 
 # The magnitudes at which a new class begins.
 CLASS_STARTS = (4, 5, 6, 7)
@@ -30,7 +34,7 @@ LAYER_KM = (41, 41, 41, 41, 41, 54, 71, 150)
 DELAY_EDGES = (0, HOUR, 12 * HOUR, 4 * DAY, 30 * DAY, 365 * DAY, 1146 * DAY)
 
 # Whether an event lies in its source's own cell.
-_SIDES = {"own": True, "around": False}
+_SIDES = ("own", "around")
 
 # Kinds are numbered like the entries of an array of this shape.
 KIND_SHAPE = (len(LAYER_KM), len(_SIDES), len(DELAY_EDGES) - 1)
@@ -42,91 +46,203 @@ REGIONS = 180 * 360
 
 # More than any lattice has rows or columns.
 _BASE = 2**11
+_CELL_DEGREES = np.array(LAYER_KM) / REGION_KM
+_STEPS = np.array([[-1], [0], [1]])
+
+_BATCH_EVENTS = 8192
 
 
 def on_lattice(events: DataFrame) -> DataFrame:
     """Each event's `id`, `t`, `mag` and position, its `mag_class` and its `region`."""
     band = F.least(F.floor(F.col("latitude") + 90), F.lit(179))
     sectors = F.ceil(360 * F.cos(F.radians(band - 89.5)))
+    sector = F.pmod(F.floor((F.col("longitude") + 180) / 360 * sectors), sectors)
     return events.select(
         *("id", "t", "mag", "latitude", "longitude"),
         sum((F.col("mag") >= start).cast("int") for start in CLASS_STARTS).alias("mag_class"),
-        (band * 360 + _column(sectors)).alias("region"),
+        (band * 360 + sector).alias("region"),
     )
 
 
-def with_histories(placed: DataFrame) -> DataFrame:
+def with_histories(
+    placed: DataFrame,
+    condensed: tuple[Callable[[pa.RecordBatch], pa.RecordBatch], str] | None = None,
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
     """Each event's `id`, `t`, `mag` and `region`, and its `history`: a list of kinds and counts.
 
-    `latest` lists the id of the most recent event of each of those kinds.
+    `latest` lists the id of the most recent event of each of those kinds. These rows are many times
+    the size of the catalogue. `condensed` is a function that takes each batch of them before it
+    leaves its task, and the schema of the rows that it returns in their place.
     """
-    by_edge = Window.partitionBy("id", "layer").orderBy("edge")
-
-    def entry(number: int, side: str) -> Column:
-        kind = (F.col("layer") * len(_SIDES) + number) * KIND_SHAPE[2] + F.col("edge")
-        count = F.col(side) - F.lead(side, default=0).over(by_edge)
-        return F.struct(kind.cast("long").alias("kind"), count.alias("count"), f"last_{side}.id")
-
-    kinds = (
-        _totals_at_edges(placed)
-        .repartition("id")
-        .withColumn("sides", F.array(*starmap(entry, enumerate(_SIDES))))
-        .where(F.col("edge") < KIND_SHAPE[2])
-        .select("id", F.explode("sides").alias("entry"))
-        .where("entry.count > 0")
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-    )
-    entries = F.coalesce("entries", F.array())
-    history = F.arrays_zip(entries["kind"].alias("kind"), entries["count"].alias("count"))
-    return placed.join(kinds, "id", "left").select(
-        "id", "t", "mag", "region", history.alias("history"), entries["id"].alias("latest")
-    )
+    fields = placed.select("id", "t", "mag", "region").schema.toDDL()
+    id_type = placed.schema["id"].dataType.simpleString()
+    listed = f"{fields}, history array<struct<kind: long, count: long>>, latest array<{id_type}>"
+    condense, schema = condensed or (lambda batch: batch, listed)
+
+    def in_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order = [(name, "ascending") for name in ("t", "mag", "id")]
+        yield from map(condense, _histories(pa.concat_batches(list(batches)).sort_by(order)))
+
+    rows = _in_slices(_sources(placed), slice_rows)
+    return rows.groupBy("tile", "slice").applyInArrow(in_slice, schema)
 
 
-def _totals_at_edges(placed: DataFrame) -> DataFrame:
-    """For each event, `layer` and `edge`, how many events reached it by then, and the last."""
-    reached = F.array_distinct(F.array(*(_cell(F.col("north"), east) for east in (-1, 0, 1))))
+def _sources(placed: DataFrame) -> DataFrame:
+    """Each event on each `layer` of its class, in every `tile` that it may reach there.
+
+    One of these rows `asks` for the event's history.
+    """
     layered = placed.select("*", F.posexplode(F.lit(list(LAYER_CLASSES))).alias("layer", "holds"))
-    sources = (
-        layered.where("holds = mag_class")
-        .withColumn("home", _cell())
-        .withColumn("north", F.explode(F.lit([-1, 0, 1])))
-        .withColumn("cell", F.explode(reached))
-        .select("cell", "t", "id", "mag", (F.col("cell") == F.col("home")).alias("at_home"))
-    )
-    # Before a cell's first source all totals are zero, and need not be looked up.
-    begun = broadcast_if_small(sources.groupBy("cell").agg(F.min("t").alias("begins")))
-    lookups = (
-        layered.select("id", "layer", _cell().alias("cell"), "t")
-        .join(begun, "cell")
-        .select("*", F.posexplode(F.lit(list(DELAY_EDGES))).alias("edge", "delay"))
-        .withColumn("t", F.col("t") - F.col("delay"))
-        .where("t > begins")
-        .drop("delay", "begins")
+    # An event reaches two cells far at most, and cells span more longitude towards a pole.
+    cells, degrees = 2.001, F.lit(_CELL_DEGREES.tolist())[F.col("layer")]
+    polar = F.least(F.abs("latitude") + (cells + 1) * degrees, F.lit(90))
+    columns = F.greatest(F.floor(360 * F.cos(F.radians(polar)) / degrees), F.lit(1))
+    copies = in_tiles(layered.where("holds = mag_class"), cells * degrees, cells * 360 / columns)
+    asks = F.col("is_home") & (F.col("layer") == F.col("mag_class"))
+    return copies.withColumn("asks", asks).drop("holds", "mag_class", "is_home")
+
+
+def _in_slices(sources: DataFrame, slice_rows: int) -> DataFrame:
+    """What each `slice` of a tile needs. A row adds its `weight` to the totals at its `edges`.
+
+    `edges` has a bit for each delay edge. A source goes to the slices in which it passes one.
+    """
+    cuts = slice_cuts(sources, DELAY_EDGES, slice_rows)
+    bits = [1 << edge for edge in range(len(DELAY_EDGES))]
+    sources = sources.withColumn("weight", F.lit(1).cast("long"))
+    whole = sources.withColumns({"slice": F.lit(1), "edges": F.lit(sum(bits))})
+    if not cuts:
+        return whole
+    is_crowded, here = F.col("tile").isin(*cuts), F.col("slice")
+    crowded = with_slices(sources.where(is_crowded), DELAY_EDGES, cuts)
+    edges = sum((F.col("passes")[edge] == here).cast("int") * bit for edge, bit in enumerate(bits))
+    visited = F.array_distinct(F.array_append("passes", F.col("happens")))
+    visits = (
+        crowded.withColumn("slice", F.explode(visited))
+        .where(here > 0)
+        .withColumns({"edges": edges, "asks": F.col("asks") & (F.col("happens") == here)})
+        .drop("happens", "passes")
     )
-    sides = {side: F.col("at_home").eqNullSafe(at_home) for side, at_home in _SIDES.items()}
-    source = F.struct("t", "mag", "id")
-    totals = with_running_totals(
-        sources.unionByName(lookups, allowMissingColumns=True),
-        key=["cell"],
-        # A lookup has a null `at_home`, which puts it before the sources of the same instant.
-        order=["t", "at_home", "id"],
-        sums={side: is_on.cast("int") for side, is_on in sides.items()},
-        maxima={f"last_{side}": F.when(is_on, source) for side, is_on in sides.items()},
+    rows = whole.where(~is_crowded).unionByName(visits)
+    return rows.unionByName(_carried(crowded), allowMissingColumns=True)
+
+
+def _carried(crowded: DataFrame) -> DataFrame:
+    """For each slice and edge, the sources that passed the edge in earlier slices.
+
+    Of those that reach the same cells the last stands for all, with their number as its `weight`.
+    """
+    reach = F.arrow_udf(_reach, "long")("layer", "latitude", "longitude")
+    source = F.struct("t", "mag", "id", "layer", "latitude", "longitude")
+    along = Window.partitionBy("tile", "reach", "edge").orderBy(F.desc("slice"))
+    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {
+        "weight": F.sum("weight").over(so_far),
+        "last": F.max("last").over(so_far),
+        "until": F.lead("slice", default=1).over(along),
+    }
+    return (
+        crowded.withColumn("reach", reach)
+        .groupBy("tile", "reach", "passes")
+        .agg(F.count("*").alias("weight"), F.max(source).alias("last"))
+        .repartition("tile", "reach")
+        .select("*", F.posexplode_outer("passes").alias("edge", "slice"))
+        .where("slice > 1")
+        .withColumns(totals)
+        .where("until < slice")
+        .select(
+            *("tile", "last.*", "weight"),
+            F.explode(F.sequence("until", F.col("slice") - 1)).alias("slice"),
+            F.expr("shiftleft(1, edge)").alias("edges"),
+            F.lit(False).alias("asks"),
+        )
     )
-    return totals.where(F.isnotnull("edge"))
 
 
-def _cell(north: Column | int = 0, east: int = 0) -> Column:
+def _histories(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The histories of one slice, whose `rows` are in order of time, in batches of neighbours."""
+    t, layers, latitude, longitude, weight, edges = (
+        rows[name].to_numpy() for name in ("t", "layer", "latitude", "longitude", "weight", "edges")
+    )
+    keys = _arrivals(layers, latitude, longitude)
+    weights = [weight * (edges >> edge & 1) for edge in range(len(DELAY_EDGES))]
+    asking = np.flatnonzero(rows["asks"].to_numpy(zero_copy_only=False))
+    asking = asking[np.argsort(_cell(0, latitude[asking], longitude[asking]), kind="stable")]
+
+    for start in range(0, len(asking), _BATCH_EVENTS):
+        events = asking[start : start + _BATCH_EVENTS]
+        earlier = t.searchsorted(t[events] - np.array(DELAY_EDGES)[:, None])
+        counts, latest = np.zeros((2, *KIND_SHAPE, len(events)), np.int64)
+        for layer in range(KIND_SHAPE[0]):
+            cells = _cell(layer, latitude[events], longitude[events])
+            for side in range(len(_SIDES)):
+                first_keys = (cells * len(_SIDES) + side) * len(rows)
+                counts[layer, side], latest[layer, side] = _bins(keys, weights, first_keys, earlier)
+
+        counts, latest = counts.reshape(KINDS, -1).T, latest.reshape(KINDS, -1).T
+        found = counts > 0
+        starts = np.append(0, found.sum(axis=1).cumsum())
+        kinds = np.broadcast_to(np.arange(KINDS), found.shape)
+        entries = pa.StructArray.from_arrays([kinds[found], counts[found]], ["kind", "count"])
+        ids = rows["id"].take(latest[found])
+        yield (
+            rows.select(["id", "t", "mag", "region"])
+            .take(events)
+            .append_column("history", pa.ListArray.from_arrays(starts, entries))
+            .append_column("latest", pa.ListArray.from_arrays(starts, ids))
+        )
+
+
+def _arrivals(layer: np.ndarray, latitude: np.ndarray, longitude: np.ndarray) -> np.ndarray:
+    """A key for each source in each cell that it reaches, sorted: by cell, side and row number."""
+    cells = _cell(layer, latitude, longitude, _STEPS[:, None], _STEPS)
+    keys = cells * len(_SIDES) + (cells != cells[1, 1])
+    keys = (keys * len(layer) + np.arange(len(layer))).ravel()
+    keys.sort()
+    # Next to a pole, steps east and west can end in the same cell.
+    return keys[np.append(True, keys[1:] != keys[:-1])]
+
+
+def _bins(
+    keys: np.ndarray, weights: list[np.ndarray], first_keys: np.ndarray, earlier: np.ndarray
+) -> tuple[np.ndarray | int, np.ndarray | int]:
+    """Per bin of delay and event, the number of sources and the row of the last.
+
+    `first_keys` say where the keys of each event's cell and side begin. `earlier` is, per edge and
+    event, the number of rows before that edge.
+    """
+    size = len(weights[0])
+    keys = keys[slice(*keys.searchsorted([first_keys.min(), first_keys.max() + size]))]
+    if not len(keys):
+        return 0, 0
+    sources = keys % size
+    begins, ends = keys.searchsorted(first_keys), keys.searchsorted(first_keys + earlier)
+    running, totals = np.zeros(len(keys) + 1, np.int64), np.empty_like(ends)
+    for edge, weight in enumerate(weights):
+        weight[sources].cumsum(out=running[1:])
+        totals[edge] = running[ends[edge]] - running[begins]
+    return totals[:-1] - totals[1:], sources[ends[:-1] - 1]
+
+
+def _reach(layer: pa.Array, latitude: pa.Array, longitude: pa.Array) -> pa.Array:
+    """A number that sources share only if they lie in the same cell and reach the same cells."""
+    south, own, north = _cell(layer.to_numpy(), latitude.to_numpy(), longitude.to_numpy(), _STEPS)
+    return pa.array((own * _BASE + south % _BASE) * _BASE + north % _BASE)
+
+
+def _cell(
+    layer: np.ndarray | int,
+    latitude: np.ndarray,
+    longitude: np.ndarray,
+    north: np.ndarray | int = 0,
+    east: np.ndarray | int = 0,
+) -> np.ndarray:
     """The cell so many steps from an event's own, on the lattice of `layer`."""
-    degrees = F.lit([km / REGION_KM for km in LAYER_KM])[F.col("layer")]
-    row = F.floor((F.col("latitude") + 90) / degrees) + north
+    degrees = _CELL_DEGREES[layer]
+    row = np.floor((latitude + 90) / degrees).astype(np.int64) + north
     # Cells narrow towards a pole. They must still be wide enough at the far side of the next row.
-    polar = F.least(F.abs((row + 0.5) * degrees - 90) + 1.5 * degrees, F.lit(90))
-    columns = F.greatest(F.floor(360 * F.cos(F.radians(polar)) / degrees), F.lit(1))
-    return (F.col("layer") * _BASE + row + 1) * _BASE + _column(columns, east)
-
-
-def _column(columns: Column, east: int = 0) -> Column:
-    return F.pmod(F.floor((F.col("longitude") + 180) / 360 * columns) + east, columns)
+    polar = np.minimum(np.abs((row + 0.5) * degrees - 90) + 1.5 * degrees, 90)
+    columns = np.maximum(360 * np.cos(np.radians(polar)) / degrees, 1).astype(np.int64)
+    column = np.floor((longitude + 180) / 360 * columns).astype(np.int64)
+    return (layer * _BASE + row + 1) * _BASE + (column + east) % columns

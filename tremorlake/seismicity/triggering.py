@@ -4,9 +4,13 @@ The rate of events at a place and time is its region's steady background rate, p
 offspring of every earlier event in reach. How many offspring an event has and how far they spread
 depends on its magnitude class, and when they come follows Omori's law. The model is fitted by
 expectation maximisation (Veen and Schoenberg, 2008), with one aggregation per iteration.
+
+Between iterations the histories are kept in compressed blocks of neighbouring events. Neighbours
+have much the same history, so a block takes a small part of the space that their rows would.
 """
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.numbers import floor_div
 from tremorlake.functions.times import DAY, from_epoch_micros
 from tremorlake.registry import job
-from tremorlake.scratch import checkpointed, measured
+from tremorlake.scratch import Workspace, checkpointed
 from tremorlake.seismicity import lattice
 from tremorlake.seismicity.aftershocks import DECAY_EXPONENT_RANGE, OMORI_OFFSET_DAYS
 from tremorlake.seismicity.events import read_events
@@ -27,6 +31,8 @@ log = logging.getLogger(__name__)
 
 _CANDIDATE_EXPONENTS = np.linspace(*DECAY_EXPONENT_RANGE, 281)
 _MONTH_DAYS = 30
+_BINS = KIND_SHAPE[2]
+_BLOCK = "counts binary, events binary"
 
 
 @dataclass(frozen=True)
@@ -65,18 +71,19 @@ def fit_triggering(
     triggered it. The fit ends when an iteration gains less than `tolerance` in log-likelihood per
     event; `converged` says whether it got that far.
     """
-    # Time is counted in months that have events, so that a stray date does not stretch it.
-    placed, months, *class_sizes = measured(
-        lattice.on_lattice(events),
-        F.size(F.collect_set(floor_div(F.col("t"), _MONTH_DAYS * DAY))),
-        *(F.count_if(F.col("mag_class") == index) for index in range(lattice.CLASSES)),
-    )
-    histories = checkpointed(lattice.with_histories(placed))
+    with Workspace(events.sparkSession) as workspace:
+        # Time is counted in months that have events, so that a stray date does not stretch it.
+        placed, months, *class_sizes = workspace.measured(
+            lattice.on_lattice(events),
+            F.size(F.collect_set(floor_div(F.col("t"), _MONTH_DAYS * DAY))),
+            *(F.count_if(F.col("mag_class") == index) for index in range(lattice.CLASSES)),
+        )
+        (region_sizes,) = _totals_by(placed, "region", REGIONS, F.lit(1))
+        blocks = checkpointed(lattice.with_histories(placed, (_as_block, _BLOCK)))
     exposure = max(months, 1) * _MONTH_DAYS * lattice.REGION_KM**2
 
     # The fit starts with half of the events as background, and an equal share for each layer.
     parents = np.maximum(class_sizes, 1)[LAYER_CLASSES, None]
-    (region_sizes,) = _totals_by(histories, "region", REGIONS, F.lit(1))
     model = TriggeringModel(
         background=region_sizes / exposure / 2,
         offspring=np.full(KIND_SHAPE[:2], sum(class_sizes) / 4 / len(parents)) / parents,
@@ -84,7 +91,7 @@ def fit_triggering(
     )
     best = -np.inf
     for iteration in range(max_iterations):
-        likelihood, offspring, background = _expectations(histories, model)
+        likelihood, offspring, background = _expectations(blocks, model)
         likelihood -= model.background.sum() * exposure + model.productivity @ class_sizes
         log.info("Iteration %d: log-likelihood %.1f", iteration, likelihood)
         model = TriggeringModel(
@@ -98,7 +105,7 @@ def fit_triggering(
         best = likelihood
     else:
         log.warning("The fit has not converged after %d iterations", max_iterations)
-    return model, _explain(histories, model)
+    return model, _explain(blocks, model, dict(placed.dtypes))
 
 
 def _delay_shares(exponent: float) -> np.ndarray:
@@ -113,29 +120,75 @@ def _likeliest_exponent(offspring_by_delay: np.ndarray) -> float:
     return float(_CANDIDATE_EXPONENTS[np.argmax(log_shares @ offspring_by_delay)])
 
 
-def _with_rates(histories: DataFrame, model: TriggeringModel) -> DataFrame:
-    """Add each event's `background` rate and its whole `rate`."""
-    regions = np.flatnonzero(model.background)
-    steady = pa.table({"region": regions, "background": model.background[regions]})
-    rates = F.lit(model.rates)
-    rate = F.aggregate(
-        "history", "background", lambda total, entry: total + entry["count"] * rates[entry["kind"]]
+def _as_block(histories: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for a batch: the `counts` that the fit reads, and what explains its `events`."""
+    size, history = len(histories), histories["history"]
+    event = history.value_parent_indices().to_numpy()
+    kind, count = (field.to_numpy() for field in history.flatten().flatten())
+    counts = np.zeros(KINDS * size, np.min_scalar_type(count.max(initial=0)))
+    counts[kind * size + event] = count
+
+    # Offspring grow rarer with time, so the likeliest parent of a layer and side is the latest.
+    slot = kind // _BINS * size + event
+    is_latest = np.diff(slot, prepend=-1) != 0
+    latest = histories["latest"].flatten().filter(is_latest).dictionary_encode("encode")
+    candidates = np.zeros(KINDS // _BINS * size, np.min_scalar_type(len(latest.dictionary)))
+    candidates[slot[is_latest]] = latest.indices.to_numpy()
+
+    described = {name: histories[name] for name in ("id", "t", "mag")}
+    return pa.record_batch(
+        {
+            "counts": [_packed(region=histories["region"], counts=counts)],
+            "events": [_packed(**described, candidates=candidates, ids=latest.dictionary)],
+        }
     )
-    # There are at most `REGIONS` rows to broadcast.
-    backgrounds = F.broadcast(histories.sparkSession.createDataFrame(steady))
-    joined = histories.join(backgrounds, "region", "left")
-    return joined.fillna(0, "background").withColumn("rate", rate)
 
 
-def _expectations(histories: DataFrame, model: TriggeringModel) -> tuple[float, np.ndarray, np.ndarray]:
+def _packed(**arrays: pa.Array | np.ndarray) -> bytes:
+    lists = {name: pa.ListArray.from_arrays([0, len(one)], one) for name, one in arrays.items()}
+    batch, sink = pa.record_batch(lists), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(packed: pa.BinaryScalar) -> dict[str, pa.Array]:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    batch = pa.ipc.open_stream(packed.as_buffer(), options=options).read_next_batch()
+    return {name: batch[name].flatten() for name in batch.schema.names}
+
+
+def _rated(
+    packed: pa.BinaryScalar, background: np.ndarray, rates: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's counts by kind and event, and each event's region and whole rate."""
+    block = _unpacked(packed)
+    region = block["region"].to_numpy()
+    counts = block["counts"].to_numpy().reshape(KINDS, -1).astype(float)
+    return counts, region, background[region] + rates @ counts
+
+
+def _expectations(blocks: DataFrame, model: TriggeringModel) -> tuple[float, np.ndarray, np.ndarray]:
     """The sum of the events' log rates, and how many are put down to each kind and each region."""
-    # A region's background is one more cause of events, numbered after the kinds.
-    steady = F.struct((KINDS + F.col("region")).alias("kind"), F.lit(1).cast("long").alias("count"))
-    rate = F.col("rate")
-    causes = _with_rates(histories, model).select(rate, F.inline(F.array_append("history", steady)))
-    weights, logs = _totals_by(causes, "kind", KINDS + REGIONS, F.col("count") / rate, F.log(rate))
-    offspring = (weights[:KINDS] * model.rates).reshape(KIND_SHAPE)
-    return logs[KINDS:].sum(), offspring, weights[KINDS:] * model.background
+    background, rates = model.background, model.rates
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A region's background is one more cause of events, numbered after the kinds.
+        weights, logs = np.zeros((2, KINDS + REGIONS))
+        for batch in batches:
+            for packed in batch["counts"]:
+                counts, region, rate = _rated(packed, background, rates)
+                weights[:KINDS] += counts @ (1 / rate)
+                np.add.at(weights, KINDS + region, 1 / rate)
+                np.add.at(logs, KINDS + region, np.log(rate))
+        met = np.flatnonzero(weights)
+        yield pa.record_batch({"cause": met, "weight": weights[met], "log": logs[met]})
+
+    causes = blocks.select("counts").mapInArrow(sums, "cause long, weight double, log double")
+    weights, logs = _totals_by(causes, "cause", KINDS + REGIONS, F.col("weight"), F.col("log"))
+    offspring = (weights[:KINDS] * rates).reshape(KIND_SHAPE)
+    return logs[KINDS:].sum(), offspring, weights[KINDS:] * background
 
 
 def _totals_by(rows: DataFrame, key: str, keys: int, *values: Column) -> list[np.ndarray]:
@@ -144,25 +197,50 @@ def _totals_by(rows: DataFrame, key: str, keys: int, *values: Column) -> list[np
     return [np.bincount(index, total, keys) for total in sums]
 
 
-def _explain(histories: DataFrame, model: TriggeringModel) -> DataFrame:
-    rates = F.lit(model.rates)
+def _explain(blocks: DataFrame, model: TriggeringModel, types: dict[str, str]) -> DataFrame:
+    background, rates = model.background, model.rates
 
-    # Offspring grow rarer with time, so the likeliest parent among those of a kind is the latest.
-    def candidate(entry: Column, latest: Column) -> Column:
-        return F.struct(rates[entry["kind"]].alias("rate"), latest.alias("id"))
+    def explained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for counts, events in zip(batch["counts"], batch["events"]):
+                yield _explain_block(counts, _unpacked(events), background, rates)
 
-    parent = F.array_max(F.zip_with("history", "latest", candidate))
-    return _with_rates(histories, model).withColumn("parent", parent).select(
+    schema = (
+        f"id {types['id']}, t long, mag {types['mag']}, background double, rate double,"
+        f" parents array<{types['id']}>, parent_rate double"
+    )
+    return blocks.mapInArrow(explained, schema).select(
         "id",
         from_epoch_micros(F.col("t")).alias("time"),
         "mag",
         (F.col("background") / F.col("rate")).alias("background_probability"),
-        F.col("parent.id").alias("parent_id"),
-        (F.col("parent.rate") / F.col("rate")).alias("parent_probability"),
+        F.array_max("parents").alias("parent_id"),
+        (F.col("parent_rate") / F.col("rate")).alias("parent_probability"),
         F.lit(model.converged).alias("converged"),
     )
 
 
+def _explain_block(
+    packed: pa.BinaryScalar, events: dict[str, pa.Array], background: np.ndarray, rates: np.ndarray
+) -> pa.RecordBatch:
+    """Each event's rates, and the `parents` that add most to it: one, unless several tie."""
+    counts, region, rate = _rated(packed, background, rates)
+    added = np.where(counts > 0, rates[:, None], -1).reshape(-1, _BINS, len(rate)).max(axis=1)
+    most = added.max(axis=0)
+    is_parent = (added == most) & (most >= 0)
+    parents = events["candidates"].to_numpy().reshape(added.shape).T[is_parent.T]
+    starts = np.append(0, is_parent.sum(axis=0).cumsum())
+    return pa.record_batch(
+        {
+            **{name: events[name] for name in ("id", "t", "mag")},
+            "background": background[region],
+            "rate": rate,
+            "parents": pa.ListArray.from_arrays(starts, events["ids"].take(parents)),
+            "parent_rate": pa.array(most, mask=most < 0),
+        }
+    )
+
+
 @job
 def triggering_model_fit(spark: SparkSession, data_dir: str, max_iterations: int = 50) -> DataFrame:
     """Give each event's chance of being background, and the event that likeliest triggered it."""
