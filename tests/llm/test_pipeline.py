@@ -94,7 +94,8 @@ def test_losing_the_executors_after_every_step_changes_nothing(spark, small_data
 
     def stage_then_lose(workspace, rows):
         stored = stage(workspace, rows)
-        lose_all_that_executors_hold(spark)
+        # `Workspace` is sent to tasks with its methods, so this one must not hold the session.
+        lose_all_that_executors_hold(rows.sparkSession)
         return stored
 
     monkeypatch.setattr(Workspace, "staged", stage_then_lose)

@@ -11,7 +11,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from tremorlake.plain_sql import plain_sql
-from tremorlake.schema import INPUT_SCHEMAS
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -27,17 +26,20 @@ _SPARK_TYPES = {
 def query(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     """`statement` over the input tables in `data_dir`."""
     connection = duckdb.connect()
-    for name in INPUT_SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection.sql(statement)
 
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """`result` has the columns, types and rows of the statement called `name`."""
-    expected = query(data_dir, plain_sql(name))
+    assert_matches_statement(result, plain_sql(name), data_dir)
+
+
+def assert_matches_statement(result: DataFrame, statement: str, data_dir: str) -> None:
+    """`result` has the columns, types and rows of `statement`."""
+    expected = query(data_dir, statement)
     types = [_SPARK_TYPES[str(data_type)] for data_type in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
     assert_same_rows(result.collect(), expected.fetchall())
